@@ -17,14 +17,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdsift.functions.stats import total
 from crowdsift.operators.scoring import DETECTION_RULES, Scorer
 from crowdsift.operators.skew import lookup_join
-from crowdsift.runtime import cached
+from crowdsift.runtime import materialize
 
 VALIDATION_PER_MILLE = 225
 _REGULARIZATION = 0.05
-_MAX_ITERATIONS = 50
+_TOLERANCE = 1e-3
 # Coarser than the noise that the order of a distributed sum leaves, so that refits agree.
 _COEFFICIENT_DECIMALS = 6
 _HEAVY_TAILED = (
@@ -103,21 +102,18 @@ def fit_classifier(labelled: DataFrame) -> LogisticScorer:
     """
     train = labelled.where("split = 'train'")
     weights = train.groupBy("session_id").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
-    examples = lookup_join(train, weights, "session_id").select(
-        F.col("is_bot").cast("double").alias("label"),
-        array_to_vector(F.array(*map(_value, TERMS))).alias("features"),
-        "weight",
-    )
-    with cached(examples):
-        is_bot = F.col("label") == 1
-        bots, viewers = examples.agg(total("weight", is_bot), total("weight", ~is_bot)).first()
-        if not (bots and viewers):
-            odds = (bots + 1) / (viewers + 1)
-            return LogisticScorer(round(math.log(odds), _COEFFICIENT_DECIMALS), {})
-        learner = LogisticRegression(
-            weightCol="weight", regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS
+    examples = materialize(
+        lookup_join(train, weights, "session_id").select(
+            F.col("is_bot").cast("double").alias("label"),
+            array_to_vector(F.array(*map(_value, TERMS))).alias("features"),
+            "weight",
         )
-        model = learner.fit(examples)
+    )
+    bots, viewers = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if not (bots and viewers):
+        return LogisticScorer(math.log((bots + 1) / (viewers + 1)), {})
+    learner = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, tol=_TOLERANCE)
+    model = learner.fit(examples)
     coefficients = model.coefficients.toArray().round(_COEFFICIENT_DECIMALS).tolist()
     return LogisticScorer(
         round(model.intercept, _COEFFICIENT_DECIMALS), dict(zip(TERMS, coefficients, strict=True))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from crowdsift.operators.features import SESSION_WINDOW
 from crowdsift.operators.scoring import Scorer, fired_reasons
 from crowdsift.operators.skew import top_per_key
+from crowdsift.sources.store import Table
 
 INPUTS = (
     "reqs_per_min",
@@ -103,6 +104,11 @@ def fit_forest(
     return samples.groupBy("tree").applyInArrow(_grow_tree, _NODES)
 
 
+def saved_forest(spark: SparkSession, root: str) -> Table:
+    """The table that holds a forest's nodes."""
+    return Table(spark, root, "isolation_forest", _NODES, time=None)
+
+
 class IsolationForest(Scorer):
     """Scores with a fitted forest. Its risk runs from 0.25 to 0.75, so it never blocks alone."""
 
@@ -123,11 +129,11 @@ class IsolationForest(Scorer):
         self._paths[tree[leaf], bottom] = nodes["path"].to_numpy()[leaf]
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> IsolationForest:
-        """Read the nodes that ``fit_forest`` gave from Parquet, refusing more than a forest has."""
-        nodes = spark.read.schema(_NODES).parquet(path).limit(TREES * _SLOTS).toArrow()
+    def load(cls, spark: SparkSession, root: str) -> IsolationForest:
+        """The forest saved last under ``root``. It has no trees if there is none."""
+        nodes = saved_forest(spark, root).read().limit(TREES * _SLOTS).toArrow()
         if len(nodes) == TREES * _SLOTS or any(values.null_count for values in nodes.columns):
-            raise ValueError(f"{path} does not hold an isolation forest")
+            raise ValueError(f"what is saved under {root} is not an isolation forest")
         return cls(nodes)
 
     @cached_property

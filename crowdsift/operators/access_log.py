@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdsift.functions.text import computed_once
+
 _LINE = (
     r"\A *+\S++ - - \[\d\d/[A-Z][a-z]{2}/\d{4}(:\d\d){3} [+-]\d{4}\] "
     r'"[^\s"]++ [^\s"]++ [^\s"]++" \d++ \d++ "[^"]*+" ".*" \d++(\.\d++)?\z'
@@ -18,14 +20,17 @@ def parse_calls(log: DataFrame) -> DataFrame:
     A whole line reads ``ADDRESS - - [TIME] "METHOD TARGET PROTOCOL" STATUS BYTES "REFERRER"
     "AGENT" SECONDS``. Its endpoint is the method and path, with ``{id}`` for a channel or session.
     """
-    word = F.split(F.ltrim("line"), " ", 10)
+    word = F.col("words")
     time = F.try_to_timestamp(F.concat(word[3], word[4]), F.lit("'['dd/MMM/yyyy:HH:mm:ssZ']'"))
     path = F.regexp_replace(F.substring_index(word[6], "?", 1), _ID_IN_PATH, "$1{id}")
-    call = F.struct(
-        time.alias("ts"),
-        F.concat_ws(" ", F.substr(word[5], F.lit(2)), path).alias("endpoint"),
-        word[8].try_cast("double").alias("status"),
-        F.substring_index("line", " ", -1).try_cast("double").alias("seconds"),
+    return (
+        log.where(F.col("line").rlike(_LINE))
+        .withColumn("words", computed_once(F.split(F.ltrim("line"), " ", 10)))
+        .select(
+            computed_once(time).alias("ts"),
+            F.concat_ws(" ", F.substr(word[5], F.lit(2)), path).alias("endpoint"),
+            word[8].try_cast("double").alias("status"),
+            F.substring_index(word[9], " ", -1).try_cast("double").alias("seconds"),
+        )
+        .where(F.col("ts").isNotNull())
     )
-    whole = log.where(F.col("line").rlike(_LINE))
-    return whole.select(F.inline(F.array(call))).where(F.col("ts").isNotNull())

@@ -104,6 +104,10 @@ def _order_changes(observed: DataFrame) -> DataFrame:
     )
 
 
+def _ticks(observed: DataFrame) -> DataFrame:
+    return observed.select(*_WINDOW, "tick").distinct()
+
+
 def _slices_by_tick(observed: DataFrame) -> DataFrame:
     """The summary of every slice of a window, as of each of the window's ticks."""
     bitrate = F.when(F.col("bitrate").isNotNull(), F.struct("micros", "request_id", "bitrate"))
@@ -118,7 +122,7 @@ def _slices_by_tick(observed: DataFrame) -> DataFrame:
     )
     last_slice = F.col("start") + FIVE_MINUTES - SLICE_SECONDS
     every_slice = F.sequence("start", last_slice, F.lit(SLICE_SECONDS).cast("bigint"))
-    wanted = observed.select(*_WINDOW, "tick").distinct().withColumn("slice", F.explode(every_slice))
+    wanted = _ticks(observed).withColumn("slice", F.explode(every_slice))
     merges = {
         F.sum: [*TALLIES, "gap_squares", "bitrate_changes"],
         F.min: ["first_time", "first_bitrate", "ja4", "asn"],
@@ -166,10 +170,7 @@ def _variety_by_tick(observed: DataFrame) -> DataFrame:
         .withColumn("through", F.sum(seen).over(rows_so_far(values, ["tick"])))
         .groupBy(*_WINDOW, "tick")
         .agg(*[change.alias(name) for name, change in changes.items()])
-        .unionByName(
-            observed.select(*_WINDOW, "tick").distinct().withColumn("wanted", F.lit(True)),
-            allowMissingColumns=True,
-        )
+        .unionByName(_ticks(observed).withColumn("wanted", F.lit(True)), allowMissingColumns=True)
         .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in changes})
         .where("wanted")
         .withColumn("referrer_entropy", F.when(F.col("referrers") > 1, bits).otherwise(0.0))
@@ -186,7 +187,7 @@ def features_by_tick(requests: DataFrame) -> DataFrame:
     )
     return (
         merge_slices(_slices_by_tick(observed), [*_WINDOW, "tick", "window_seconds"], STANDARD)
-        .join(_variety_by_tick(observed), [*_WINDOW, "tick"])
+        .join(_variety_by_tick(observed).hint("merge"), [*_WINDOW, "tick"])
         .select(
             *SESSION,
             F.timestamp_seconds("start").alias("window_start"),

@@ -52,7 +52,8 @@ TALLIES = {
     "buffer_sum": "sum(buffer)",
     "buffer_count": "count(buffer)",
 }
-_WINDOW = (*SESSION, "start", "window_seconds")
+_FRAME = [*SESSION, "frame", "window_seconds"]
+_VARIETY = ("unique_segments", "referrer_entropy")
 _FLAT_DEVIATION = 1e-9
 
 
@@ -195,47 +196,50 @@ def sightings(observed: DataFrame) -> DataFrame:
     return observed.select("*", pair.alias("is_segment", "value")).where("value IS NOT NULL")
 
 
-def _windows(lengths: Sequence[int], hops: int, count: int) -> Column:
-    """Generator: per length, the ``count`` latest starts at or before the row's slice."""
+def _in_frames(rows: DataFrame, lengths: Sequence[int], hops: int) -> DataFrame:
+    """Add ``frame``: the start of a group of ``hops`` windows, of which some hold the row's slice.
+
+    Rows are shuffled by frame and not by window, so at most twice however many windows overlap.
+    """
     at = F.col("slice")
-    starts = [
+    frames = [
         F.struct(
-            (at - F.pmod(at, F.lit(length // hops)) - back * (length // hops)).alias("start"),
+            (at - F.pmod(at, F.lit(length)) - back * length).alias("frame"),
             F.lit(length).alias("window_seconds"),
         )
         for length in lengths
-        for back in range(count)
+        for back in range(min(hops, 2))
     ]
-    return F.inline(F.array(*starts))
+    return rows.select("*", F.inline(F.array(*frames)))
 
 
-def _variety(observed: DataFrame, lengths: Sequence[int], hops: int) -> DataFrame:
-    """Distinct segments and referrer entropy per window.
+def _start(hop: int | str, hops: int) -> str:
+    """SQL for the start of one of a frame's windows."""
+    return f"(frame + window_seconds DIV {hops} * {hop})"
 
-    The windows that start within one window length are counted side by side, so a sighting is
-    shuffled at most twice however many windows overlap it.
-    """
-    framed = sightings(observed).select("*", _windows(lengths, 1, min(hops, 2)))
-    length = F.col("window_seconds")
-    starts = [F.col("start") + (length / hops * hop).cast("bigint") for hop in range(hops)]
-    counts = [
-        F.struct(
-            start.alias("start"),
-            F.count_if(F.col("slice").between(start, start + length - 1)).alias("seen"),
-        )
-        for start in starts
-    ]
+
+def _holds_slice(hop: int | str, hops: int) -> Column:
+    """Whether one of a frame's windows holds the row's slice."""
+    return F.expr(f"slice - {_start(hop, hops)} BETWEEN 0 AND window_seconds - 1")
+
+
+def _variety(observed: DataFrame, lengths: Sequence[int], hops: int) -> DataFrame:
+    """Per frame, the ``variety`` of each of its windows: distinct segments and referrer entropy."""
     per_value = (
-        framed.groupBy(*_WINDOW, "is_segment", "value")
-        .agg(F.array(*counts).alias("counts"))
-        .select(*SESSION, "window_seconds", "is_segment", F.inline("counts"))
-        .where("seen > 0")
-    )
-    return per_value.groupBy(*_WINDOW).agg(
-        F.count_if("is_segment").alias("unique_segments"),
-        entropy(F.when(~F.col("is_segment"), F.col("seen"))).alias("referrer_entropy"),
+        _in_frames(sightings(observed), lengths, hops)
+        .groupBy(*_FRAME, "is_segment", "value")
+        .agg(*[F.count_if(_holds_slice(hop, hops)).alias(f"seen_{hop}") for hop in range(hops)])
     )
 
+    def measures(seen: Column) -> Column:
+        return F.struct(
+            F.count_if(F.col("is_segment") & (seen > 0)).alias("unique_segments"),
+            entropy(F.when(~F.col("is_segment") & (seen > 0), seen)).alias("referrer_entropy"),
+        )
+
+    windows = [measures(F.col(f"seen_{hop}")) for hop in range(hops)]
+    return per_value.groupBy(*_FRAME).agg(F.array(*windows).alias("variety"))
+
 
 def window_features(
     requests: DataFrame,
@@ -253,15 +257,21 @@ def window_features(
     if hops < 1 or any(length <= 0 or length % (hops * SLICE_SECONDS) for length in lengths):
         raise ValueError(f"windows must start a multiple of {SLICE_SECONDS} seconds apart")
     observed = observe(requests, recipe)
-    slices = _slices(observed).select("*", _windows(lengths, hops, hops))
+    slices = (
+        _in_frames(_slices(observed), lengths, hops)
+        .repartition(*_FRAME)
+        .withColumn("hop", F.explode(F.sequence(F.lit(0), F.lit(hops - 1))))
+        .where(_holds_slice("hop", hops))
+    )
+    start, variety = F.expr(_start("hop", hops)), F.col("variety")[F.col("hop")]
     return (
-        merge_slices(slices, _WINDOW, recipe)
-        .join(_variety(observed, lengths, hops), list(_WINDOW), "left")
-        .fillna({"unique_segments": 0, "referrer_entropy": 0.0})
+        merge_slices(slices, [*_FRAME, "hop"], recipe)
+        .join(_variety(observed, lengths, hops).hint("merge"), _FRAME, "left")
+        .withColumns({name: F.coalesce(variety[name], F.lit(0)) for name in _VARIETY})
         .select(
             *SESSION,
-            F.timestamp_seconds("start").alias("window_start"),
-            F.timestamp_seconds(F.col("start") + F.col("window_seconds")).alias("window_end"),
+            F.timestamp_seconds(start).alias("window_start"),
+            F.timestamp_seconds(start + F.col("window_seconds")).alias("window_end"),
             "window_seconds",
             "requests",
             "timed_requests",

@@ -13,7 +13,8 @@ from crowdsift.functions import json_values
 from crowdsift.functions.actions import ACTIONS
 from crowdsift.functions.cmcd import last_value_wins
 from crowdsift.functions.text import digits, non_empty, null_if_empty
-from crowdsift.functions.times import parse_iso
+from crowdsift.functions.times import MINUTE, parse_iso
+from crowdsift.operators.skew import top_per_key
 from crowdsift.sources.schemas import LAYOUTS
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
@@ -79,6 +80,32 @@ def parse_requests(messages: DataFrame, fields: Sequence[str] | None = None) ->
     return _judged(typed, reason, "payload")
 
 
+def request_identity() -> list[Column]:
+    """A request is known by its id and time or, lacking an id, by the message that brought it."""
+    carrier = F.when(~non_empty("request_id"), F.col("msg_id"))
+    return [F.col("ts"), F.col("request_id"), carrier.alias("carrier")]
+
+
+def first_deliveries(parsed: DataFrame) -> DataFrame:
+    """Of the accepted messages for each request, the one with the lowest id."""
+    return top_per_key(accepted(parsed), request_identity(), ["msg_id"])
+
+
+def feed_health(parsed: DataFrame) -> DataFrame:
+    """Volume and reject rates per ``minute`` of arrival. Works on streams too."""
+
+    def share(*reasons: str) -> Column:
+        return F.count_if(F.col("reject_reason").isin(*reasons)) / F.count("*")
+
+    minutes = parsed.groupBy(F.window("received_at", "1 minute").alias("minute")).agg(
+        F.count("*").alias("messages"),
+        (F.count("*") / MINUTE).alias("events_per_second"),
+        share("malformed").alias("malformed_rate"),
+        share("missing_id", "bad_ts").alias("incomplete_rate"),
+    )
+    return minutes.withColumn("minute", F.col("minute.start"))
+
+
 def parse_decisions(messages: DataFrame) -> DataFrame:
     """Read decision messages into the decision table's columns.
 

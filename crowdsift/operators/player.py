@@ -45,14 +45,19 @@ def player_events(beacons: DataFrame) -> DataFrame:
     )
 
 
-def throughput(events: DataFrame, chunk_samples: int = CHUNK_SAMPLES) -> DataFrame:
-    """Each timed segment load with its ``position`` in the session, ``kbps`` and ``avg_kbps``."""
-    loads = events.where(
+def segment_loads(events: DataFrame) -> DataFrame:
+    """The events that report a session's download of a segment, with its size and duration."""
+    return events.where(
         non_empty("session_id")
         & (F.col("event_type") == "segment_loaded")
         & F.col("bytes").isNotNull()
         & (F.col("load_time_ms") > 0)
     )
+
+
+def throughput(events: DataFrame, chunk_samples: int = CHUNK_SAMPLES) -> DataFrame:
+    """Each segment load with its ``position`` in the session, ``kbps`` and ``avg_kbps``."""
+    loads = segment_loads(events)
     speed = F.try_divide(F.col("bytes") * 8.0, F.col("load_time_ms") / 1000) / 1000
     kbps = F.floor(F.coalesce(F.round(speed), F.lit(float("inf"))))
     samples = number_in_time(loads.withColumn("kbps", kbps), ["session_id"], ["kbps"])

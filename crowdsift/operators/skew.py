@@ -33,7 +33,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     """Compute and measure ``rows``, and mark them for broadcast only if they fit the limit."""
     rows = materialize(rows)
     (size,) = rows.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("rebalance").hint("merge")
+    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
 def top_per_key(

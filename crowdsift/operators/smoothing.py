@@ -1,8 +1,8 @@
 """The player's moving average of download throughput, for sessions of any length.
 
-The player rounds after every sample, so there is no closed form and each value needs the one
-before it. But the average forgets: after a few hundred samples, any starting value leads to one
-of a handful of neighbouring values. That lets a long session be cut into chunks:
+It is rounded after every sample, so there is no closed form and each value needs the one before
+it. But the average forgets: after enough samples, any starting value leads to one of a handful of
+neighbouring values. That lets a long session be cut into chunks:
 
 1. Each chunk works out where it ends for every value in that handful, in parallel.
 2. One pass over just the chunks' first samples picks the value that really occurs.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 CHUNK_SAMPLES = 200_000
 # Enough steps for 0.7 ** steps to shrink the range of a bigint to less than one.
 SETTLING_SAMPLES = 160
-_LARGEST = math.nextafter(2.0**63, 0)
+_BEYOND_ANY_SPEED = 2.0**64
 _CHUNK = ["session_id", "chunk"]
 _ENDINGS = (
     "session_id string, chunk bigint, head array<double>, settled array<double>, ends array<double>"
@@ -41,7 +41,7 @@ def _possible_endings(chunk: pa.Table) -> pa.Table:
     samples = chunk.sort_by("position")["speed"].to_pylist()
     head, rest = samples[:SETTLING_SAMPLES], samples[SETTLING_SAMPLES:]
     # A step never reorders positive averages, so the two extremes bracket all of them.
-    value, highest = reduce(_step, head, 1.0), reduce(_step, head, 2 * _LARGEST)
+    value, highest = reduce(_step, head, 1.0), reduce(_step, head, _BEYOND_ANY_SPEED)
     settled = {reduce(_step, head, 0.0)}
     while value <= highest:
         settled.add(value)
@@ -60,49 +60,54 @@ def _follow_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             settled = reduce(_step, row["head"], average if row["chunk"] else 0.0)
             average = row["ends"][row["settled"].index(settled)]
             reached.append(average)
-        yield batch.select(_CHUNK).append_column("start", pa.array(reached, pa.float64()))
+        yield batch.select(_CHUNK).append_column("speed", pa.array(reached, pa.float64()))
 
 
 def _smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Smooth sorted chunks, each of which has its ``start`` on its first row."""
+    """Smooth sorted rows, starting afresh at each one that is marked ``restart``."""
     average = 0.0
     for batch in batches:
         averages = []
-        starts = batch["start"].to_numpy(zero_copy_only=False).tolist()
-        for start, speed in zip(starts, batch["speed"].to_numpy().tolist(), strict=True):
-            average = _step(average if math.isnan(start) else start, speed)
+        restarts = batch["restart"].to_numpy(zero_copy_only=False).tolist()
+        for restart, speed in zip(restarts, batch["speed"].to_numpy().tolist(), strict=True):
+            average = speed if restart else _step(average, speed)
             averages.append(average)
         yield batch.append_column("average", pa.array(averages, pa.float64()))
 
 
-def with_moving_average(samples: DataFrame, chunk_samples: int = CHUNK_SAMPLES) -> DataFrame:
-    """Add ``avg_kbps`` to samples that have ``session_id``, ``position`` from 1 and ``kbps``.
-
-    The input is read three times, so it should be materialized.
-    """
-    offset = F.col("position") - 1
-    chunked = samples.withColumns(
-        {"chunk": F.floor(offset / chunk_samples), "speed": F.least("kbps", F.lit(_LARGEST))}
-    )
-    filled = chunked.where(F.col("position") % chunk_samples == 0).select(*_CHUNK)
-    starts = (
-        chunked.select(*_CHUNK, "position", "speed")
-        .join(filled, _CHUNK, "semi")
+def _chunk_openers(full_chunks: DataFrame) -> DataFrame:
+    """For each chunk after a full one, a row that restarts the average where that one ended."""
+    return (
+        full_chunks.select(*_CHUNK, "position", "speed")
         .groupBy(*_CHUNK)
         .applyInArrow(_possible_endings, _ENDINGS)
         .repartition("session_id")
         .sortWithinPartitions(*_CHUNK)
-        .mapInArrow(_follow_endings, "session_id string, chunk bigint, start double")
-        .withColumn("chunk", F.col("chunk") + 1)
+        .mapInArrow(_follow_endings, "session_id string, chunk bigint, speed double")
+        .withColumns({"chunk": F.col("chunk") + 1, "restart": F.lit(True)})
     )
-    if filled.isEmpty():
-        starts = starts.limit(0)
-    start = F.when(offset % chunk_samples == 0, F.coalesce("start", F.lit(0.0)))
-    ready = (
-        chunked.join(starts, _CHUNK, "left")
-        .withColumn("start", start)
-        .repartition(*_CHUNK)
-        .sortWithinPartitions("session_id", "position")
+
+
+def with_moving_average(samples: DataFrame, chunk_samples: int = CHUNK_SAMPLES) -> DataFrame:
+    """Add ``avg_kbps`` to samples that have ``session_id``, ``position`` from 1 and ``kbps``.
+
+    The input is read several times, so it should be materialized.
+    """
+    if chunk_samples < SETTLING_SAMPLES:
+        raise ValueError(f"a chunk needs at least {SETTLING_SAMPLES} samples to settle")
+    position = F.col("position")
+    rows = samples.withColumns(
+        {
+            "chunk": F.floor((position - 1) / chunk_samples),
+            "speed": F.col("kbps").cast("double"),
+            "restart": position == 1,
+        }
     )
-    smoothed = ready.mapInArrow(_smooth, f"{ready.schema.toDDL()}, average double")
-    return smoothed.select(*samples.columns, F.floor("average").alias("avg_kbps"))
+    full = rows.where(position % chunk_samples == 0).select(*_CHUNK)
+    if not full.isEmpty():
+        openers = _chunk_openers(rows.join(full, _CHUNK, "semi"))
+        rows = rows.unionByName(openers, allowMissingColumns=True)
+    in_order = rows.repartition(*_CHUNK).sortWithinPartitions(*_CHUNK, position.asc_nulls_first())
+    smoothed = in_order.mapInArrow(_smooth, f"{rows.schema.toDDL()}, average double")
+    average = F.floor("average").alias("avg_kbps")
+    return smoothed.where(position.isNotNull()).select(*samples.columns, average)

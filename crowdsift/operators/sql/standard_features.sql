@@ -1,4 +1,4 @@
--- Reads windowed: requests with window_start, the window's minutes and a variant that is kept apart.
+-- Reads windowed: requests with window_start, the window's minutes and a variant to group by.
 WITH read AS (
     SELECT
         *,

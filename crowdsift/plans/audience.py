@@ -78,9 +78,11 @@ def _top_countries(decisions: DataFrame, requests: DataFrame, k: int) -> DataFra
     return top.select("channel_id", "position", "country", viewer_count, "distinct_sessions")
 
 
-def _as_list(ranking: DataFrame, name: str, *fields: str) -> DataFrame:
+def _with_list(report: DataFrame, name: str, ranking: DataFrame, *fields: str) -> DataFrame:
+    """Add each channel's few ranked rows as a list, which is empty if it has none."""
     ranked = F.sort_array(F.collect_list(F.struct("position", F.struct(*fields).alias("entry"))))
-    return ranking.groupBy("channel_id").agg(ranked["entry"].alias(name))
+    lists = ranking.groupBy("channel_id").agg(ranked["entry"].alias(name))
+    return report.join(lists, "channel_id", "left").withColumn(name, F.coalesce(name, F.array()))
 
 
 def audience_count(
@@ -115,12 +117,9 @@ def channel_report(
     requests = read_table(spark, data_dir, "cdn_log")
     networks = _top_networks(decisions, requests, TOP_NETWORKS)
     countries = _top_countries(decisions, requests, TOP_COUNTRIES)
-    return (
-        _audience(decisions, F.count_distinct("session_id"))
-        .join(_as_list(networks, "top_asns", "asn", "sessions", "avg_score"), "channel_id", "left")
-        .join(_as_list(countries, "geo_distribution", "country", "viewer_count"), "channel_id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("top_asns", "geo_distribution")})
-    )
+    report = _audience(decisions, F.count_distinct("session_id"))
+    report = _with_list(report, "top_asns", networks, "asn", "sessions", "avg_score")
+    return _with_list(report, "geo_distribution", countries, "country", "viewer_count")
 
 
 def channel_top_asns(
@@ -179,7 +178,8 @@ def channel_metrics_by_band(
 def _concurrent_viewers(present: DataFrame, decisions: DataFrame) -> DataFrame:
     """Sessions per channel and window, raw and after the decision in force at the window's end."""
     latest = F.max(F.struct("ts", action_severity(), "action")).alias("decision")
-    by_window_end = decisions.groupBy(*SESSION, ceil_time("ts", FIVE_MINUTES).alias("ts")).agg(latest)
+    next_window_end = ceil_time("ts", FIVE_MINUTES).alias("ts")
+    by_window_end = decisions.groupBy(*SESSION, next_window_end).agg(latest)
     end = plus_seconds("window_start", FIVE_MINUTES)
     decision = F.col("match.decision")
     in_force = plus_seconds(decision["ts"], DECISION_TTL_SECONDS) > end

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.functions.actions import INCIDENT_CUTS, STANDARD_CUTS, Cuts, action_severity
+from crowdsift.functions.stats import total
 from crowdsift.functions.text import empty_if_null, non_empty
-from crowdsift.functions.times import DEFAULT_AS_OF, Span, plus_seconds, stamped_id
+from crowdsift.functions.times import DEFAULT_AS_OF, Span, plus_seconds, stamped_id, utc_day
 from crowdsift.operators.enforcement import (
     DECISION_TTL_SECONDS,
     audited_orders,
@@ -144,11 +145,10 @@ def challenge_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.count_if(F.col("outcome") == what).alias(name) for name, what in outcomes.items()],
         )
     )
-    decisions = (
-        read_table(spark, data_dir, "decision_log")
-        .where(non_empty("session_id"))
-        .select("session_id", "ts", action_severity(), "action")
-    )
+    challenged = challenges.where(non_empty("session_id")).select("session_id").distinct()
+    decisions = lookup_join(
+        read_table(spark, data_dir, "decision_log"), challenged, "session_id", "semi"
+    ).select("session_id", "ts", action_severity(), "action")
     in_force = plus_seconds("match.ts", DECISION_TTL_SECONDS) > F.col("ts")
     prior_action = F.when(in_force, F.col("match.action")).otherwise("none")
     return (
@@ -174,3 +174,30 @@ def threshold_what_if(
     return changes.agg(
         F.count("*").alias("decisions"), F.count_distinct("session_id").alias("sessions")
     )
+
+
+def enforcement_statistics(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Report per month and action how many orders were given, and how many were lifted early.
+
+    An order is lifted if a ``count`` order for its session comes while it runs, as after an appeal.
+    The report holds no ids, so it can be published.
+    """
+    orders = valid_orders(read_table(spark, data_dir, "enforcement_actions", Span(end=as_of)))
+    restrictions = (
+        orders.where(F.col("action").isin("suppress", "challenge", "block"))
+        .groupBy("session_id", "ts", "expires_at", "action")
+        .count()
+    )
+    lifts = orders.where(F.col("action") == "count").select("session_id", "ts")
+    return (
+        asof_join(restrictions, lifts, ["session_id"], "ts", forward=True)
+        .groupBy(F.trunc(utc_day("ts"), "month").alias("month"), "action")
+        .agg(
+            total("count").alias("orders"),
+            F.count_distinct("session_id").alias("sessions"),
+            total("count", F.col("match.ts") < F.col("expires_at")).alias("lifted"),
+        )
+        .withColumn("lift_rate", F.col("lifted") / F.col("orders"))
+    )

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.functions.stats import total
 from crowdsift.functions.text import empty_if_null, non_empty
 from crowdsift.functions.times import FIVE_MINUTES, MICROS, floor_time, utc_day
-from crowdsift.operators.messages import accepted, parse_decisions, parse_requests, rejected
+from crowdsift.operators.messages import (
+    accepted,
+    first_deliveries,
+    parse_decisions,
+    parse_requests,
+    rejected,
+    request_identity,
+)
 from crowdsift.operators.player import check_beacons, player_events
 from crowdsift.operators.scoring import VERDICT, with_reason_text
-from crowdsift.operators.skew import top_per_key
 from crowdsift.runtime import cached, concurrently, materialize, output_folder
 from crowdsift.sources.outputs import quarantine
 from crowdsift.sources.schemas import BY_SESSION
@@ -38,7 +44,8 @@ def cdn_data_quality(spark: SparkSession, data_dir: str, *, output: str | None =
     A message is a duplicate if one with its request id and time arrived before it, however long
     ago. ``age_seconds`` is how far the newest request lags behind the end of the bucket.
     """
-    parsed = materialize(parse_requests(read_table(spark, data_dir, "cdn_messages"), ["request_id"]))
+    feed = read_table(spark, data_dir, "cdn_messages")
+    parsed = materialize(parse_requests(feed, ["request_id"]))
     rejects = quarantine(spark, output_folder(spark, output), "cdn_messages")
     rejects.append_missing(rejected(parsed), ["msg_id"])
 
@@ -91,12 +98,6 @@ def dedup_cdn_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return traceable.unionByName(anonymous.select(*traceable.columns))
 
 
-def _request_identity() -> list[Column]:
-    """A request is known by its id and time or, lacking an id, by the message that brought it."""
-    carrier = F.when(~non_empty("request_id"), F.col("msg_id"))
-    return [F.col("ts"), F.col("request_id"), carrier.alias("carrier")]
-
-
 def load_cdn_log(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the request feed into the stored log, skipping the requests that it already has.
 
@@ -106,15 +107,14 @@ def load_cdn_log(spark: SparkSession, data_dir: str, *, output: str | None = Non
     root = output_folder(spark, output)
     log = event_table(spark, root, "cdn_log", "msg_id bigint")
     rejects = quarantine(spark, root, "cdn_messages")
-    history = read_table(spark, data_dir, "cdn_log").withColumn("msg_id", F.lit(None).cast("bigint"))
+    history = read_table(spark, data_dir, "cdn_log").selectExpr("*", "bigint(NULL) AS msg_id")
     with cached(parse_requests(read_table(spark, data_dir, "cdn_messages"))) as parsed:
         concurrently(
             spark,
             lambda: log.seed(history),
             lambda: rejects.append_missing(rejected(parsed), ["msg_id"]),
         )
-        first_deliveries = top_per_key(accepted(parsed), _request_identity(), ["msg_id"])
-        log.append_missing(first_deliveries, _request_identity())
+        log.append_missing(first_deliveries(parsed), request_identity())
     return (
         log.read()
         .groupBy(utc_day("ts").alias("dt"), empty_if_null("channel_id").alias("channel_id"))
@@ -137,8 +137,8 @@ def load_decision_feeds(
     root = output_folder(spark, output)
     log = event_table(spark, root, "decision_log", "msg_id bigint", "feed string")
     rejects = quarantine(spark, root, "decision_messages")
-    history = read_table(spark, data_dir, "decision_log").withColumns(
-        {"msg_id": F.lit(None).cast("bigint"), "feed": F.lit(None).cast("string")}
+    history = read_table(spark, data_dir, "decision_log").selectExpr(
+        "*", "bigint(NULL) AS msg_id", "string(NULL) AS feed"
     )
     with cached(parse_decisions(read_table(spark, data_dir, "decision_messages"))) as parsed:
         concurrently(

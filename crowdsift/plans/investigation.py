@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.functions.stats import mean_score, total
@@ -14,6 +14,7 @@ from crowdsift.operators.attribution import find_farms, pairs_by_source, risky_s
 from crowdsift.operators.ordered import number_in_time
 from crowdsift.operators.scoring import with_reason_text
 from crowdsift.operators.skew import broadcast_if_small, top_overall, top_per_key
+from crowdsift.runtime import materialize
 from crowdsift.sources.tables import read_table
 
 MIN_FARM_SIZE = 3
@@ -116,26 +117,33 @@ def bot_farm_profiles(
     def of_farms(name: str) -> DataFrame:
         return read_table(spark, data_dir, name).join(farms, "session_id")
 
-    requests = of_farms("cdn_log")
-    traffic = requests.groupBy("farm_id").agg(
-        F.max("farm_size").alias("farm_size"),
-        F.count("*").alias("requests"),
-        total("resp_bytes").alias("resp_bytes"),
-        F.min("ts").alias("first_seen"),
-        F.max("ts").alias("last_seen"),
-    )
+    def traffic_totals(requests: Column, first: str, last: str) -> list[Column]:
+        return [
+            F.sum(requests).alias("requests"),
+            total("resp_bytes").alias("resp_bytes"),
+            F.min(first).alias("first_seen"),
+            F.max(last).alias("last_seen"),
+        ]
+
     counted = {"addresses": "client_ip", "fingerprints": "ja4", "channels": "channel_id"}
-    infrastructure = requests.groupBy("farm_id").agg(
-        *[F.count_distinct(null_if_empty(source)).alias(name) for name, source in counted.items()]
+    clients = materialize(
+        of_farms("cdn_log")
+        .groupBy("farm_id", "farm_size", *counted.values())
+        .agg(*traffic_totals(F.lit(1), "ts", "ts"))
+    )
+    traffic = clients.groupBy("farm_id", "farm_size").agg(
+        *traffic_totals(F.col("requests"), "first_seen", "last_seen"),
+        *[F.count_distinct(null_if_empty(source)).alias(name) for name, source in counted.items()],
+    )
+    channels = clients.where(non_empty("channel_id")).groupBy("farm_id", "channel_id")
+    targets = top_per_key(
+        channels.agg(F.sum("requests").alias("rows")), ["farm_id"], [F.desc("rows"), "channel_id"]
     )
-    per_channel = requests.where(non_empty("channel_id")).groupBy("farm_id", "channel_id").count()
-    targets = top_per_key(per_channel, ["farm_id"], [F.desc("count"), "channel_id"])
     risk = of_farms("decision_log").groupBy("farm_id").agg(mean_score().alias("avg_score"))
     passed = F.count_if(F.col("outcome") == "pass").alias("challenges_passed")
     tests = of_farms("edge_challenges").groupBy("farm_id")
     return (
-        traffic.join(infrastructure, "farm_id")
-        .join(targets.selectExpr("farm_id", "channel_id AS top_channel"), "farm_id", "left")
+        traffic.join(targets.selectExpr("farm_id", "channel_id AS top_channel"), "farm_id", "left")
         .join(risk, "farm_id")
         .join(tests.agg(F.count("*").alias("challenges"), passed), "farm_id", "left")
         .fillna(0, ["challenges", "challenges_passed"])

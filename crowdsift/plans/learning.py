@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crowdsift.functions.times import DEFAULT_AS_OF, Span, before
 from crowdsift.models.classifier import fit_classifier, with_labels
 from crowdsift.models.evaluation import Quality, evaluate
-from crowdsift.models.isolation_forest import IsolationForest, fit_forest
+from crowdsift.models.isolation_forest import INPUTS, IsolationForest, fit_forest, saved_forest
 from crowdsift.models.registry import Registry
 from crowdsift.operators.features import SESSION_WINDOW, window_features
 from crowdsift.operators.labels import session_labels, verdicts
@@ -20,21 +20,17 @@ from crowdsift.runtime import materialize, output_folder
 from crowdsift.sources.tables import read_table
 
 
-def fit_anomaly_model(features: DataFrame, output: str | None = None) -> str:
-    """Fit an isolation forest to materialized features, save it, and return where it lies."""
-    path = f"{output_folder(features.sparkSession, output)}/isolation_forest.parquet"
-    fit_forest(features).write.parquet(path)
-    return path
-
-
 def score_anomaly(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Score sessions by how unusual they are, without labels.
 
     This can flag behaviour that no rule foresaw. An isolation forest is fitted to all sessions and
     saved under ``output``, and the scores come from the saved model.
     """
-    features = materialize(window_features(read_table(spark, data_dir, "cdn_log")))
-    forest = IsolationForest.load(spark, fit_anomaly_model(features, output))
+    root = output_folder(spark, output)
+    features = window_features(read_table(spark, data_dir, "cdn_log"))
+    features = materialize(features.select(*SESSION_WINDOW, *INPUTS))
+    saved_forest(spark, root).replace(fit_forest(features))
+    forest = IsolationForest.load(spark, root)
     return with_reason_text(decide(features, forest)).select(
         *SESSION_WINDOW,
         forest.anomaly.alias("anomaly"),

@@ -25,7 +25,7 @@ from crowdsift.operators.access_log import parse_calls
 from crowdsift.operators.alerts import AlertRule, find_alerts, trailing_counts
 from crowdsift.operators.attribution import RISKY_SCORE
 from crowdsift.operators.labels import session_labels
-from crowdsift.operators.messages import accepted, parse_requests
+from crowdsift.operators.messages import accepted, feed_health, parse_requests
 from crowdsift.operators.ordered import exact_percentile
 from crowdsift.operators.skew import lookup_join, rank_overall
 from crowdsift.sources.tables import read_access_log, read_table
@@ -35,6 +35,11 @@ DETECTION_ALERTS = (
     AlertRule("fp_critical", "fp_rate", 0.05, hold_minutes=5),
     AlertRule("recall_drop", "recall", 0.85, hold_minutes=10, below=True),
 )
+FEED_ALERTS = (
+    AlertRule("malformed_messages", "malformed_rate", 0.01, hold_minutes=1),
+    AlertRule("missing_fields", "incomplete_rate", 0.02, hold_minutes=2),
+    AlertRule("overload", "events_per_second", 15_000, hold_minutes=1),
+)
 SCORING_CALL = "POST /api/v1/score"
 
 
@@ -96,6 +101,18 @@ def ingest_latency_alerts(
     )
 
 
+def feed_health_alerts(
+    spark: SparkSession, data_dir: str, *, rules: Sequence[AlertRule] = FEED_ALERTS
+) -> DataFrame:
+    """Find the periods in which the request feed was overloaded, or too much of it unusable.
+
+    Rejected messages are never scored, so a run of them is a blind spot. Rules can watch each
+    minute's ``messages``, ``events_per_second``, ``malformed_rate`` and ``incomplete_rate``.
+    """
+    parsed = parse_requests(read_table(spark, data_dir, "cdn_messages"), [])
+    return find_alerts(feed_health(parsed), rules)
+
+
 def api_error_alerts(
     spark: SparkSession,
     data_dir: str,

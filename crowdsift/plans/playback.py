@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from crowdsift.functions.actions import outcome_severity
 from crowdsift.functions.stats import total
-from crowdsift.functions.text import non_empty
+from crowdsift.functions.text import finite_number, non_empty
 from crowdsift.functions.times import FIVE_MINUTES, MICROS, MINUTE, floor_time, window_start
-from crowdsift.operators.features import SESSION, identified
+from crowdsift.operators.features import SESSION, SESSION_WINDOW, identified
 from crowdsift.operators.ordered import asof_join, rows_so_far
-from crowdsift.operators.player import player_events, stalls, throughput
+from crowdsift.operators.player import player_events, segment_loads, stalls, throughput
+from crowdsift.runtime import materialize
 from crowdsift.sources.tables import read_table
 
 INITIAL_BITRATE = 1500
@@ -20,21 +21,15 @@ INITIAL_BITRATE = 1500
 def throughput_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each session's smoothed download throughput exactly as the player computes it.
 
-    Each load moves the average 30% of the way to its own speed, rounded at every step. The result
-    can be held against the throughput that the client claims in its telemetry.
+    Each load moves the average 30% of the way to its own speed, rounded at every step.
     """
     return throughput(player_events(read_table(spark, data_dir, "player_beacons")))
 
 
-def _with_session_start(events: DataFrame) -> DataFrame:
-    """Add the session's first ``ts`` as ``start``. Joining by minute spreads a long session out."""
-    events = events.withColumn("clock_minute", floor_time("ts", MINUTE))
-    starts = (
-        events.groupBy("session_id", "clock_minute")
-        .agg(F.min("ts").alias("start"))
-        .withColumn("start", F.min("start").over(Window.partitionBy("session_id")))
-    )
-    return events.join(starts, ["session_id", "clock_minute"])
+def _session_starts(events: DataFrame, clock_minute: Column) -> DataFrame:
+    """A session's ``start``, once per minute with events, so that a join spreads a long session."""
+    minutes = events.groupBy("session_id", clock_minute).agg(F.min("ts").alias("start"))
+    return minutes.withColumn("start", F.min("start").over(Window.partitionBy("session_id")))
 
 
 def player_session_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +39,12 @@ def player_session_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = player_events(read_table(spark, data_dir, "player_beacons"))
     events = events.where(non_empty("session_id"))
-    timeline = _with_session_start(events.unionByName(throughput(events), allowMissingColumns=True))
+    clock_minute = floor_time("ts", MINUTE).alias("clock_minute")
+    timeline = (
+        events.unionByName(throughput(events), allowMissingColumns=True)
+        .select("*", clock_minute)
+        .join(_session_starts(events, clock_minute), ["session_id", "clock_minute"])
+    )
     elapsed = F.unix_micros("ts") - F.unix_micros("start")
     switched_to = F.when(F.col("event_type") == "level_switched", F.col("bitrate"))
 
@@ -87,7 +87,7 @@ def correlate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     def tagged(rows: DataFrame, kind: str) -> DataFrame:
         return rows.select(*SESSION, "ts", F.lit(kind).alias("kind"))
 
-    windows = (
+    windows = materialize(
         tagged(identified(read_table(spark, data_dir, "cdn_log")), "request")
         .unionByName(tagged(events, "player"))
         .unionByName(stalls(events), allowMissingColumns=True)
@@ -107,3 +107,28 @@ def correlate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     matched = asof_join(windows, last_per_window, ["session_id"], "window_start")
     return matched.select(*windows.columns, F.col("match.outcome").alias("last_outcome"))
+
+
+def playback_validation(spark: SparkSession, data_dir: str, *, tolerance: float = 3) -> DataFrame:
+    """Hold the throughput that a session claims in its requests against what its player measured.
+
+    Telemetry in a URL is easy to forge, a matching stream of segment loads less so. Each five
+    minutes with a claim are ``unverified`` without loads, ``consistent`` if claim and measurement
+    are within a factor of ``tolerance``, and otherwise ``inconsistent``.
+    """
+    claims = (
+        identified(read_table(spark, data_dir, "cdn_log"))
+        .groupBy(*SESSION, window_start())
+        .agg(F.avg(finite_number(F.col("cmcd")["mtp"])).alias("claimed_kbps"))
+        .where("claimed_kbps IS NOT NULL")
+    )
+    loads = (
+        segment_loads(player_events(read_table(spark, data_dir, "player_beacons")))
+        .groupBy(*SESSION, window_start())
+        .agg((F.sum(F.col("bytes") * 8.0) / F.sum("load_time_ms")).alias("measured_kbps"))
+    )
+    claimed, measured = F.col("claimed_kbps"), F.col("measured_kbps")
+    agree = claimed.between(measured / tolerance, measured * tolerance)
+    verdict = F.when(measured.isNull(), "unverified").when(agree, "consistent")
+    compared = claims.join(loads, list(SESSION_WINDOW), "left")
+    return compared.withColumn("verdict", verdict.otherwise("inconsistent"))

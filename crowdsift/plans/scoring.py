@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from crowdsift.functions.times import DEFAULT_AS_OF
 from crowdsift.operators.enforcement import current_decisions, decision_entries
-from crowdsift.operators.features import FEATURES, SESSION, SESSION_WINDOW, STRICT, window_features
+from crowdsift.operators.features import (
+    FEATURES,
+    SESSION,
+    SESSION_WINDOW,
+    STRICT,
+    against_channel_norm,
+    window_features,
+)
 from crowdsift.operators.messages import accepted, parse_score_requests, rejected
 from crowdsift.operators.scoring import (
     CONSERVATIVE_RULES,
@@ -26,9 +34,8 @@ from crowdsift.operators.scoring import (
 )
 from crowdsift.runtime import concurrently, materialize, output_folder
 from crowdsift.sources.outputs import decision_state, quarantine
-from crowdsift.sources.schemas import LAYOUTS
 from crowdsift.sources.store import Table
-from crowdsift.sources.tables import read_table
+from crowdsift.sources.tables import event_table, read_table
 
 RULE_BLEND = ((DETECTION_RULES, 5.0), (REQUEST_RULES, 3.0), (CONSERVATIVE_RULES, 2.0))
 CUSTOM_RULES = RuleScorer(
@@ -41,6 +48,12 @@ CUSTOM_RULES = RuleScorer(
     confidence=0.9,
     version="custom_v1",
 )
+# The rules whose feature depends on how a channel is streamed, and that feature.
+_CHANNEL_DEPENDENT = {
+    "high_error_rate": "non200_rate",
+    "unusual_request_rate": "reqs_per_min",
+    "impossible_segment_ratio": "unique_segments",
+}
 
 
 def _window_verdicts(decisions: DataFrame) -> DataFrame:
@@ -50,21 +63,14 @@ def _window_verdicts(decisions: DataFrame) -> DataFrame:
 def score_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Score every session per five minutes with the eight detection rules.
 
-    The decisions are appended to ``session_decisions``, timed at their window's end. A rerun adds
-    only those that are new, or that late requests have changed.
+    The decisions are appended to ``decision_log``, timed at their window's end, so ``output`` can
+    serve as the data folder of the reports. A rerun adds only those that are new, and replaces
+    those that late requests have changed.
     """
-    layout = LAYOUTS["decision_log"]
-    table = Table(
-        spark,
-        output_folder(spark, output),
-        "session_decisions",
-        layout.schema,
-        order=layout.order,
-        key=[*SESSION, "ts"],
-    )
     scored = decide(window_features(read_table(spark, data_dir, "cdn_log")))
     decisions = materialize(scored.select(*SESSION_WINDOW, scored.window_end.alias("ts"), *VERDICT))
-    table.append_missing(decisions)
+    log = event_table(spark, output_folder(spark, output), "decision_log")
+    log.merge(decisions, [*SESSION, "ts", "model_version"])
     return _window_verdicts(decisions)
 
 
@@ -89,6 +95,26 @@ def score_ensemble(
     return score_custom_rules(spark, data_dir, scorer=Ensemble(members)).drop("action")
 
 
+def score_channel_adaptive(spark: SparkSession, data_dir: str, *, min_z: float = 1.5) -> DataFrame:
+    """Score with the detection rules, but excuse what is normal on the session's own channel.
+
+    Short segments raise everyone's request rate, and an outage everyone's errors. So the rules on
+    rate, errors and segments fire only for a session that is also ``min_z`` deviations away from
+    its channel's mean. Where a channel has no spread to go by, they fire as usual.
+    """
+
+    def adapted(rule: Rule) -> Rule:
+        if rule.reason not in _CHANNEL_DEPENDENT:
+            return rule
+        stands_out = f"coalesce(abs(z_{_CHANNEL_DEPENDENT[rule.reason]}) >= {min_z:f}, true)"
+        return rule._replace(condition=f"({rule.condition}) AND {stands_out}")
+
+    rules = tuple(map(adapted, DETECTION_RULES.rules))
+    scorer = replace(DETECTION_RULES, rules=rules, version="channel_adaptive_v1")
+    features = materialize(window_features(read_table(spark, data_dir, "cdn_log")))
+    return _window_verdicts(decide(against_channel_norm(features), scorer))
+
+
 def scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three rule sets side by side on the same features, to show where they disagree."""
     scorers = {
@@ -139,7 +165,8 @@ def score_request_batch(
     decisions = decide(submitted.withColumnRenamed("received_at", "ts"), REQUEST_RULES).select(
         "call_id", "ts", "session_id", "channel_id", *VERDICT, "features"
     )
-    published = Table(spark, root, "request_decisions", decisions.schema.toDDL(), file_format="json")
+    schema = decisions.schema.toDDL()
+    published = Table(spark, root, "request_decisions", schema, file_format="json")
     invalid, state = quarantine(spark, root, "score_requests"), decision_state(spark, root)
     entries = state.read().unionByName(decision_entries(decisions))
     concurrently(

@@ -15,8 +15,10 @@ SELECT
     count(DISTINCT nullif(client_ip, '')) AS addresses,
     count(DISTINCT nullif(ja4, '')) AS fingerprints,
     count(DISTINCT nullif(channel_id, '')) AS channels,
-    (SELECT first(channel_id ORDER BY n DESC, channel_id) FROM channel_rows WHERE farm_id = f.farm_id)
-        AS top_channel,
+    (
+        SELECT first(channel_id ORDER BY n DESC, channel_id)
+        FROM channel_rows WHERE farm_id = f.farm_id
+    ) AS top_channel,
     (SELECT avg(score) FROM scores WHERE farm_id = f.farm_id) AS avg_score,
     (SELECT count(*) FROM tests WHERE farm_id = f.farm_id) AS challenges,
     (SELECT count(*) FROM tests WHERE farm_id = f.farm_id AND outcome = 'pass') AS challenges_passed

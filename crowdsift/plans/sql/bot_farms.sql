@@ -1,7 +1,8 @@
 WITH RECURSIVE clients AS (
     SELECT DISTINCT session_id, client_ip, channel_id, asn, ja4
     FROM cdn_log
-    WHERE session_id <> '' AND session_id IN (SELECT session_id FROM decision_log WHERE score >= 0.5)
+    WHERE session_id <> ''
+        AND session_id IN (SELECT session_id FROM decision_log WHERE score >= 0.5)
 ),
 links AS MATERIALIZED (
     SELECT a.session_id AS one, b.session_id AS other

@@ -10,6 +10,7 @@ SELECT
 FROM (
     SELECT channel_id, ts, session_id FROM logged_requests
     UNION ALL BY NAME
-    SELECT channel_id, ts, user_id FROM chat_events WHERE channel_id <> '' AND event_type = 'message'
+    SELECT channel_id, ts, user_id FROM chat_events
+    WHERE channel_id <> '' AND event_type = 'message'
 )
 GROUP BY channel_id, window_start

@@ -4,7 +4,8 @@ WITH measures AS (
         date_trunc('minute', ts) + to_minutes(ahead) AS m,
         avg((is_bot IS FALSE)::INTEGER) FILTER (score > 0.5) AS fp_rate,
         avg((action IN ('challenge', 'block'))::INTEGER) FILTER (is_bot) AS recall
-    FROM decision_log LEFT JOIN session_labels USING (session_id), report_time, range(61) AS r(ahead)
+    FROM decision_log LEFT JOIN session_labels USING (session_id),
+        report_time, range(61) AS r(ahead)
     WHERE ts BETWEEN m - INTERVAL 1 HOUR AND m AND m <= t
     GROUP BY m
 )

@@ -1,6 +1,7 @@
 -- uses: report_time
 SELECT
-    row_number() OVER (ORDER BY ts DESC, channel_id, session_id, score, action)::INTEGER AS position,
+    row_number() OVER (ORDER BY ts DESC, channel_id, session_id, score, action)::INTEGER
+        AS position,
     ts, channel_id, session_id, score, action
 FROM decision_log, report_time
 WHERE ts <= t

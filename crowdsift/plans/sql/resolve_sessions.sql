@@ -1,6 +1,9 @@
 SELECT
-    CASE WHEN cmcd['sid'] <> '' THEN 'cmcd' WHEN cookie_id <> '' THEN 'cookie' ELSE 'fingerprint' END
-        AS key_source,
+    CASE
+        WHEN cmcd['sid'] <> '' THEN 'cmcd'
+        WHEN cookie_id <> '' THEN 'cookie'
+        ELSE 'fingerprint'
+    END AS key_source,
     CASE key_source
         WHEN 'cmcd' THEN cmcd['sid']
         WHEN 'cookie' THEN cookie_id

@@ -8,7 +8,8 @@ SELECT
     avg(coalesce(ttfb_ms, 0)) AS avg_ttfb_ms,
     stddev_samp(coalesce(ttfb_ms, 0)) AS ttfb_std_ms,
     count(*) FILTER (status IS DISTINCT FROM 200) AS non200s,
-    avg(coalesce(try_cast(regexp_extract(cmcd['bl'], '^[0-9]+$') AS UINTEGER), 0)) AS avg_buffer_len,
+    avg(coalesce(try_cast(regexp_extract(cmcd['bl'], '^[0-9]+$') AS UINTEGER), 0))
+        AS avg_buffer_len,
     last(coalesce(ja4, '') ORDER BY ts, coalesce(request_id, ''), coalesce(ja4, '')) AS ja4_sample
 FROM cdn_log
 GROUP BY ALL

@@ -14,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop
+        self._hadoop_path, self._pattern = hadoop.fs.Path, hadoop.fs.GlobFilter
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: set[str] = set()
 
@@ -29,13 +30,12 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._at(""))
 
-    def children(self, name: str = "", prefix: str = "") -> list[str]:
-        """The sorted names in a subfolder that start with ``prefix``; none if it is absent."""
-        if not self.exists(name):
-            return []
-        entries = self._files.listStatus(self._at(name))
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(child for child in names if child.startswith(prefix))
+    def children(self, name: str = "", prefix: str = "") -> Iterator[str]:
+        """The names in a subfolder that start with ``prefix``, unordered; none if it is absent."""
+        if self.exists(name):
+            entries = self._files.listStatus(self._at(name), self._pattern(f"{prefix}*"))
+            for index in range(len(entries)):
+                yield entries[index].getPath().getName()
 
     def make(self, name: str) -> None:
         """Create an empty subfolder."""

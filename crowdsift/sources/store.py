@@ -13,9 +13,11 @@ A table takes one writer at a time and needs a file system that renames folders
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from itertools import islice
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from pyspark.sql.types import StructType
 from crowdsift.functions.text import ColumnOrName, column
 from crowdsift.functions.times import ALL_TIME, DAY, HOUR, Span, utc, utc_day
 from crowdsift.operators.skew import subtract_rows, top_per_key
+from crowdsift.runtime import materialize
 from crowdsift.sources.folders import Folder
 
 TEXT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -75,7 +78,7 @@ class Table:
 
     def has_batches(self) -> bool:
         """Whether the folder holds a table in this layout."""
-        return any(self._batches(period) for period in self._periods()[:1])
+        return any(self._batches(period) for period in islice(self._periods(), 1))
 
     def is_seeded(self) -> bool:
         """Whether ``seed`` has run to its end."""
@@ -88,7 +91,8 @@ class Table:
         """
         first = span.start and self._folder_of(span.start)
         last = span.end and self._folder_of(span.end)
-        periods = [p for p in self._periods() if (first or p) <= p <= (last or p)]
+        nearby = self._periods(commonprefix([first or "", last or ""]))
+        periods = [period for period in nearby if (first or period) <= period <= (last or period)]
         return self._load(periods, before, span.covers(self.time))
 
     def read_beside(self, rows: DataFrame, *, before: int | None = None) -> DataFrame:
@@ -123,7 +127,10 @@ class Table:
         self.append(self._literal_row(values))
 
     def append_missing(
-        self, rows: DataFrame, identity: Sequence[ColumnOrName] | None = None
+        self,
+        rows: DataFrame,
+        identity: Sequence[ColumnOrName] | None = None,
+        batch: int | None = None,
     ) -> None:
         """Add the rows that are not stored yet, which makes a load safe to run again.
 
@@ -139,7 +146,21 @@ class Table:
                 identified = F.struct(*identity)
                 known = stored.select(identified.alias("_identity")).distinct()
                 rows = rows.withColumn("_identity", identified).join(known, "_identity", "anti")
-        self.append(rows)
+        self.append(rows, batch)
+
+    def merge(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Add rows in place of any stored ones with the same ``identity``, which includes the time.
+
+        For tables without a key. Only periods that change are rewritten.
+        """
+        rows = rows.select(*self.columns)
+        if not self.has_batches():
+            self.append(rows)
+            return
+        changed = materialize(subtract_rows(rows, self.read_beside(rows)))
+        labels = changed.select(self._label_of(self.time)).distinct().collect()
+        stored = self._load([f"{self._period}={label}" for (label,) in labels], None, F.lit(True))
+        self.replace(changed.unionByName(stored.join(changed, list(identity), "anti")))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the periods that ``rows`` fall in, or the whole of an undivided table."""
@@ -154,6 +175,23 @@ class Table:
             self.append(rows, batch=0)
             self._folder.make(_SEEDED)
 
+    def compact(self, day: date) -> None:
+        """Rewrite a day's batches as one, without the rows that later ones have replaced.
+
+        The result takes the number of the newest batch, so a stream can go on writing afterwards.
+        """
+        start = datetime(day.year, day.month, day.day)
+        whole_day = Span(start, start + timedelta(days=1, microseconds=-1))
+        self.replace(self.read(whole_day), self._newest_batch())
+
+    def superseded(self) -> list[str]:
+        """The batch folders that are no longer read, and that their owner may clear away."""
+        return [
+            f"{self.path}/{period}/{name}"
+            for period in self._periods()
+            for name in sorted({*self._batches(period)} - {*self._live_batches(period)})
+        ]
+
     def _literal_row(self, values: Mapping[str, object]) -> DataFrame:
         cells = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self._fields]
         return self.spark.range(1, numPartitions=1).select(*cells)
@@ -173,25 +211,28 @@ class Table:
         hour = f"T{moment.hour:02d}" if self.hourly else ""
         return f"{self._period}={moment.date().isoformat()}{hour}"
 
-    def _periods(self) -> list[str]:
-        return [""] if self.time is None else self._folder.children(prefix=f"{self._period}=")
+    def _periods(self, prefix: str = "") -> Iterable[str]:
+        if self.time is None:
+            return [""]
+        return self._folder.children(prefix=prefix or f"{self._period}=")
 
     def _batches(self, period: str) -> list[str]:
-        return self._folder.children(period, "batch=")
+        return sorted(self._folder.children(period, "batch="))
+
+    def _newest_batch(self) -> int:
+        stored = (name for period in self._periods() for name in self._batches(period))
+        return max(map(_batch_number, stored), default=0)
 
     def _batch_label(self, batch: int | None) -> str:
-        if batch is None:
-            stored = (name for period in self._periods() for name in self._batches(period))
-            batch = max(map(_batch_number, stored), default=0) + 1
-        return f"{batch:010d}"
+        return f"{self._newest_batch() + 1 if batch is None else batch:010d}"
 
-    def _live_batches(self, period: str, before: int | None) -> list[str]:
+    def _live_batches(self, period: str, before: int | None = None) -> list[str]:
         names = [b for b in self._batches(period) if before is None or _batch_number(b) < before]
         base = max((name for name in names if name.endswith(_FULL)), default="")
-        return [f"{self.path}/{period}/{name}" for name in names if name >= base]
+        return [name for name in names if name >= base]
 
     def _load(self, periods: list[str], before: int | None, wanted: Column) -> DataFrame:
-        folders = [folder for period in periods for folder in self._live_batches(period, before)]
+        folders = [f"{self.path}/{p}/{b}" for p in periods for b in self._live_batches(p, before)]
         if not folders:
             return self._literal_row({}).limit(0)
         period = "" if self.time is None else f"{self._period} string, "

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.functions.times import FIVE_MINUTES, Span, floor_time, plus_seconds, window_start
-from crowdsift.models.isolation_forest import IsolationForest
+from crowdsift.models.isolation_forest import INPUTS, IsolationForest, fit_forest, saved_forest
 from crowdsift.operators.arrival_features import features_by_tick
 from crowdsift.operators.enforcement import orders_from_scores
 from crowdsift.operators.features import (
@@ -34,8 +34,7 @@ from crowdsift.operators.scoring import (
     with_reason_text,
 )
 from crowdsift.operators.skew import top_per_key
-from crowdsift.plans.learning import fit_anomaly_model
-from crowdsift.runtime import cached, concurrently, materialize
+from crowdsift.runtime import cached, concurrently, materialize, output_folder
 from crowdsift.sources.kafka import Broker
 from crowdsift.sources.outputs import ORDER_SCHEMA, quarantine
 from crowdsift.sources.schemas import BY_SESSION
@@ -54,6 +53,7 @@ _REQUEST = (
     "event_type string"
 )
 _SESSION = "channel_id string, session_id string"
+_SESSION_WINDOW = f"{_SESSION}, window_start timestamp"
 _VERDICT = (
     "score double, confidence double, reasons array<string>, action string, model_version string"
 )
@@ -152,13 +152,12 @@ class HybridDetection(Detection):
         super().__init__(spark, options)
         try:
             forest = IsolationForest.load(spark, model)
-        except (PySparkException, Py4JJavaError, ValueError) as error:
-            logger.warning("Scoring by rules alone, as %s cannot be loaded: %s", model, error)
-            forest = None
-        if forest and forest.trees:
+            if not forest.trees:
+                raise ValueError("there is no fitted forest")
             self.scorer = Ensemble([(DETECTION_RULES, 1), (forest, 1)])
             self.model_score = forest.score()
-        else:
+        except (PySparkException, Py4JJavaError, ValueError) as error:
+            logger.warning("Scoring by rules alone, as %s cannot be loaded: %s", model, error)
             self.scorer, self.model_score = DETECTION_RULES, F.lit(None).cast("double")
 
     def revise(self, arrivals: DataFrame, batch: int) -> DataFrame:
@@ -227,7 +226,7 @@ class EarlyScores(RequestFeedJob):
     def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
         super().__init__(spark, options)
         schema = (
-            f"{_SESSION}, window_start timestamp, tick timestamp, requests bigint, score double, "
+            f"{_SESSION_WINDOW}, tick timestamp, requests bigint, score double, "
             "reasons array<string>, action string, provisional boolean"
         )
         self.scores = self.table(
@@ -238,7 +237,8 @@ class EarlyScores(RequestFeedJob):
         tick = plus_seconds(floor_time("received_at", TICK_SECONDS), TICK_SECONDS)
         features = features_by_tick(self.whole_windows(arrivals, batch).withColumn("tick", tick))
         scores = decide(features).withColumn("provisional", F.col("tick") < F.col("window_end"))
-        self.scores.append(scores, batch)
+        changed = F.col("tick") >= arrivals.agg(F.min(tick)).scalar()
+        self.scores.append(scores.where(changed), batch)
 
     def result(self) -> DataFrame:
         return with_reason_text(self.scores.read())
@@ -278,7 +278,7 @@ class LateEvents(RequestFeedJob):
         self.late = self.table("late_requests", _REQUEST, time="received_at", hourly=True)
         self.windows = self.table(
             "windows",
-            f"{_SESSION}, window_start timestamp, on_time bigint, late bigint, cadence_std_ms double",
+            f"{_SESSION_WINDOW}, on_time bigint, late bigint, cadence_std_ms double",
             time="window_start",
             hourly=True,
             key=SESSION_WINDOW,
@@ -317,13 +317,15 @@ def stream_hybrid_scoring(
 ) -> DataFrame:
     """Score the live feed with the rules and an anomaly model together.
 
-    ``model`` is a forest that ``score_anomaly`` saved; without it, one is first fitted to the
-    stored request log. If it cannot be loaded, the rules carry on alone.
+    ``model`` is an output folder of ``score_anomaly``. If it cannot be loaded, the rules carry on
+    alone. Without it, the first run fits a forest to the stored request log, and restarts reuse it.
     """
-    if model is None:
+    options = replace(options, output=output_folder(spark, options.output))
+    own_forest = saved_forest(spark, options.output)
+    if model is None and not own_forest.has_batches():
         features = window_features(read_table(spark, data_dir, "cdn_log"))
-        model = fit_anomaly_model(materialize(features))
-    return HybridDetection(spark, options, model=model).run(data_dir)
+        own_forest.replace(fit_forest(materialize(features.select(*SESSION_WINDOW, *INPUTS))))
+    return HybridDetection(spark, options, model=model or options.output).run(data_dir)
 
 
 def stream_sliding_enforcement(

@@ -48,6 +48,7 @@ class StreamJob(ABC):
     name: str
     inputs: tuple[str, ...]
     output_mode = "append"
+    reads_batch_once = False
 
     def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
         self.spark, self.options = spark, options
@@ -75,13 +76,13 @@ class StreamJob(ABC):
         """Start or resume on any streams that have the schemas of the ``inputs``."""
         checkpoint = self.options.checkpoint or f"{self.root}/_checkpoint"
         tables = Folder(self.spark, self.root)
-        if tables.children() and not Folder(self.spark, checkpoint).exists():
+        if any(tables.children()) and not Folder(self.spark, checkpoint).exists():
             raise ValueError(f"{self.root} was written with another checkpoint than {checkpoint}")
         every = self.options.every
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._process_cached)
+            .foreachBatch(self.process if self.reads_batch_once else self._process_cached)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start(checkpointLocation=checkpoint)
         )

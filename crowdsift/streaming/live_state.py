@@ -50,6 +50,7 @@ class CurrentDecisions(ExpiringState):
 
     name = "current_decisions"
     inputs = ("decision_log",)
+    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, options: StreamOptions, as_of: datetime | None) -> None:
         super().__init__(spark, options, as_of)
@@ -76,6 +77,7 @@ class ActiveOrders(ExpiringState):
     name = "active_orders"
     inputs = ("enforcement_actions",)
     output_mode = "update"
+    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, options: StreamOptions, as_of: datetime | None) -> None:
         super().__init__(spark, options, as_of)

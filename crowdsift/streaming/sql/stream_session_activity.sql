@@ -2,7 +2,7 @@ WITH requests AS (SELECT * FROM cdn_log WHERE session_id <> ''),
 starts AS (
     SELECT session_id, ts AS first_seen
     FROM requests
-    QUALIFY coalesce(ts >= lag(ts) OVER (PARTITION BY session_id ORDER BY ts) + INTERVAL 1 HOUR, true)
+    QUALIFY (ts < lag(ts) OVER (PARTITION BY session_id ORDER BY ts) + INTERVAL 1 HOUR) IS NOT TRUE
 ),
 visits AS (
     SELECT

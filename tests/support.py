@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
@@ -62,7 +65,8 @@ def message(msg_id: int, payload: Mapping | str | None, received: float = 0) ->
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in the schema of the named table. Columns that a row lacks are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(LAYOUTS[name].schema)))
+    schema = to_arrow_schema(StructType.fromDDL(LAYOUTS[name].schema))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
@@ -75,7 +79,8 @@ def add_files(folder: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-        pq.write_table(table, target / f"{uuid4().hex}.parquet")
+        pq.write_table(table, target / "_partial")  # A running stream must not see half a file.
+        (target / "_partial").rename(target / f"{uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -84,6 +89,33 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
+
+
+def crash_on_call(owner: type, method: str, number: int) -> AbstractContextManager:
+    """Make the numbered call of a method fail, as if the process had died there."""
+    original, calls = getattr(owner, method), count(1)
+
+    def crashing(*arguments):
+        if next(calls) == number:
+            raise OSError("made-up crash")
+        return original(*arguments)
+
+    return patch.object(owner, method, crashing)
+
+
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
