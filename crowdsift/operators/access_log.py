@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdsift.functions.text import computed_once
+from crowdsift.operators.skew import use_all_cores
 
 _LINE = (
     r"\A *+\S++ - - \[\d\d/[A-Z][a-z]{2}/\d{4}(:\d\d){3} [+-]\d{4}\] "
@@ -24,7 +25,8 @@ def parse_calls(log: DataFrame) -> DataFrame:
     time = F.try_to_timestamp(F.concat(word[3], word[4]), F.lit("'['dd/MMM/yyyy:HH:mm:ssZ']'"))
     path = F.regexp_replace(F.substring_index(word[6], "?", 1), _ID_IN_PATH, "$1{id}")
     return (
-        log.where(F.col("line").rlike(_LINE))
+        use_all_cores(log)
+        .where(F.col("line").rlike(_LINE))
         .withColumn("words", computed_once(F.split(F.ltrim("line"), " ", 10)))
         .select(
             computed_once(time).alias("ts"),

@@ -35,17 +35,15 @@ class AlertRule:
         )
 
 
-def trailing_counts(
-    rows: DataFrame, first_minute: Column, last_minute: Column, **counts: Column
-) -> DataFrame:
-    """Per ``minute``, the ``counts`` over the rows that are in view from their first to last one.
+def trailing_counts(rows: DataFrame, **counts: Column) -> DataFrame:
+    """Per ``minute``, the ``counts`` of the rows in view from ``first_minute`` to ``last_minute``.
 
     Rows are reduced per minute before they are spread, so the spreading costs next to nothing.
     """
-    reduced = rows.groupBy(first_minute.alias("first"), last_minute.alias("last")).agg(
+    reduced = rows.groupBy("first_minute", "last_minute").agg(
         *[count.alias(name) for name, count in counts.items()]
     )
-    in_view = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MINUTE")))
+    in_view = F.explode(F.sequence("first_minute", "last_minute", F.expr("INTERVAL 1 MINUTE")))
     spread = reduced.withColumn("minute", in_view)
     return spread.groupBy("minute").agg(*[F.sum(name).alias(name) for name in counts])
 

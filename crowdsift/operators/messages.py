@@ -14,7 +14,7 @@ from crowdsift.functions.actions import ACTIONS
 from crowdsift.functions.cmcd import last_value_wins
 from crowdsift.functions.text import digits, non_empty, null_if_empty
 from crowdsift.functions.times import MINUTE, parse_iso
-from crowdsift.operators.skew import top_per_key
+from crowdsift.operators.skew import top_per_key, use_all_cores
 from crowdsift.sources.schemas import LAYOUTS
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
@@ -36,7 +36,11 @@ def first_missing(names: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(F.col(name).isNull(), f"missing_{name}") for name in names])
 
 
-def _judged(typed: DataFrame, reason: Column, raw: str) -> DataFrame:
+def _decoded(rows: DataFrame, raw: str, fields: str) -> DataFrame:
+    return use_all_cores(rows).withColumn("json", json_values.json_object(raw, fields))
+
+
+def _with_reason(typed: DataFrame, reason: Column, raw: str) -> DataFrame:
     """Add the ``reject_reason``. Only rejected rows keep their raw text, for the quarantine."""
     judged = typed.withColumn("reject_reason", reason).drop("readable")
     return judged.withColumn(raw, F.when(F.col("reject_reason").isNotNull(), F.col(raw)))
@@ -67,7 +71,7 @@ def parse_requests(messages: DataFrame, fields: Sequence[str] | None = None) ->
 
     decode_as = {"string": "variant", _TELEMETRY_TYPE: _TELEMETRY_TYPE}
     declared = ", ".join(f"{name} {decode_as.get(kind, 'string')}" for name, kind in types.items())
-    typed = messages.withColumn("json", json_values.json_object("payload", declared)).select(
+    typed = _decoded(messages, "payload", declared).select(
         *messages.columns,
         F.col("json").isNotNull().alias("readable"),
         *[value(name).alias(name) for name in types],
@@ -77,7 +81,7 @@ def parse_requests(messages: DataFrame, fields: Sequence[str] | None = None) ->
         .when(~(non_empty("session_id") & non_empty("channel_id")), "missing_id")
         .when(F.col("ts").isNull(), "bad_ts")
     )
-    return _judged(typed, reason, "payload")
+    return _with_reason(typed, reason, "payload")
 
 
 def request_identity() -> list[Column]:
@@ -119,7 +123,7 @@ def parse_decisions(messages: DataFrame) -> DataFrame:
     time = F.when(from_api, parse_iso(json_values.string(field["ts"]))).when(
         seconds.between(0, _LAST_SECOND_OF_9999), F.timestamp_seconds(seconds)
     )
-    typed = messages.withColumn("json", json_values.json_object("payload", declared)).select(
+    typed = _decoded(messages, "payload", declared).select(
         *messages.columns,
         field.isNotNull().alias("readable"),
         F.when(from_api, "api").otherwise("stream").alias("feed"),
@@ -138,7 +142,7 @@ def parse_decisions(messages: DataFrame) -> DataFrame:
         .when(~F.col("action").isin(*ACTIONS), "bad_action")
         .when(F.col("ts").isNull(), "bad_ts"),
     )
-    return _judged(typed, reason, "payload")
+    return _with_reason(typed, reason, "payload")
 
 
 class _Field(NamedTuple):
@@ -182,7 +186,7 @@ def parse_score_requests(calls: DataFrame) -> DataFrame:
     nested = ", ".join(f"{name} variant" for name in _SUBMITTED_FEATURES)
     declared = f"session_id variant, channel_id variant, features struct<{nested}>"
     submitted, features = F.col("json.features"), F.col("features")
-    typed = calls.withColumn("json", json_values.json_object("body", declared)).select(
+    typed = _decoded(calls, "body", declared).select(
         "*",
         *[json_values.string(F.col("json")[name]).alias(name) for name in _IDS],
         F.struct(
@@ -199,4 +203,4 @@ def parse_score_requests(calls: DataFrame) -> DataFrame:
     reason = F.when(~F.col("readable"), "not a JSON object").otherwise(
         F.concat(F.lit("missing or of the wrong type: "), null_if_empty("faults"))
     )
-    return _judged(listed, reason, "body").drop("json", "faults")
+    return _with_reason(listed, reason, "body").drop("json", "faults")

@@ -29,11 +29,34 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def _fits(rows: DataFrame, max_bytes: int) -> bool:
+    (size,) = rows.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return size <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure ``rows``, and mark them for broadcast only if they fit the limit."""
+    """Compute and measure ``rows``, and mark them for broadcast only if they fit the limit.
+
+    Spark's own check at run time comes after the other side of a join has been shuffled.
+    """
     rows = materialize(rows)
-    (size,) = rows.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+    return F.broadcast(rows) if _fits(rows, max_bytes) else rows.hint("merge")
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Save work by leaving out rows with other keys, if the keys are few enough to broadcast.
+
+    Otherwise all rows stay, so the steps that follow must give the same result either way.
+    """
+    keys = materialize(keys.distinct())
+    return rows.join(F.broadcast(keys), keys.columns, "semi") if _fits(keys, max_bytes) else rows
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, spread out a scan that has too few splits. Others stay as is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    too_few = not rows.isStreaming and rows.rdd.getNumPartitions() * 2 <= cores
+    return rows.repartition(cores) if too_few else rows
 
 
 def top_per_key(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_SAMPLES = 200_000
+CHUNK_SAMPLES = 20_000
 # Enough steps for 0.7 ** steps to shrink the range of a bigint to less than one.
 SETTLING_SAMPLES = 160
 _BEYOND_ANY_SPEED = 2.0**64

@@ -28,7 +28,7 @@ from crowdsift.functions.times import (
 )
 from crowdsift.operators.enforcement import DECISION_PRECEDENCE, decision_entries, unexpired
 from crowdsift.operators.scoring import with_reason_text
-from crowdsift.operators.skew import broadcast_if_small, top_overall, top_per_key
+from crowdsift.operators.skew import prefilter, top_overall, top_per_key
 from crowdsift.sources.tables import read_table
 
 
@@ -121,20 +121,16 @@ def session_details(
         rows = decision_entries(read_table(spark, data_dir, "decision_log", span))
         return rows if session is None else rows.where(F.col("session_id") == session)
 
-    live = entries(Span.last(as_of, hours=1)).where(unexpired(as_of)).select("session_id")
-    history = entries(Span(end=as_of)).join(broadcast_if_small(live.distinct()), "session_id")
+    recent = entries(Span.last(as_of, hours=1)).select("session_id")
     newest_first = [F.desc(name) for name in DECISION_PRECEDENCE]
-    from_newest = Window.partitionBy("session_id").orderBy(*newest_first)
-    return top_per_key(history, ["session_id"], newest_first, k).select(
-        "session_id",
-        "position",
-        "ts",
-        "score",
-        "reasons",
-        "action",
-        "model_version",
-        F.first("score").over(from_newest).alias("current_score"),
-        F.first("action").over(from_newest).alias("current_action"),
+    history = Window.partitionBy("session_id").orderBy(*newest_first)
+    current = {f"current_{name}": F.first(name).over(history) for name in ("score", "action")}
+    shown = ["session_id", "position", "ts", "score", "reasons", "action", "model_version"]
+    return (
+        top_per_key(prefilter(entries(Span(end=as_of)), recent), ["session_id"], newest_first, k)
+        .withColumns({**current, "live": F.first(unexpired(as_of)).over(history)})
+        .where("live")
+        .select(*shown, *current)
     )
 
 

@@ -24,7 +24,7 @@ from crowdsift.operators.enforcement import (
 from crowdsift.operators.labels import verdicts
 from crowdsift.operators.messages import rejected
 from crowdsift.operators.ordered import asof_join
-from crowdsift.operators.skew import lookup_join, rank_overall, subtract_rows
+from crowdsift.operators.skew import lookup_join, prefilter, rank_overall, subtract_rows
 from crowdsift.runtime import concurrently, output_folder
 from crowdsift.sources.outputs import ORDER_SCHEMA, audit_log, order_state, quarantine
 from crowdsift.sources.store import Table
@@ -107,8 +107,11 @@ def review_queue(
     A verdict settles the session's blocks up to its date. Later blocks put it back in the queue.
     """
     so_far = Span(end=as_of)
-    blocks = read_table(spark, data_dir, "decision_log", so_far).where(
-        (F.col("action") == "block") & non_empty("session_id")
+    blocks = (
+        read_table(spark, data_dir, "decision_log", so_far)
+        .where((F.col("action") == "block") & non_empty("session_id"))
+        .groupBy("session_id", "channel_id", "ts")
+        .agg(F.count("*").alias("blocks"), F.max("score").alias("score"))
     )
     reviewed = (
         verdicts(read_table(spark, data_dir, "manual_reviews"))
@@ -121,7 +124,7 @@ def review_queue(
         .where("settled_until IS NULL OR ts > settled_until")
         .groupBy("session_id")
         .agg(
-            F.count("*").alias("open_blocks"),
+            F.sum("blocks").alias("open_blocks"),
             F.count_distinct("channel_id").alias("channels"),
             F.max("score").alias("max_score"),
             F.min("ts").alias("waiting_since"),
@@ -137,18 +140,16 @@ def challenge_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Adjusted viewer counts assume that 70% of challenged sessions pass. This shows whether they do.
     """
     outcomes = {"passed": "pass", "failed": "fail", "unsolved": "unsolved"}
-    challenges = (
-        read_table(spark, data_dir, "edge_challenges")
-        .groupBy("session_id", "ts", empty_if_null("provider").alias("provider"))
-        .agg(
-            F.count("*").alias("challenges"),
-            *[F.count_if(F.col("outcome") == what).alias(name) for name, what in outcomes.items()],
-        )
+    taken = read_table(spark, data_dir, "edge_challenges")
+    challenges = taken.groupBy("session_id", "ts", empty_if_null("provider").alias("provider")).agg(
+        F.count("*").alias("challenges"),
+        *[F.count_if(F.col("outcome") == what).alias(name) for name, what in outcomes.items()],
+    )
+    decisions = (
+        prefilter(read_table(spark, data_dir, "decision_log"), taken.select("session_id"))
+        .where(non_empty("session_id"))
+        .select("session_id", "ts", action_severity(), "action")
     )
-    challenged = challenges.where(non_empty("session_id")).select("session_id").distinct()
-    decisions = lookup_join(
-        read_table(spark, data_dir, "decision_log"), challenged, "session_id", "semi"
-    ).select("session_id", "ts", action_severity(), "action")
     in_force = plus_seconds("match.ts", DECISION_TTL_SECONDS) > F.col("ts")
     prior_action = F.when(in_force, F.col("match.action")).otherwise("none")
     return (

@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdsift.functions.stats import mean_score, total
+from crowdsift.functions.stats import thousandths, total
 from crowdsift.functions.text import non_empty, null_if_empty
 from crowdsift.functions.times import DEFAULT_AS_OF, Span
 from crowdsift.operators.attribution import find_farms, pairs_by_source, risky_sessions
 from crowdsift.operators.ordered import number_in_time
 from crowdsift.operators.scoring import with_reason_text
-from crowdsift.operators.skew import broadcast_if_small, top_overall, top_per_key
+from crowdsift.operators.skew import lookup_join, top_overall, top_per_key
 from crowdsift.runtime import materialize
 from crowdsift.sources.tables import read_table
 
@@ -108,43 +108,53 @@ def bot_farms(spark: SparkSession, data_dir: str, *, min_size: int = MIN_FARM_SI
     return find_farms(read_table(spark, data_dir, "cdn_log"), suspects, min_size)
 
 
-def bot_farm_profiles(
-    spark: SparkSession, data_dir: str, *, min_size: int = MIN_FARM_SIZE
-) -> DataFrame:
-    """Assemble the evidence on each farm: size, infrastructure, target, period and challenges."""
-    farms = broadcast_if_small(bot_farms(spark, data_dir, min_size=min_size))
-
-    def of_farms(name: str) -> DataFrame:
-        return read_table(spark, data_dir, name).join(farms, "session_id")
-
-    def traffic_totals(requests: Column, first: str, last: str) -> list[Column]:
-        return [
-            F.sum(requests).alias("requests"),
-            total("resp_bytes").alias("resp_bytes"),
-            F.min(first).alias("first_seen"),
-            F.max(last).alias("last_seen"),
-        ]
-
+def _farm_traffic(requests: DataFrame, farms: DataFrame) -> DataFrame:
     counted = {"addresses": "client_ip", "fingerprints": "ja4", "channels": "channel_id"}
-    clients = materialize(
-        of_farms("cdn_log")
-        .groupBy("farm_id", "farm_size", *counted.values())
-        .agg(*traffic_totals(F.lit(1), "ts", "ts"))
+    clients = requests.groupBy("session_id", *counted.values()).agg(
+        F.count("*").alias("requests"),
+        F.sum("resp_bytes").alias("resp_bytes"),
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
     )
+    clients = materialize(lookup_join(clients, farms, "session_id"))
     traffic = clients.groupBy("farm_id", "farm_size").agg(
-        *traffic_totals(F.col("requests"), "first_seen", "last_seen"),
+        F.sum("requests").alias("requests"),
+        total("resp_bytes").alias("resp_bytes"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
         *[F.count_distinct(null_if_empty(source)).alias(name) for name, source in counted.items()],
     )
-    channels = clients.where(non_empty("channel_id")).groupBy("farm_id", "channel_id")
-    targets = top_per_key(
-        channels.agg(F.sum("requests").alias("rows")), ["farm_id"], [F.desc("rows"), "channel_id"]
+    channels = (
+        clients.where(non_empty("channel_id"))
+        .groupBy("farm_id", F.col("channel_id").alias("top_channel"))
+        .agg(F.sum("requests").alias("requests"))
+    )
+    targets = top_per_key(channels, ["farm_id"], [F.desc("requests"), "top_channel"])
+    return traffic.join(targets.select("farm_id", "top_channel"), "farm_id", "left")
+
+
+def bot_farm_profiles(
+    spark: SparkSession, data_dir: str, *, min_size: int = MIN_FARM_SIZE
+) -> DataFrame:
+    """Assemble the evidence on each farm: size, infrastructure, target, period and challenges."""
+    farms = materialize(bot_farms(spark, data_dir, min_size=min_size))
+
+    def farm_totals(name: str, **totals: Column) -> DataFrame:
+        sessions = read_table(spark, data_dir, name).groupBy("session_id")
+        per_session = sessions.agg(*[value.alias(key) for key, value in totals.items()])
+        members = per_session.join(farms, "session_id").groupBy("farm_id")
+        return members.agg(*[F.sum(key).alias(key) for key in totals])
+
+    scores = farm_totals("decision_log", thousandths=F.sum(thousandths()), decisions=F.count("*"))
+    tests = farm_totals(
+        "edge_challenges",
+        challenges=F.count("*"),
+        challenges_passed=F.count_if(F.col("outcome") == "pass"),
     )
-    risk = of_farms("decision_log").groupBy("farm_id").agg(mean_score().alias("avg_score"))
-    passed = F.count_if(F.col("outcome") == "pass").alias("challenges_passed")
-    tests = of_farms("edge_challenges").groupBy("farm_id")
+    risk = scores.selectExpr("farm_id", "thousandths / decisions / 1000 AS avg_score")
     return (
-        traffic.join(targets.selectExpr("farm_id", "channel_id AS top_channel"), "farm_id", "left")
+        _farm_traffic(read_table(spark, data_dir, "cdn_log"), farms)
         .join(risk, "farm_id")
-        .join(tests.agg(F.count("*").alias("challenges"), passed), "farm_id", "left")
+        .join(tests, "farm_id", "left")
         .fillna(0, ["challenges", "challenges_passed"])
     )

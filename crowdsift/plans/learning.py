@@ -15,7 +15,7 @@ from crowdsift.models.registry import Registry
 from crowdsift.operators.features import SESSION_WINDOW, window_features
 from crowdsift.operators.labels import session_labels, verdicts
 from crowdsift.operators.scoring import decide, with_reason_text
-from crowdsift.operators.skew import broadcast_if_small
+from crowdsift.operators.skew import prefilter
 from crowdsift.runtime import materialize, output_folder
 from crowdsift.sources.tables import read_table
 
@@ -87,9 +87,8 @@ def retrain_and_promote(
         return registry.trials()
 
     reviews = verdicts(read_table(spark, data_dir, "manual_reviews"))
-    reviewed = broadcast_if_small(reviews.select("session_id").distinct())
     requests = read_table(spark, data_dir, "cdn_log", Span(end=as_of))
-    features = materialize(window_features(requests.join(reviewed, "session_id", "semi")))
+    features = materialize(window_features(prefilter(requests, reviews.select("session_id"))))
     for moment in due:
         known = Span(end=moment)
         dated = known.covers("review_date") | F.col("review_date").isNull()

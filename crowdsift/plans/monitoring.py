@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.functions.actions import is_enforced
-from crowdsift.functions.stats import estimated_quantiles
+from crowdsift.functions.stats import estimated_quantiles, total
 from crowdsift.functions.times import (
     DEFAULT_AS_OF,
     FIVE_MINUTES,
@@ -58,16 +58,27 @@ def detection_alerts(
     """
     so_far = Span(end=as_of)
     labels = session_labels(read_table(spark, data_dir, "manual_reviews"))
-    decisions = read_table(spark, data_dir, "decision_log", so_far)
-    is_risky, is_bot = F.col("score") > RISKY_SCORE, F.col("is_bot")
+    in_view = {
+        "first_minute": ceil_time("ts", MINUTE),
+        "last_minute": plus_seconds(floor_time("ts", MINUTE), HOUR),
+    }
+    decided = (
+        read_table(spark, data_dir, "decision_log", so_far)
+        .withColumns(in_view)
+        .groupBy("session_id", *in_view)
+        .agg(
+            F.count("*").alias("decisions"),
+            F.count_if(F.col("score") > RISKY_SCORE).alias("risky"),
+            F.count_if(is_enforced()).alias("enforced"),
+        )
+    )
+    is_bot = F.col("is_bot")
     hours = trailing_counts(
-        lookup_join(decisions, labels, "session_id", "left").where(is_risky | is_bot),
-        ceil_time("ts", MINUTE),
-        plus_seconds(floor_time("ts", MINUTE), HOUR),
-        risky=F.count_if(is_risky),
-        wronged=F.count_if(is_risky & ~is_bot),
-        bots=F.count_if(is_bot),
-        caught=F.count_if(is_bot & is_enforced()),
+        lookup_join(decided, labels, "session_id", "left"),
+        risky=total("risky"),
+        wronged=total("risky", ~is_bot),
+        bots=total("decisions", is_bot),
+        caught=total("enforced", is_bot),
     )
     series = hours.where(so_far.covers("minute")).withColumns(
         {"fp_rate": F.try_divide("wronged", "risky"), "recall": F.try_divide("caught", "bots")}
@@ -122,11 +133,10 @@ def api_error_alerts(
     hold_minutes: int = 3,
 ) -> DataFrame:
     """Find the periods in which too many of the last five minutes' service calls had failed."""
-    first_minute = ceil_time("ts", MINUTE)
     series = trailing_counts(
-        parse_calls(read_access_log(spark, data_dir, text_files)),
-        first_minute,
-        plus_seconds(first_minute, FIVE_MINUTES - MINUTE),
+        parse_calls(read_access_log(spark, data_dir, text_files))
+        .withColumn("first_minute", ceil_time("ts", MINUTE))
+        .withColumn("last_minute", plus_seconds("first_minute", FIVE_MINUTES - MINUTE)),
         calls=F.count("*"),
         errors=F.count_if(F.col("status") >= 400),
     ).withColumn("rate", F.col("errors") / F.col("calls"))

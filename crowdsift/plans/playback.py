@@ -26,10 +26,15 @@ def throughput_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     return throughput(player_events(read_table(spark, data_dir, "player_beacons")))
 
 
-def _session_starts(events: DataFrame, clock_minute: Column) -> DataFrame:
-    """A session's ``start``, once per minute with events, so that a join spreads a long session."""
-    minutes = events.groupBy("session_id", clock_minute).agg(F.min("ts").alias("start"))
-    return minutes.withColumn("start", F.min("start").over(Window.partitionBy("session_id")))
+def _with_session_start(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the time of the session's first event. Joining by minute spreads a long session out."""
+    minute = floor_time("ts", MINUTE).alias("clock_minute")
+    starts = (
+        events.groupBy("session_id", minute)
+        .agg(F.min("ts").alias("start"))
+        .withColumn("start", F.min("start").over(Window.partitionBy("session_id")))
+    )
+    return rows.select("*", minute).join(starts, ["session_id", "clock_minute"])
 
 
 def player_session_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,26 +44,34 @@ def player_session_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = player_events(read_table(spark, data_dir, "player_beacons"))
     events = events.where(non_empty("session_id"))
-    clock_minute = floor_time("ts", MINUTE).alias("clock_minute")
-    timeline = (
+    readings = {
+        "playhead": F.col("playhead_s"),
+        "buffer": F.col("buffer_len_ms"),
+        "bitrate": F.when(F.col("event_type") == "level_switched", F.col("bitrate")),
+    }
+    instants = (
         events.unionByName(throughput(events), allowMissingColumns=True)
-        .select("*", clock_minute)
-        .join(_session_starts(events, clock_minute), ["session_id", "clock_minute"])
+        .groupBy("session_id", "ts")
+        .agg(
+            F.count("event_type").alias("events"),
+            F.max_by("avg_kbps", "position").alias("throughput"),
+            *[F.max(value).alias(name) for name, value in readings.items()],
+        )
     )
+
+    def latest(name: str) -> Column:
+        reading = F.struct("ts", F.col(name).alias("value"))
+        return F.max(F.when(F.col(name).isNotNull(), reading)).alias(name)
+
     elapsed = F.unix_micros("ts") - F.unix_micros("start")
-    switched_to = F.when(F.col("event_type") == "level_switched", F.col("bitrate"))
-
-    def latest(value: Column, by: str = "ts") -> Column:
-        return F.max(F.when(value.isNotNull(), F.struct(by, value.alias("value"))))
-
-    minute_no = (F.floor(elapsed / (MINUTE * MICROS)) + 1).alias("minute_no")
-    minutes = timeline.groupBy("session_id", minute_no).agg(
-        F.count("event_type").alias("events"),
-        F.floor(F.max(elapsed) / 1000).alias("elapsed_ms"),
-        latest(F.col("playhead_s")).alias("playhead"),
-        latest(F.col("buffer_len_ms")).alias("buffer"),
-        latest(switched_to).alias("bitrate"),
-        latest(F.col("avg_kbps"), by="position").alias("throughput"),
+    minutes = (
+        _with_session_start(instants, events)
+        .groupBy("session_id", (F.floor(elapsed / (MINUTE * MICROS)) + 1).alias("minute_no"))
+        .agg(
+            F.sum("events").alias("events"),
+            F.floor(F.max(elapsed) / 1000).alias("elapsed_ms"),
+            *map(latest, [*readings, "throughput"]),
+        )
     )
     so_far = rows_so_far(["session_id"], ["minute_no"])
 

@@ -84,6 +84,10 @@ class Table:
         """Whether ``seed`` has run to its end."""
         return self._folder.exists(_SEEDED)
 
+    def empty(self) -> DataFrame:
+        """No rows, in the table's schema."""
+        return self._literal_row({}).limit(0)
+
     def read(self, span: Span = ALL_TIME, *, before: int | None = None) -> DataFrame:
         """The rows in ``span``, as they stood before batch ``before``.
 
@@ -234,7 +238,7 @@ class Table:
     def _load(self, periods: list[str], before: int | None, wanted: Column) -> DataFrame:
         folders = [f"{self.path}/{p}/{b}" for p in periods for b in self._live_batches(p, before)]
         if not folders:
-            return self._literal_row({}).limit(0)
+            return self.empty()
         period = "" if self.time is None else f"{self._period} string, "
         rows = self.spark.read.load(
             folders,

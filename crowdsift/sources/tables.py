@@ -14,6 +14,9 @@ from crowdsift.sources.folders import Folder
 from crowdsift.sources.schemas import LAYOUTS
 from crowdsift.sources.store import Table
 
+# A backlog is worked off in micro-batches that the cluster can cache.
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def event_table(spark: SparkSession, root: str, name: str, *extra_columns: str) -> Table:
     """The stored form of an input table: divided by UTC day and sorted by entity and time."""
@@ -43,6 +46,9 @@ def stream_table(
     reader = spark.readStream.schema(LAYOUTS[name].schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).is_file():
         path = f"{data_dir}/{{{name}.parquet}}"  # A stream takes a lone file only as a pattern.

@@ -81,16 +81,16 @@ class RequestFeedJob(StreamJob):
     def update(self, arrivals: DataFrame, batch: int) -> None:
         """Bring the results up to date with a batch's accepted requests."""
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return parse_requests(messages, self.requests.columns).select("*", window_start())
-
     def process(self, rows: DataFrame, batch: int) -> None:
-        concurrently(
-            self.spark,
-            lambda: self.update(accepted(rows), batch),
-            lambda: self.requests.append(accepted(rows), batch),
-            lambda: self.rejects.append(rejected(rows), batch),
-        )
+        telemetry = F.map_filter("cmcd", lambda key, _: key.isin("bl", "br"))
+        parsed = parse_requests(rows, self.requests.columns).withColumn("cmcd", telemetry)
+        with cached(parsed.select("*", window_start())) as messages:
+            concurrently(
+                self.spark,
+                lambda: self.requests.append(accepted(messages), batch),
+                lambda: self.rejects.append(rejected(messages), batch),
+                lambda: self.update(accepted(messages), batch),
+            )
 
     def whole_windows(self, arrivals: DataFrame, batch: int) -> DataFrame:
         """All requests so far of the sessions' five-minute windows that the arrivals fall in."""

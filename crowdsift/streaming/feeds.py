@@ -11,7 +11,7 @@ from crowdsift.operators.messages import (
     rejected,
     request_identity,
 )
-from crowdsift.runtime import concurrently
+from crowdsift.runtime import cached, concurrently
 from crowdsift.sources.outputs import quarantine
 from crowdsift.sources.tables import event_table
 from crowdsift.streaming.job import DRAIN, StreamJob, StreamOptions
@@ -30,15 +30,14 @@ class RequestLoader(StreamJob):
         self.log = event_table(spark, self.root, "cdn_log", "msg_id bigint")
         self.rejects = quarantine(spark, self.root, "cdn_messages")
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return parse_requests(messages)
-
     def process(self, rows: DataFrame, batch: int) -> None:
-        concurrently(
-            self.spark,
-            lambda: self.log.append_missing(first_deliveries(rows), request_identity(), batch),
-            lambda: self.rejects.append(rejected(rows), batch),
-        )
+        with cached(parse_requests(rows)) as parsed:
+            requests = first_deliveries(parsed)
+            concurrently(
+                self.spark,
+                lambda: self.log.append_missing(requests, request_identity(), batch),
+                lambda: self.rejects.append(rejected(parsed), batch),
+            )
 
     def result(self) -> DataFrame:
         return self.log.read().select("ts", "request_id", "channel_id", "session_id", "path")
@@ -55,7 +54,6 @@ class FeedHealth(StreamJob):
     name = "feed_health"
     inputs = ("cdn_messages",)
     output_mode = "update"
-    reads_batch_once = True
 
     def __init__(
         self, spark: SparkSession, options: StreamOptions = DRAIN, disorder: str = BROKER_DISORDER

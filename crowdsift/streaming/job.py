@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdsift.operators.skew import lookup_join
-from crowdsift.runtime import cached, concurrently, output_folder
+from crowdsift.operators.skew import broadcast_if_small
+from crowdsift.runtime import concurrently, output_folder
 from crowdsift.sources.folders import Folder
 from crowdsift.sources.store import Table
 from crowdsift.sources.tables import stream_table
@@ -48,7 +48,6 @@ class StreamJob(ABC):
     name: str
     inputs: tuple[str, ...]
     output_mode = "append"
-    reads_batch_once = False
 
     def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
         self.spark, self.options = spark, options
@@ -61,7 +60,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
-        """Bring the output tables up to date with one micro-batch."""
+        """Bring the output tables up to date with one micro-batch, which is not cached."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -82,7 +81,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process if self.reads_batch_once else self._process_cached)
+            .foreachBatch(self.process)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start(checkpointLocation=checkpoint)
         )
@@ -104,10 +103,6 @@ class StreamJob(ABC):
         """Append rows to several tables side by side."""
         concurrently(self.spark, *[partial(table.append, rows, batch) for table, rows in writes])
 
-    def _process_cached(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.process(rows, batch)
-
 
 def recall(history: Table, groups: DataFrame, batch: int) -> DataFrame:
     """The rows that earlier batches stored for the given groups.
@@ -115,8 +110,10 @@ def recall(history: Table, groups: DataFrame, batch: int) -> DataFrame:
     The columns of ``groups`` include the one that divides the table, so only the periods that
     they fall in are read.
     """
-    earlier = history.read_beside(groups, before=batch)
-    return lookup_join(earlier, groups.distinct(), groups.columns, "semi")
+    if batch == 0:
+        return history.empty()
+    groups = broadcast_if_small(groups.distinct())
+    return history.read_beside(groups, before=batch).join(groups, groups.columns, "semi")
 
 
 def whole_groups(history: Table, arrivals: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:

@@ -22,7 +22,7 @@ from crowdsift.operators.enforcement import (
     valid_orders,
 )
 from crowdsift.operators.features import SESSION, identified
-from crowdsift.runtime import concurrently
+from crowdsift.runtime import cached, concurrently
 from crowdsift.sources.outputs import ORDER_SCHEMA, decision_state
 from crowdsift.streaming.job import DRAIN, StreamJob, StreamOptions
 
@@ -50,7 +50,6 @@ class CurrentDecisions(ExpiringState):
 
     name = "current_decisions"
     inputs = ("decision_log",)
-    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, options: StreamOptions, as_of: datetime | None) -> None:
         super().__init__(spark, options, as_of)
@@ -77,7 +76,6 @@ class ActiveOrders(ExpiringState):
     name = "active_orders"
     inputs = ("enforcement_actions",)
     output_mode = "update"
-    reads_batch_once = True
 
     def __init__(self, spark: SparkSession, options: StreamOptions, as_of: datetime | None) -> None:
         super().__init__(spark, options, as_of)
@@ -124,19 +122,23 @@ class LiveViewers(ExpiringState):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         is_order = F.col("action").isNotNull()
+        with cached(rows):
+            concurrently(
+                self.spark,
+                lambda: self.enforcement.process(rows.where(is_order), batch),
+                lambda: self._watch(rows.where(~is_order), batch),
+            )
+        self.counts.replace(self._count(), batch)
+
+    def _watch(self, sightings: DataFrame, batch: int) -> None:
         watching = (
             self.watching.read(before=batch)
-            .unionByName(rows.where(~is_order).select(*self.watching.columns))
+            .unionByName(sightings.select(*self.watching.columns))
             .where(unexpired(self.now()))
             .groupBy(*SESSION)
             .agg(F.max("expires_at").alias("expires_at"))
         )
-        concurrently(
-            self.spark,
-            lambda: self.watching.replace(watching, batch),
-            lambda: self.enforcement.process(rows.where(is_order), batch),
-        )
-        self.counts.replace(self._count(), batch)
+        self.watching.replace(watching, batch)
 
     def _count(self) -> DataFrame:
         orders = self.enforcement.result().where(F.col("action").isin(*ACTIONS))

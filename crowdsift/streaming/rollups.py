@@ -15,6 +15,7 @@ from crowdsift.functions.actions import ACTIONS, action_counts
 from crowdsift.functions.stats import thousandths
 from crowdsift.functions.times import HOUR, window_start
 from crowdsift.operators.features import SESSION, SESSION_WINDOW
+from crowdsift.runtime import cached
 from crowdsift.streaming.job import DRAIN, StreamJob, StreamOptions, whole_groups
 
 
@@ -40,9 +41,9 @@ class Rollup(StreamJob):
         """The aggregates that give a rollup row from its sums."""
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        sums = self.summed(rows)
-        touched = whole_groups(self.sums, sums, self.keys, batch).groupBy(*self.keys)
-        self.append(batch, (self.sums, sums), (self.rollup, touched.agg(*self.measures())))
+        with cached(self.summed(rows)) as sums:
+            touched = whole_groups(self.sums, sums, self.keys, batch).groupBy(*self.keys)
+            self.append(batch, (self.sums, sums), (self.rollup, touched.agg(*self.measures())))
 
     def result(self) -> DataFrame:
         return self.rollup.read()

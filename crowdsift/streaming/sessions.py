@@ -13,6 +13,7 @@ from crowdsift.functions.times import DAY, HOUR, floor_time, instant, plus_secon
 from crowdsift.operators.enforcement import valid_orders
 from crowdsift.operators.ordered import asof_join, merge_stretches
 from crowdsift.operators.skew import lookup_join
+from crowdsift.runtime import cached
 from crowdsift.sources.tables import read_table
 from crowdsift.streaming.job import DRAIN, StreamJob, StreamOptions
 
@@ -62,10 +63,15 @@ class Visits(StreamJob):
             F.count("*").alias("request_count"),
             *[F.max(stamped(name)).alias(name) for name in _LATEST_OF],
         )
-        in_reach = self.visits.read_since(rows, plus_seconds("ts", -IDLE_SECONDS), before=batch)
-        stored = _of_sessions(in_reach.where("NOT replaced"), rows)
+        with cached(pieces.drop("hour")) as new:
+            self._merge(new, batch)
+
+    def _merge(self, pieces: DataFrame, batch: int) -> None:
+        reach = plus_seconds("first_seen", -IDLE_SECONDS)
+        in_reach = self.visits.read_since(pieces, reach, before=batch)
+        stored = _of_sessions(in_reach.where("NOT replaced"), pieces)
         merged = merge_stretches(
-            pieces.drop("hour").unionByName(stored.drop("replaced")),
+            pieces.unionByName(stored.drop("replaced")),
             ["session_id"],
             ("first_seen", "last_activity"),
             IDLE_SECONDS,
@@ -123,6 +129,10 @@ class ChallengeFollowup(StreamJob):
         return issued.unionByName(answers, allowMissingColumns=True).where(non_empty("session_id"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows.distinct()) as distinct:
+            self._match(distinct, batch)
+
+    def _match(self, rows: DataFrame, batch: int) -> None:
         new_orders = rows.where("issued_at IS NOT NULL").select(*_ORDER)
         new_answers = rows.where("issued_at IS NULL").select(*self.answers.columns)
         unexpired = self.orders.read_since(new_answers, "ts", before=batch)

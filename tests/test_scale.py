@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdsift.cli import jobs
-from crowdsift.operators.skew import broadcast_if_small, lookup_join
+from crowdsift.functions.times import DAY
+from crowdsift.operators.skew import broadcast_if_small, lookup_join, prefilter
 from crowdsift.runtime import shared_folder
-from tests.support import T, settings_of
+from tests.support import T, add_files, review, settings_of
 
 ROWS = 90_000
 HALF_A_HOT_GROUP = ROWS / 3 / 2
@@ -55,7 +56,7 @@ def skewed_dir(spark, tmp_path_factory):
     )
     for name in ("cdn_log", "decision_log", "edge_challenges", "player_beacons"):
         rows.write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+    return add_files(folder, manual_reviews=[review("bot", -DAY, "hot")])
 
 
 @pytest.fixture
@@ -87,7 +88,10 @@ def rows_shuffled(spark, skewed_dir, event_log_dir):
         "channel_report",
         "correlate_sessions",
         "dedup_cdn_log",
+        "detection_alerts",
         "multi_horizon_features",
+        "player_session_analytics",
+        "review_queue",
         "session_details",
         "session_timeline",
         "sliding_session_features",
@@ -113,6 +117,11 @@ def test_only_a_side_measured_as_small_is_broadcast(spark, capsys):
         assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == expected
 
 
+def test_a_prefilter_is_skipped_when_its_keys_are_too_many(spark):
+    kept = [prefilter(spark.range(500), spark.range(100), limit).count() for limit in (10_000, 100)]
+    assert kept == [100, 500]
+
+
 def test_scoring_stays_in_the_jvm_and_pushes_its_span_to_the_scan(spark, sample_dir, capsys):
     plan = plan_of(jobs()["audience_count"](spark, sample_dir), capsys)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|collect_(list|set)", plan)
