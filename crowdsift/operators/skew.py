@@ -55,7 +55,7 @@ def prefilter(rows: DataFrame, keys: DataFrame, max_bytes: int = BROADCAST_BYTES
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, spread out a scan that has too few splits. Others stay as is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few = not rows.isStreaming and rows.rdd.getNumPartitions() * 2 <= cores
+    too_few = not rows.isStreaming and rows.rdd.getNumPartitions() < cores
     return rows.repartition(cores) if too_few else rows
 
 

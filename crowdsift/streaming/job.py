@@ -81,7 +81,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start(checkpointLocation=checkpoint)
         )
@@ -103,6 +103,12 @@ class StreamJob(ABC):
         """Append rows to several tables side by side."""
         concurrently(self.spark, *[partial(table.append, rows, batch) for table, rows in writes])
 
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        # Lets a small cached result have few partitions. The session is the stream's own copy.
+        settings = rows.sparkSession.conf
+        settings.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        self.process(rows, batch)
+
 
 def recall(history: Table, groups: DataFrame, batch: int) -> DataFrame:
     """The rows that earlier batches stored for the given groups.
