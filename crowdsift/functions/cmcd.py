@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crowdsift.functions.sharing import bind
 from crowdsift.functions.text import ColumnOrName
 
 _PARAMETER = r"(?:\A|&)CMCD=([^&]*)"
@@ -15,11 +14,6 @@ _UP_TO_UNQUOTED_COMMA = '(?:[^,"]++|"[^"]*+"?)++'
 _REPLACEMENT_CHARACTER = "\ufffd"
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once; array lambdas share no subexpressions."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _percent_decode(text: Column) -> Column:
     """Undo percent-encoding, leaving ``+`` alone; null if an escape is broken or not UTF-8."""
 
@@ -33,7 +27,7 @@ def _percent_decode(text: Column) -> Column:
         return F.when(lossless, decoded)
 
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(~text.rlike(_BROKEN_ESCAPE), _bind(decoded, if_lossless))
+    return F.when(~text.rlike(_BROKEN_ESCAPE), bind(decoded, if_lossless))
 
 
 def _entry(piece: Column) -> Column:
@@ -56,12 +50,12 @@ def last_value_wins(entries: Column) -> Column:
         unique = F.size(F.array_distinct(keys)) == F.size(keys)
         return F.map_from_entries(F.when(unique, items).otherwise(final))
 
-    return _bind(entries, build)
+    return bind(entries, build)
 
 
 def cmcd_from_query(query: ColumnOrName) -> Column:
     """The telemetry map in a URL's query string; null or empty if none can be recovered."""
-    text = _bind(F.regexp_extract(query, _PARAMETER, 1), _percent_decode)
+    text = bind(F.regexp_extract(query, _PARAMETER, 1), _percent_decode)
     pieces = F.regexp_extract_all(text, F.lit(_UP_TO_UNQUOTED_COMMA), 0)
     pairs = F.filter(pieces, lambda piece: F.instr(piece, "=") > 1)
     return last_value_wins(F.transform(pairs, _entry))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crowdsift.functions.sharing import bind, computed_once
 from crowdsift.functions.text import ColumnOrName, finite_number, integer
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -18,11 +19,11 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
     """Generator: the text as a struct of ``fields``, or null unless it is exactly one JSON object.
 
     Spark ignores whatever follows a JSON value, so the text is decoded as the first of two list
-    items. Being a generator keeps the optimizer from decoding again for every later filter.
+    items, which leaves no room for anything after it.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    items = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT)
-    return F.explode(F.transform(F.array(items), lambda read: F.when(F.size(read) == 2, read[0])))
+    decoded = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT)
+    return computed_once(bind(decoded, lambda items: F.when(F.size(items) == 2, items[0])))
 
 
 def is_string(value: Column) -> Column:

@@ -18,11 +18,6 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def computed_once(value: Column) -> Column:
-    """Generator: just the value. The optimizer would copy a plain one into every later filter."""
-    return F.explode(F.array(value))
-
-
 def non_empty(text: ColumnOrName) -> Column:
     """Whether the text is neither null nor empty. Never null itself."""
     return column(text).isNotNull() & (column(text) != "")

@@ -30,9 +30,10 @@ class Registry:
 
     def save(self, model: LogisticScorer, quality: Quality) -> None:
         """Store a model under its version, with its results on the validation sessions."""
-        self._models.append_row(
+        saved = self._models.row(
             model_version=model.version, definition=model.to_json(), **quality._asdict()
         )
+        self._models.append(saved)
 
     def load(self, version: str) -> LogisticScorer:
         """The saved model of that version."""
@@ -69,7 +70,7 @@ class Registry:
         """Save the challenger and note the outcome. If it was promoted, it serves from now on."""
         (incumbent, incumbent_quality), (model, quality) = serving, challenger
         self.save(model, quality)
-        self._trials.append_row(
+        trial = self._trials.row(
             as_of=utc(as_of),
             serving_version=incumbent.version,
             serving_auc=incumbent_quality.auc,
@@ -77,3 +78,4 @@ class Registry:
             promoted=promoted,
             **quality._asdict(),
         )
+        self._trials.append(trial)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdsift.functions.text import computed_once
+from crowdsift.functions.sharing import computed_once
 from crowdsift.operators.skew import use_all_cores
 
 _LINE = (

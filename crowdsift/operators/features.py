@@ -127,7 +127,8 @@ def _summed_tallies() -> list[Column]:
 
 
 def _slices(observed: DataFrame) -> DataFrame:
-    keys, order = [*SESSION, "slice"], ["micros", "request_id", "bitrate"]
+    # The number comes first because Spark sorts fastest by a leading number.
+    keys, order = ["slice", *SESSION], ["micros", "request_id", "bitrate"]
     distinct = observed.groupBy(*keys, *order, "ja4", "asn").agg(*tallies())
     earlier = rows_so_far(keys, order, inclusive=False)
     time, bitrate = F.when(F.col("timed_requests") > 0, F.col("micros")), F.col("bitrate")

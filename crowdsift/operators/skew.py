@@ -13,7 +13,8 @@ from crowdsift.functions.text import ColumnOrName
 from crowdsift.runtime import materialize
 
 COPIES_PER_BLOCK = 100_000
-BROADCAST_BYTES = 128 << 20
+BROADCAST_BYTES = 64 << 20
+_TASKS_PER_SPLIT = 16
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
 _ROWS_PER_PARTITION_ID = 1 << 33
 
@@ -53,10 +54,11 @@ def prefilter(rows: DataFrame, keys: DataFrame, max_bytes: int = BROADCAST_BYTES
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Before costly work per row, spread out a scan that has too few splits. Others stay as is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few = not rows.isStreaming and rows.rdd.getNumPartitions() < cores
-    return rows.repartition(cores) if too_few else rows
+    """Before costly work per row, spread out a scan that has fewer splits than there are cores."""
+    if rows.isStreaming:
+        return rows
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < splits < cores else rows
 
 
 def top_per_key(

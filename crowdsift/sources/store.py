@@ -13,7 +13,7 @@ A table takes one writer at a time and needs a file system that renames folders
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import date, datetime, timedelta
 from itertools import islice
@@ -84,9 +84,14 @@ class Table:
         """Whether ``seed`` has run to its end."""
         return self._folder.exists(_SEEDED)
 
+    def row(self, **values: object) -> DataFrame:
+        """A single row in the table's schema, given by column."""
+        cells = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self._fields]
+        return self.spark.range(1, numPartitions=1).select(*cells)
+
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""
-        return self._literal_row({}).limit(0)
+        return self.row().limit(0)
 
     def read(self, span: Span = ALL_TIME, *, before: int | None = None) -> DataFrame:
         """The rows in ``span``, as they stood before batch ``before``.
@@ -126,10 +131,6 @@ class Table:
         """Add rows as the next batch, or as the numbered one unless it is stored already."""
         self._write(rows, self._batch_label(batch))
 
-    def append_row(self, **values: object) -> None:
-        """Add a single row, given by column."""
-        self.append(self._literal_row(values))
-
     def append_missing(
         self,
         rows: DataFrame,
@@ -196,10 +197,6 @@ class Table:
             for name in sorted({*self._batches(period)} - {*self._live_batches(period)})
         ]
 
-    def _literal_row(self, values: Mapping[str, object]) -> DataFrame:
-        cells = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self._fields]
-        return self.spark.range(1, numPartitions=1).select(*cells)
-
     def _has_batches_before(self, batch: int | None) -> bool:
         return batch != 0 and self.has_batches()
 

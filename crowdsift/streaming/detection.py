@@ -5,14 +5,21 @@ from __future__ import annotations
 import logging
 from abc import abstractmethod
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdsift.functions.times import FIVE_MINUTES, Span, floor_time, plus_seconds, window_start
+from crowdsift.functions.times import (
+    ALL_TIME,
+    FIVE_MINUTES,
+    Span,
+    floor_time,
+    plus_seconds,
+    window_start,
+)
 from crowdsift.models.isolation_forest import INPUTS, IsolationForest, fit_forest, saved_forest
 from crowdsift.operators.arrival_features import features_by_tick
 from crowdsift.operators.enforcement import orders_from_scores
@@ -57,14 +64,20 @@ _SESSION_WINDOW = f"{_SESSION}, window_start timestamp"
 _VERDICT = (
     "score double, confidence double, reasons array<string>, action string, model_version string"
 )
-_PUBLISHED_FEATURES = {
-    "reqs_per_min": "double",
-    "cadence_std_ms": "double",
-    "non200_rate": "double",
-    "ja4_rarity_score": "double",
-    "asn_type": "string",
-    "cmcd_bl_avg": "double",
-}
+_PUBLISHED_FEATURES = (
+    "reqs_per_min",
+    "cadence_std_ms",
+    "non200_rate",
+    "ja4_rarity_score",
+    "asn_type",
+    "cmcd_bl_avg",
+)
+
+
+def _ended(rows: DataFrame, closed: Span) -> DataFrame:
+    """The rows whose ``window_start`` lies at least five minutes before the end of ``closed``."""
+    last_start = closed.end and closed.end - timedelta(seconds=FIVE_MINUTES)
+    return rows.where(Span(end=last_start).covers("window_start"))
 
 
 class RequestFeedJob(StreamJob):
@@ -100,12 +113,19 @@ class RequestFeedJob(StreamJob):
 class Detection(RequestFeedJob):
     """Keeps one explained decision per session and five minutes, as JSON with an audit copy.
 
-    A decision is timed at its window's end. It is published with the window's first request and
-    revised by each batch that adds to the window; reading gives the last revision only.
+    A decision is timed at its window's end. While the job runs on, a window is held back until the
+    feed has moved past that end: a part of a window would look slow and regular, and be costly to
+    rescore at every trigger. At the end of the input all windows are decided. A request that comes
+    after its window was decided revises the decision, and reading gives the last revision only.
     """
 
     name = "detection"
-    details = "features struct<{}>".format(", ".join(map(" ".join, _PUBLISHED_FEATURES.items())))
+    details = (
+        "features struct<reqs_per_min double, cadence_std_ms double, non200_rate double, "
+        "ja4_rarity_score double, asn_type string, cmcd_bl_avg double>"
+    )
+    # How long after the start of its five minutes a request's last window can end.
+    reach = timedelta(seconds=FIVE_MINUTES)
 
     def __init__(
         self, spark: SparkSession, options: StreamOptions = DRAIN, broker: Broker | None = None
@@ -117,26 +137,57 @@ class Detection(RequestFeedJob):
             self.table(name, schema, hourly=True, key=BY_SESSION, file_format="json")
             for name in ("decisions", "audit")
         )
+        self.held = self.table("held_back", "after timestamp, last_batch bigint", time=None)
 
     def sources(self, data_dir: str) -> list[DataFrame]:
         return [self.broker.requests(self.spark)] if self.broker else super().sources(data_dir)
 
-    def revise(self, arrivals: DataFrame, batch: int) -> DataFrame:
-        """The new decisions of the windows that the arrivals touch."""
-        scored = decide(window_features(self.whole_windows(arrivals, batch)))
-        return scored.withColumn("features", F.struct(*_PUBLISHED_FEATURES))
+    def features(self, arrivals: DataFrame, due: DataFrame, closed: Span, batch: int) -> DataFrame:
+        """The features of the windows that hold a ``due`` request and end in ``closed``."""
+        earlier = recall(self.requests, _ended(due, closed).select(*SESSION_WINDOW), batch)
+        return window_features(_ended(arrivals, closed).unionByName(earlier))
+
+    def scored(self, features: DataFrame) -> DataFrame:
+        """Features with their verdict and ``details``."""
+        return decide(features).withColumn("features", F.struct(*_PUBLISHED_FEATURES))
 
-    def publish(self, decisions: DataFrame, batch: int) -> None:
-        """Write a batch's decisions to all outputs."""
-        self.append(batch, (self.decisions, decisions), (self.audit, decisions))
+    def publish(self, decisions: DataFrame, revision: int) -> None:
+        """Write decisions to all outputs."""
+        self.append(revision, (self.decisions, decisions), (self.audit, decisions))
         if self.broker:
             self.broker.publish(decisions, self.broker.decision_topic)
             self.broker.publish(decisions, self.broker.audit_topic)
 
     def update(self, arrivals: DataFrame, batch: int) -> None:
-        revised = self.revise(arrivals, batch).withColumn("ts", F.col("window_end"))
-        with cached(revised.select(*self.decisions.columns)) as decisions:
-            self.publish(decisions, batch)
+        closed = ALL_TIME
+        if self.options.every:
+            (newest,) = arrivals.agg(F.unix_seconds(F.max("received_at"))).first()
+            if newest is None:
+                return
+            closed = Span(end=datetime.fromtimestamp(newest - ALLOWED_LATENESS_SECONDS, UTC))
+        # Micro-batches take the even revisions, which leaves one after each for ``finish``.
+        self._decide(arrivals.select(*self.requests.columns), closed, batch, revision=2 * batch)
+
+    def finish(self) -> None:
+        if held := self.held.read().first():
+            batch = held["last_batch"] + 1
+            self._decide(self.requests.empty(), ALL_TIME, batch, revision=2 * batch - 1)
+
+    def _decide(self, arrivals: DataFrame, closed: Span, batch: int, revision: int) -> None:
+        """Decide the windows in ``closed`` that have new requests or that were held back."""
+        due = arrivals
+        held = self.held.read(before=revision).select(F.unix_seconds("after")).first()
+        if held:
+            waiting = Span(start=datetime.fromtimestamp(held[0] + 1, UTC) - self.reach)
+            due = arrivals.unionByName(self.requests.read(waiting, before=batch))
+        if closed.end:  # Noted before publishing, so that no crash can hide a held window.
+            self.held.replace(self.held.row(after=closed.end, last_batch=batch), revision)
+        features = self.features(arrivals, due, closed, batch).withColumnRenamed("window_end", "ts")
+        decisions = self.scored(features.where(closed.covers("ts")))
+        with cached(decisions.select(*self.decisions.columns)) as rows:
+            self.publish(rows, revision)
+        if held and not closed.end:
+            self.held.replace(self.held.empty(), revision)
 
     def result(self) -> DataFrame:
         return with_reason_text(self.decisions.read()).select("*", "features.*").drop("features")
@@ -160,9 +211,8 @@ class HybridDetection(Detection):
             logger.warning("Scoring by rules alone, as %s cannot be loaded: %s", model, error)
             self.scorer, self.model_score = DETECTION_RULES, F.lit(None).cast("double")
 
-    def revise(self, arrivals: DataFrame, batch: int) -> DataFrame:
-        scored = decide(window_features(self.whole_windows(arrivals, batch)), self.scorer)
-        return scored.withColumns(
+    def scored(self, features: DataFrame) -> DataFrame:
+        return decide(features, self.scorer).withColumns(
             {"rule_score": DETECTION_RULES.score(), "model_score": self.model_score}
         )
 
@@ -178,6 +228,7 @@ class SlidingEnforcement(Detection):
     details = (
         "reason string, duration_seconds bigint, expires_at timestamp, challenge_issued boolean"
     )
+    reach = timedelta(seconds=2 * FIVE_MINUTES)
 
     def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
         super().__init__(spark, options)
@@ -189,28 +240,29 @@ class SlidingEnforcement(Detection):
             precedence=["ts", "channel_id"],
         )
 
-    def revise(self, arrivals: DataFrame, batch: int) -> DataFrame:
-        # The sliding windows that hold a request start in its five minutes or in those before,
-        # and reach at most into the five minutes after.
-        def shifted(*steps: int) -> DataFrame:
-            starts = [plus_seconds("window_start", step * FIVE_MINUTES) for step in steps]
-            return arrivals.select(*SESSION, F.explode(F.array(*starts)).alias("window_start"))
-
-        earlier = recall(self.requests, shifted(-1, 0, 1), batch)
-        requests = arrivals.select(*earlier.columns).unionByName(earlier)
-        features = (
-            window_features(requests, STRICT, hops=SLIDING_HOPS)
+    def features(self, arrivals: DataFrame, due: DataFrame, closed: Span, batch: int) -> DataFrame:
+        def with_neighbour(rows: DataFrame, step: int) -> DataFrame:
+            starts = F.array("window_start", plus_seconds("window_start", step * FIVE_MINUTES))
+            return rows.select(*SESSION, F.explode(starts).alias("window_start"))
+
+        # A sliding window starts in the five minutes of its request or in those before, and
+        # reaches into the five minutes after those in which it starts.
+        starting_in = _ended(with_neighbour(due, -1), closed).distinct()
+        earlier = recall(self.requests, with_neighbour(starting_in, 1), batch)
+        return (
+            window_features(arrivals.unionByName(earlier), STRICT, hops=SLIDING_HOPS)
             .withColumn("window_start", floor_time("window_start", FIVE_MINUTES))
-            .join(shifted(-1, 0).distinct(), list(SESSION_WINDOW), "semi")
+            .join(starting_in, list(SESSION_WINDOW), "semi")
         )
-        scored = decide(features, CONSERVATIVE_RULES).withColumn("ts", F.col("window_end"))
-        return orders_from_scores(scored)
 
-    def publish(self, decisions: DataFrame, batch: int) -> None:
+    def scored(self, features: DataFrame) -> DataFrame:
+        return orders_from_scores(decide(features, CONSERVATIVE_RULES))
+
+    def publish(self, decisions: DataFrame, revision: int) -> None:
         newest_first = [F.desc(name) for name in self.orders.precedence]
         latest = top_per_key(decisions, ["session_id"], newest_first)
         self.append(
-            batch, (self.decisions, decisions), (self.audit, decisions), (self.orders, latest)
+            revision, (self.decisions, decisions), (self.audit, decisions), (self.orders, latest)
         )
 
     def result(self) -> DataFrame:
@@ -341,7 +393,11 @@ def stream_sliding_enforcement(
 def stream_early_scores(
     spark: SparkSession, data_dir: str, *, options: StreamOptions = DRAIN
 ) -> DataFrame:
-    """Publish provisional scores every ten seconds, instead of waiting for a window to close."""
+    """Publish provisional scores every ten seconds, instead of waiting for a window to close.
+
+    These scores are for display and lead to no order. ``EarlyScores.enforceable`` gives only those
+    of windows that have closed.
+    """
     return EarlyScores(spark, options).run(data_dir)
 
 

@@ -66,6 +66,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as it stands, read from its tables. Works while it runs, too."""
 
+    def finish(self) -> None:
+        """Write out whatever was held back for more input, now that the input has ended."""
+
     def sources(self, data_dir: str) -> list[DataFrame]:
         """The ``inputs`` as streams of the files in a data folder."""
         limit = self.options.files_per_batch
@@ -93,6 +96,8 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        if not self.options.every:
+            self.finish()
         return self.result()
 
     def table(self, name: str, schema: str, **layout) -> Table:

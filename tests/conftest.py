@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 
 from crowdsift.runtime import build_session, local_settings
-from crowdsift.sources.schemas import LAYOUTS
 from tests.awkward import awkward_tables
 from tests.support import add_files
 
@@ -23,18 +22,13 @@ BULKY_EVENTS = (
 )
 
 
-@pytest.fixture(scope="session")
-def event_log_dir(tmp_path_factory) -> Path:
-    return tmp_path_factory.mktemp("events")
-
-
 @pytest.fixture(scope="session", autouse=True)
-def spark(tmp_path_factory, event_log_dir):
+def spark(tmp_path_factory):
     settings = {
         **local_settings(4),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.eventLog.enabled": "true",
-        "spark.eventLog.dir": str(event_log_dir),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.includeTaskMetricsAccumulators": "false",
@@ -59,12 +53,6 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return add_files(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory) -> str:
-    """Tables without a single row."""
-    return add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(LAYOUTS, ()))
-
-
 @pytest.fixture(scope="session")
 def outcomes() -> dict[str, Future]:
     return {}

@@ -4,6 +4,7 @@ import json
 import re
 from collections import defaultdict
 from os import SEEK_END
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -60,11 +61,11 @@ def skewed_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def rows_shuffled(spark, skewed_dir, event_log_dir):
+def rows_shuffled(spark, skewed_dir):
     """Runs a job on the skewed tables, and gives per stage the rows that each task received."""
 
     def per_stage(name: str) -> list[list[int]]:
-        (log,) = event_log_dir.glob("local-*")
+        (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         with log.open("rb") as events, settings_of(spark, LIKE_A_CLUSTER):
             events.seek(0, SEEK_END)

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -55,15 +56,15 @@ def options(tmp_path):
     return StreamOptions(output=str(tmp_path / "output"))
 
 
-def dying_after_its_writes(job):
-    """Make the job fail once a batch is written, before Spark can record the batch as done."""
-    process = job.process
+def dying_after_its_writes(job, method="process"):
+    """Make the job fail once a method has written, before Spark can record the batch as done."""
+    write = getattr(job, method)
 
-    def process_and_die(rows, batch):
-        process(rows, batch)
+    def write_and_die(rows, batch):
+        write(rows, batch)
         raise OSError("made-up crash")
 
-    job.process = process_and_die
+    setattr(job, method, write_and_die)
     return job
 
 
@@ -89,6 +90,47 @@ def test_disorder_and_a_crash_change_nothing(spark, side_by_side, awkward_dir, t
     side_by_side(check)
 
 
+def run_on_for_a_while(job, data_dir):
+    query = job.start(*job.sources(data_dir))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize("name", ["stream_detect_viewers", "stream_sliding_enforcement"])
+@pytest.mark.parametrize("in_order", [True, False])
+def test_open_windows_wait_for_the_feed_to_pass_or_end(
+    spark, side_by_side, awkward_dir, tmp_path, in_order, name
+):
+    def check(in_order, name):
+        folder = tmp_path / f"{name} {in_order}"
+        output = str(folder / "output")
+        running = partial(JOBS[name], spark, StreamOptions(output, every="100 milliseconds"))
+        messages = pq.read_table(f"{awkward_dir}/cdn_messages.parquet").sort_by("received_at")
+        for step, part in enumerate([0, 1, 2, 3] if in_order else [1, 3, 0, 2]):
+            arrivals = messages[part * 200 : (part + 1) * 200]
+            data_dir = add_files(folder, cdn_messages=arrivals)
+            if step == 1:
+                with pytest.raises(StreamingQueryException, match="made-up crash"):
+                    run_on_for_a_while(dying_after_its_writes(running()), data_dir)
+            else:
+                run_on_for_a_while(running(), data_dir)
+
+        expected = sql_result(plain_sql()[name], data_dir)
+        if in_order:
+            passed = arrivals["received_at"][-1].as_py() - timedelta(seconds=30)
+            closed = expected.filter(pc.field("ts") <= passed)
+            assert 0 < len(closed) < len(expected)
+            assert_same(running().result(), closed)
+        draining = partial(JOBS[name], spark, StreamOptions(output))
+        assert_same(draining().run(data_dir), expected)
+        add_files(folder, cdn_messages=messages[800:])
+        assert_same(draining().run(data_dir), sql_result(plain_sql()[name], awkward_dir))
+
+    side_by_side(check)
+
+
 def feed(*requests_and_arrivals, first_id=0):
     return [message(n, *pair) for n, pair in enumerate(requests_and_arrivals, first_id)]
 
@@ -106,6 +148,21 @@ def test_detection_revises_its_decision_and_audit_copy(spark, tmp_path, options)
     assert record["features"]["asn_type"] == "hosting" and len(record["features"]) == 6
 
 
+def test_a_held_window_survives_a_crash_and_a_restart_that_only_drains(spark, tmp_path, options):
+    data_dir = add_files(tmp_path, cdn_messages=feed((request(-100), -99), (request(100), 101)))
+    running = detection.Detection(spark, StreamOptions(options.output, every="1 second"))
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run_on_for_a_while(dying_after_its_writes(running, "publish"), data_dir)
+    assert values(detection.Detection(spark, options).run(data_dir), "ts") == [T, at(300)]
+
+
+def test_times_at_the_ends_of_the_calendar_are_decided_too(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+01:00", "1969-12-31T23:59:59.5", "9999-12-31T23:59:59"]
+    data_dir = add_files(tmp_path, cdn_messages=feed(*[(request(ts=ts), 0) for ts in times]))
+    ends = detection.stream_detect_viewers(spark, data_dir).selectExpr("unix_seconds(ts) AS end")
+    assert values(ends, "end") == [-62_135_596_800 - 3_300, 0, 253_402_300_800]
+
+
 def test_a_new_checkpoint_is_refused_for_an_old_output(spark, tmp_path, options):
     data_dir = add_files(tmp_path, decision_log=[decision()])
     rollups.stream_channel_1h(spark, data_dir, options=options)
