@@ -17,6 +17,7 @@ from crowdsift.functions.times import (
     FIVE_MINUTES,
     Span,
     floor_time,
+    instant,
     plus_seconds,
     window_start,
 )
@@ -24,7 +25,6 @@ from crowdsift.models.isolation_forest import INPUTS, IsolationForest, fit_fores
 from crowdsift.operators.arrival_features import features_by_tick
 from crowdsift.operators.enforcement import orders_from_scores
 from crowdsift.operators.features import (
-    SESSION,
     SESSION_WINDOW,
     SLIDING_HOPS,
     STANDARD,
@@ -143,7 +143,10 @@ class Detection(RequestFeedJob):
         return [self.broker.requests(self.spark)] if self.broker else super().sources(data_dir)
 
     def features(self, arrivals: DataFrame, due: DataFrame, closed: Span, batch: int) -> DataFrame:
-        """The features of the windows that hold a ``due`` request and end in ``closed``."""
+        """The features of the windows that hold a ``due`` request and end in ``closed``.
+
+        A window that ended at or before the request's ``since`` is up to date and may be left out.
+        """
         earlier = recall(self.requests, _ended(due, closed).select(*SESSION_WINDOW), batch)
         return window_features(_ended(arrivals, closed).unionByName(earlier))
 
@@ -175,11 +178,13 @@ class Detection(RequestFeedJob):
 
     def _decide(self, arrivals: DataFrame, closed: Span, batch: int, revision: int) -> None:
         """Decide the windows in ``closed`` that have new requests or that were held back."""
-        due = arrivals
+        due = arrivals.withColumn("since", F.col("ts"))
         held = self.held.read(before=revision).select(F.unix_seconds("after")).first()
         if held:
-            waiting = Span(start=datetime.fromtimestamp(held[0] + 1, UTC) - self.reach)
-            due = arrivals.unionByName(self.requests.read(waiting, before=batch))
+            after = datetime.fromtimestamp(held[0], UTC)
+            still_open = Span(start=after - self.reach + timedelta(seconds=1))
+            waiting = self.requests.read(still_open, before=batch)
+            due = due.unionByName(waiting.withColumn("since", F.greatest("ts", instant(after))))
         if closed.end:  # Noted before publishing, so that no crash can hide a held window.
             self.held.replace(self.held.row(after=closed.end, last_batch=batch), revision)
         features = self.features(arrivals, due, closed, batch).withColumnRenamed("window_end", "ts")
@@ -243,16 +248,22 @@ class SlidingEnforcement(Detection):
     def features(self, arrivals: DataFrame, due: DataFrame, closed: Span, batch: int) -> DataFrame:
         def with_neighbour(rows: DataFrame, step: int) -> DataFrame:
             starts = F.array("window_start", plus_seconds("window_start", step * FIVE_MINUTES))
-            return rows.select(*SESSION, F.explode(starts).alias("window_start"))
+            return rows.withColumn("window_start", F.explode(starts))
 
         # A sliding window starts in the five minutes of its request or in those before, and
         # reaches into the five minutes after those in which it starts.
-        starting_in = _ended(with_neighbour(due, -1), closed).distinct()
-        earlier = recall(self.requests, with_neighbour(starting_in, 1), batch)
+        starting_in = (
+            _ended(with_neighbour(due, -1), closed)
+            .where(plus_seconds("window_start", 2 * FIVE_MINUTES) > F.col("since"))
+            .groupBy(*SESSION_WINDOW)
+            .agg(F.min("since").alias("since"))
+        )
+        earlier = recall(self.requests, with_neighbour(starting_in, 1).drop("since"), batch)
         return (
             window_features(arrivals.unionByName(earlier), STRICT, hops=SLIDING_HOPS)
             .withColumn("window_start", floor_time("window_start", FIVE_MINUTES))
-            .join(starting_in, list(SESSION_WINDOW), "semi")
+            .join(starting_in, list(SESSION_WINDOW))
+            .where("window_end > since")
         )
 
     def scored(self, features: DataFrame) -> DataFrame:
