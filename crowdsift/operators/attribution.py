@@ -86,7 +86,7 @@ def find_farms(requests: DataFrame, suspects: DataFrame, min_size: int) -> DataF
     )
     clients = requests.select("session_id", "client_ip", "channel_id", "asn", "ja4").distinct()
     traits = (
-        lookup_join(clients, suspects, "session_id", "semi")
+        lookup_join(clients, suspects, "session_id")
         .select("session_id", F.explode(F.array(address, signature)).alias("trait"))
         .where(F.col("trait").isNotNull())
     )

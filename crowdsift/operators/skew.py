@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +21,17 @@ _ROWS_PER_PARTITION_ID = 1 << 33
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str, how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
     """Join rows, however many share a key, to a table that has one row per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
-    lookup that was just aggregated on the join key does not, so it is redistributed first.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
+    no later step relies on the join's partitioning. So the lookup is redistributed first, and the
+    join is on a copy of the key that later steps cannot see. A semi join would lose that copy to
+    the optimizer.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    lookup = lookup.withColumnRenamed(on, "_key").hint("rebalance")
+    return rows.withColumn("_key", F.col(on)).join(lookup, "_key", how).drop("_key")
 
 
 def _fits(rows: DataFrame, max_bytes: int) -> bool:

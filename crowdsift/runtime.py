@@ -47,6 +47,7 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
         ),
+        "spark.sql.artifact.isolation.enabled": "false",  # Lets streams share generated code.
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",

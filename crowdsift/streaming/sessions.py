@@ -27,7 +27,7 @@ _END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
 
 def _of_sessions(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return lookup_join(rows, others.select("session_id").distinct(), "session_id", "semi")
+    return lookup_join(rows, others.select("session_id").distinct(), "session_id")
 
 
 class Visits(StreamJob):

@@ -25,6 +25,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
     "spark.sql.files.minPartitionNum": 8,
 }
 
@@ -48,6 +49,7 @@ def skewed_dir(spark, tmp_path_factory):
         F.when(kind < 2, "hot").otherwise(text(number % 5_000)).alias("session_id"),
         F.when(kind < 2, "hot").otherwise(text(number % 50)).alias("channel_id"),
         *[text(number).alias(name) for name in ("request_id", "referrer", "viewer_id")],
+        F.when(kind < 2, text(number)).otherwise("gateway").alias("client_ip"),
         F.concat(number, F.lit(".ts")).alias("path"),
         F.when(number % 2 == 0, "stall_start").otherwise("stall_end").alias("event_type"),
         (number % 1_000 / 1_000).alias("score"),
@@ -84,6 +86,7 @@ def rows_shuffled(spark, skewed_dir):
 @pytest.mark.parametrize(
     "name",
     [
+        "bot_farm_profiles",
         "challenge_pass_rates",
         "channel_features",
         "channel_report",
