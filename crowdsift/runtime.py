@@ -52,7 +52,6 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-        "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
 
