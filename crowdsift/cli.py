@@ -98,6 +98,17 @@ _READERS = {
     "Mapping[str, object]": {"type": json.loads, "metavar": "JSON"},
     "DataFrame": {"metavar": "CSV_WITH_HEADER"},
 }
+# What the options that many jobs share mean. The others are explained in their job's description.
+_MEANINGS = {
+    "as_of": "the time to answer for, in UTC unless it has a zone",
+    "hours": "how far to look back",
+    "k": "how many entries to list",
+    "output": "the folder for the tables that the job writes",
+    "checkpoint": "the folder for the stream's progress; by default inside the output",
+    "every": "keep running, with a trigger interval such as '30 seconds'",
+    "files_per_batch": "the most input files that one micro-batch takes",
+    "text_files": "read the web log from these plain text files instead of its table",
+}
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:
@@ -110,11 +121,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         for setting in inspect.signature(StreamOptions).parameters.values():
             _add_option(command, setting)
         return
+    shown_default = f" (default: {default})" if isinstance(default, int | float | datetime) else ""
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         required=default is parameter.empty,
         default=argparse.SUPPRESS,
-        help=f"default: {default}" if isinstance(default, int | float | datetime) else None,
+        help=_MEANINGS.get(parameter.name, "") + shown_default,
         **_READERS[kind if kind in _READERS else kind.removesuffix(" | None")],
     )
 
