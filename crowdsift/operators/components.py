@@ -38,6 +38,17 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where("child AND edges > 1").isEmpty()
 
 
+def stars(edges: DataFrame) -> DataFrame:
+    """Hang every ``node`` directly under the smallest node that it is connected to.
+
+    ``edges`` and the result lead from a ``node`` to a smaller ``parent``. Roots have no row.
+    """
+    edges = materialize(edges.select("node", "parent").distinct())
+    while not _are_stars(edges):
+        edges = materialize(_large_star(_small_star(edges).distinct()).distinct())
+    return edges
+
+
 def linked_by_shared_value(memberships: DataFrame, node: str, value: str) -> DataFrame:
     """Group nodes that share a value, directly or through other nodes.
 
@@ -47,10 +58,7 @@ def linked_by_shared_value(memberships: DataFrame, node: str, value: str) -> Dat
     memberships = memberships.select(F.col(node).alias("node"), value).distinct()
     hubs = memberships.groupBy(value).agg(F.min("node").alias("parent"))
     spokes = lookup_join(memberships, hubs, value).where("node != parent")
-    edges = materialize(spokes.select("node", "parent").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_large_star(_small_star(edges).distinct()).distinct())
-    members = edges.select(
+    members = stars(spokes).select(
         F.explode(F.array("node", "parent")).alias(node), F.col("parent").alias("component")
     )
     return members.distinct()

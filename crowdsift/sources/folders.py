@@ -22,6 +22,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the cluster's default file system if the path names none."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._at(name))
