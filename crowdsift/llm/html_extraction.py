@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ _BLOCKS = _PARAGRAPHS | set(
     "article aside blockquote body center details dialog div dl fieldset figure footer form header "
     "hgroup hr html legend main menu nav ol section table tbody td tfoot th thead tr ul".split()
 )
+_LANDMARKS = ("article", "main")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # For tags whose end may be left out: the open elements that a new one closes.
 _CLOSES = {
@@ -49,7 +51,8 @@ _FURNITURE_WORDS = _COMMENT_WORDS | set(
     "pagination popup promo recommended related share sharing side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article body content entry hentry main post story text".split())
+_ARTICLE_WORDS = frozenset("article entry hentry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main", "text"}
 _TAG_POINTS = {"article": 25, "main": 10, "div": 5, "section": 5, "td": 3, "ol": -3, "ul": -3}
 _HINT_POINTS = 25
 # What a paragraph's points are divided by for its parent, its grandparent and so on.
@@ -60,6 +63,7 @@ _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(?P<raw>script|style|title|textarea|iframe|noframes)(?=[\s>])[^>]*+
         (?:(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
+      | (?P<gap><br\s*+/?>\s*+<br\s*+/?>)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
         (?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
       | <[!?/][^>]*+>?
@@ -79,16 +83,23 @@ class _Element:
 
     tag: str
     parent: _Element | None = None
+    classes: str = ""
     words: frozenset[str] = frozenset()
     block: _Element | None = None
     article: _Element | None = None
+    in_story: bool = False
     in_link: bool = False
     dropped: bool = False
-    has_headline: bool = False
+    headline_depth: float = inf
     has_landmark: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
+
+    @property
+    def has_headline(self) -> bool:
+        return self.headline_depth < inf
 
     @property
     def link_density(self) -> float:
@@ -96,9 +107,10 @@ class _Element:
 
     @property
     def score(self) -> float:
-        hints = bool(self.words & _CONTENT_WORDS) + self.has_headline
-        prior = _TAG_POINTS.get(self.tag, 0) + _HINT_POINTS * hints
-        return (self.points + prior) * (1 - self.link_density) if self.points else 0.0
+        """Its points, up to doubled near the headline, and what its tag and names promise."""
+        hint = min(2 * self.points, _HINT_POINTS) if self.words & _CONTENT_WORDS else 0
+        points = self.points * (1 + 1 / max(self.headline_depth, 1))
+        return (points + hint + _TAG_POINTS.get(self.tag, 0)) * (1 - self.link_density)
 
 
 # The stretches of text between two block boundaries, each with the element that holds it.
@@ -112,9 +124,12 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     if attributes and tag not in ("html", "body"):
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         names = _LAYOUT_FLAG.sub("", " ".join(given.get(k, "") for k in ("class", "id", "role")))
+        element.classes = given.get("class", "")
         element.words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
         element.in_link |= tag == "a" and "href" in given
         element.dropped = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+    is_story = tag in _LANDMARKS or bool(element.words & _ARTICLE_WORDS)
+    element.in_story = parent.in_story or is_story
     return element
 
 
@@ -133,7 +148,7 @@ def _parse(html: str) -> tuple[list[_Element], list[_Block]]:
 
     for match in _MARKUP.finditer(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿"))):
         tag = (match["tag"] or "").lower()
-        if tag in _BLOCKS and blocks[-1]:
+        if (tag in _BLOCKS or match["gap"]) and blocks[-1]:
             blocks.append([])
         if match["text"] or tag == "br":
             blocks[-1].append((current, unescape(match["text"] or " ")))
@@ -153,8 +168,8 @@ def _parse(html: str) -> tuple[list[_Element], list[_Block]]:
 def _add_up(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in elements:
         element.chars = element.link_chars = 0
-        element.has_headline = element.tag == "h1" and not element.dropped
-        element.has_landmark = element.tag in ("main", "article")
+        element.headline_depth = 0 if element.tag == "h1" and not element.dropped else inf
+        element.has_landmark = element.tag in _LANDMARKS
     for block in blocks:
         for element, text in block:
             chars = len(text.strip())
@@ -164,14 +179,14 @@ def _add_up(elements: list[_Element], blocks: list[_Block]) -> None:
         parent = element.parent
         parent.chars += element.chars
         parent.link_chars += element.link_chars
-        parent.has_headline |= element.has_headline
+        parent.headline_depth = min(parent.headline_depth, element.headline_depth + 1)
         parent.has_landmark |= element.has_landmark
 
 
 def _is_furniture(element: _Element, page: _Element) -> bool:
     """Whether it is marked as no part of an article, and is not merely wrapped around one."""
     if element.tag == "header" or "header" in element.words:
-        marked = not (element.has_headline and (element.article or element.words & _CONTENT_WORDS))
+        marked = not (element.has_headline and element.in_story)
     else:
         named = element.tag not in _HEADINGS and element.words & _FURNITURE_WORDS
         marked = element.tag in _FURNITURE_TAGS or bool(named)
@@ -187,6 +202,7 @@ def _pass_points(block: _Block) -> None:
     points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + commas
     holder = block[0][0].block
     ancestor = holder.parent if holder.tag in _PARAGRAPHS else holder
+    ancestor.own_points += points
     for divisor in _DIVISORS:
         if ancestor is None:
             break
@@ -194,15 +210,14 @@ def _pass_points(block: _Block) -> None:
         ancestor = ancestor.parent
 
 
-def _continues(sibling: _Element, best: _Element, best_points: float) -> bool:
-    if sibling.link_density >= 0.25:
-        return False
-    alike = sibling.tag == best.tag and sibling.words == best.words
-    return (
+def _continues(sibling: _Element, best: _Element, best_score: float) -> bool:
+    """Only a sibling's own paragraphs count, so a heap of small boxes such as comments does not."""
+    alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+    return sibling.link_density < 0.25 and (
         sibling.tag in _PARAGRAPHS
         or sibling.has_headline
-        or (alike and (bool(best.words) or best.tag == "section"))
-        or sibling.points * (1 - sibling.link_density) >= max(5, best_points / 5)
+        or (alike and (bool(best.classes) or best.tag == "section"))
+        or sibling.own_points >= max(5, best_score / 4)
     )
 
 
@@ -215,6 +230,9 @@ def _main_text(html: str) -> str:
     _add_up(elements, blocks)
     for block in blocks:
         _pass_points(block)
+    for element in reversed(elements[1:]):
+        if element.chars == element.parent.chars:  # A mere wrapper.
+            element.parent.own_points += element.own_points
 
     winner = max(reversed(elements), key=lambda element: (element.points > 0, element.score))
     best = winner.article or winner
@@ -226,7 +244,7 @@ def _main_text(html: str) -> str:
         is_link_list = is_container and element.link_density > 0.5 and element.chars < best.chars
         if element.parent in kept and not is_link_list:
             kept.add(element)
-        elif element.parent is best.parent and _continues(element, best, winner.points):
+        elif element.parent is best.parent and _continues(element, best, winner.score):
             if not winner.article or element.tag == "h1":
                 kept.add(element)
     texts = ("".join(text for element, text in block if element in kept) for block in blocks)
