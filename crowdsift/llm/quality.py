@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdsift.llm.corpus import carried, let, restored, settle, text_of
+from crowdsift.functions.sharing import bind
+from crowdsift.llm.corpus import carried, restored, settle, text_of
 from crowdsift.operators.skew import broadcast_if_small, top_per_key
 
 MIN_WORDS = 50
@@ -24,7 +25,12 @@ _NO_SYMBOLS = r"[^#*$%&|<>]+"
 _LETTERS = r"[\p{L}\p{M}]+"
 # The character classes. Whatever is in none of them makes up a last one, of symbols.
 _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_RARER_CLASSES = (r"\s\p{Z}", r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}。、，""")
+_RARER_CLASSES = (
+    r"[\s\p{Z}]",
+    r"[\p{Lu}\p{Lt}]",
+    r"\p{N}+",  # A number counts once, or one long one would condemn a short text.
+    r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}。、，]""",
+)
 _CLASS_COUNT = len(_RARER_CLASSES) + 2
 
 # The counts and the rule on length and repetition, as plain DuckDB SQL over unique ids.
@@ -98,20 +104,20 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     def terms(total: Column) -> Column:
         return F.zip_with(F.transform(counts, lambda n: F.try_divide(n, total)), reference, term)
 
-    return F.sqrt(F.abs(_total(let(_total(counts), terms))))
+    return F.sqrt(F.abs(_total(bind(_total(counts), terms))))
 
 
 def _class_counts(text: Column) -> Column:
-    """Small letters, white space, capitals, digits, sentence punctuation and symbols."""
+    """Small letters, white space, capitals, numbers, sentence punctuation and symbols."""
 
     def counts(rest: Column) -> Column:
         blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        spaces, *others = [F.regexp_count(rest, F.lit(f"[{kind}]")) for kind in _RARER_CLASSES]
-        symbols = F.length(F.regexp_replace(rest, f"[{''.join(_RARER_CLASSES)}]+", ""))
+        spaces, *others = [F.regexp_count(rest, F.lit(kind)) for kind in _RARER_CLASSES]
+        symbols = F.length(F.regexp_replace(rest, "|".join(_RARER_CLASSES), ""))
         return F.array(F.length(text) - F.length(rest) - blanks, blanks + spaces, *others, symbols)
 
     # Small letters and blanks are most of a text. The other patterns see only the rest.
-    return let(F.regexp_replace(text, f"[a-z {_SMALL_LETTERS}]+", ""), counts)
+    return bind(F.regexp_replace(text, f"[a-z {_SMALL_LETTERS}]+", ""), counts)
 
 
 def _terms(text: Column) -> Column:
@@ -122,14 +128,15 @@ def _word_counts(text: Column, common: Column) -> Column:
     """How often each common word occurs, and then how often any other does."""
 
     def counts(ranks: Column, found: Column) -> Column:
-        each = F.transform(common, lambda _, i: F.size(found) - F.size(F.array_remove(found, i + 1)))
+        others = F.transform(common, lambda _, i: F.size(F.array_remove(found, i + 1)))
+        each = F.transform(others, lambda rest: F.size(found) - rest)
         return F.concat(each, F.array(F.size(ranks) - F.size(found)))
 
-    ranked = let(
+    ranked = bind(
         F.array_join(common, ","),
         lambda listed: F.transform(_terms(text), lambda term: F.find_in_set(term, listed)),
     )
-    return let(ranked, lambda ranks: let(F.array_remove(ranks, 0), lambda f: counts(ranks, f)))
+    return bind(ranked, lambda ranks: bind(F.array_remove(ranks, 0), lambda f: counts(ranks, f)))
 
 
 def _not_alone(items: Column, key: Callable[[Column], Column]) -> Column:
@@ -142,7 +149,7 @@ def _not_alone(items: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(items), beside_equal)
+    return bind(F.sort_array(items), beside_equal)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -173,13 +180,13 @@ def _base_counts(text: Column, words: Column) -> dict[str, Column]:
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.length(F.regexp_replace(text, _NO_SYMBOLS, "")),
-        "n_dup_lines": let(lines, lambda full: F.size(full) - F.size(F.array_distinct(full))),
+        "n_dup_lines": bind(lines, lambda full: F.size(full) - F.size(F.array_distinct(full))),
         "n_repeat_words": _repeat_words(words),
     }
 
 
 def _as_shares(counts: Column) -> Column:
-    return let(_total(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
+    return bind(_total(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
 
 
 def language_references(
@@ -194,7 +201,7 @@ def language_references(
     texts = docs.select("lang", text_of().alias("text")).where("text != ''")
 
     # In ten-thousandths, so that an exact median has few distinct values to hold.
-    shares = texts.select("lang", let(_class_counts(F.col("text")), _as_shares).alias("shares"))
+    shares = texts.select("lang", bind(_class_counts(F.col("text")), _as_shares).alias("shares"))
     medians = [F.median(F.floor(F.col("shares")[i] * 10_000)) for i in range(_CLASS_COUNT)]
     groups = F.array_distinct(F.array("lang", F.lit(None)))
     classes = (
@@ -210,7 +217,7 @@ def language_references(
 
     uses = (
         texts.where(F.isnotnull("lang"))
-        .select("lang", F.explode(let(_terms(F.col("text")), if_varied)).alias("word"))
+        .select("lang", F.explode(bind(_terms(F.col("text")), if_varied)).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("uses"))
     )
@@ -255,9 +262,9 @@ def assess_quality(
             _word_counts(text, F.col("words")).alias("word_counts"),
         )
 
-    measured = let(
+    measured = bind(
         text_of("row.text"),
-        lambda text: let(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda w: measures(text, w)),
+        lambda text: bind(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda w: measures(text, w)),
     )
     # Through a generator, or the optimizer would measure again for each column and each filter.
     rows = rows.select("row", "classes", "word_shares", F.inline(F.array(measured)))
