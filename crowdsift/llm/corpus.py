@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +55,6 @@ def restored(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(columns | {name: F.col(name) for name in results}).values())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def div(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division, which stays exact where a double would not."""
     return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))

@@ -8,10 +8,13 @@ on nothing outside the run, so a passage has the same anchors wherever it stands
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdsift.llm.corpus import let, text_of
+from crowdsift.functions.sharing import bind
+from crowdsift.llm.corpus import text_of
 
 # Thai, kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"฀-๿぀-鿿"
@@ -45,7 +48,7 @@ def syncmers(text: Column, k: int = 8, s: int = 2) -> Column:
 
     margin = F.array_repeat(F.lit(""), k - 1)
     padded = F.concat(margin, F.regexp_extract_all(text, F.lit(_WORD), 0), margin)
-    return let(padded, lambda words: let(inner_hashes(words), lambda inner: anchors(words, inner)))
+    return bind(padded, lambda words: bind(inner_hashes(words), partial(anchors, words)))
 
 
 def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2) -> DataFrame:
@@ -89,4 +92,4 @@ def matching_positions(one: Column, other: Column) -> Column:
 
         return F.sort_array(F.array_compact(F.transform(merged, match)))
 
-    return let(F.sort_array(F.concat(tagged(one, -1), tagged(other, 1))), meetings)
+    return bind(F.sort_array(F.concat(tagged(one, -1), tagged(other, 1))), meetings)

@@ -32,7 +32,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each document also stands elsewhere, and digest what is its alone."""
-    docs = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), keep_first=False)
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = remove_repeats(texts, keep_first=False)
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
     return docs.select(
         "doc_id",
@@ -44,7 +45,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a mix as long as the corpus, with each source weighted by the square root of its size."""
+    """Draw a mix as long as the corpus, weighting each source by the square root of its size."""
     return mix_sources(read_documents(spark, data_dir))
 
 

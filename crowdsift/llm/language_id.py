@@ -182,7 +182,8 @@ def identify_languages(docs: DataFrame, network: ByteConvNet) -> DataFrame:
     @F.arrow_udf("lang string, score double")
     def likeliest(texts: pa.Array) -> pa.Array:
         starts = range(0, len(texts), _TEXTS_PER_CALL)
-        votes = np.vstack([network.read(texts.slice(i, _TEXTS_PER_CALL).to_pylist()) for i in starts])
+        some = (texts.slice(start, _TEXTS_PER_CALL).to_pylist() for start in starts)
+        votes = np.vstack(list(map(network.read, some)))
         names = pa.array(network.languages, pa.string()).take(votes.argmax(axis=1))
         return pa.StructArray.from_arrays([names, votes.max(axis=1)], ["lang", "score"])
 

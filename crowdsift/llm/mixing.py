@@ -14,7 +14,8 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdsift.llm.corpus import bytes_of, carried, div, let, restored
+from crowdsift.functions.sharing import bind
+from crowdsift.llm.corpus import bytes_of, carried, div, restored
 from crowdsift.operators.ordered import running
 from crowdsift.operators.skew import broadcast_if_small
 from crowdsift.runtime import materialize
@@ -41,7 +42,7 @@ def _earliest_deadline_first(shares: Column, period: Column) -> Column:
             turns = F.concat(state.turns, F.array(chosen))
             return F.struct(served.alias("served"), turns.alias("turns"))
 
-        return let((F.array_min(F.transform(state.served, urgency)) % period).cast("int"), advance)
+        return bind((F.array_min(F.transform(state.served, urgency)) % period).cast("int"), advance)
 
     start = F.struct(F.array_repeat(F.lit(0), F.size(shares)), F.array())
     start = start.cast("struct<served: array<bigint>, turns: array<int>>")
@@ -53,7 +54,7 @@ def _timetable(sources: DataFrame) -> DataFrame:
     listed = sources.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sources"))
     shares = F.col("sources.share")
     period = F.aggregate(shares, F.lit(0).cast("bigint"), lambda total, share: total + share)
-    turns = let(shares, lambda s: let(period, lambda p: _earliest_deadline_first(s, p)))
+    turns = bind(shares, lambda s: bind(period, lambda p: _earliest_deadline_first(s, p)))
     slots = listed.where(F.size("sources") > 0).select(
         "sources", period.alias("period"), F.posexplode(turns).alias("slot", "turn")
     )
@@ -118,7 +119,8 @@ def mix_sources(
         .withColumns({"blocks": div(F.col("size") - 1, block_bytes) + 1, "weight": weight})
         .where("weight > 0")
     )
-    count, total_weight, blocks = sources.agg(F.count("*"), F.sum("weight"), F.sum("blocks")).first()
+    totals = sources.agg(F.count("*"), F.sum("weight"), F.sum("blocks"))
+    count, total_weight, blocks = totals.first()
     if count > resolution:
         raise ValueError(f"{count} sources need a resolution of at least that; or group them")
     whole = F.round(F.col("weight") * (resolution / (total_weight or 1))).cast("bigint")

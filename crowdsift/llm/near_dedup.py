@@ -121,7 +121,7 @@ def _undecided(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _by_rare_shingles(words: DataFrame, similarity: Similarity) -> DataFrame:
-    """Put texts in a ``bucket`` for each shingle that could be the rarest they share with a partner.
+    """Put texts in a ``bucket`` for each shingle that may be the rarest shared with a partner.
 
     ``reach`` counts a text's shingles that are at least as common as that one, and so bounds what
     the two could share. ``need`` is how many they would have to.

@@ -44,7 +44,7 @@ def occurrence_labelled(hashes: np.ndarray) -> np.ndarray:
     first_equal = np.maximum.accumulate(places * np.append(True, ordered[1:] != ordered[:-1]))
     occurrences = np.empty_like(places)
     occurrences[order] = places - first_equal
-    return _mixed(hashes + _mixed(occurrences))
+    return _mixed(hashes + _mixed(occurrences + 1))
 
 
 def hash_functions(count: int) -> np.ndarray:

@@ -65,7 +65,7 @@ def pack_documents(
         counts from 0 through the buckets, longest first, and by ``doc_id`` within each. ``batch``
         counts from 0 in each bucket, and all but a bucket's last hold exactly ``batch_tokens``.
     """
-    if max_length < 1 or max_length.bit_count() != 1 or batch_tokens < 1 or batch_tokens % max_length:
+    if min(max_length, batch_tokens) < 1 or max_length.bit_count() > 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
     pieces = settle(map_tokenized(docs, vocabulary, lambda d: _decompose(d, max_length), _PIECES))
 

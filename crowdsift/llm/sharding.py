@@ -12,7 +12,8 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdsift.llm.corpus import KEY, carried, div, document_key, let, restored
+from crowdsift.functions.sharing import bind
+from crowdsift.llm.corpus import KEY, carried, div, document_key, restored
 from crowdsift.operators.skew import rank_overall
 
 _FEISTEL_STEPS = 8
@@ -44,7 +45,7 @@ def permuted(number: Column, count: int, seed: int = 0) -> Column:
         )
         return F.when(start < count, start).otherwise(onward)
 
-    return let(network(number.cast("bigint")), walk)
+    return bind(network(number.cast("bigint")), walk)
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:

@@ -11,7 +11,7 @@ anchor and travel together as one *piece* of text. The work has three steps:
    come first in their part are then compared across the parts by hash.
 3. The copies found are merged per document and cut out of it.
 
-Where hashes stand for text, two 64-bit ones have to agree: that of the anchor and that of the whole.
+Where hashes stand for text, two of 64 bits have to agree: that of the anchor and that of the whole.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ def _list_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[
             docs = batch.slice(first, _DOCUMENTS_PER_BATCH)
             pieces = [_pieces_of(data.as_py(), min_bytes) for data in docs["data"]]
             owners = np.repeat(np.arange(len(docs)), [found.shape[1] for found in pieces])
-            yield pa.record_batch([*docs.select(KEY).take(owners).columns, *np.hstack(pieces)], names)
+            keys = docs.select(KEY).take(owners)
+            yield pa.record_batch([*keys.columns, *np.hstack(pieces)], names)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -103,7 +104,7 @@ def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _match(pieces: pa.RecordBatch, min_bytes: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
-    """Sort the pieces' suffixes, and report the copies among them and the firsts of split buckets."""
+    """Sort the pieces' suffixes, and report the copies and the firsts of split buckets."""
     pieces = pieces.sort_by([(name, "ascending") for name in (*KEY, "start")])
     data, counts = b"".join(pieces["data"].to_pylist()), pieces["suffixes"].to_numpy()
     owner = np.repeat(np.arange(len(pieces)), counts)
@@ -161,7 +162,9 @@ def _identical_copies(
     )
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, keep_first: bool, part_size: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, min_bytes: int, keep_first: bool, part_size: int
+) -> DataFrame:
     """The bytes to remove, as rows of ``start`` and ``end`` that may overlap."""
     pieces = texts.mapInArrow(partial(_list_pieces, min_bytes=min_bytes), _PIECES)
     busy = pieces.groupBy("bucket").agg(F.sum("repeats").alias("n")).where("n > 1").drop("n")
@@ -175,7 +178,8 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, keep_first: bool, part_siz
         lookup_join(forms, sizes, "bucket")
         .select("first.*", *route)
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("start", "suffixes", "bucket", "part", "split")).alias("wanted"))
+        .agg(F.collect_list(F.struct("start", "suffixes", "bucket", "part", "split")))
+        .toDF(*KEY, "wanted")
     )
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,10 +223,10 @@ def _remainder(data: Column, spans: Column) -> Column:
     @F.arrow_udf("text string, kept_bytes binary, removed array<struct<start: long, end: long>>")
     def remainders(texts: pa.Array, found: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        kind = pa.struct({"text": pa.string(), "kept_bytes": pa.binary(), "removed": pa.list_(span)})
+        fields = {"text": pa.string(), "kept_bytes": pa.binary(), "removed": pa.list_(span)}
         pairs = zip(texts, found, strict=True)
         cut = (_without(text.as_py(), own.values) if own.is_valid else None for text, own in pairs)
-        return pa.array(cut, kind, size=len(texts))
+        return pa.array(cut, pa.struct(fields), size=len(texts))
 
     return remainders(F.when(spans.isNotNull(), data), spans)
 

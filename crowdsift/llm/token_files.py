@@ -136,4 +136,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield from _read_file(source, entry["start"])
 
     one_file_each = manifest.repartitionByRange(max(manifest.count(), 1), "part")
-    return one_file_each.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return one_file_each.mapInArrow(read, schema)

@@ -30,14 +30,14 @@ _END = b"\xff"  # No UTF-8 text holds this byte.
 _MARKS = b".,;:!?\n"
 # Splitters whose tokens never reach across the cuts of ``_cut_into_words``, with their normalizers.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_STEPS = (
     [_BYTE_LEVEL | {"use_regex": True}],
     [
         {"type": "NFC"},
         {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
         {"type": "Lowercase"},
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "Split", "pattern": {"Regex": _WORDS}, "behavior": "Removed", "invert": True},
         _BYTE_LEVEL | {"use_regex": False},
     ],
 )
@@ -172,7 +172,7 @@ def map_tokenized(
             for slab in slabs(pc.binary_length(batch["text"]).to_numpy(), _SLAB_BYTES):
                 yield state["encoder"].encode(batch[slab])
 
-    columns = [F.col("doc_id").cast("bigint").alias("doc_id"), text_of().cast("binary").alias("text")]
-    ordered = docs.select(*document_key(), *columns).repartitionByRange(*KEY)
+    columns = [*document_key(), F.col("doc_id").cast("bigint"), text_of().cast("binary")]
+    ordered = docs.select(*columns).toDF(*KEY, "doc_id", "text").repartitionByRange(*KEY)
     texts = ordered.sortWithinPartitions(*KEY).select("doc_id", "text")
     return texts.mapInArrow(lambda batches: consume(encoded(batches)), schema)
