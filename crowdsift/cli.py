@@ -59,6 +59,8 @@ def _moment_or_clock(text: str) -> datetime | None:
 
 
 def _cuts(text: str) -> Cuts:
+    if text.endswith(".json"):
+        return Cuts.from_config(_json_file(text))
     suppress, challenge, block = map(float, text.split(","))
     return Cuts(suppress, challenge, block)
 
@@ -85,7 +87,7 @@ _READERS = {
     "float": {"type": float},
     "datetime": {"type": _moment, "metavar": "ISO_TIME|now"},
     "datetime | None": {"type": _moment_or_clock, "metavar": "ISO_TIME|now|clock"},
-    "Cuts": {"type": _cuts, "metavar": "SUPPRESS,CHALLENGE,BLOCK"},
+    "Cuts": {"type": _cuts, "metavar": "SUPPRESS,CHALLENGE,BLOCK|CUTS.json"},
     "Scorer": {"type": _scorer, "metavar": "RULES.json|MODULE:NAME"},
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[AlertRule]": {"type": _alert_rules, "metavar": "RULES.json"},
@@ -95,6 +97,7 @@ _READERS = {
         "metavar": "SCORER=WEIGHT",
     },
     "Mapping[str, int]": {"type": json.loads, "metavar": "JSON"},
+    "Mapping[str, str]": {"type": json.loads, "metavar": "JSON"},
     "Mapping[str, object]": {"type": json.loads, "metavar": "JSON"},
     "DataFrame": {"metavar": "CSV_WITH_HEADER"},
 }
@@ -107,6 +110,11 @@ _MEANINGS = {
     "checkpoint": "the folder for the stream's progress; by default inside the output",
     "every": "keep running, with a trigger interval such as '30 seconds'",
     "files_per_batch": "the most input files that one micro-batch takes",
+    "keep_seconds": "how long a result stays readable while the stream writes on",
+    "idle_seconds": "after how long without input a running stream writes out what it holds back",
+    "kafka_servers": "read from this broker, and publish any decisions to it",
+    "cuts": "the risks from which each action applies; a file may add others for set periods",
+    "models": "an output folder of retrain_and_promote, whose promoted models then decide",
     "text_files": "read the web log from these plain text files instead of its table",
 }
 
@@ -121,13 +129,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         for setting in inspect.signature(StreamOptions).parameters.values():
             _add_option(command, setting)
         return
+    if default is None:  # Such an option is just left out; it has no value that stands for None.
+        kind = kind.removesuffix(" | None")
     shown_default = f" (default: {default})" if isinstance(default, int | float | datetime) else ""
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         required=default is parameter.empty,
         default=argparse.SUPPRESS,
         help=_MEANINGS.get(parameter.name, "") + shown_default,
-        **_READERS[kind if kind in _READERS else kind.removesuffix(" | None")],
+        **_READERS[kind],
     )
 
 
@@ -159,7 +169,8 @@ def _arguments(spark: SparkSession, job: Job, given: dict) -> dict:
     for parameter in _parameters(job):
         name = parameter.name
         if parameter.annotation == "StreamOptions":
-            arguments[name] = StreamOptions(*[given.get(f.name) for f in fields(StreamOptions)])
+            settings = given.keys() & {field.name for field in fields(StreamOptions)}
+            arguments[name] = StreamOptions(**{setting: given[setting] for setting in settings})
         elif parameter.annotation == "DataFrame":
             arguments[name] = spark.read.csv(given[name], header=True)
         elif name in given:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
+from operator import or_
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crowdsift.functions.text import ColumnOrName, column
+from crowdsift.functions.times import instant
 
 # From mildest to harshest, each with the name of the report column that counts it.
 ACTIONS = {
@@ -22,27 +28,56 @@ OUTCOMES = ("pass", "unsolved", "fail")
 ASSUMED_PASS_RATE = 0.7
 
 
+class Incident(NamedTuple):
+    """A period, from ``start`` until just before ``end``, in which other cuts apply."""
+
+    start: datetime
+    end: datetime
+    cuts: Cuts
+
+    def holds(self) -> Column:
+        """Whether a row's ``ts`` lies in the period."""
+        return (F.col("ts") >= instant(self.start)) & (F.col("ts") < instant(self.end))
+
+
 @dataclass(frozen=True)
 class Cuts:
-    """The lowest risk at which each action applies."""
+    """The lowest risk at which each action applies. Of overlapping incidents the last counts."""
 
     suppress: float = 0.3
     challenge: float = 0.5
     block: float = 0.8
+    incidents: tuple[Incident, ...] = ()
 
     def __post_init__(self) -> None:
         if not 0 <= self.suppress <= self.challenge <= self.block <= 1:
             raise ValueError(f"cuts must rise within 0 to 1: {self}")
 
+    @classmethod
+    def from_config(cls, config: Mapping[str, Any]) -> Cuts:
+        """Build cuts from settings named like the fields, with an incident's times as ISO text."""
+        incidents = tuple(
+            Incident(*map(datetime.fromisoformat, (i["start"], i["end"])), cls(**i["cuts"]))
+            for i in config.get("incidents", ())
+        )
+        return cls(**{**config, "incidents": incidents})
+
     def action(self, risk: ColumnOrName) -> Column:
         """The harshest action whose cut the risk reaches."""
         risk = column(risk)
-        return (
+        action = (
             F.when(risk >= self.block, "block")
             .when(risk >= self.challenge, "challenge")
             .when(risk >= self.suppress, "suppress")
             .otherwise("count")
         )
+        for incident in self.incidents:
+            action = F.when(incident.holds(), incident.cuts.action(risk)).otherwise(action)
+        return action
+
+    def in_incident(self) -> Column:
+        """Whether a row's ``ts`` lies in any of the incidents."""
+        return reduce(or_, [incident.holds() for incident in self.incidents], F.lit(False))
 
 
 STANDARD_CUTS = Cuts()

@@ -6,6 +6,8 @@ or absent. Fields where that matters are declared ``variant`` and read with thes
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,17 +15,37 @@ from crowdsift.functions.sharing import bind, computed_once
 from crowdsift.functions.text import ColumnOrName, finite_number, integer
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = secrets.token_hex(8)
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+_NUMBER_THAT_IS_REWRITTEN = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
 
 
 def json_object(text: ColumnOrName, fields: str) -> Column:
     """Generator: the text as a struct of ``fields``, or null unless it is exactly one JSON object.
 
     Spark ignores whatever follows a JSON value, so the text is decoded as the first of two list
-    items, which leaves no room for anything after it.
+    items. The second is a mark that no sender knows, which leaves no room for anything between.
+    """
+
+    def if_alone(items: Column) -> Column:
+        ends_there = (F.size(items) == 2) & (F.get(items, 1)["_end"] == _END_MARK)
+        return F.when(ends_there, items[0].dropFields("_end"))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
+    decoded = F.from_json(wrapped, f"array<struct<{fields}, _end string>>", _STRICT)
+    return computed_once(bind(decoded, if_alone))
+
+
+def as_written(text: ColumnOrName, field: str, decoded: Column) -> Column:
+    """A ``field`` of a JSON text that was ``decoded`` as a map of texts, with numbers as written.
+
+    Spark turns a bare ``1.50`` into ``1.5``. So the few texts with such a number are decoded once
+    more, with their numbers in quotes.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    decoded = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT)
-    return computed_once(bind(decoded, lambda items: F.when(F.size(items) == 2, items[0])))
+    quoted = F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+    again = F.from_json(quoted, f"{field} map<string,string>")[field]
+    affected = decoded.isNotNull() & F.rlike(text, F.lit(_NUMBER_THAT_IS_REWRITTEN))
+    return F.when(affected, again).otherwise(decoded)
 
 
 def is_string(value: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,3 +59,12 @@ def joined(items: ColumnOrName) -> Column:
 def masked(identifier: ColumnOrName) -> Column:
     """The first eight characters of an id, followed by three stars."""
     return F.concat(F.substring(identifier, 1, _VISIBLE_ID_CHARACTERS), F.lit("***"))
+
+
+def pseudonym(text: ColumnOrName, secret: str) -> Column:
+    """The text's HMAC-SHA-256 (RFC 2104) in hexadecimal. Null and the empty text are kept."""
+    key, block = secret.encode(), hashlib.sha256().block_size
+    key = (hashlib.sha256(key).digest() if len(key) > block else key).ljust(block, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, column(text).cast("binary")), 256))
+    return F.when(non_empty(text), F.sha2(F.concat(outer, digest), 256)).otherwise(column(text))

@@ -23,6 +23,7 @@ DAY = 86_400
 DEFAULT_AS_OF = datetime(2024, 2, 1, 0, 45, tzinfo=UTC)
 MAX_REPORT_HOURS = 168
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _ISO_ZONE = r"(Z|[+-]\d\d:\d\d)"
 
@@ -77,6 +78,15 @@ def report_span(as_of: datetime, hours: int) -> Span:
     return Span.last(as_of, hours=hours)
 
 
+def span_of_windows(start: datetime | None, end: datetime | None) -> Span:
+    """The span of the five-minute windows that begin from ``start`` on and before ``end``."""
+
+    def next_boundary(moment: datetime) -> datetime:
+        return utc(moment) + (_EPOCH - utc(moment)) % timedelta(seconds=FIVE_MINUTES)
+
+    return Span(start and next_boundary(start), end and next_boundary(end) - timedelta.resolution)
+
+
 def floor_time(time: ColumnOrName, seconds: int) -> Column:
     """The start of the epoch-aligned window of that length which holds the time."""
     micros = F.unix_micros(time)

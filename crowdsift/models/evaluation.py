@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from crowdsift.functions.actions import STANDARD_CUTS
 from crowdsift.functions.stats import total
 from crowdsift.operators.labels import with_accuracy
-from crowdsift.operators.ordered import rows_so_far
+from crowdsift.operators.ordered import running
 from crowdsift.operators.scoring import Scorer
 
-# Sessions are ranked by their risk at this many decimals, which bounds the rows that are sorted.
-_RANK_DECIMALS = 4
+# Risks are ranked in this many buckets, so that no task sorts all of them.
+_RANK_BUCKETS = 10_000
 
 
 class Quality(NamedTuple):
@@ -41,14 +41,16 @@ def evaluate(
         labelled.where("split = 'validation'")
         .select("session_id", "is_bot", risks)
         .groupBy("scorer", "session_id", "is_bot")
-        .agg(F.round(F.avg("risk"), _RANK_DECIMALS).alias("risk"))
+        # In decimals, so that equal means tie in whatever order they were added up.
+        .agg(F.avg(F.col("risk").cast("decimal(21,20)")).cast("double").alias("risk"))
         .groupBy("scorer", "risk")
         .agg(F.count_if("is_bot").alias("bots"), F.count_if(~F.col("is_bot")).alias("viewers"))
     )
-    outranked = F.sum("viewers").over(rows_so_far(["scorer"], ["risk"])) - F.col("viewers") / 2
+    bucket = F.floor(F.col("risk") * _RANK_BUCKETS)
+    ranked = running(levels, ["scorer"], ["risk"], {"so_far": (F.sum, "viewers")}, bucket=bucket)
     wins, positive = F.sum(F.col("bots") * F.col("outranked")), F.col("risk") >= cut
     counts = (
-        levels.withColumn("outranked", outranked)
+        ranked.withColumn("outranked", F.col("so_far") - F.col("viewers") / 2)
         .groupBy("scorer")
         .agg(
             F.sum(F.col("bots") + F.col("viewers")).alias("validation_sessions"),

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.functions.times import instant, utc
@@ -13,6 +17,8 @@ from crowdsift.models.evaluation import Quality
 from crowdsift.operators.scoring import DETECTION_RULES, Scorer
 from crowdsift.sources.store import Table
 
+logger = logging.getLogger(__name__)
+
 _QUALITY = "validation_sessions bigint, auc double, precision double, recall double, fp_rate double"
 
 
@@ -22,8 +28,8 @@ class Registry:
     def __init__(self, spark: SparkSession, root: str) -> None:
         models = f"model_version string, definition string, {_QUALITY}"
         trials = (
-            "as_of timestamp, serving_version string, serving_auc double, model_version string, "
-            f"{_QUALITY}, promoted boolean"
+            "trained_at timestamp, serving_version string, serving_auc double, "
+            f"model_version string, {_QUALITY}, promoted boolean"
         )
         self._models = Table(spark, root, "models", models, time=None, key=["model_version"])
         self._trials = Table(spark, root, "model_trials", trials, time=None)
@@ -50,28 +56,33 @@ class Registry:
         """One row per retraining: what served, what challenged it, and who won."""
         return self._trials.read()
 
-    def has_trial(self, as_of: datetime) -> bool:
-        """Whether the retraining for that time has been done."""
-        return not self.trials().where(F.col("as_of") == instant(as_of)).isEmpty()
+    def last_trained(self) -> datetime | None:
+        """The time of the latest retraining, if there has been one."""
+        return self.trials().agg(F.max("trained_at")).toArrow()[0][0].as_py()
+
+    def promotions(self) -> list[tuple[datetime, str]]:
+        """When each promoted model was trained, and its version, oldest first."""
+        promoted = self.trials().where("promoted").toArrow().to_pylist()
+        return sorted((trial["trained_at"], trial["model_version"]) for trial in promoted)
 
-    def serving(self) -> Scorer:
-        """The model promoted last; the detection rules until one has been."""
-        promoted = self.trials().where("promoted").orderBy(F.desc("as_of")).first()
-        return self.load(promoted["model_version"]) if promoted else DETECTION_RULES
+    def serving(self, as_of: datetime | None = None) -> Scorer:
+        """The model promoted last before ``as_of``; the detection rules until one has been."""
+        versions = [name for since, name in self.promotions() if not as_of or since < utc(as_of)]
+        return self.load(versions[-1]) if versions else DETECTION_RULES
 
     def record_trial(
         self,
-        as_of: datetime,
+        trained_at: datetime,
         serving: tuple[Scorer, Quality],
         challenger: tuple[LogisticScorer, Quality],
         *,
         promoted: bool,
     ) -> None:
-        """Save the challenger and note the outcome. If it was promoted, it serves from now on."""
+        """Save the challenger and note the outcome. If it was promoted, it serves from then."""
         (incumbent, incumbent_quality), (model, quality) = serving, challenger
         self.save(model, quality)
         trial = self._trials.row(
-            as_of=utc(as_of),
+            trained_at=utc(trained_at),
             serving_version=incumbent.version,
             serving_auc=incumbent_quality.auc,
             model_version=model.version,
@@ -79,3 +90,59 @@ class Registry:
             **quality._asdict(),
         )
         self._trials.append(trial)
+
+
+class InService(Scorer):
+    """Scores each row by the model that was promoted last before its ``ts``.
+
+    ``rules`` serve until the first promotion, and stand in for a model that cannot be loaded.
+    """
+
+    def __init__(self, registry: Registry, rules: Scorer = DETECTION_RULES) -> None:
+        self._registry, self._rules = registry, rules
+        self.version, self.confidence = rules.version, rules.confidence
+        self._promotions = registry.promotions()
+        self._terms = [(since, self._loaded(version)) for since, version in self._promotions]
+
+    def _loaded(self, version: str) -> Scorer:
+        try:
+            return self._registry.load(version)
+        except (PySparkException, Py4JJavaError, KeyError, TypeError, ValueError) as error:
+            logger.warning("Scoring by rules, as model %s cannot be loaded: %s", version, error)
+            return self._rules
+
+    def _in_force(self, value_of: Callable[[datetime | None, Scorer], Column]) -> Column:
+        value = value_of(None, self._rules)
+        for since, scorer in self._terms:
+            value = F.when(F.col("ts") > instant(since), value_of(since, scorer)).otherwise(value)
+        return value
+
+    def since(self) -> Column:
+        """When the model in force was trained; null before the first promotion."""
+        return self._in_force(lambda since, _: F.lit(since).cast("timestamp"))
+
+    def risk(self) -> Column:
+        return self._in_force(lambda _, scorer: scorer.risk())
+
+    def reasons(self) -> Column:
+        return self._in_force(lambda _, scorer: scorer.reasons())
+
+    def score(self) -> Column:
+        return self._in_force(lambda _, scorer: scorer.score())
+
+    def verdict(self) -> dict[str, Column]:
+        return super().verdict() | {
+            "confidence": self._in_force(lambda _, scorer: F.lit(float(scorer.confidence))),
+            "model_version": self._in_force(lambda _, scorer: F.lit(scorer.version)),
+        }
+
+    def refreshed(self) -> Scorer:
+        all_loaded = all(scorer is not self._rules for _, scorer in self._terms)
+        if all_loaded and self._registry.promotions() == self._promotions:
+            return self
+        return InService(self._registry, self._rules)
+
+
+def with_promotions(spark: SparkSession, scorer: Scorer, models: str | None) -> Scorer:
+    """``scorer``, superseded by the models promoted in the folder ``models`` if one is given."""
+    return InService(Registry(spark, models), scorer) if models else scorer

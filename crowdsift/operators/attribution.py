@@ -9,7 +9,7 @@ from crowdsift.functions.actions import STANDARD_CUTS
 from crowdsift.functions.stats import thousandths
 from crowdsift.functions.text import empty_if_null, non_empty
 from crowdsift.operators.components import linked_by_shared_value
-from crowdsift.operators.skew import lookup_join
+from crowdsift.operators.skew import lookup_join, prefilter
 
 RISKY_SCORE = STANDARD_CUTS.challenge
 _CHANNEL_SALTS = 256
@@ -27,8 +27,15 @@ def _decision_totals(decisions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _request_totals(requests: DataFrame, source: str) -> DataFrame:
-    return requests.groupBy("session_id", _source(source)).agg(F.count("*").alias("requests"))
+def _request_totals(requests: DataFrame, decisions: DataFrame, *sources: str) -> DataFrame:
+    """The decided sessions' requests by each of the sources in turn, the others being null."""
+
+    def only(chosen: str) -> Column:
+        return F.struct(*[F.when(F.lit(n == chosen), _source(n)).alias(n) for n in sources])
+
+    decided = prefilter(requests, decisions, "session_id")
+    by_source = decided.select("session_id", F.inline(F.array(*map(only, sources))))
+    return by_source.groupBy("session_id", *sources).agg(F.count("*").alias("requests"))
 
 
 def _pair_totals(paired: DataFrame, *keys: str) -> DataFrame:
@@ -47,15 +54,15 @@ def pairs_by_source(decisions: DataFrame, requests: DataFrame, source: str) -> D
     ``distinct_sessions`` and the sum of their scores in ``thousandths``.
     """
     paired = lookup_join(
-        _request_totals(requests, source), _decision_totals(decisions), "session_id"
+        _request_totals(requests, decisions, source), _decision_totals(decisions), "session_id"
     )
     return _pair_totals(paired, source)
 
 
 def pairs_by_channel_and_source(
-    decisions: DataFrame, requests: DataFrame, source: str
+    decisions: DataFrame, requests: DataFrame, *sources: str
 ) -> DataFrame:
-    """``pairs_by_source`` for each channel of the decisions.
+    """``pairs_by_source`` for each channel of the decisions. A row has one of the ``sources`` set.
 
     A session seen on many channels and many networks adds to every combination of the two, so its
     channels are salted over tasks. A session on one channel gets one salt and is not copied.
@@ -63,8 +70,8 @@ def pairs_by_channel_and_source(
     salt = F.pmod(F.xxhash64("channel_id"), F.lit(_CHANNEL_SALTS))
     per_channel = _decision_totals(decisions, "channel_id").withColumn("salt", salt)
     salts = decisions.select("session_id", salt.alias("salt")).distinct()
-    salted = _request_totals(requests, source).join(salts, "session_id")
-    return _pair_totals(salted.join(per_channel, ["session_id", "salt"]), "channel_id", source)
+    salted = _request_totals(requests, decisions, *sources).join(salts, "session_id")
+    return _pair_totals(salted.join(per_channel, ["session_id", "salt"]), "channel_id", *sources)
 
 
 def risky_sessions(decisions: DataFrame, min_score: float = RISKY_SCORE) -> DataFrame:

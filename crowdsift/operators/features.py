@@ -252,7 +252,7 @@ def window_features(
     """The features of every channel, session and epoch-aligned window that holds a request.
 
     Args:
-        lengths: the window lengths in seconds. All of them are computed in one pass.
+        lengths: the window lengths in seconds. More of them take no further scan or shuffle.
         hops: how many windows start within one length; 1 gives windows that do not overlap.
     """
     if hops < 1 or any(length <= 0 or length % (hops * SLICE_SECONDS) for length in lengths):

@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from crowdsift.functions import json_values
 from crowdsift.functions.actions import ACTIONS
 from crowdsift.functions.cmcd import last_value_wins
-from crowdsift.functions.text import digits, non_empty, null_if_empty
-from crowdsift.functions.times import MINUTE, parse_iso
+from crowdsift.functions.text import digits, finite_number, integer, non_empty, null_if_empty
+from crowdsift.functions.times import MINUTE, floor_time, parse_iso
 from crowdsift.operators.skew import top_per_key, use_all_cores
 from crowdsift.sources.schemas import LAYOUTS
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
 _TELEMETRY_TYPE = "map<string,string>"
+_SIGNED_FIELDS = ("duration_seconds",)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -46,17 +47,12 @@ def _with_reason(typed: DataFrame, reason: Column, raw: str) -> DataFrame:
     return judged.withColumn(raw, F.when(F.col("reject_reason").isNotNull(), F.col(raw)))
 
 
-def parse_requests(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Read CDN request messages into the request log's columns, or only the given ones.
-
-    A message is rejected as ``malformed`` unless it is a JSON object, as ``missing_id`` without a
-    non-empty session and channel, and as ``bad_ts`` without a real time. Any other field that has
-    the wrong type just becomes null.
-    """
+def _typed(messages: DataFrame, table: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Add ``readable``, and a table's columns as the payload has them. A wrong type gives null."""
     types = {
         field.name: field.dataType.simpleString()
-        for field in StructType.fromDDL(LAYOUTS["cdn_log"].schema)
-        if fields is None or field.name in ("ts", "channel_id", "session_id", *fields)
+        for field in StructType.fromDDL(LAYOUTS[table].schema)
+        if fields is None or field.name in fields
     }
 
     def value(name: str) -> Column:
@@ -66,16 +62,37 @@ def parse_requests(messages: DataFrame, fields: Sequence[str] | None = None) ->
         if types[name] == "string":
             return json_values.string(raw)
         if types[name] == _TELEMETRY_TYPE:
-            return F.when(raw.isNotNull(), last_value_wins(F.map_entries(raw)))
-        return digits(raw, types[name])
+            entries = F.map_entries(json_values.as_written("payload", name, raw))
+            return F.when(raw.isNotNull(), last_value_wins(entries))
+        if types[name] == "double":
+            return finite_number(raw)
+        if types[name] == "boolean":
+            return F.when(raw.isin("true", "false"), raw == "true")
+        return integer(raw) if name in _SIGNED_FIELDS else digits(raw, types[name])
 
     decode_as = {"string": "variant", _TELEMETRY_TYPE: _TELEMETRY_TYPE}
     declared = ", ".join(f"{name} {decode_as.get(kind, 'string')}" for name, kind in types.items())
-    typed = _decoded(messages, "payload", declared).select(
+    return _decoded(messages, "payload", declared).select(
         *messages.columns,
         F.col("json").isNotNull().alias("readable"),
         *[value(name).alias(name) for name in types],
     )
+
+
+def parse_events(messages: DataFrame, table: str) -> DataFrame:
+    """Read messages into a table's columns. Only one that is no JSON object is ``malformed``."""
+    return _with_reason(_typed(messages, table), F.when(~F.col("readable"), "malformed"), "payload")
+
+
+def parse_requests(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Read CDN request messages into the request log's columns, or only the given ones.
+
+    A message is rejected as ``malformed`` unless it is a JSON object, as ``missing_id`` without a
+    non-empty session and channel, and as ``bad_ts`` without a real time. Any other field that has
+    the wrong type just becomes null.
+    """
+    wanted = None if fields is None else ["ts", "channel_id", "session_id", *fields]
+    typed = _typed(messages, "cdn_log", wanted)
     reason = (
         F.when(~F.col("readable"), "malformed")
         .when(~(non_empty("session_id") & non_empty("channel_id")), "missing_id")
@@ -95,19 +112,24 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
     return top_per_key(accepted(parsed), request_identity(), ["msg_id"])
 
 
-def feed_health(parsed: DataFrame) -> DataFrame:
-    """Volume and reject rates per ``minute`` of arrival. Works on streams too."""
+def feed_counts(parsed: DataFrame) -> DataFrame:
+    """All, malformed and incomplete messages per ``minute`` of arrival. Such counts add up."""
+    reason = F.col("reject_reason")
+    return parsed.groupBy(floor_time("received_at", MINUTE).alias("minute")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(reason == "malformed").alias("malformed"),
+        F.count_if(reason.isin("missing_id", "bad_ts")).alias("incomplete"),
+    )
 
-    def share(*reasons: str) -> Column:
-        return F.count_if(F.col("reject_reason").isin(*reasons)) / F.count("*")
 
-    minutes = parsed.groupBy(F.window("received_at", "1 minute").alias("minute")).agg(
-        F.count("*").alias("messages"),
-        (F.count("*") / MINUTE).alias("events_per_second"),
-        share("malformed").alias("malformed_rate"),
-        share("missing_id", "bad_ts").alias("incomplete_rate"),
+def feed_health(counts: DataFrame) -> DataFrame:
+    """Volume and reject rates per ``minute``, from any number of its ``feed_counts``."""
+    messages = F.sum("messages")
+    return counts.groupBy("minute").agg(
+        messages.alias("messages"),
+        (messages / MINUTE).alias("events_per_second"),
+        *[(F.sum(kind) / messages).alias(f"{kind}_rate") for kind in ("malformed", "incomplete")],
     )
-    return minutes.withColumn("minute", F.col("minute.start"))
 
 
 def parse_decisions(messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crowdsift.functions.text import digits, finite_number, non_empty
 from crowdsift.functions.times import MINUTE, floor_time, parse_iso, stamped_id
 from crowdsift.operators.features import SESSION
-from crowdsift.operators.messages import accepted, first_missing
+from crowdsift.operators.messages import accepted, first_missing, rejected
 from crowdsift.operators.ordered import number_in_time, running
 from crowdsift.operators.smoothing import CHUNK_SAMPLES, with_moving_average
 from crowdsift.runtime import materialize
@@ -21,6 +21,11 @@ def check_beacons(beacons: DataFrame) -> DataFrame:
     return beacons.withColumn("reject_reason", first_missing([*_ENVELOPE, "ts"]))
 
 
+def incomplete_beacons(beacons: DataFrame) -> DataFrame:
+    """The beacons that give no event, with their ``reject_reason`` and their ``data`` as JSON."""
+    return rejected(check_beacons(beacons)).withColumn("data", F.to_json("data"))
+
+
 def player_events(beacons: DataFrame) -> DataFrame:
     """Flatten the complete beacons into typed events.
 

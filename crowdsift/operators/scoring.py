@@ -37,6 +37,19 @@ class Scorer(ABC):
         """The risk as it is published."""
         return self.risk()
 
+    def verdict(self) -> dict[str, Column]:
+        """What the scorer contributes to a decision, which is all but the action."""
+        return {
+            "score": self.score(),
+            "confidence": F.lit(float(self.confidence)),
+            "reasons": self.reasons(),
+            "model_version": F.lit(self.version),
+        }
+
+    def refreshed(self) -> Scorer:
+        """The scorer as it stands now. A stream asks for this before every micro-batch."""
+        return self
+
 
 class Rule(NamedTuple):
     """Adds ``weight`` to the risk where the SQL ``condition`` on the features is true."""
@@ -162,15 +175,7 @@ def decide(
     features: DataFrame, scorer: Scorer = DETECTION_RULES, cuts: Cuts = STANDARD_CUTS
 ) -> DataFrame:
     """Add the scorer's ``VERDICT`` columns to each row of features."""
-    assessed = features.withColumns(
-        {
-            "_risk": scorer.risk(),
-            "score": scorer.score(),
-            "confidence": F.lit(float(scorer.confidence)),
-            "reasons": scorer.reasons(),
-            "model_version": F.lit(scorer.version),
-        }
-    )
+    assessed = features.withColumns({"_risk": scorer.risk(), **scorer.verdict()})
     return assessed.withColumn("action", cuts.action("_risk")).drop("_risk")
 
 

@@ -48,13 +48,14 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if _fits(rows, max_bytes) else rows.hint("merge")
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Save work by leaving out rows with other keys, if the keys are few enough to broadcast.
-
-    Otherwise all rows stay, so the steps that follow must give the same result either way.
-    """
-    keys = materialize(keys.distinct())
-    return rows.join(F.broadcast(keys), keys.columns, "semi") if _fits(keys, max_bytes) else rows
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, on: str, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. They are shuffled only if the keys are many."""
+    keys = materialize(wanted.select(on).distinct())
+    if _fits(keys, max_bytes):
+        return rows.join(F.broadcast(keys), on, "semi").select(*rows.columns)
+    return lookup_join(rows, keys, on)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -56,33 +56,25 @@ def _audience(decisions: DataFrame, viewers: Column) -> DataFrame:
     return totals.select("channel_id", "raw_viewers", adjusted, *ACTIONS.values(), "avg_risk_score")
 
 
-def _top_sources(decisions: DataFrame, requests: DataFrame, source: str, k: int) -> DataFrame:
-    totals = pairs_by_channel_and_source(decisions, requests, source)
-    return top_per_key(totals, ["channel_id"], [F.desc("pairs"), source], k)
-
-
-def _top_networks(decisions: DataFrame, requests: DataFrame, k: int) -> DataFrame:
-    return _top_sources(decisions, requests, "asn", k).select(
-        "channel_id",
-        "position",
-        "asn",
-        F.col("pairs").alias("sessions"),
-        "distinct_sessions",
-        rounded_score(F.col("thousandths"), F.col("pairs")).alias("avg_score"),
+def _top_sources(decisions: DataFrame, requests: DataFrame, k: int, *sources: str) -> DataFrame:
+    """Each channel's ``k`` busiest values of each source, with the figures that reports show."""
+    totals = pairs_by_channel_and_source(decisions, requests, *sources)
+    ranking = ["channel_id", *[F.isnull(source) for source in sources[1:]]]
+    pairs = F.col("pairs")
+    return top_per_key(totals, ranking, [F.desc("pairs"), *sources], k).withColumns(
+        {
+            "sessions": pairs,
+            "viewer_count": pairs,
+            "avg_score": rounded_score(F.col("thousandths"), pairs),
+        }
     )
 
 
-def _top_countries(decisions: DataFrame, requests: DataFrame, k: int) -> DataFrame:
-    viewer_count = F.col("pairs").alias("viewer_count")
-    top = _top_sources(decisions, requests, "country", k)
-    return top.select("channel_id", "position", "country", viewer_count, "distinct_sessions")
-
-
-def _with_list(report: DataFrame, name: str, ranking: DataFrame, *fields: str) -> DataFrame:
-    """Add each channel's few ranked rows as a list, which is empty if it has none."""
-    ranked = F.sort_array(F.collect_list(F.struct("position", F.struct(*fields).alias("entry"))))
-    lists = ranking.groupBy("channel_id").agg(ranked["entry"].alias(name))
-    return report.join(lists, "channel_id", "left").withColumn(name, F.coalesce(name, F.array()))
+def _top_list(k: int, source: str, *figures: str) -> Column:
+    """Aggregate: a source's first ``k`` values in their order, with some of their figures."""
+    entry = F.struct("position", F.struct(source, *figures).alias("entry"))
+    listed = F.when(F.isnotnull(source) & (F.col("position") <= k), entry)
+    return F.sort_array(F.collect_list(listed))["entry"]
 
 
 def audience_count(
@@ -115,11 +107,13 @@ def channel_report(
     """
     decisions = _recent_decisions(spark, data_dir, as_of, hours, channel)
     requests = read_table(spark, data_dir, "cdn_log")
-    networks = _top_networks(decisions, requests, TOP_NETWORKS)
-    countries = _top_countries(decisions, requests, TOP_COUNTRIES)
-    report = _audience(decisions, F.count_distinct("session_id"))
-    report = _with_list(report, "top_asns", networks, "asn", "sessions", "avg_score")
-    return _with_list(report, "geo_distribution", countries, "country", "viewer_count")
+    ranked = _top_sources(decisions, requests, max(TOP_NETWORKS, TOP_COUNTRIES), "asn", "country")
+    lists = ranked.groupBy("channel_id").agg(
+        _top_list(TOP_NETWORKS, "asn", "sessions", "avg_score").alias("top_asns"),
+        _top_list(TOP_COUNTRIES, "country", "viewer_count").alias("geo_distribution"),
+    )
+    report = _audience(decisions, F.count_distinct("session_id")).join(lists, "channel_id", "left")
+    return report.withColumns({name: F.coalesce(name, F.array()) for name in lists.columns[1:]})
 
 
 def channel_top_asns(
@@ -136,7 +130,8 @@ def channel_top_asns(
     session. ``distinct_sessions`` is the head count.
     """
     decisions = _recent_decisions(spark, data_dir, as_of, hours)
-    return _top_networks(decisions, read_table(spark, data_dir, "cdn_log"), k)
+    top = _top_sources(decisions, read_table(spark, data_dir, "cdn_log"), k, "asn")
+    return top.select("channel_id", "position", "asn", "sessions", "distinct_sessions", "avg_score")
 
 
 def channel_geo_distribution(
@@ -153,7 +148,8 @@ def channel_geo_distribution(
     same session. ``distinct_sessions`` is the head count.
     """
     decisions = _recent_decisions(spark, data_dir, as_of, hours)
-    return _top_countries(decisions, read_table(spark, data_dir, "cdn_log"), k)
+    top = _top_sources(decisions, read_table(spark, data_dir, "cdn_log"), k, "country")
+    return top.select("channel_id", "position", "country", "viewer_count", "distinct_sessions")
 
 
 def channel_metrics_by_band(

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdsift.functions.text import masked, non_empty
+from crowdsift.functions.text import masked, non_empty, pseudonym
 from crowdsift.operators.enforcement import audited_decisions, audited_orders, valid_orders
+from crowdsift.operators.privacy import DeletionList
 from crowdsift.operators.scoring import with_reason_text
-from crowdsift.operators.skew import broadcast_if_small
 from crowdsift.plans.storage import for_each_table
 from crowdsift.runtime import output_folder
 from crowdsift.sources.outputs import audit_log
 from crowdsift.sources.tables import event_table, read_table
 
-# Per table, the columns that identify a person, and whether each holds a viewer or a session.
-_IDENTIFYING_COLUMNS = {
-    "cdn_log": {"session_id": "session"},
-    "edge_challenges": {"session_id": "session"},
-    "chat_events": {"user_id": "viewer"},
-    "player_beacons": {"session_id": "session", "viewer_id": "viewer"},
-    "decision_log": {"session_id": "session"},
+EXAMPLE_SECRET = "example-secret"
+
+_ERASED_TABLES = ("cdn_log", "edge_challenges", "chat_events", "player_beacons", "decision_log")
+_PERSONAL_COLUMNS = {
+    "cdn_log": ("client_ip", "user_agent", "cookie_id"),
+    "player_beacons": ("viewer_id",),
+    "chat_events": ("user_id",),
 }
 
 
@@ -43,18 +45,6 @@ def masked_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _mark_listed(rows: DataFrame, name: str, listed: dict[str, DataFrame]) -> DataFrame:
-    """Add ``listed``: whether any identifying column of the table holds a listed id."""
-    rows = rows.withColumn("listed", F.lit(False))
-    for column, kind in _IDENTIFYING_COLUMNS[name].items():
-        rows = (
-            rows.join(listed[kind], F.col(column) == F.col("_id"), "left")
-            .withColumn("listed", F.col("listed") | F.col("_id").isNotNull())
-            .drop("_id")
-        )
-    return rows
-
-
 def erase_viewers(
     spark: SparkSession, data_dir: str, *, viewers: DataFrame, output: str | None = None
 ) -> DataFrame:
@@ -62,40 +52,54 @@ def erase_viewers(
 
     ``viewers`` has a ``viewer_id`` column; their sessions are found through the player beacons.
     Raw events are removed. Decisions must be kept, so their session id is masked instead. Each copy
-    is read back, and the job fails if a listed id remains, as it does when ``output`` was written
-    for another list. Returns how many rows each table had, lost and had masked.
+    is read back, and the job fails unless it holds exactly the rows that it should, as when
+    ``output`` was written for another list or before the source changed. Returns how many rows each
+    table had, lost and had masked.
     """
     root = output_folder(spark, output)
+    listed = DeletionList(viewers, read_table(spark, data_dir, "player_beacons"))
 
-    def ids(rows: DataFrame, column: str) -> DataFrame:
-        named = rows.where(non_empty(column)).select(F.col(column).alias("_id"))
-        return broadcast_if_small(named.distinct())
+    def clean(name: str) -> DataFrame:
+        rows, copy = read_table(spark, data_dir, name), event_table(spark, root, name)
+        return listed.erase(rows, copy, mask=name == "decision_log")
 
-    listed = {"viewer": ids(viewers, "viewer_id")}
-    their_beacons = read_table(spark, data_dir, "player_beacons").join(
-        listed["viewer"], F.col("viewer_id") == F.col("_id"), "semi"
-    )
-    listed["session"] = ids(their_beacons, "session_id")
+    return for_each_table(spark, _ERASED_TABLES, clean)
 
-    def clean(name: str) -> DataFrame:
-        marked = _mark_listed(read_table(spark, data_dir, name), name, listed)
-        is_listed, is_kept = F.col("listed"), name == "decision_log"
-        if is_kept:
-            shown = F.when(is_listed, masked("session_id")).otherwise(F.col("session_id"))
-            cleaned, exposed = marked.withColumn("session_id", shown), shown != F.col("session_id")
-        else:
-            cleaned, exposed = marked.where(~is_listed), is_listed
-        copy = event_table(spark, root, name)
-        copy.seed(cleaned)
-        written = _mark_listed(copy.read(), name, listed)
-        rows_after, remaining = written.agg(F.count("*"), F.count_if(exposed)).first()
-        if remaining:
-            raise RuntimeError(f"{copy.path} still holds {remaining} rows of listed viewers")
-        return marked.agg(
-            F.count("*").alias("rows_before"),
-            F.count_if(is_listed & (not is_kept)).alias("rows_removed"),
-            F.count_if(is_listed & is_kept).alias("rows_masked"),
-            F.lit(rows_after).cast("bigint").alias("rows_after"),
+
+def pseudonymize_events(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, secret: str = EXAMPLE_SECRET
+) -> DataFrame:
+    """Copy the event tables with keyed tokens in place of addresses, agents, cookies and viewers.
+
+    Equal values get equal tokens in all tables, so the copies still join and count. The default
+    ``secret`` is public and only for trying the job out. Yours reaches no output, but it can be
+    worked out from Spark's query plans, so guard any event log. Returns each token's rows.
+    """
+    if not secret:
+        raise ValueError("the secret must not be empty")
+    root = output_folder(spark, output)
+
+    def hide_viewer(key: Column, value: Column) -> Column:
+        return F.when(key == "viewer_id", pseudonym(value, secret)).otherwise(value)
+
+    def copy(name: str) -> DataFrame:
+        personal = _PERSONAL_COLUMNS[name]
+        hidden = {column: pseudonym(column, secret) for column in personal}
+        if name == "player_beacons":
+            hidden["data"] = F.transform_values("data", hide_viewer)
+        table = event_table(spark, root, name)
+        table.replace(read_table(spark, data_dir, name).withColumns(hidden))
+        tokens = F.stack(F.lit(len(personal)), *chain(*[(F.lit(c), c) for c in personal]))
+        return (
+            table.read()
+            .select("ts", tokens.alias("column_name", "token"))
+            .where(non_empty("token"))
+            .groupBy("column_name", "token")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+            )
         )
 
-    return for_each_table(spark, _IDENTIFYING_COLUMNS, clean)
+    return for_each_table(spark, _PERSONAL_COLUMNS, copy)

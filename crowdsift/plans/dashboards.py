@@ -23,6 +23,7 @@ from crowdsift.functions.times import (
     Span,
     floor_time,
     report_span,
+    span_of_windows,
     utc_day,
     window_start,
 )
@@ -30,6 +31,8 @@ from crowdsift.operators.enforcement import DECISION_PRECEDENCE, decision_entrie
 from crowdsift.operators.scoring import with_reason_text
 from crowdsift.operators.skew import prefilter, top_overall, top_per_key
 from crowdsift.sources.tables import read_table
+from crowdsift.streaming.job import StreamOptions
+from crowdsift.streaming.rollups import ViewerRollup
 
 
 def _volume() -> list[Column]:
@@ -52,9 +55,24 @@ def analytics_summary(
     )
 
 
-def requests_per_5m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count all requests per five minutes, for the traffic chart."""
-    requests = read_table(spark, data_dir, "cdn_log")
+def requests_per_5m(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    rollup: str | None = None,
+) -> DataFrame:
+    """Count all requests per five minutes, for the traffic chart.
+
+    With ``start`` or ``end``, only the windows that begin from the one and before the other are
+    read. ``rollup`` is an output folder of ``stream_viewer_5m``, to read instead of the raw log.
+    """
+    span = span_of_windows(start, end)
+    if rollup:
+        sessions = ViewerRollup(spark, StreamOptions(output=rollup)).result(span)
+        return sessions.groupBy("window_start").agg(F.sum("reqs").alias("reqs"))
+    requests = read_table(spark, data_dir, "cdn_log", span)
     return requests.groupBy(window_start()).agg(F.count("*").alias("reqs"))
 
 
@@ -121,13 +139,14 @@ def session_details(
         rows = decision_entries(read_table(spark, data_dir, "decision_log", span))
         return rows if session is None else rows.where(F.col("session_id") == session)
 
-    recent = entries(Span.last(as_of, hours=1)).select("session_id")
+    recent = entries(Span.last(as_of, hours=1))
+    of_recent = prefilter(entries(Span(end=as_of)), recent, "session_id")
     newest_first = [F.desc(name) for name in DECISION_PRECEDENCE]
     history = Window.partitionBy("session_id").orderBy(*newest_first)
     current = {f"current_{name}": F.first(name).over(history) for name in ("score", "action")}
     shown = ["session_id", "position", "ts", "score", "reasons", "action", "model_version"]
     return (
-        top_per_key(prefilter(entries(Span(end=as_of)), recent), ["session_id"], newest_first, k)
+        top_per_key(of_recent, ["session_id"], newest_first, k)
         .withColumns({**current, "live": F.first(unexpired(as_of)).over(history)})
         .where("live")
         .select(*shown, *current)

@@ -14,6 +14,7 @@ from crowdsift.functions.text import empty_if_null, non_empty
 from crowdsift.functions.times import DEFAULT_AS_OF, Span, plus_seconds, stamped_id, utc_day
 from crowdsift.operators.enforcement import (
     DECISION_TTL_SECONDS,
+    ORDER_PRECEDENCE,
     audited_orders,
     check_orders,
     current_orders,
@@ -21,7 +22,7 @@ from crowdsift.operators.enforcement import (
     unexpired,
     valid_orders,
 )
-from crowdsift.operators.labels import verdicts
+from crowdsift.operators.labels import share_of, verdicts
 from crowdsift.operators.messages import rejected
 from crowdsift.operators.ordered import asof_join
 from crowdsift.operators.skew import lookup_join, prefilter, rank_overall, subtract_rows
@@ -31,6 +32,7 @@ from crowdsift.sources.store import Table
 from crowdsift.sources.tables import read_table
 
 _ORDER = ("ts", "session_id", "channel_id", "action")
+_RESTRICTIONS = ("suppress", "challenge", "block")
 
 
 def _upsert_orders(state: Table, orders: DataFrame) -> None:
@@ -146,7 +148,7 @@ def challenge_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.count_if(F.col("outcome") == what).alias(name) for name, what in outcomes.items()],
     )
     decisions = (
-        prefilter(read_table(spark, data_dir, "decision_log"), taken.select("session_id"))
+        prefilter(read_table(spark, data_dir, "decision_log"), taken, "session_id")
         .where(non_empty("session_id"))
         .select("session_id", "ts", action_severity(), "action")
     )
@@ -182,12 +184,12 @@ def enforcement_statistics(
 ) -> DataFrame:
     """Report per month and action how many orders were given, and how many were lifted early.
 
-    An order is lifted if a ``count`` order for its session comes while it runs, as after an appeal.
+    An order is lifted if a ``count`` order for its session comes while it runs.
     The report holds no ids, so it can be published.
     """
     orders = valid_orders(read_table(spark, data_dir, "enforcement_actions", Span(end=as_of)))
     restrictions = (
-        orders.where(F.col("action").isin("suppress", "challenge", "block"))
+        orders.where(F.col("action").isin(*_RESTRICTIONS))
         .groupBy("session_id", "ts", "expires_at", "action")
         .count()
     )
@@ -202,3 +204,72 @@ def enforcement_statistics(
         )
         .withColumn("lift_rate", F.col("lifted") / F.col("orders"))
     )
+
+
+def block_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit whether blocks hold: the requests and bytes still served to a session while blocked.
+
+    An order holds from its time until it expires or any later valid order replaces it. Returns one
+    row per block that met a request. A response counts as served if its status is 2xx or missing.
+    """
+    orders = valid_orders(read_table(spark, data_dir, "enforcement_actions"))
+    log = read_table(spark, data_dir, "cdn_log").where(non_empty("session_id"))
+    served = F.coalesce("status", F.lit(200)).between(200, 299)
+    sums = {
+        "requests": F.count("*"),
+        "served": F.count_if(served),
+        "served_bytes": total("resp_bytes", served),
+    }
+    instants = (
+        prefilter(log, orders.where("action = 'block'"), "session_id")
+        .groupBy("session_id", "ts")
+        .agg(*[value.alias(name) for name, value in sums.items()])
+    )
+    by_precedence = orders.select("session_id", *ORDER_PRECEDENCE, "expires_at")
+    return (
+        asof_join(instants, by_precedence, ["session_id"], "ts")
+        .where("match.action = 'block' AND ts < match.expires_at")
+        .groupBy("session_id", F.col("match.ts").alias("blocked_at"), "match.expires_at")
+        .agg(
+            *[F.sum(name).alias(name) for name in sums],
+            F.max(F.when(F.col("served") > 0, F.col("ts"))).alias("last_served_at"),
+        )
+    )
+
+
+def appeal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per month and action how viewers' appeals ended, and how many were won in vain.
+
+    An appeal is against its session's last restriction up to its filing, or against ``none``.
+    It is ``still_enforced`` if it was granted while that order ran, yet no ``count`` order lifted
+    it. Repeats count once, and outcomes are read regardless of case and padding.
+    """
+    orders = valid_orders(read_table(spark, data_dir, "enforcement_actions"))
+    restrictions = orders.where(F.col("action").isin(*_RESTRICTIONS))
+    lifts = orders.where("action = 'count'").select("session_id", "ts")
+    distinct = restrictions.select("session_id", "ts", "expires_at", "action").distinct()
+    lifted = F.coalesce(F.col("match.ts") < F.col("expires_at"), F.lit(False))
+    followed = asof_join(distinct, lifts, ["session_id"], "ts", forward=True)
+    appeals = (
+        read_table(spark, data_dir, "appeals")
+        .where(non_empty("session_id") & F.isnotnull("filed_at"))
+        .withColumn("outcome", F.lower(F.trim("outcome")))
+        .distinct()
+    )
+    granted, denied = (F.col("outcome") == outcome for outcome in ("granted", "denied"))
+    in_vain = granted & F.expr("filed_at < match.expires_at AND NOT match.lifted")
+    appealed = followed.withColumn("lifted", lifted).drop("match")
+    return (
+        asof_join(appeals, appealed, ["session_id"], "filed_at")
+        .groupBy(
+            F.trunc(utc_day("filed_at"), "month").alias("month"),
+            F.coalesce("match.action", F.lit("none")).alias("action"),
+        )
+        .agg(
+            F.count("*").alias("appeals"),
+            F.count_if(granted).alias("granted"),
+            F.count_if(denied).alias("denied"),
+            F.count_if(in_vain).alias("still_enforced"),
+        )
+        .withColumn("grant_rate", share_of("granted", "denied"))
+    )

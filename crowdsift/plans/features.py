@@ -52,7 +52,7 @@ def sliding_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute features per thirty seconds, five minutes and hour, in one pass over the log."""
+    """Compute features per thirty seconds, five minutes and hour, from shared summaries."""
     features = window_features(read_table(spark, data_dir, "cdn_log"), lengths=[*HORIZONS])
     names = F.map_from_arrays(F.lit([*HORIZONS]), F.lit([*HORIZONS.values()]))
     horizon = names[F.col("window_seconds")].alias("horizon")

@@ -16,12 +16,10 @@ from crowdsift.operators.messages import (
     rejected,
     request_identity,
 )
-from crowdsift.operators.player import check_beacons, player_events
+from crowdsift.operators.player import incomplete_beacons, player_events
 from crowdsift.operators.scoring import VERDICT, with_reason_text
 from crowdsift.runtime import cached, concurrently, materialize, output_folder
-from crowdsift.sources.outputs import quarantine
-from crowdsift.sources.schemas import BY_SESSION
-from crowdsift.sources.store import Table
+from crowdsift.sources.outputs import beacon_quarantine, player_event_table, quarantine
 from crowdsift.sources.tables import event_table, read_table
 
 _REJECT_REASONS = ("malformed", "missing_id", "bad_ts")
@@ -160,11 +158,10 @@ def ingest_player_events(
     """
     root = output_folder(spark, output)
     beacons = read_table(spark, data_dir, "player_beacons")
-    events = player_events(beacons)
-    table = Table(spark, root, "player_events", events.schema.toDDL(), order=BY_SESSION)
-    incomplete = rejected(check_beacons(beacons)).withColumn("data", F.to_json("data"))
-    rejects = Table(spark, root, "rejected_player_beacons", incomplete.schema.toDDL(), time=None)
+    table, rejects = player_event_table(spark, root), beacon_quarantine(spark, root)
     concurrently(
-        spark, lambda: table.append_missing(events), lambda: rejects.append_missing(incomplete)
+        spark,
+        lambda: table.append_missing(player_events(beacons)),
+        lambda: rejects.append_missing(incomplete_beacons(beacons)),
     )
     return table.read()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdsift.functions.times import DEFAULT_AS_OF, Span, before
+from crowdsift.functions.times import DEFAULT_AS_OF, Span, utc, utc_day
 from crowdsift.models.classifier import fit_classifier, with_labels
 from crowdsift.models.evaluation import Quality, evaluate
 from crowdsift.models.isolation_forest import INPUTS, IsolationForest, fit_forest, saved_forest
@@ -63,38 +63,61 @@ def _is_better(challenger: Quality, serving: Quality, min_gain: float, min_sessi
     return challenger.auc > serving.auc + min_gain
 
 
+def _retraining_times(features: DataFrame, reviews: DataFrame) -> list[datetime]:
+    """The starts of the months by which a reviewed session had a new window or a new verdict."""
+
+    def known_by(name: str) -> Column:
+        day_before = utc_day(F.timestamp_micros(F.unix_micros(name) - 1))
+        return F.collect_set(F.add_months(F.trunc(day_before, "month"), 1)).alias(name)
+
+    seen = features.groupBy("session_id").agg(known_by("window_end"))
+    judged = reviews.groupBy("session_id").agg(known_by("review_date"))
+    usable_from = F.greatest(F.array_min("window_end"), F.array_min("review_date"))
+    months = (
+        seen.join(judged, "session_id")
+        .withColumn("month", F.explode(F.concat("window_end", "review_date")))
+        .select(F.greatest("month", usable_from))
+        .distinct()
+    )
+    return sorted(datetime.combine(month, time(), UTC) for (month,) in months.collect())
+
+
 def retrain_and_promote(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    cycles: int = 2,
     min_gain: float = 0.005,
     min_sessions: int = 10,
 ) -> DataFrame:
     """Retrain monthly on the verdicts so far, and promote the new model only if it is better.
 
-    Each of the last ``cycles`` monthly retrainings that is not on record yet is run with only what
-    was known at its time. The new model and the serving one, at first the detection rules, are
-    judged on the same held-out sessions. It takes ``min_sessions`` of those and an area under the
-    ROC curve higher by ``min_gain`` to be promoted. Returns the record of all retrainings.
+    A retraining falls on the start of a calendar month that has something new to learn from. All
+    that are due between the last one on record and ``as_of`` are run, each with only what was known
+    at its time. The new model and the one serving then, at first the detection rules, are judged on
+    the same held-out sessions. It takes ``min_sessions`` of those and an area under the ROC curve
+    higher by ``min_gain`` to be promoted. Returns the record of all retrainings.
     """
+
+    def reviewed_by(moment: datetime) -> DataFrame:
+        dated = Span(end=moment).covers("review_date") | F.col("review_date").isNull()
+        return verdicts(read_table(spark, data_dir, "manual_reviews")).where(dated)
+
     registry = Registry(spark, output_folder(spark, output))
-    schedule = [before(as_of, months=back) for back in reversed(range(cycles))]
-    due = [moment for moment in schedule if not registry.has_trial(moment)]
-    if not due:
+    latest = datetime.combine(utc(as_of).date().replace(day=1), time(), UTC)
+    done = registry.last_trained() or datetime.min.replace(tzinfo=UTC)
+    if done >= latest:
         return registry.trials()
 
-    reviews = verdicts(read_table(spark, data_dir, "manual_reviews"))
-    requests = read_table(spark, data_dir, "cdn_log", Span(end=as_of))
-    features = materialize(window_features(prefilter(requests, reviews.select("session_id"))))
+    requests = read_table(spark, data_dir, "cdn_log", Span(end=latest))
+    reviewed = reviewed_by(latest)
+    features = materialize(window_features(prefilter(requests, reviewed, "session_id")))
+    due = [moment for moment in _retraining_times(features, reviewed) if done < moment <= latest]
     for moment in due:
-        known = Span(end=moment)
-        dated = known.covers("review_date") | F.col("review_date").isNull()
-        labels = session_labels(reviews.where(dated))
-        labelled = materialize(with_labels(features.where(known.covers("window_end")), labels))
-        serving, challenger = registry.serving(), fit_classifier(labelled)
+        known = features.where(Span(end=moment).covers("window_end"))
+        labelled = materialize(with_labels(known, session_labels(reviewed_by(moment))))
+        serving, challenger = registry.serving(moment), fit_classifier(labelled)
         old, new = evaluate(labelled, [serving, challenger])
         promoted = _is_better(new, old, min_gain, min_sessions)
         registry.record_trial(moment, (serving, old), (challenger, new), promoted=promoted)

@@ -25,7 +25,7 @@ from crowdsift.operators.access_log import parse_calls
 from crowdsift.operators.alerts import AlertRule, find_alerts, trailing_counts
 from crowdsift.operators.attribution import RISKY_SCORE
 from crowdsift.operators.labels import session_labels
-from crowdsift.operators.messages import accepted, feed_health, parse_requests
+from crowdsift.operators.messages import accepted, feed_counts, feed_health, parse_requests
 from crowdsift.operators.ordered import exact_percentile
 from crowdsift.operators.skew import lookup_join, rank_overall
 from crowdsift.sources.tables import read_access_log, read_table
@@ -121,7 +121,7 @@ def feed_health_alerts(
     minute's ``messages``, ``events_per_second``, ``malformed_rate`` and ``incomplete_rate``.
     """
     parsed = parse_requests(read_table(spark, data_dir, "cdn_messages"), [])
-    return find_alerts(feed_health(parsed), rules)
+    return find_alerts(feed_health(feed_counts(parsed)), rules)
 
 
 def api_error_alerts(

@@ -10,6 +10,7 @@ from crowdsift.functions.text import digits, non_empty, null_if_empty
 from crowdsift.functions.times import DAY, HOUR, floor_time, utc_day, window_start
 from crowdsift.operators.features import SESSION, SESSION_WINDOW
 from crowdsift.runtime import output_folder
+from crowdsift.sources.folders import Folder
 from crowdsift.sources.store import Table
 from crowdsift.sources.tables import read_table
 
@@ -95,38 +96,44 @@ def merge_hourly_channel_stats(
 
 
 def approx_viewer_reach(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, load: str | None = None
 ) -> DataFrame:
     """Estimate each channel's distinct sessions and addresses by day, month and all time.
 
     One HyperLogLog summary per channel and day is stored, and all periods are answered from those
-    alone, so reach can still be reported after the raw log has expired. Of two summaries of a day
-    the one over more requests counts, which keeps a half-expired day from replacing a whole one.
+    alone, so reach can still be reported after the raw log has expired.
+
+    ``load`` names the log that is read, by default after its folder. Different logs add up. When
+    the same one is read again, each day counts the most requests that it ever had, and every
+    session and address that it ever showed.
     """
+    load = load or Folder(spark, data_dir).uri
     summaries = Table(
         spark,
         output_folder(spark, output),
         "daily_reach",
-        "channel_id string, day date, requests bigint, sessions binary, addresses binary",
+        "channel_id string, day date, load string, requests bigint, sessions binary, "
+        "addresses binary, checksum decimal(38,0)",
         time=None,
-        key=["channel_id", "day"],
-        precedence=["requests"],
     )
     sketched = {"sessions": "session_id", "addresses": "client_ip"}
     sketches = [
         F.hll_sketch_agg(null_if_empty(source), _SKETCH_PRECISION).alias(name)
         for name, source in sketched.items()
     ]
+    checksum = F.sum(F.xxhash64(*sketched.values()).cast("decimal(28,0)")).alias("checksum")
     daily = (
         read_table(spark, data_dir, "cdn_log")
         .where(non_empty("channel_id"))
         .groupBy("channel_id", utc_day("ts").alias("day"))
-        .agg(F.count("*").alias("requests"), *sketches)
+        .agg(F.lit(load).alias("load"), F.count("*").alias("requests"), *sketches, checksum)
     )
-    summaries.append_missing(daily, ["channel_id", "day", "requests"])
+    summaries.append_missing(daily, ["channel_id", "day", "load", "checksum"])
     periods = F.expr("stack(3, 'day', string(day), 'month', left(string(day), 7), 'all', 'all')")
     return (
         summaries.read()
+        .groupBy("channel_id", "day", "load")
+        .agg(F.max("requests").alias("requests"), *[F.hll_union_agg(s).alias(s) for s in sketched])
         .select("*", periods.alias("grain", "period"))
         .groupBy("channel_id", "grain", "period")
         .agg(

@@ -9,7 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdsift.functions.times import DEFAULT_AS_OF
+from crowdsift.functions.actions import STANDARD_CUTS, Cuts
+from crowdsift.functions.text import non_empty
+from crowdsift.functions.times import DEFAULT_AS_OF, span_of_windows, window_start
+from crowdsift.models.registry import with_promotions
 from crowdsift.operators.enforcement import current_decisions, decision_entries
 from crowdsift.operators.features import (
     FEATURES,
@@ -19,7 +22,9 @@ from crowdsift.operators.features import (
     against_channel_norm,
     window_features,
 )
+from crowdsift.operators.ip_ranges import with_address_owner
 from crowdsift.operators.messages import accepted, parse_score_requests, rejected
+from crowdsift.operators.rarity import trailing_rarity
 from crowdsift.operators.scoring import (
     CONSERVATIVE_RULES,
     DETECTION_RULES,
@@ -32,12 +37,14 @@ from crowdsift.operators.scoring import (
     decide,
     with_reason_text,
 )
+from crowdsift.plans.enrichment import with_session_key
 from crowdsift.runtime import concurrently, materialize, output_folder
 from crowdsift.sources.outputs import decision_state, quarantine
 from crowdsift.sources.store import Table
 from crowdsift.sources.tables import event_table, read_table
 
 RULE_BLEND = ((DETECTION_RULES, 5.0), (REQUEST_RULES, 3.0), (CONSERVATIVE_RULES, 2.0))
+ENRICHED_RULES = replace(DETECTION_RULES, version="v2.0_enriched")
 CUSTOM_RULES = RuleScorer(
     rules=(
         Rule("steady_datacenter", 0.5, "asn_type = 'hosting' AND cadence_std_ms < 100"),
@@ -60,18 +67,75 @@ def _window_verdicts(decisions: DataFrame) -> DataFrame:
     return with_reason_text(decisions).select(*SESSION_WINDOW, *VERDICT)
 
 
-def score_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Score every session per five minutes with the eight detection rules.
+def score_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    scorer: Scorer = DETECTION_RULES,
+    cuts: Cuts = STANDARD_CUTS,
+    models: str | None = None,
+) -> DataFrame:
+    """Score every session per five minutes, by default with the eight detection rules.
 
     The decisions are appended to ``decision_log``, timed at their window's end, so ``output`` can
     serve as the data folder of the reports. A rerun adds only those that are new, and replaces
-    those that late requests have changed.
+    those that late requests have changed. With ``start`` or ``end``, only the windows that begin
+    from the one and before the other are read and scored.
     """
-    scored = decide(window_features(read_table(spark, data_dir, "cdn_log")))
-    decisions = materialize(scored.select(*SESSION_WINDOW, scored.window_end.alias("ts"), *VERDICT))
+    requests = read_table(spark, data_dir, "cdn_log", span_of_windows(start, end))
+    features = window_features(requests).withColumnRenamed("window_end", "ts")
+    scored = decide(features, with_promotions(spark, scorer, models), cuts)
+    decisions = materialize(scored.select(*SESSION_WINDOW, "ts", *VERDICT))
+    _store_decisions(spark, output, decisions)
+    return _window_verdicts(decisions)
+
+
+def _store_decisions(spark: SparkSession, output: str | None, decisions: DataFrame) -> None:
     log = event_table(spark, output_folder(spark, output), "decision_log")
     log.merge(decisions, [*SESSION, "ts", "model_version"])
-    return _window_verdicts(decisions)
+
+
+def score_enriched_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    scorer: Scorer = ENRICHED_RULES,
+    cuts: Cuts = STANDARD_CUTS,
+) -> DataFrame:
+    """Score the log with resolved sessions, looked-up networks and measured fingerprint rarity.
+
+    Requests are grouped as in ``resolve_sessions``, so those without a session id are scored too. A
+    window's network is the owner of its first address, and its first fingerprint's rarity is taken
+    over the 24 hours before its end. The decisions go to ``decision_log``; a rerun doubles none.
+    There a key that no player declared is stored behind its source, as in ``cookie:<key>``.
+    """
+    log = read_table(spark, data_dir, "cdn_log")
+    keyed = with_session_key(log.where(non_empty("channel_id")))
+    requests = keyed.withColumn("session_id", F.concat_ws(":", "key_source", "session_key"))
+    openings = requests.groupBy(*SESSION, "key_source", "session_key", window_start()).agg(
+        *[F.min(F.struct("ts", "request_id", n))[n].alias(n) for n in ("client_ip", "ja4")]
+    )
+    hosting = F.col("is_hosting_provider")
+    measured = {
+        "asn_type": F.when(hosting, "hosting").when(~hosting, "residential").otherwise("unknown"),
+        "ja4_rarity_score": F.coalesce("rarity", F.lit(0.0)),
+    }
+    features = (
+        with_address_owner(openings, read_table(spark, data_dir, "ip_asn"))
+        .join(trailing_rarity(log), ["ja4", "window_start"], "left")
+        .join(window_features(requests).withColumnRenamed("window_end", "ts"), list(SESSION_WINDOW))
+        .withColumns(measured)
+    )
+    shown = ["channel_id", "key_source", "session_key", "window_start", "requests", *measured]
+    stored_id = F.expr("if(key_source = 'cmcd', session_key, session_id)").alias("session_id")
+    scored = decide(features, scorer, cuts)
+    decisions = materialize(scored.select(*shown, stored_id, "ts", *VERDICT))
+    _store_decisions(spark, output, decisions)
+    return with_reason_text(decisions).select(*shown, "score", "reasons", "action")
 
 
 def score_design_rules(spark: SparkSession, data_dir: str) -> DataFrame:

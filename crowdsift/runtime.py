@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -56,14 +57,23 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     }
 
 
+def _folder_until_exit() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="crowdsift-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a session on one machine may lack that setting. Its folder then ends with the process.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="crowdsift-"))
+        context.setCheckpointDir(configured or _folder_until_exit())
     return context.getCheckpointDir()
 
 

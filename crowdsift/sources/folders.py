@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,7 +19,9 @@ class Folder:
         hadoop = spark._jvm.org.apache.hadoop
         self._hadoop_path, self._pattern = hadoop.fs.Path, hadoop.fs.GlobFilter
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
         self._published: set[str] = set()
+        self._retired: deque[tuple[float, str]] = deque()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -35,12 +39,29 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._at(""))
 
-    def children(self, name: str = "", prefix: str = "") -> Iterator[str]:
+    def children(self, name: str = "", prefix: str = "") -> list[str]:
         """The names in a subfolder that start with ``prefix``, unordered; none if it is absent."""
-        if self.exists(name):
-            entries = self._files.listStatus(self._at(name), self._pattern(f"{prefix}*"))
-            for index in range(len(entries)):
-                yield entries[index].getPath().getName()
+        if not self.exists(name):
+            return []
+        entries = self._files.listStatus(self._at(name), self._pattern(f"{prefix}*"))
+        if not len(entries):
+            return []
+        # Fetched as one text, since a call to the JVM per entry would cost more than the listing.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, all at once, unless the name is taken."""
+        with self.staging() as staged:
+            with closing(self._files.create(self._at(f"{staged}/{name}"))) as stream:
+                stream.write(text.encode())
+            self.publish(staged, name)
 
     def make(self, name: str) -> None:
         """Create an empty subfolder."""
@@ -55,17 +76,31 @@ class Folder:
         finally:
             self._files.delete(self._at(name), True)
 
-    def publish(self, staged: str, name: str) -> bool:
-        """Rename a staged folder into place, unless the name is taken. Tells whether it did."""
-        if self.exists(name):
-            return False
-        if not self._files.rename(self._at(staged), self._at(name)):
-            raise OSError(f"could not publish {self.path}/{name}")
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not taken."""
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not rename {name} to {self.path}/{new_name}")
+
+    def publish(self, staged: str, name: str) -> None:
+        """Rename ``name`` out of a staging folder into place, unless it is taken.
+
+        If its parent folder is new, that is renamed along with it, and so is never seen empty.
+        """
+        moved = name.partition("/")[0]
+        if self.exists(moved):
+            if self.exists(name):
+                return
+            moved = name
+        self.rename(f"{staged}/{moved}", moved)
         self._published.add(name)
-        return True
 
-    def withdraw(self, name: str) -> None:
-        """Remove a subfolder if this very object published it; leave anything else alone."""
+    def retire(self, name: str) -> None:
+        """Mark a subfolder for removal if this very object published it; leave others alone."""
         if name in self._published:
             self._published.remove(name)
-            self._files.delete(self._at(name), True)
+            self._retired.append((time.monotonic(), name))
+
+    def sweep(self, keep_seconds: float) -> None:
+        """Remove the subfolders that were retired at least that long ago."""
+        while self._retired and time.monotonic() - self._retired[0][0] >= keep_seconds:
+            self._files.delete(self._at(self._retired.popleft()[1]), True)

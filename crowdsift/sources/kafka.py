@@ -37,12 +37,17 @@ class Broker:
     decision_topic: str = "decisions"
     audit_topic: str = "audit-log"
 
-    def requests(self, spark: SparkSession) -> DataFrame:
-        """The request topic as a stream of messages, from its oldest record on."""
+    def messages(self, spark: SparkSession, topic: str) -> DataFrame:
+        """A topic as a stream of messages, from its oldest record on."""
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return as_messages(reader.load(subscribe=self.request_topic, startingOffsets="earliest"))
+        return as_messages(reader.load(subscribe=topic, startingOffsets="earliest"))
 
     def publish(self, rows: DataFrame, topic: str) -> None:
         """Send rows to a topic. A retry sends them again: delivery is at least once."""
         writer = as_records(rows).write.option("kafka.bootstrap.servers", self.servers)
         writer.save(format="kafka", topic=topic)
+
+
+def broker_at(servers: str | None) -> Broker | None:
+    """The broker with the usual topics at those servers, if any are given."""
+    return Broker(servers) if servers else None

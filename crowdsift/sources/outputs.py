@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from crowdsift.operators.enforcement import AUDIT_SCHEMA, ORDER_PRECEDENCE
-from crowdsift.sources.schemas import LAYOUTS
+from crowdsift.sources.schemas import BY_SESSION, LAYOUTS
 from crowdsift.sources.store import Table
 
 ORDER_SCHEMA = (
@@ -22,6 +24,23 @@ def quarantine(spark: SparkSession, root: str, name: str) -> Table:
     return Table(spark, root, f"rejected_{name}", f"{schema}, reject_reason string", time=time)
 
 
+def player_event_table(spark: SparkSession, root: str) -> Table:
+    """The typed events that players posted."""
+    schema = (
+        "event_id string, ts timestamp, session_id string, viewer_id string, channel_id string, "
+        "event_type string, bitrate bigint, stall_ms bigint, buffer_len_ms bigint, "
+        "error_code string, segment_sn bigint, bytes bigint, load_time_ms double, ttfb_ms double, "
+        "playhead_s double"
+    )
+    return Table(spark, root, "player_events", schema, order=BY_SESSION)
+
+
+def beacon_quarantine(spark: SparkSession, root: str) -> Table:
+    """The rejected beacons. Their ``data`` is JSON text, since maps cannot be compared."""
+    table = quarantine(spark, root, "player_beacons")
+    return replace(table, schema=table.schema.replace("map<string,string>", "string"))
+
+
 def audit_log(spark: SparkSession, root: str, name: str = "audit_log") -> Table:
     """The compliance log: one JSON record per decision and per enforcement order."""
     return Table(spark, root, name, AUDIT_SCHEMA, order=["ts"], file_format="json")

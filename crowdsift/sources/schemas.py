@@ -57,6 +57,7 @@ LAYOUTS = {
     "manual_reviews": Layout(
         "session_id string, review_date timestamp, manual_review_result string"
     ),
+    "appeals": Layout("session_id string, filed_at timestamp, outcome string"),
     "api_access_log": Layout("line string"),
     "ip_asn": Layout(
         "ip_start string, ip_end string, asn bigint, as_org string, country string, "

@@ -6,17 +6,19 @@ A table is a folder of ordinary Parquet or JSON files::
 
 Spark writes each batch to a staging folder, which is then renamed into place. A batch folder is
 never overwritten, so a retried write changes nothing and a reader never sees half a batch of a
-day. A batch whose name ends in ``-full`` supersedes the earlier batches of its day.
+day. Later batches can replace earlier ones or hold them merged; see ``batches``.
 
 A table takes one writer at a time and needs a file system that renames folders atomically.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
-from datetime import date, datetime, timedelta
-from itertools import islice
+from datetime import date, datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,21 +26,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdsift.functions.text import ColumnOrName, column
-from crowdsift.functions.times import ALL_TIME, DAY, HOUR, Span, utc, utc_day
+from crowdsift.functions.times import ALL_TIME, DAY, FIVE_MINUTES, HOUR, Span, utc, utc_day
 from crowdsift.operators.skew import subtract_rows, top_per_key
 from crowdsift.runtime import materialize
+from crowdsift.sources.batches import MERGED_AT_ONCE, Batch, due_for_merging, live
 from crowdsift.sources.folders import Folder
 
 TEXT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 FORMAT_OPTIONS = {"parquet": {}, "json": {**TEXT_TIMESTAMPS, "ignoreNullFields": "false"}}
 
-_FULL = "-full"
 _SEEDED = "_seeded"
-_SNAPSHOTS_KEPT = 10
+_REVISED = "_revised"
+_MAX_RANGES = 32
 
 
-def _batch_number(folder: str) -> int:
-    return int(folder.rpartition("batch=")[2].removesuffix(_FULL))
+def _within(time: Column, windows: Sequence[int]) -> Column:
+    """A filter for the numbered five-minute windows, which bridges the smallest gaps if need be."""
+    if not windows:
+        return F.lit(False)
+    gaps = [(left + 1, right) for left, right in pairwise(sorted(windows)) if right > left + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    edges = sorted([min(windows), max(windows) + 1, *(edge for gap in widest for edge in gap)])
+    times = [F.timestamp_seconds(F.lit(edge * FIVE_MINUTES)) for edge in edges]
+    ranges = zip(times[::2], times[1::2], strict=True)
+    return reduce(or_, [(time >= start) & (time < end) for start, end in ranges])
 
 
 @dataclass
@@ -50,7 +61,12 @@ class Table:
             ``None`` leaves it undivided.
         order: how the rows in each file are sorted.
         key: makes appends upserts. Reading gives one row per key: the greatest by ``precedence``,
-            then the one written last. A batch must hold each key once.
+            then the one written last. A batch must hold each key once. In a table with a
+            ``revision`` column, the rows without one are never replaced.
+        streamed: batches come often and in rising order, so runs of them are merged as they come.
+        followed: other streams may read the batches, which therefore stay after being merged.
+        keep_seconds: how long readers can go on using a merged batch or a replaced snapshot. After
+            that it is removed, if this very object wrote it.
     """
 
     spark: SparkSession
@@ -64,6 +80,9 @@ class Table:
     key: Sequence[str] = ()
     precedence: Sequence[str] = ()
     file_format: str = "parquet"
+    streamed: bool = False
+    followed: bool = False
+    keep_seconds: float = HOUR
 
     def __post_init__(self) -> None:
         self.path = f"{self.root}/{self.name}.{self.file_format}"
@@ -78,12 +97,16 @@ class Table:
 
     def has_batches(self) -> bool:
         """Whether the folder holds a table in this layout."""
-        return any(self._batches(period) for period in islice(self._periods(), 1))
+        return any(self._batches(period) for period in self._periods()[:1])
 
     def is_seeded(self) -> bool:
         """Whether ``seed`` has run to its end."""
         return self._folder.exists(_SEEDED)
 
+    def is_revised(self) -> bool:
+        """Whether the table was seeded to hold revisions, which only its key can tell apart."""
+        return self._folder.exists(_REVISED)
+
     def row(self, **values: object) -> DataFrame:
         """A single row in the table's schema, given by column."""
         cells = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self._fields]
@@ -105,16 +128,14 @@ class Table:
         return self._load(periods, before, span.covers(self.time))
 
     def read_beside(self, rows: DataFrame, *, before: int | None = None) -> DataFrame:
-        """The stored rows that share their periods and range of time with ``rows``."""
+        """The stored rows in the five-minute windows that ``rows`` fall in, and at times more."""
         if self.time is None or not self._has_batches_before(before):
             return self.read(before=before)
-        micros = F.unix_micros(self.time)
-        ranges = rows.groupBy(self._label_of(self.time)).agg(F.min(micros), F.max(micros)).collect()
-        periods = [f"{self._period}={label}" for label, _, _ in ranges]
-        bounds = [bound for _, *both in ranges for bound in both if bound is not None] or [0]
-        first, last = (F.timestamp_micros(F.lit(extreme(bounds))) for extreme in (min, max))
-        time = column(self.time)
-        return self._load(periods, before, time.between(first, last) | time.isNull())
+        window = F.floor(F.unix_seconds(self.time) / FIVE_MINUTES)
+        touched = rows.groupBy(self._label_of(self.time)).agg(F.collect_set(window)).collect()
+        periods = [f"{self._period}={label}" for label, _ in touched]
+        time, windows = column(self.time), [window for _, some in touched for window in some]
+        return self._load(periods, before, _within(time, windows) | time.isNull())
 
     def read_since(
         self, rows: DataFrame, time: ColumnOrName, *, before: int | None = None
@@ -129,7 +150,13 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the next batch, or as the numbered one unless it is stored already."""
-        self._write(rows, self._batch_label(batch))
+        number = self._number(batch)
+        periods = self._write(rows, Batch(number, number))
+        if self.streamed and number >= MERGED_AT_ONCE:
+            for period in periods:
+                # A retry of this batch must still find the table as it stood before.
+                settled = live(self._batches(period), before=number)
+                self._merge_batches(period, due_for_merging(settled, 1 if self.hourly else 2))
 
     def append_missing(
         self,
@@ -143,8 +170,8 @@ class Table:
         that is given more often than it is stored is added that many more times.
         """
         rows = rows.select(*self.columns)
-        if self.has_batches():
-            stored = self.read_beside(rows)
+        if self._has_batches_before(batch):
+            stored = self.read_beside(rows, before=batch)
             if identity is None:
                 rows = subtract_rows(rows, stored)
             else:
@@ -165,18 +192,21 @@ class Table:
         changed = materialize(subtract_rows(rows, self.read_beside(rows)))
         labels = changed.select(self._label_of(self.time)).distinct().collect()
         stored = self._load([f"{self._period}={label}" for (label,) in labels], None, F.lit(True))
-        self.replace(changed.unionByName(stored.join(changed, list(identity), "anti")))
+        others = stored.join(changed, list(identity), "anti")
+        self.replace(rows.join(changed, list(identity), "semi").unionByName(others))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the periods that ``rows`` fall in, or the whole of an undivided table."""
-        self._write(rows, self._batch_label(batch) + _FULL)
-        if self.time is None:
-            for snapshot in self._batches("")[:-_SNAPSHOTS_KEPT]:
-                self._folder.withdraw(snapshot)
+        snapshots = live(self._batches("")) if self.time is None else []
+        replacement = Batch(self._number(batch), 0, full=True)
+        self._write(rows, replacement)
+        self._retire("", [old for old in snapshots if old.last < replacement.last])
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows. Once that has succeeded, this does nothing."""
         if not self.is_seeded():
+            if "revision" in self.columns:
+                self._folder.make(_REVISED)
             self.append(rows, batch=0)
             self._folder.make(_SEEDED)
 
@@ -185,20 +215,23 @@ class Table:
 
         The result takes the number of the newest batch, so a stream can go on writing afterwards.
         """
-        start = datetime(day.year, day.month, day.day)
-        whole_day = Span(start, start + timedelta(days=1, microseconds=-1))
-        self.replace(self.read(whole_day), self._newest_batch())
+        for period in self._periods(f"{self._period}={day.isoformat()}"):
+            self._merge_batches(period, live(self._batches(period)))
+
+    def live_batches(self) -> dict[str, list[Batch]]:
+        """For each period, the batches that hold its current rows."""
+        return {period: live(self._batches(period)) for period in self._periods()}
 
     def superseded(self) -> list[str]:
-        """The batch folders that are no longer read, and that their owner may clear away."""
-        return [
-            f"{self.path}/{period}/{name}"
-            for period in self._periods()
-            for name in sorted({*self._batches(period)} - {*self._live_batches(period)})
-        ]
+        """The folders that their owner may clear away, once any stream on the table has read on."""
+        return sorted(
+            f"{self.path}/{batch.folder(period)}"
+            for period, current in self.live_batches().items()
+            for batch in {*self._batches(period)} - {*current}
+        )
 
     def _has_batches_before(self, batch: int | None) -> bool:
-        return batch != 0 and self.has_batches()
+        return batch != 0 and bool(self._batches("") if self.time is None else self._periods())
 
     def _label_of(self, time: ColumnOrName) -> Column:
         label = utc_day(time).cast("string")
@@ -212,44 +245,57 @@ class Table:
         hour = f"T{moment.hour:02d}" if self.hourly else ""
         return f"{self._period}={moment.date().isoformat()}{hour}"
 
-    def _periods(self, prefix: str = "") -> Iterable[str]:
+    def _periods(self, prefix: str = "") -> list[str]:
         if self.time is None:
             return [""]
         return self._folder.children(prefix=prefix or f"{self._period}=")
 
-    def _batches(self, period: str) -> list[str]:
-        return sorted(self._folder.children(period, "batch="))
-
-    def _newest_batch(self) -> int:
-        stored = (name for period in self._periods() for name in self._batches(period))
-        return max(map(_batch_number, stored), default=0)
-
-    def _batch_label(self, batch: int | None) -> str:
-        return f"{self._newest_batch() + 1 if batch is None else batch:010d}"
+    def _batches(self, period: str) -> list[Batch]:
+        return [Batch.named(name) for name in self._folder.children(period, "batch=")]
 
-    def _live_batches(self, period: str, before: int | None = None) -> list[str]:
-        names = [b for b in self._batches(period) if before is None or _batch_number(b) < before]
-        base = max((name for name in names if name.endswith(_FULL)), default="")
-        return [name for name in names if name >= base]
+    def _number(self, batch: int | None) -> int:
+        if batch is not None:
+            return batch
+        if self.is_revised():
+            raise ValueError(f"{self.path} belongs to a stream, which numbers its batches itself")
+        return 1 + max((b.last for p in self._periods() for b in self._batches(p)), default=0)
 
     def _load(self, periods: list[str], before: int | None, wanted: Column) -> DataFrame:
-        folders = [f"{self.path}/{p}/{b}" for p in periods for b in self._live_batches(p, before)]
-        if not folders:
+        return self._scan([(p, b) for p in periods for b in live(self._batches(p), before)], wanted)
+
+    def _scan(self, batches: list[tuple[str, Batch]], wanted: Column) -> DataFrame:
+        if not batches:
             return self.empty()
         period = "" if self.time is None else f"{self._period} string, "
         rows = self.spark.read.load(
-            folders,
+            [f"{self.path}/{batch.folder(p)}" for p, batch in batches],
             self.file_format,
             f"{self.schema}, {period}batch string",
             basePath=self.path,
             **FORMAT_OPTIONS[self.file_format],
         ).where(wanted)
-        if self.key and len(set(map(_batch_number, folders))) > 1:
-            rows = top_per_key(rows, self.key, [F.desc(c) for c in (*self.precedence, "batch")])
+        numbers = {n for _, b in batches for n in (b.last, b.first if b.merges else b.last)}
+        if self.key and len(numbers) > 1:
+            replaceable = F.isnotnull("revision") if "revision" in self.columns else F.lit(True)
+            newest_first = [F.desc(name) for name in (*self.precedence, "batch")]
+            current = top_per_key(rows.where(replaceable), self.key, newest_first)
+            rows = rows.where(~replaceable).unionByName(current.drop("position"))
         return rows.select(*self.columns)
 
-    def _write(self, rows: DataFrame, batch: str) -> None:
-        rows = rows.select(*self.columns).withColumn("batch", F.lit(batch))
+    def _merge_batches(self, period: str, run: list[Batch]) -> None:
+        if len(run) > 1:
+            rows = self._scan([(period, batch) for batch in run], F.lit(True))
+            self._write(rows, Batch.merging(run))
+            self._retire(period, [] if self.followed else run)
+
+    def _retire(self, period: str, batches: list[Batch]) -> None:
+        for batch in batches:
+            self._folder.retire(batch.folder(period))
+        self._folder.sweep(self.keep_seconds)
+
+    def _write(self, rows: DataFrame, batch: Batch) -> list[str]:
+        """Store rows as one batch of each period that they fall in, and return those periods."""
+        rows = rows.select(*self.columns).withColumn("batch", F.lit(batch.label))
         levels = ["batch"]
         if self.time is None:
             rows = rows.hint("rebalance")
@@ -263,15 +309,20 @@ class Table:
             writer.options(**FORMAT_OPTIONS[self.file_format]).save(
                 f"{self.path}/{staged}", self.file_format
             )
-            self._publish(staged, f"batch={batch}")
+            return self._publish(staged, batch)
 
-    def _publish(self, staged: str, batch: str) -> None:
+    def _publish(self, staged: str, batch: Batch) -> list[str]:
         if self.time is None:
-            if batch.endswith(_FULL):
-                self._folder.make(f"{staged}/{batch}")  # Even no rows replace the old ones.
-            if self._folder.exists(f"{staged}/{batch}"):
-                self._folder.publish(f"{staged}/{batch}", batch)
-            return
-        for period in self._folder.children(staged, f"{self._period}="):
-            if not self._folder.publish(f"{staged}/{period}", period):
-                self._folder.publish(f"{staged}/{period}/{batch}", f"{period}/{batch}")
+            if batch.full:  # Even no rows replace the old ones.
+                self._folder.make(batch.folder(staged))
+            periods = [""] if self._folder.exists(batch.folder(staged)) else []
+        else:
+            periods = self._folder.children(staged, f"{self._period}=")
+        for period in periods:
+            name = batch.folder(period)
+            if batch.full and period and not self._folder.exists(period):
+                # With nothing to replace it is a plain batch, which a stream can take.
+                name = Batch(batch.last, batch.last).folder(period)
+                self._folder.rename(f"{staged}/{batch.folder(period)}", f"{staged}/{name}")
+            self._folder.publish(staged, name)
+        return periods

@@ -6,29 +6,41 @@ jobs here wrote. So one job's ``output`` can be the next job's ``data_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.functions.times import ALL_TIME, Span, utc
+from crowdsift.sources.batches import FULL, Batch
 from crowdsift.sources.folders import Folder
-from crowdsift.sources.schemas import LAYOUTS
+from crowdsift.sources.schemas import BY_SESSION, LAYOUTS
 from crowdsift.sources.store import Table
 
 # A backlog is worked off in micro-batches that the cluster can cache.
 _BATCH_BYTES_PER_CORE = 256 << 20
+_BATCH_FILE = r"/(dt=[^/]+)/batch=(\d+)([^/]*)/[^/]+$"
 
 
 def event_table(spark: SparkSession, root: str, name: str, *extra_columns: str) -> Table:
     """The stored form of an input table: divided by UTC day and sorted by entity and time."""
     layout = LAYOUTS[name]
-    return Table(spark, root, name, ", ".join([layout.schema, *extra_columns]), order=layout.order)
+    schema = ", ".join([layout.schema, *extra_columns])
+    return Table(spark, root, name, schema, order=layout.order, followed=True)
+
+
+def live_decision_log(spark: SparkSession, root: str) -> Table:
+    """A decision table in which a later ``revision`` of a live decision replaces the earlier."""
+    return replace(event_table(spark, root, "decision_log", "revision bigint"), key=BY_SESSION)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, span: Span = ALL_TIME) -> DataFrame:
     """The rows with ``ts`` in ``span``, in the declared schema. Other days' folders are skipped."""
     table = event_table(spark, data_dir, name)
     if table.has_batches():
-        return table.read(span)
+        stored = live_decision_log(spark, data_dir) if table.is_revised() else table
+        return stored.read(span).select(*table.columns)
     rows = spark.read.schema(table.schema).parquet(table.path)
     if span != ALL_TIME:
         rows = rows.where(span.covers("ts"))
@@ -39,20 +51,63 @@ def read_table(spark: SparkSession, data_dir: str, name: str, span: Span = ALL_T
     return rows.select(*table.columns)
 
 
+def _starting_batches(table: Table, checkpoint: str | None) -> list[str]:
+    """The replacing and merged folders that held current rows when the stream first started."""
+    note = f"{table.name}-at-start.json"
+    progress = Folder(table.spark, checkpoint) if checkpoint else None
+    if progress and progress.exists(note):
+        return json.loads(progress.read_text(note))
+    current = table.live_batches().items()
+    folders = [b.folder(period) for period, batches in current for b in batches if not b.is_plain]
+    if progress:
+        progress.write_text(note, json.dumps(folders))
+    return folders
+
+
+def _is_new(starting: list[str]) -> Column:
+    """Whether a row's file brings it for the first time. Fails on a later replacement."""
+    path = F.col("_metadata.file_path")
+    period, number, kind = (F.regexp_extract(path, _BATCH_FILE, group) for group in (1, 2, 3))
+    covered = {part: Batch.named(name).last for part, name in (f.split("/") for f in starting)}
+    covered_to = F.from_json(F.lit(json.dumps(covered)), "map<string,bigint>")[period]
+    listed = F.from_json(F.lit(json.dumps(starting)), "array<string>")
+    is_listed = F.array_contains(listed, F.concat(period, F.lit("/batch="), number, kind))
+    refusal = F.concat(path, F.lit(" replaces rows that were streamed already; start a new stream"))
+    return (
+        F.when(number.try_cast("bigint") <= covered_to, is_listed)
+        .when(kind == FULL, F.raise_error(refusal))
+        .otherwise(kind == "")
+    )
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
-    """The table's files as a stream, those present now and those that arrive later."""
+    """The table's current rows as a stream, followed by those that are added later.
+
+    A stream cannot take rows back. So it fails if a day that it has read is replaced, and refuses a
+    table of revised decisions. ``checkpoint`` is where it remembers which batches it started from.
+    """
+    table = event_table(spark, data_dir, name)
+    if table.is_revised():
+        raise ValueError(f"{table.path} revises its rows, which a stream would count twice")
     reader = spark.readStream.schema(LAYOUTS[name].schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-    path = f"{data_dir}/{name}.parquet"
-    if Folder(spark, path).is_file():
-        path = f"{data_dir}/{{{name}.parquet}}"  # A stream takes a lone file only as a pattern.
-    return reader.parquet(path)
+    folder = Folder(spark, table.path)
+    if folder.is_file():
+        return reader.parquet(f"{data_dir}/{{{name}.parquet}}")  # A lone file must be a pattern.
+    rows = reader.parquet(table.path)
+    if folder.children(prefix="[!_.]") and not table.has_batches():
+        return rows
+    return rows.where(_is_new(_starting_batches(table, checkpoint))).select(*table.columns)
 
 
 def read_access_log(spark: SparkSession, data_dir: str, text_files: str | None = None) -> DataFrame:

@@ -3,5 +3,6 @@
 A late request still counts here, however late, so a result depends neither on arrival order nor on
 batch sizes. A watermark would have to drop such rows. Instead, most jobs store the narrow rows they
 need in a table divided by time, recompute only the groups that a batch touches, and upsert the
-results. Their memory use does not grow with the stream's age, and they share the batch operators.
+results. Small batches are merged as they come, so neither memory nor the time of a batch grows with
+the stream's age. The jobs share the batch operators.
 """

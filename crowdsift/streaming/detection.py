@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from abc import abstractmethod
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -12,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdsift.functions.actions import STANDARD_CUTS, Cuts
 from crowdsift.functions.times import (
     ALL_TIME,
     FIVE_MINUTES,
@@ -22,9 +24,11 @@ from crowdsift.functions.times import (
     window_start,
 )
 from crowdsift.models.isolation_forest import INPUTS, IsolationForest, fit_forest, saved_forest
+from crowdsift.models.registry import with_promotions
 from crowdsift.operators.arrival_features import features_by_tick
 from crowdsift.operators.enforcement import orders_from_scores
 from crowdsift.operators.features import (
+    SESSION,
     SESSION_WINDOW,
     SLIDING_HOPS,
     STANDARD,
@@ -37,16 +41,19 @@ from crowdsift.operators.scoring import (
     DETECTION_RULES,
     VERDICT,
     Ensemble,
+    Scorer,
     decide,
     with_reason_text,
 )
 from crowdsift.operators.skew import top_per_key
 from crowdsift.runtime import cached, concurrently, materialize, output_folder
-from crowdsift.sources.kafka import Broker
+from crowdsift.sources.exports import write_export
+from crowdsift.sources.kafka import Broker, broker_at
 from crowdsift.sources.outputs import ORDER_SCHEMA, quarantine
 from crowdsift.sources.schemas import BY_SESSION
+from crowdsift.sources.store import Table
 from crowdsift.sources.tables import read_table
-from crowdsift.streaming.job import DRAIN, StreamJob, StreamOptions, recall, whole_groups
+from crowdsift.streaming.job import DRAIN, RequestStreamJob, StreamOptions, recall, whole_groups
 
 logger = logging.getLogger(__name__)
 
@@ -80,15 +87,17 @@ def _ended(rows: DataFrame, closed: Span) -> DataFrame:
     return rows.where(Span(end=last_start).covers("window_start"))
 
 
-class RequestFeedJob(StreamJob):
+class RequestFeedJob(RequestStreamJob):
     """Parses the request feed, quarantines its rejects and keeps its requests by the hour."""
 
-    inputs = ("cdn_messages",)
-
-    def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
-        super().__init__(spark, options)
-        self.rejects = quarantine(spark, self.root, "cdn_messages")
-        self.requests = self.table("requests", _REQUEST, time="window_start", hourly=True)
+    def __init__(
+        self, spark: SparkSession, options: StreamOptions = DRAIN, broker: Broker | None = None
+    ) -> None:
+        super().__init__(spark, options, broker)
+        self.rejects = self.own(quarantine(spark, self.root, "cdn_messages"))
+        self.requests = self.table(
+            "requests", _REQUEST, time="window_start", hourly=True, order=["window_start", *SESSION]
+        )
 
     @abstractmethod
     def update(self, arrivals: DataFrame, batch: int) -> None:
@@ -115,8 +124,9 @@ class Detection(RequestFeedJob):
 
     A decision is timed at its window's end. While the job runs on, a window is held back until the
     feed has moved past that end: a part of a window would look slow and regular, and be costly to
-    rescore at every trigger. At the end of the input all windows are decided. A request that comes
-    after its window was decided revises the decision, and reading gives the last revision only.
+    rescore at every trigger. When the input ends or falls idle, all windows are decided. A request
+    that comes after its window was decided gives the decision again with a higher ``revision``, and
+    reading gives the last one only.
     """
 
     name = "detection"
@@ -128,19 +138,23 @@ class Detection(RequestFeedJob):
     reach = timedelta(seconds=FIVE_MINUTES)
 
     def __init__(
-        self, spark: SparkSession, options: StreamOptions = DRAIN, broker: Broker | None = None
+        self,
+        spark: SparkSession,
+        options: StreamOptions = DRAIN,
+        broker: Broker | None = None,
+        *,
+        scorer: Scorer = DETECTION_RULES,
+        cuts: Cuts = STANDARD_CUTS,
     ) -> None:
-        super().__init__(spark, options)
-        self.broker = broker
-        schema = f"{_SESSION}, ts timestamp, {_VERDICT}, {self.details}"
+        super().__init__(spark, options, broker)
+        self.scorer, self.cuts = scorer, cuts
+        schema = f"{_SESSION}, ts timestamp, {_VERDICT}, {self.details}, revision bigint"
         self.decisions, self.audit = (
             self.table(name, schema, hourly=True, key=BY_SESSION, file_format="json")
             for name in ("decisions", "audit")
         )
         self.held = self.table("held_back", "after timestamp, last_batch bigint", time=None)
-
-    def sources(self, data_dir: str) -> list[DataFrame]:
-        return [self.broker.requests(self.spark)] if self.broker else super().sources(data_dir)
+        self._quiet_since = time.monotonic() if options.every else None
 
     def features(self, arrivals: DataFrame, due: DataFrame, closed: Span, batch: int) -> DataFrame:
         """The features of the windows that hold a ``due`` request and end in ``closed``.
@@ -152,11 +166,16 @@ class Detection(RequestFeedJob):
 
     def scored(self, features: DataFrame) -> DataFrame:
         """Features with their verdict and ``details``."""
-        return decide(features).withColumn("features", F.struct(*_PUBLISHED_FEATURES))
+        decided = decide(features, self.scorer, self.cuts)
+        return decided.withColumn("features", F.struct(*_PUBLISHED_FEATURES))
+
+    def outputs(self, decisions: DataFrame) -> list[tuple[Table, DataFrame]]:
+        """The tables that new decisions go to, each with its rows."""
+        return [(self.decisions, decisions), (self.audit, decisions)]
 
     def publish(self, decisions: DataFrame, revision: int) -> None:
         """Write decisions to all outputs."""
-        self.append(revision, (self.decisions, decisions), (self.audit, decisions))
+        self.append(revision, *self.outputs(decisions))
         if self.broker:
             self.broker.publish(decisions, self.broker.decision_topic)
             self.broker.publish(decisions, self.broker.audit_topic)
@@ -168,13 +187,19 @@ class Detection(RequestFeedJob):
             if newest is None:
                 return
             closed = Span(end=datetime.fromtimestamp(newest - ALLOWED_LATENESS_SECONDS, UTC))
-        # Micro-batches take the even revisions, which leaves one after each for ``finish``.
-        self._decide(arrivals.select(*self.requests.columns), closed, batch, revision=2 * batch)
+            self._quiet_since = time.monotonic()
+        # Micro-batches take the odd revisions, which leaves one after each for ``finish``.
+        self._decide(arrivals.select(*self.requests.columns), closed, batch, revision=2 * batch + 1)
+
+    def between_batches(self) -> None:
+        if self._quiet_since and time.monotonic() - self._quiet_since >= self.options.idle_seconds:
+            self._quiet_since = None
+            self.finish()
 
     def finish(self) -> None:
         if held := self.held.read().first():
             batch = held["last_batch"] + 1
-            self._decide(self.requests.empty(), ALL_TIME, batch, revision=2 * batch - 1)
+            self._decide(self.requests.empty(), ALL_TIME, batch, revision=2 * batch)
 
     def _decide(self, arrivals: DataFrame, closed: Span, batch: int, revision: int) -> None:
         """Decide the windows in ``closed`` that have new requests or that were held back."""
@@ -188,14 +213,24 @@ class Detection(RequestFeedJob):
         if closed.end:  # Noted before publishing, so that no crash can hide a held window.
             self.held.replace(self.held.row(after=closed.end, last_batch=batch), revision)
         features = self.features(arrivals, due, closed, batch).withColumnRenamed("window_end", "ts")
+        self.scorer = self.scorer.refreshed()
         decisions = self.scored(features.where(closed.covers("ts")))
+        decisions = decisions.withColumn("revision", F.lit(revision).cast("bigint"))
         with cached(decisions.select(*self.decisions.columns)) as rows:
             self.publish(rows, revision)
         if held and not closed.end:
             self.held.replace(self.held.empty(), revision)
 
-    def result(self) -> DataFrame:
-        return with_reason_text(self.decisions.read()).select("*", "features.*").drop("features")
+    def final(self, span: Span = ALL_TIME) -> DataFrame:
+        """The last revision of each decision in ``span``, with its reasons as text."""
+        return with_reason_text(self.decisions.read(span)).drop("revision")
+
+    def export_final(self, target: str, span: Span = ALL_TIME) -> None:
+        """Write each decision's last audit record as plain JSON files to a new folder."""
+        write_export(self.audit.read(span), "json", target)
+
+    def result(self, span: Span = ALL_TIME) -> DataFrame:
+        return self.final(span).select("*", "features.*").drop("features")
 
 
 class HybridDetection(Detection):
@@ -204,26 +239,34 @@ class HybridDetection(Detection):
     name = "hybrid_detection"
     details = "rule_score double, model_score double"
 
-    def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN, *, model: str) -> None:
-        super().__init__(spark, options)
+    def __init__(
+        self,
+        spark: SparkSession,
+        options: StreamOptions = DRAIN,
+        broker: Broker | None = None,
+        *,
+        model: str | None = None,
+        scorer: Scorer = DETECTION_RULES,
+        cuts: Cuts = STANDARD_CUTS,
+    ) -> None:
+        super().__init__(spark, options, broker, scorer=scorer, cuts=cuts)
+        self.parts = {"rule_score": scorer.score(), "model_score": F.lit(None).cast("double")}
+        if model is None:
+            return
         try:
             forest = IsolationForest.load(spark, model)
             if not forest.trees:
                 raise ValueError("there is no fitted forest")
-            self.scorer = Ensemble([(DETECTION_RULES, 1), (forest, 1)])
-            self.model_score = forest.score()
+            self.scorer = Ensemble([(scorer, 1), (forest, 1)])
+            self.parts["model_score"] = forest.score()
         except (PySparkException, Py4JJavaError, ValueError) as error:
             logger.warning("Scoring by rules alone, as %s cannot be loaded: %s", model, error)
-            self.scorer, self.model_score = DETECTION_RULES, F.lit(None).cast("double")
 
     def scored(self, features: DataFrame) -> DataFrame:
-        return decide(features, self.scorer).withColumns(
-            {"rule_score": DETECTION_RULES.score(), "model_score": self.model_score}
-        )
+        return decide(features, self.scorer, self.cuts).withColumns(self.parts)
 
-    def result(self) -> DataFrame:
-        decisions = with_reason_text(self.decisions.read())
-        return decisions.select(*BY_SESSION, "rule_score", "model_score", *VERDICT)
+    def result(self, span: Span = ALL_TIME) -> DataFrame:
+        return self.final(span).select(*BY_SESSION, *self.parts, *VERDICT)
 
 
 class SlidingEnforcement(Detection):
@@ -235,8 +278,16 @@ class SlidingEnforcement(Detection):
     )
     reach = timedelta(seconds=2 * FIVE_MINUTES)
 
-    def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
-        super().__init__(spark, options)
+    def __init__(
+        self,
+        spark: SparkSession,
+        options: StreamOptions = DRAIN,
+        broker: Broker | None = None,
+        *,
+        scorer: Scorer = CONSERVATIVE_RULES,
+        cuts: Cuts = STANDARD_CUTS,
+    ) -> None:
+        super().__init__(spark, options, broker, scorer=scorer, cuts=cuts)
         self.orders = self.table(
             "current_orders",
             ORDER_SCHEMA,
@@ -267,18 +318,15 @@ class SlidingEnforcement(Detection):
         )
 
     def scored(self, features: DataFrame) -> DataFrame:
-        return orders_from_scores(decide(features, CONSERVATIVE_RULES))
+        return orders_from_scores(decide(features, self.scorer), self.cuts)
 
-    def publish(self, decisions: DataFrame, revision: int) -> None:
+    def outputs(self, decisions: DataFrame) -> list[tuple[Table, DataFrame]]:
         newest_first = [F.desc(name) for name in self.orders.precedence]
         latest = top_per_key(decisions, ["session_id"], newest_first)
-        self.append(
-            revision, (self.decisions, decisions), (self.audit, decisions), (self.orders, latest)
-        )
+        return [*super().outputs(decisions), (self.orders, latest)]
 
-    def result(self) -> DataFrame:
-        decisions = with_reason_text(self.decisions.read())
-        return decisions.drop("confidence", "model_version", "duration_seconds")
+    def result(self, span: Span = ALL_TIME) -> DataFrame:
+        return self.final(span).drop("confidence", "model_version", "duration_seconds")
 
 
 class EarlyScores(RequestFeedJob):
@@ -286,8 +334,10 @@ class EarlyScores(RequestFeedJob):
 
     name = "early_scores"
 
-    def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
-        super().__init__(spark, options)
+    def __init__(
+        self, spark: SparkSession, options: StreamOptions = DRAIN, broker: Broker | None = None
+    ) -> None:
+        super().__init__(spark, options, broker)
         schema = (
             f"{_SESSION_WINDOW}, tick timestamp, requests bigint, score double, "
             "reasons array<string>, action string, provisional boolean"
@@ -298,13 +348,20 @@ class EarlyScores(RequestFeedJob):
 
     def update(self, arrivals: DataFrame, batch: int) -> None:
         tick = plus_seconds(floor_time("received_at", TICK_SECONDS), TICK_SECONDS)
-        features = features_by_tick(self.whole_windows(arrivals, batch).withColumn("tick", tick))
-        scores = decide(features).withColumn("provisional", F.col("tick") < F.col("window_end"))
-        changed = F.col("tick") >= arrivals.agg(F.min(tick)).scalar()
-        self.scores.append(scores.where(changed), batch)
-
-    def result(self) -> DataFrame:
-        return with_reason_text(self.scores.read())
+        requests = self.whole_windows(arrivals, batch).withColumn("tick", tick)
+        changed = F.lit(True)
+        if batch > 0:
+            # The ticks before this batch's first keep their scores, so they can count as one.
+            (first,) = arrivals.agg(F.unix_seconds(F.min(tick))).first()
+            settled = F.timestamp_seconds(F.lit((first or 0) - TICK_SECONDS))
+            changed = F.col("tick") > settled
+            requests = requests.withColumn("tick", F.greatest("tick", settled))
+        scores = decide(features_by_tick(requests).where(changed))
+        self.scores.append(scores.withColumn("provisional", F.expr("tick < window_end")), batch)
+
+    def result(self, span: Span = ALL_TIME) -> DataFrame:
+        """The scores of the windows that start in ``span``."""
+        return with_reason_text(self.scores.read(span))
 
     def enforceable(self, as_of: datetime) -> DataFrame:
         """The latest score of each window that had closed by ``as_of``.
@@ -334,9 +391,11 @@ class LateEvents(RequestFeedJob):
         self,
         spark: SparkSession,
         options: StreamOptions = DRAIN,
+        broker: Broker | None = None,
+        *,
         lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
     ) -> None:
-        super().__init__(spark, options)
+        super().__init__(spark, options, broker)
         self.deadline = plus_seconds("window_start", FIVE_MINUTES + lateness_seconds)
         self.late = self.table("late_requests", _REQUEST, time="received_at", hourly=True)
         self.windows = self.table(
@@ -356,8 +415,9 @@ class LateEvents(RequestFeedJob):
         )
         self.append(batch, (self.windows, windows), (self.late, arrivals.where(~on_time)))
 
-    def result(self) -> DataFrame:
-        return self.windows.read()
+    def result(self, span: Span = ALL_TIME) -> DataFrame:
+        """The counts of the windows that start in ``span``."""
+        return self.windows.read(span)
 
 
 def stream_detect_viewers(
@@ -366,17 +426,33 @@ def stream_detect_viewers(
     *,
     options: StreamOptions = DRAIN,
     kafka_servers: str | None = None,
+    scorer: Scorer = DETECTION_RULES,
+    cuts: Cuts = STANDARD_CUTS,
+    models: str | None = None,
+    final_audit: str | None = None,
 ) -> DataFrame:
     """Run live detection: one explained decision per session and five minutes, with an audit copy.
 
-    With ``kafka_servers``, requests are read from the broker instead of the data folder, and the
-    decisions are also published to it.
+    The outputs keep every numbered revision of a decision, and so do the topics of a broker.
+    ``final_audit`` is a new folder that gets the last revisions alone when the input has ended.
     """
-    return Detection(spark, options, Broker(kafka_servers) if kafka_servers else None).run(data_dir)
+    scorer = with_promotions(spark, scorer, models)
+    job = Detection(spark, options, broker_at(kafka_servers), scorer=scorer, cuts=cuts)
+    decisions = job.run(data_dir)
+    if final_audit:
+        job.export_final(final_audit)
+    return decisions
 
 
 def stream_hybrid_scoring(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = DRAIN, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = DRAIN,
+    kafka_servers: str | None = None,
+    model: str | None = None,
+    scorer: Scorer = DETECTION_RULES,
+    cuts: Cuts = STANDARD_CUTS,
 ) -> DataFrame:
     """Score the live feed with the rules and an anomaly model together.
 
@@ -388,28 +464,41 @@ def stream_hybrid_scoring(
     if model is None and not own_forest.has_batches():
         features = window_features(read_table(spark, data_dir, "cdn_log"))
         own_forest.replace(fit_forest(materialize(features.select(*SESSION_WINDOW, *INPUTS))))
-    return HybridDetection(spark, options, model=model or options.output).run(data_dir)
+    broker, model = broker_at(kafka_servers), model or options.output
+    job = HybridDetection(spark, options, broker, model=model, scorer=scorer, cuts=cuts)
+    return job.run(data_dir)
 
 
 def stream_sliding_enforcement(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = DRAIN,
+    kafka_servers: str | None = None,
+    scorer: Scorer = CONSERVATIVE_RULES,
+    cuts: Cuts = STANDARD_CUTS,
 ) -> DataFrame:
     """Rescore every session each thirty seconds, and turn the scores into audited orders.
 
-    Because its orders act on viewers directly, this uses the conservative rules.
+    Because its orders act on viewers directly, this uses the conservative rules by default.
     """
-    return SlidingEnforcement(spark, options).run(data_dir)
+    job = SlidingEnforcement(spark, options, broker_at(kafka_servers), scorer=scorer, cuts=cuts)
+    return job.run(data_dir)
 
 
 def stream_early_scores(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = DRAIN,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Publish provisional scores every ten seconds, instead of waiting for a window to close.
 
     These scores are for display and lead to no order. ``EarlyScores.enforceable`` gives only those
     of windows that have closed.
     """
-    return EarlyScores(spark, options).run(data_dir)
+    return EarlyScores(spark, options, broker_at(kafka_servers)).run(data_dir)
 
 
 def stream_late_events(
@@ -417,7 +506,9 @@ def stream_late_events(
     data_dir: str,
     *,
     options: StreamOptions = DRAIN,
+    kafka_servers: str | None = None,
     lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
 ) -> DataFrame:
     """Count each window's timely and late requests, and time its cadence by the timely ones."""
-    return LateEvents(spark, options, lateness_seconds).run(data_dir)
+    job = LateEvents(spark, options, broker_at(kafka_servers), lateness_seconds=lateness_seconds)
+    return job.run(data_dir)

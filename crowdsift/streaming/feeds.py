@@ -1,34 +1,51 @@
-"""Loading the request feed as it arrives, and watching its health."""
+"""Loading the live feeds into their tables as they arrive, and watching the request feed."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crowdsift.functions.text import empty_if_null, null_if_empty
+from crowdsift.functions.times import ALL_TIME, Span, utc_day
+from crowdsift.operators.enforcement import check_orders
 from crowdsift.operators.messages import (
+    accepted,
+    feed_counts,
     feed_health,
     first_deliveries,
+    parse_decisions,
+    parse_events,
     parse_requests,
     rejected,
     request_identity,
 )
+from crowdsift.operators.player import incomplete_beacons, player_events
 from crowdsift.runtime import cached, concurrently
-from crowdsift.sources.outputs import quarantine
+from crowdsift.sources.kafka import Broker, broker_at
+from crowdsift.sources.outputs import beacon_quarantine, player_event_table, quarantine
+from crowdsift.sources.schemas import LAYOUTS, MESSAGES
+from crowdsift.sources.store import Table
 from crowdsift.sources.tables import event_table
-from crowdsift.streaming.job import DRAIN, StreamJob, StreamOptions
+from crowdsift.streaming.job import DRAIN, RequestStreamJob, StreamJob, StreamOptions
 
-BROKER_DISORDER = "1 day"
+_TOPIC = "topic:"
 
 
-class RequestLoader(StreamJob):
+class RequestLoader(RequestStreamJob):
     """Keeps a stored request log, in which a redelivered request is stored once."""
 
     name = "request_log"
-    inputs = ("cdn_messages",)
 
-    def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
-        super().__init__(spark, options)
-        self.log = event_table(spark, self.root, "cdn_log", "msg_id bigint")
-        self.rejects = quarantine(spark, self.root, "cdn_messages")
+    def __init__(
+        self, spark: SparkSession, options: StreamOptions = DRAIN, broker: Broker | None = None
+    ) -> None:
+        super().__init__(spark, options, broker)
+        self.log = self.own(event_table(spark, self.root, "cdn_log", "msg_id bigint"))
+        self.rejects = self.own(quarantine(spark, self.root, "cdn_messages"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(parse_requests(rows)) as parsed:
@@ -39,51 +56,193 @@ class RequestLoader(StreamJob):
                 lambda: self.rejects.append(rejected(parsed), batch),
             )
 
-    def result(self) -> DataFrame:
-        return self.log.read().select("ts", "request_id", "channel_id", "session_id", "path")
+    def result(self, span: Span = ALL_TIME) -> DataFrame:
+        return self.log.read(span).select("ts", "request_id", "channel_id", "session_id", "path")
 
 
-class FeedHealth(StreamJob):
-    """Keeps the feed's volume and reject rates per minute of arrival.
+class FeedHealth(RequestStreamJob):
+    """Keeps each batch's counts per minute of arrival, which are added up when they are read."""
 
-    Unlike a request's own time, its arrival is stamped by the broker and comes nearly in order. So
-    this job can count in Spark's state store, and let a watermark clear the minutes that lie more
-    than ``disorder`` back. Spark reports any message older than that as dropped.
+    name = "feed_health"
+
+    def __init__(
+        self, spark: SparkSession, options: StreamOptions = DRAIN, broker: Broker | None = None
+    ) -> None:
+        super().__init__(spark, options, broker)
+        schema = "minute timestamp, messages bigint, malformed bigint, incomplete bigint"
+        self.counts = self.table("counts", schema, time="minute")
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self.counts.append(feed_counts(parse_requests(rows, [])), batch)
+
+    def result(self, span: Span = ALL_TIME) -> DataFrame:
+        return feed_health(self.counts.read(span))
+
+
+class _Feed(NamedTuple):
+    """Where a feed's rows go, and the columns by which its stored rows are reported."""
+
+    table: Table
+    kind: str
+    entity: str = "session_id"
+    usable: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rejects: Table | None = None
+    unusable: Callable[[DataFrame], DataFrame] | None = None
+
+
+def _feeds(spark: SparkSession, root: str, own: Callable[[Table], Table]) -> dict[str, _Feed]:
+    return {
+        "player_beacons": _Feed(
+            own(player_event_table(spark, root)),
+            "event_type",
+            usable=player_events,
+            rejects=own(beacon_quarantine(spark, root)),
+            unusable=incomplete_beacons,
+        ),
+        "chat_events": _Feed(own(event_table(spark, root, "chat_events")), "event_type", "user_id"),
+        "edge_challenges": _Feed(own(event_table(spark, root, "edge_challenges")), "outcome"),
+        "decision_messages": _Feed(
+            own(event_table(spark, root, "decision_log", "msg_id bigint", "feed string")),
+            "action",
+            usable=lambda messages: accepted(parse_decisions(messages)),
+            rejects=own(quarantine(spark, root, "decision_messages")),
+            unusable=lambda messages: rejected(parse_decisions(messages)),
+        ),
+        "enforcement_actions": _Feed(
+            own(event_table(spark, root, "enforcement_actions", "expires_at timestamp")),
+            "action",
+            usable=lambda actions: accepted(check_orders(actions)),
+            rejects=own(quarantine(spark, root, "enforcement_actions")),
+            unusable=lambda actions: rejected(check_orders(actions)),
+        ),
+    }
+
+
+class FeedLoader(StreamJob):
+    """Keeps the tables of the five feeds other than requests, in one data folder.
+
+    ``places`` gives some feeds a data folder of their own, or ``topic:<name>`` on the broker.
     """
 
-    name = "feed_health"
-    inputs = ("cdn_messages",)
-    output_mode = "update"
+    name = "feeds"
+    inputs = (
+        "player_beacons",
+        "chat_events",
+        "edge_challenges",
+        "decision_messages",
+        "enforcement_actions",
+    )
 
     def __init__(
-        self, spark: SparkSession, options: StreamOptions = DRAIN, disorder: str = BROKER_DISORDER
+        self,
+        spark: SparkSession,
+        options: StreamOptions = DRAIN,
+        broker: Broker | None = None,
+        places: Mapping[str, str] | None = None,
     ) -> None:
         super().__init__(spark, options)
-        self.disorder = disorder
-        schema = (
-            "minute timestamp, messages bigint, events_per_second double, malformed_rate double, "
-            "incomplete_rate double"
-        )
-        self.minutes = self.table("minutes", schema, time="minute", key=["minute"])
+        self.broker, self.places = broker, dict(places or {})
+        if unknown := self.places.keys() - set(self.inputs):
+            raise ValueError(f"there are no such feeds: {sorted(unknown)}")
+        if not broker and any(place.startswith(_TOPIC) for place in self.places.values()):
+            raise ValueError("a feed from a topic needs a broker")
+        self.feeds = _feeds(spark, self.root, self.own)
+        schema = f"feed string, {MESSAGES}, reject_reason string"
+        self.unreadable = self.table("rejected_messages", schema, time="received_at")
+
+    def sources(self, data_dir: str) -> list[DataFrame]:
+        def source(name: str, place: str) -> DataFrame:
+            if not place.startswith(_TOPIC):
+                return self.files_of(place, name)
+            messages = self.broker.messages(self.spark, place.removeprefix(_TOPIC))
+            return messages if LAYOUTS[name].schema == MESSAGES else parse_events(messages, name)
+
+        return [source(name, self.places.get(name, data_dir)) for name in self.inputs]
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return feed_health(parse_requests(messages, []).withWatermark("received_at", self.disorder))
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        named = zip(self.inputs, streams, strict=True)
+        packed = [stream.select(F.struct("*").alias(name)) for name, stream in named]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.minutes.append(rows, batch)
+        writes, unreadable = [], []
+        with cached(rows):
+            for name, feed in self.feeds.items():
+                own = rows.where(F.isnotnull(name)).select(f"{name}.*")
+                if "reject_reason" in own.columns:
+                    failed = rejected(own).withColumn("feed", F.lit(name))
+                    unreadable.append(failed.select(*self.unreadable.columns))
+                    own = accepted(own)
+                writes.append((feed.table, feed.usable(own)))
+                if feed.rejects:
+                    writes.append((feed.rejects, feed.unusable(own)))
+            if unreadable:
+                writes.append((self.unreadable, reduce(DataFrame.union, unreadable)))
+            self.append(batch, *writes)
 
     def result(self) -> DataFrame:
-        return self.minutes.read()
+        stored = [
+            feed.table.read().select(
+                F.lit(name).alias("feed"),
+                empty_if_null(feed.kind).alias("kind"),
+                null_if_empty(feed.entity).alias("entity"),
+                "ts",
+            )
+            for name, feed in self.feeds.items()
+        ]
+        set_aside = [
+            feed.rejects.read().select(F.lit(name))
+            for name, feed in self.feeds.items()
+            if feed.rejects
+        ]
+        quarantined = (
+            reduce(DataFrame.union, set_aside, self.unreadable.read().select("feed"))
+            .groupBy("feed", F.lit("quarantined").alias("status"))
+            .agg(F.count("*").alias("row_count"))
+        )
+        return (
+            reduce(DataFrame.union, stored)
+            .groupBy("feed", F.lit("stored").alias("status"), utc_day("ts").alias("dt"), "kind")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("entity").alias("entities"),
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+            )
+            .unionByName(quarantined, allowMissingColumns=True)
+        )
 
 
 def stream_load_requests(
-    spark: SparkSession, data_dir: str, *, options: StreamOptions = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = DRAIN,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Load the request feed continuously into a log that the batch jobs can read.
 
     A redelivery is recognised however long after the original it comes.
     """
-    return RequestLoader(spark, options).run(data_dir)
+    return RequestLoader(spark, options, broker_at(kafka_servers)).run(data_dir)
+
+
+def stream_load_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    options: StreamOptions = DRAIN,
+    kafka_servers: str | None = None,
+    places: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load player events, chat, challenge results, decisions and orders continuously.
+
+    The folder ``feeds`` in the output can be the data folder of the reports. Unusable rows are
+    quarantined with their reason; repeats and late rows stay. A feed comes from the data folder
+    unless ``places`` maps its name to another one, or to ``topic:<name>`` for JSON on the broker.
+    Returns what each feed has stored per day and kind, and how many rows it has set aside.
+    """
+    return FeedLoader(spark, options, broker_at(kafka_servers), places).run(data_dir)
 
 
 def stream_feed_health(
@@ -91,7 +250,7 @@ def stream_feed_health(
     data_dir: str,
     *,
     options: StreamOptions = DRAIN,
-    disorder: str = BROKER_DISORDER,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Keep the request feed's throughput and reject rates per minute, for the live dashboard."""
-    return FeedHealth(spark, options, disorder).run(data_dir)
+    return FeedHealth(spark, options, broker_at(kafka_servers)).run(data_dir)

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdsift.functions.times import HOUR
 from crowdsift.operators.skew import broadcast_if_small
 from crowdsift.runtime import concurrently, output_folder
 from crowdsift.sources.folders import Folder
+from crowdsift.sources.kafka import Broker
 from crowdsift.sources.store import Table
 from crowdsift.sources.tables import stream_table
 
+_POLL_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -27,12 +33,16 @@ class StreamOptions:
         every: a trigger interval such as ``10 seconds``, to run until stopped. Without one, the
             job works through the input that is there and returns.
         files_per_batch: the most input files that one micro-batch takes.
+        keep_seconds: how long a ``result`` stays readable while the job writes on.
+        idle_seconds: after how long without input a running job writes out what it holds back.
     """
 
     output: str | None = None
     checkpoint: str | None = None
     every: str | None = None
     files_per_batch: int | None = None
+    keep_seconds: float = HOUR
+    idle_seconds: float = 330
 
 
 DRAIN = StreamOptions()
@@ -52,6 +62,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
         self.spark, self.options = spark, options
         self.root = f"{output_folder(spark, options.output)}/{self.name}"
+        self.checkpoint = options.checkpoint or f"{self.root}/_checkpoint"
+        self._writing = Lock()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The one stream whose micro-batches go to ``process``."""
@@ -69,40 +81,61 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Write out whatever was held back for more input, now that the input has ended."""
 
-    def sources(self, data_dir: str) -> list[DataFrame]:
-        """The ``inputs`` as streams of the files in a data folder."""
+    def between_batches(self) -> None:
+        """Do what only the passing of time calls for. ``follow`` calls this every second."""
+
+    def claim_output(self) -> None:
+        """Make sure that the output is new or was written with this job's checkpoint."""
+        progress = Folder(self.spark, self.checkpoint)
+        if Folder(self.spark, self.root).children() and not progress.exists():
+            raise ValueError(f"{self.root} belongs to another checkpoint than {progress.path}")
+        progress.make("")
+
+    def files_of(self, data_dir: str, name: str) -> DataFrame:
+        """A table of a data folder as a stream."""
+        self.claim_output()
         limit = self.options.files_per_batch
-        return [stream_table(self.spark, data_dir, name, limit) for name in self.inputs]
+        return stream_table(self.spark, data_dir, name, limit, self.checkpoint)
+
+    def sources(self, data_dir: str) -> list[DataFrame]:
+        """The ``inputs`` as streams."""
+        return [self.files_of(data_dir, name) for name in self.inputs]
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start or resume on any streams that have the schemas of the ``inputs``."""
-        checkpoint = self.options.checkpoint or f"{self.root}/_checkpoint"
-        tables = Folder(self.spark, self.root)
-        if any(tables.children()) and not Folder(self.spark, checkpoint).exists():
-            raise ValueError(f"{self.root} was written with another checkpoint than {checkpoint}")
+        self.claim_output()
         every = self.options.every
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._process)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start(checkpointLocation=checkpoint)
+            .start(checkpointLocation=self.checkpoint)
         )
 
-    def run(self, data_dir: str) -> DataFrame:
-        """Run on the job's sources until the stream ends, and return the result."""
-        query = self.start(*self.sources(data_dir))
+    def follow(self, query: StreamingQuery) -> None:
+        """Attend to the started job until its stream ends."""
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_POLL_SECONDS):
+                with self._writing:
+                    self.between_batches()
         finally:
             query.stop()
+
+    def run(self, data_dir: str) -> DataFrame:
+        """Run on the job's sources until the stream ends, and return the result."""
+        self.follow(self.start(*self.sources(data_dir)))
         if not self.options.every:
             self.finish()
         return self.result()
 
+    def own(self, table: Table) -> Table:
+        """A table that only this job writes, so that its small batches can be merged."""
+        return replace(table, streamed=True, keep_seconds=self.options.keep_seconds)
+
     def table(self, name: str, schema: str, **layout) -> Table:
         """One of the job's own tables."""
-        return Table(self.spark, self.root, name, schema, **layout)
+        return self.own(Table(self.spark, self.root, name, schema, **layout))
 
     def append(self, batch: int, *writes: tuple[Table, DataFrame]) -> None:
         """Append rows to several tables side by side."""
@@ -112,19 +145,39 @@ class StreamJob(ABC):
         # Lets a small cached result have few partitions. The session is the stream's own copy.
         settings = rows.sparkSession.conf
         settings.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-        self.process(rows, batch)
+        with self._writing:
+            self.process(rows, batch)
+
+
+class RequestStreamJob(StreamJob):
+    """A job on the request feed, which comes from a broker if one is given and else from files."""
+
+    inputs = ("cdn_messages",)
+
+    def __init__(
+        self, spark: SparkSession, options: StreamOptions = DRAIN, broker: Broker | None = None
+    ) -> None:
+        super().__init__(spark, options)
+        self.broker = broker
+
+    def sources(self, data_dir: str) -> list[DataFrame]:
+        if self.broker:
+            return [self.broker.messages(self.spark, self.broker.request_topic)]
+        return super().sources(data_dir)
 
 
 def recall(history: Table, groups: DataFrame, batch: int) -> DataFrame:
     """The rows that earlier batches stored for the given groups.
 
-    The columns of ``groups`` include the one that divides the table, so only the periods that
-    they fall in are read.
+    The columns of ``groups`` include the one that divides the table, so only the five-minute
+    windows that they fall in are read. A null key is a group like any other.
     """
     if batch == 0:
         return history.empty()
     groups = broadcast_if_small(groups.distinct())
-    return history.read_beside(groups, before=batch).join(groups, groups.columns, "semi")
+    stored = history.read_beside(groups, before=batch).alias("stored")
+    same = [F.expr(f"stored.{name} <=> touched.{name}") for name in groups.columns]
+    return stored.join(groups.alias("touched"), same, "semi")
 
 
 def whole_groups(history: Table, arrivals: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:

@@ -7,6 +7,7 @@ the clock if it is ``None``.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ class CurrentDecisions(ExpiringState):
 
     def __init__(self, spark: SparkSession, options: StreamOptions, as_of: datetime | None) -> None:
         super().__init__(spark, options, as_of)
-        self.state = decision_state(spark, self.root)
+        self.state = self.own(decision_state(spark, self.root))
 
     def prepare(self, decisions: DataFrame) -> DataFrame:
         return decision_entries(self.so_far(decisions)).where(unexpired(self.now()))
@@ -101,7 +102,7 @@ class LiveViewers(ExpiringState):
 
     def __init__(self, spark: SparkSession, options: StreamOptions, as_of: datetime | None) -> None:
         super().__init__(spark, options, as_of)
-        self.enforcement = ActiveOrders(spark, StreamOptions(output=self.root), as_of)
+        self.enforcement = ActiveOrders(spark, replace(options, output=self.root), as_of)
         self.watching = self.table(
             "watching", "channel_id string, session_id string, expires_at timestamp", time=None
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crowdsift.functions.actions import ACTIONS, action_counts
 from crowdsift.functions.stats import thousandths
-from crowdsift.functions.times import HOUR, window_start
+from crowdsift.functions.times import ALL_TIME, HOUR, Span, window_start
 from crowdsift.operators.features import SESSION, SESSION_WINDOW
 from crowdsift.runtime import cached
 from crowdsift.streaming.job import DRAIN, StreamJob, StreamOptions, whole_groups
@@ -28,7 +28,7 @@ class Rollup(StreamJob):
 
     def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
         super().__init__(spark, options)
-        layout = {"time": "window_start", "order": ["window_start", "channel_id"]}
+        layout = {"time": "window_start", "order": ["window_start", *self.keys[:-1]]}
         self.sums = self.table("sums", self.sums_schema, **layout)
         self.rollup = self.table("rollup", self.rollup_schema, key=self.keys, **layout)
 
@@ -45,8 +45,9 @@ class Rollup(StreamJob):
             touched = whole_groups(self.sums, sums, self.keys, batch).groupBy(*self.keys)
             self.append(batch, (self.sums, sums), (self.rollup, touched.agg(*self.measures())))
 
-    def result(self) -> DataFrame:
-        return self.rollup.read()
+    def result(self, span: Span = ALL_TIME) -> DataFrame:
+        """The rows whose window starts in ``span``."""
+        return self.rollup.read(span)
 
 
 class ViewerRollup(Rollup):

@@ -47,7 +47,9 @@ class Visits(StreamJob):
             "request_count bigint, channel_id struct<ts timestamp, value string>, "
             "ja4 struct<ts timestamp, value string>, replaced boolean"
         )
-        self.visits = self.table("visits", schema, time="last_activity", key=_VISIT)
+        self.visits = self.table(
+            "visits", schema, time="last_activity", order=["last_activity"], key=_VISIT
+        )
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return requests.where(non_empty("session_id")).select("session_id", "ts", *_LATEST_OF)
@@ -109,7 +111,8 @@ class ChallengeFollowup(StreamJob):
 
     def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
         super().__init__(spark, options)
-        self.answers = self.table("answers", "session_id string, ts timestamp, outcome string")
+        answer = "session_id string, ts timestamp, outcome string"
+        self.answers = self.table("answers", answer, order=["ts"])
         # Orders are filed under the day they end, so an answer need not look at earlier days.
         # The very long ones share one folder.
         is_short = F.col("expires_at") <= plus_seconds("issued_at", _LONG_ORDER_SECONDS)

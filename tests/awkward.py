@@ -171,6 +171,13 @@ class _Maker(Random):
             "manual_review_result": self.maybe(["bot", "legitimate"] * 3 + ["Bot", "unclear"]),
         }
 
+    def appeal(self) -> dict:
+        return {
+            "session_id": self.maybe([*SESSIONS, "hot"]),
+            "filed_at": self.maybe([at(self.seconds())]),
+            "outcome": self.maybe(["granted", "denied"] * 2 + [" Granted", "pending"]),
+        }
+
     def access_line(self) -> dict:
         moment = at(self.randint(-240, 0) * 15).astimezone(timezone(timedelta(hours=2)))
         calls = ["POST /api/v1/score", "POST /api/v1/scores", "GET /api/v1/sessions/s1?full=1"]
@@ -217,5 +224,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "enforcement_actions": make.repeated(make.order, 500),
         "manual_reviews": make.repeated(make.review, 60),
         "api_access_log": make.repeated(make.access_line, 500),
+        "appeals": make.repeated(make.appeal, 200),
         "ip_asn": _address_ranges(),
     }

@@ -116,6 +116,28 @@ def crash_on_call(owner: type, method: str, number: int) -> AbstractContextManag
     return patch.object(owner, method, crashing)
 
 
+def dying_after_its_writes(job, method="process"):
+    """Make the job fail once a method has written, before Spark can record the batch as done."""
+    write = getattr(job, method)
+
+    def write_and_die(rows, batch):
+        write(rows, batch)
+        raise OSError("made-up crash")
+
+    setattr(job, method, write_and_die)
+    return job
+
+
+@contextmanager
+def merging_every(batches: int) -> Iterator[None]:
+    """Have streams merge their batches much sooner than usual."""
+    with (
+        patch("crowdsift.sources.batches.MERGED_AT_ONCE", batches),
+        patch("crowdsift.sources.store.MERGED_AT_ONCE", batches),
+    ):
+        yield
+
+
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -70,6 +70,12 @@ def test_cuts(run):
     assert values(changes, "new_action") == ["block", "suppress"]
 
 
+def test_cuts_with_an_incident_from_a_file(run):
+    span = ["--start", "2024-02-01", "--end", "2024-02-02"]
+    scored = run("score_sessions", "--cuts", EXAMPLES / "incident_cuts.json", *span)
+    assert values(scored, "score", "action") == [(0.95, "challenge")]
+
+
 def test_alert_rules_from_a_file(run):
     alerts = run("detection_alerts", "--rules", EXAMPLES / "alert_rules.json")
     assert values(alerts, "alert", "worst_value") == [("fp_above_target", 1)]

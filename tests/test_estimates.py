@@ -90,5 +90,15 @@ def test_reach_outlives_the_raw_log(spark, tmp_path):
     aged = [whole[-1], request(DAY, session_id="a")]
     for name, rows in (("whole", whole), ("aged", aged)):
         data_dir = add_files(tmp_path / name, cdn_log=rows)
-        reach = approx_viewer_reach(spark, data_dir, output=f"{tmp_path}/reach")
+        reach = approx_viewer_reach(spark, data_dir, output=f"{tmp_path}/reach", load="one log")
     assert values(reach.where("grain = 'all'"), "requests", "approx_sessions") == [(4, 3)]
+
+
+def test_reach_adds_up_different_logs_and_counts_each_once(spark, tmp_path):
+    folders = [
+        add_files(tmp_path / name, cdn_log=[request(session_id=f"{name}{n}") for n in range(count)])
+        for name, count in (("east", 30), ("west", 20))
+    ]
+    for data_dir in (*folders, folders[0]):
+        reach = approx_viewer_reach(spark, data_dir, output=f"{tmp_path}/reach")
+    assert values(reach.where("grain = 'day'"), "requests", "approx_sessions") == [(50, 50)]

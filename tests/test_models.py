@@ -3,12 +3,14 @@
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crowdsift.definitions import plain_sql
 from crowdsift.functions.times import DAY
 from crowdsift.models.classifier import LogisticScorer
+from crowdsift.models.evaluation import evaluate
 from crowdsift.models.isolation_forest import INPUTS, TREES, IsolationForest, fit_forest
 from crowdsift.models.registry import Registry
 from crowdsift.operators.features import SESSION_WINDOW
@@ -18,6 +20,7 @@ from crowdsift.plans.learning import retrain_and_promote, score_anomaly, train_c
 from tests.support import (
     add_files,
     assert_same,
+    at,
     records,
     request,
     review,
@@ -106,15 +109,35 @@ def test_training_without_both_labels_gives_a_constant(spark, tmp_path):
     assert values(train_classifier(spark, data_dir), "split", "score") == [("unlabelled", 0.5)]
 
 
-def test_only_a_better_model_is_promoted(spark, planted_dir, tmp_path):
-    output = str(tmp_path)
-    trials = retrain_and_promote(spark, planted_dir, output=output, cycles=3)
-    unlabelled, first, repeat = records(trials.orderBy("as_of"))
-    assert (unlabelled["auc"], unlabelled["promoted"]) == (None, False)
+def test_risks_are_ranked_and_cut_unrounded(spark):
+    rows = [("viewer", False, 0.49995), ("bot", True, 0.49996)]
+    labelled = spark.createDataFrame(rows, "session_id string, is_bot boolean, p double")
+    scorer = LogisticScorer(0.0, {"ln(p / (1 - p))": 1.0})
+    (quality,) = evaluate(labelled.withColumn("split", F.lit("validation")), [scorer])
+    assert (quality.auc, quality.recall) == (1, 0)
+
+
+def test_only_a_better_model_is_promoted_once_a_month(spark, planted_dir, tmp_path):
+    names = ("cdn_log", "manual_reviews")
+    planted = {name: pq.read_table(f"{planted_dir}/{name}.parquet") for name in names}
+    add_files(tmp_path, **planted)
+    # One session is known in October, and its verdict is only confirmed in January.
+    confirmed = [review("bot", -days * DAY) for days in (100, 5)]
+    data_dir = add_files(tmp_path, cdn_log=[request(-130 * DAY)], manual_reviews=confirmed)
+    output = str(tmp_path / "models")
+    assert retrain_and_promote(spark, data_dir, output=output, as_of=at(-80 * DAY)).count() == 1
+    trials = retrain_and_promote(spark, data_dir, output=output)
+    months = [moment.isoformat()[:19] for moment in values(trials, "trained_at")]
+    assert months == ["2023-11-01T00:00:00", "2024-01-01T00:00:00", "2024-02-01T00:00:00"]
+
+    one_sided, first, repeat = records(trials.orderBy("trained_at"))
+    assert (one_sided["auc"], one_sided["promoted"]) == (None, False)
     assert first["serving_version"] == DETECTION_RULES.version
     assert first["promoted"] and first["auc"] > first["serving_auc"]
     assert repeat["serving_version"] == first["model_version"] and not repeat["promoted"]
 
-    serving = Registry(spark, output).serving()
+    registry = Registry(spark, output)
+    serving = registry.serving()
     assert isinstance(serving, LogisticScorer) and serving.version == first["model_version"]
-    assert_same(retrain_and_promote(spark, planted_dir, output=output, cycles=3), trials)
+    assert registry.serving(first["trained_at"]) is DETECTION_RULES
+    assert_same(retrain_and_promote(spark, data_dir, output=output, as_of=at(20 * DAY)), trials)

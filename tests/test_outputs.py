@@ -13,7 +13,7 @@ from crowdsift.plans import compliance, enforcement, enrichment, ingest, rollups
 from crowdsift.sources.exports import FORMATS, read_export, write_export
 from crowdsift.sources.folders import Folder
 from crowdsift.sources.outputs import audit_log, decision_state, order_state, quarantine
-from crowdsift.sources.tables import read_table
+from crowdsift.sources.tables import event_table, read_table
 from tests.support import (
     add_files,
     assert_same,
@@ -40,6 +40,7 @@ LOADS = [
     "ingest_player_events",
     "load_cdn_log",
     "load_decision_feeds",
+    "score_enriched_sessions",
     "score_sessions",
 ]
 
@@ -75,7 +76,7 @@ def test_an_interrupted_load_of_requests_can_be_run_again(spark, tmp_path, outpu
         cdn_log=[request(0, request_id="stored", host="stored"), request(-9 * DAY, host="stored")],
         cdn_messages=[message(number, payload) for number, payload in enumerate(payloads)],
     )
-    with crash_on_call(Folder, "publish", 6), pytest.raises(OSError):
+    with crash_on_call(Folder, "publish", 5), pytest.raises(OSError):
         ingest.load_cdn_log(spark, data_dir, output=output)
     ingest.load_cdn_log(spark, data_dir, output=output)
 
@@ -99,6 +100,16 @@ def test_late_requests_revise_a_stored_decision(spark, tmp_path, output):
     ]
 
 
+def test_scoring_one_day_reads_no_other(spark, tmp_path):
+    midnight = at(-2_700)
+    log = event_table(spark, str(tmp_path), "cdn_log")
+    log.append(frame(spark, "cdn_log", [request(s - 2_700) for s in (-1, 0, DAY - 1, DAY)]))
+    for file in data_files(tmp_path) - data_files(f"{log.path}/dt={midnight.date()}"):
+        file.write_text("made-up damage")
+    scored = scoring.score_sessions(spark, str(tmp_path), start=midnight, end=at(DAY - 2_700))
+    assert values(scored, "window_start") == [midnight, at(DAY - 3_000)]
+
+
 def test_scored_requests_are_published_quarantined_and_kept_current(spark, awkward_dir, output):
     for _ in range(2):
         decisions = scoring.score_request_batch(spark, awkward_dir, output=output)
@@ -246,6 +257,23 @@ def test_erasure_removes_events_masks_decisions_and_notices_a_stale_copy(spark,
     assert values(kept, "session_id") == ["", "other", "their-se***"]
     with pytest.raises(RuntimeError, match="still holds"):
         erase("gone", "stays")
+    add_files(tmp_path, cdn_log=[request(session_id="logged since")])
+    with pytest.raises(RuntimeError, match="2 rows that differ from the 3"):
+        erase("gone")
+
+
+def test_pseudonymized_copies_keep_everything_but_the_personal_values(spark, tmp_path, output):
+    data_dir = add_files(
+        tmp_path,
+        cdn_log=[request(client_ip="", user_agent=None, path="kept", cmcd={"br": "1"})],
+        player_beacons=[beacon(data={"viewer_id": "v", "bytes": "v"})],
+        chat_events=[],
+    )
+    compliance.pseudonymize_events(spark, data_dir, output=output, secret="made up for the test")
+    assert_same(read_table(spark, output, "cdn_log"), read_table(spark, data_dir, "cdn_log"))
+    copied = read_table(spark, output, "player_beacons").first()
+    assert copied.data == {"viewer_id": copied.viewer_id, "bytes": "v"}
+    assert len(copied.viewer_id) == 64
 
 
 def test_hourly_statistics_merge_in_any_order_and_only_once(spark, tmp_path, output):

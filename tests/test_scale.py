@@ -10,11 +10,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from crowdsift.cli import jobs
+from crowdsift.cli import Job, jobs
 from crowdsift.functions.times import DAY
+from crowdsift.operators.privacy import DeletionList
 from crowdsift.operators.skew import broadcast_if_small, lookup_join, prefilter
 from crowdsift.runtime import shared_folder
-from tests.support import T, add_files, review, settings_of
+from crowdsift.sources.tables import read_table
+from tests.support import T, add_files, order, review, settings_of, values
 
 ROWS = 90_000
 HALF_A_HOT_GROUP = ROWS / 3 / 2
@@ -59,19 +61,21 @@ def skewed_dir(spark, tmp_path_factory):
     )
     for name in ("cdn_log", "decision_log", "edge_challenges", "player_beacons"):
         rows.write.parquet(f"{folder}/{name}.parquet")
-    return add_files(folder, manual_reviews=[review("bot", -DAY, "hot")])
+    blocks = [order(-DAY, session_id="hot", duration_seconds=2 * DAY)]
+    reviews = [review("bot", -DAY, "hot")]
+    return add_files(folder, manual_reviews=reviews, enforcement_actions=blocks, ip_asn=[])
 
 
 @pytest.fixture
 def rows_shuffled(spark, skewed_dir):
     """Runs a job on the skewed tables, and gives per stage the rows that each task received."""
 
-    def per_stage(name: str) -> list[list[int]]:
+    def per_stage(job: Job) -> list[list[int]]:
         (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         with log.open("rb") as events, settings_of(spark, LIKE_A_CLUSTER):
             events.seek(0, SEEK_END)
-            jobs()[name](spark, skewed_dir).write.save(format="noop", mode="append")
+            job(spark, skewed_dir).write.save(format="noop", mode="append")
             spark._jsc.sc().listenerBus().waitUntilEmpty()
             tasks = [json.loads(line) for line in events if line.startswith(TASK_END)]
         stages = defaultdict(list)
@@ -86,6 +90,7 @@ def rows_shuffled(spark, skewed_dir):
 @pytest.mark.parametrize(
     "name",
     [
+        "block_compliance",
         "bot_farm_profiles",
         "challenge_pass_rates",
         "channel_features",
@@ -96,6 +101,7 @@ def rows_shuffled(spark, skewed_dir):
         "multi_horizon_features",
         "player_session_analytics",
         "review_queue",
+        "score_enriched_sessions",
         "session_details",
         "session_timeline",
         "sliding_session_features",
@@ -103,7 +109,16 @@ def rows_shuffled(spark, skewed_dir):
     ],
 )
 def test_no_task_receives_half_of_a_hot_group(rows_shuffled, name):
-    assert 0 < max(map(max, rows_shuffled(name))) < HALF_A_HOT_GROUP
+    assert 0 < max(map(max, rows_shuffled(jobs()[name]))) < HALF_A_HOT_GROUP
+
+
+def test_erasure_by_a_list_too_long_to_broadcast_splits_a_hot_session(rows_shuffled):
+    def marked(spark, data_dir):
+        beacons = read_table(spark, data_dir, "player_beacons")
+        listed = DeletionList(beacons, beacons, broadcast_bytes=0)
+        return listed.mark(read_table(spark, data_dir, "cdn_log"))
+
+    assert 0 < max(map(max, rows_shuffled(marked))) < HALF_A_HOT_GROUP
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, capsys):
@@ -121,9 +136,17 @@ def test_only_a_side_measured_as_small_is_broadcast(spark, capsys):
         assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == expected
 
 
-def test_a_prefilter_is_skipped_when_its_keys_are_too_many(spark):
-    kept = [prefilter(spark.range(500), spark.range(100), limit).count() for limit in (10_000, 100)]
-    assert kept == [100, 500]
+def test_a_prefilter_keeps_the_same_rows_on_both_sides_of_its_limit(spark):
+    for limit in (10_000, 100):
+        kept = prefilter(spark.range(500), spark.range(100).union(spark.range(5)), "id", limit)
+        assert values(kept, "id") == list(range(100))
+
+
+def test_the_channel_report_scans_the_log_once_and_filters_it_first(spark, sample_dir, capsys):
+    steps = plan_of(jobs()["channel_report"](spark, sample_dir), capsys, "simple").splitlines()
+    (scan,) = [i for i, step in enumerate(steps) if "FileScan" in step and "asn" in step]
+    above = [step for step in steps[:scan] if re.search("Join|Aggregate|Exchange", step)]
+    assert "LeftSemi" in above[-1] and "partial_count" in above[-2]
 
 
 def test_scoring_stays_in_the_jvm_and_pushes_its_span_to_the_scan(spark, sample_dir, capsys):

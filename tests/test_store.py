@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdsift.functions.times import DAY, Span, utc_day
+from crowdsift.sources.batches import Batch, due_for_merging, live
 from crowdsift.sources.folders import Folder
 from crowdsift.sources.store import Table
 from crowdsift.sources.tables import event_table, read_table
-from tests.support import T, at, crash_on_call, data_files, decision, frame, values
+from tests.support import T, at, crash_on_call, data_files, decision, frame, merging_every, values
 
 SCHEMA = "ts timestamp, session_id string, score double"
 
@@ -85,12 +86,53 @@ def test_a_keyed_table_gives_the_last_revision_before_and_after_compaction(table
 
 def test_snapshots_may_be_empty_and_only_a_runs_own_are_cleared(table, rows, tmp_path):
     table(time=None).replace(rows((0, "from an earlier run", 0)))
-    earlier, this_run = data_files(tmp_path), table(time=None)
-    for _ in range(12):
+    earlier, this_run = data_files(tmp_path), table(time=None, keep_seconds=0)
+    for _ in range(3):
         this_run.replace(rows())
     assert this_run.read().isEmpty()
     assert earlier <= data_files(tmp_path)
-    assert len(this_run.superseded()) == 10
+    assert len(this_run.superseded()) == 1
+
+
+def test_a_snapshot_stays_readable_however_many_follow_in_its_time(table, rows):
+    state = table(time=None)
+    state.replace(rows((0, "held", 0)))
+    held = state.read()
+    for _ in range(12):
+        state.replace(rows())
+    assert values(held, "session_id") == ["held"]
+
+
+def test_a_day_of_ten_second_batches_is_read_from_few_folders():
+    current, most = [], 0
+    for number in range(8_640):
+        if run := due_for_merging(current, max_merges=2):
+            current = live([*current, Batch.named(f"batch={Batch.merging(run).label}")])
+        current.append(Batch(number, number))
+        most = max(most, len(current))
+    assert [n for batch in current for n in range(batch.first, batch.last + 1)] == [*range(8_640)]
+    assert most < 70
+
+
+@pytest.mark.parametrize("followed", [False, True])
+def test_merging_keeps_the_rows_and_clears_what_nobody_follows(table, rows, followed):
+    merged = table(key=["session_id"], streamed=True, followed=followed, keep_seconds=0)
+    with merging_every(2):
+        for batch in (0, 1, 2, 3, 4, 4, 5):
+            merged.append(rows((0, "a", batch), (0, f"only {batch}", batch)), batch)
+    assert values(merged.read(), "score") == [0, 1, 2, 3, 4, 5, 5]
+    assert values(merged.read(before=5), "score") == [0, 1, 2, 3, 4, 4]
+    assert len(merged.read().inputFiles()) == 3
+    assert len(merged.superseded()) == (6 if followed else 0)
+
+
+def test_a_late_row_reads_only_its_own_window(spark, table):
+    def every(*seconds):
+        return frame(spark, "decision_log", [decision(second) for second in seconds])
+
+    table().append(every(*range(-2_400, 300, 150)))
+    beside = table().read_beside(every(-2_399, 10))
+    assert values(beside, "ts") == [at(-2_400), at(-2_250), at(0), at(150)]
 
 
 def test_a_span_reads_only_its_days_and_files_are_sorted(spark, rows, tmp_path):

@@ -2,6 +2,7 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -13,9 +14,10 @@ from pyspark.errors import StreamingQueryException
 
 from crowdsift.definitions import plain_sql
 from crowdsift.functions.times import DAY, HOUR
+from crowdsift.plans.dashboards import recent_decisions, requests_per_5m
 from crowdsift.plans.learning import score_anomaly
 from crowdsift.sources.kafka import Broker, as_messages, as_records
-from crowdsift.sources.tables import read_table, stream_table
+from crowdsift.sources.tables import event_table, read_table, stream_table
 from crowdsift.streaming import detection, feeds, live_state, rollups, sessions
 from crowdsift.streaming.job import StreamOptions
 from tests.support import (
@@ -23,9 +25,13 @@ from tests.support import (
     add_files,
     assert_same,
     at,
+    beacon,
     challenge,
     data_files,
     decision,
+    dying_after_its_writes,
+    frame,
+    merging_every,
     message,
     order,
     records,
@@ -41,6 +47,7 @@ JOBS = {
     "stream_late_events": detection.LateEvents,
     "stream_feed_health": feeds.FeedHealth,
     "stream_load_requests": feeds.RequestLoader,
+    "stream_load_feeds": feeds.FeedLoader,
     "stream_current_decisions": partial(live_state.CurrentDecisions, as_of=T),
     "stream_active_enforcements": partial(live_state.ActiveOrders, as_of=T),
     "stream_live_viewers": partial(live_state.LiveViewers, as_of=T),
@@ -56,38 +63,29 @@ def options(tmp_path):
     return StreamOptions(output=str(tmp_path / "output"))
 
 
-def dying_after_its_writes(job, method="process"):
-    """Make the job fail once a method has written, before Spark can record the batch as done."""
-    write = getattr(job, method)
-
-    def write_and_die(rows, batch):
-        write(rows, batch)
-        raise OSError("made-up crash")
-
-    setattr(job, method, write_and_die)
-    return job
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_disorder_and_a_crash_change_nothing(spark, side_by_side, awkward_dir, tmp_path, name):
+def test_disorder_merging_and_a_crash_change_nothing(
+    spark, side_by_side, awkward_dir, tmp_path, name
+):
     def check(name):
         folder = tmp_path / name
         fresh_job = partial(JOBS[name], spark, StreamOptions(output=str(folder / "output")))
         tables = {t: pq.read_table(f"{awkward_dir}/{t}.parquet") for t in fresh_job().inputs}
-        for part in range(3):
-            thirds = {
-                table: rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
+        for part in range(4):
+            quarters = {
+                table: rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4]
                 for table, rows in tables.items()
             }
-            data_dir = add_files(folder, **thirds)
-            if part == 1:
+            data_dir = add_files(folder, **quarters)
+            if part == 2:
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
                     dying_after_its_writes(fresh_job()).run(data_dir)
             else:
                 result = fresh_job().run(data_dir)
         assert_same(result, sql_result(plain_sql()[name], awkward_dir).select(result.columns))
 
-    side_by_side(check)
+    with merging_every(2):
+        side_by_side(check)
 
 
 def run_on_for_a_while(job, data_dir):
@@ -146,6 +144,22 @@ def test_detection_revises_its_decision_and_audit_copy(spark, tmp_path, options)
     assert values(job.rejects.read(), "reject_reason") == ["malformed"]
     record = json.loads(max(data_files(job.decisions.path)).read_text())
     assert record["features"]["asn_type"] == "hosting" and len(record["features"]) == 6
+    audited = [json.loads(file.read_text()) for file in sorted(data_files(job.audit.path))]
+    assert {each["revision"]: each["action"] for each in audited} == {1: "challenge", 3: "block"}
+
+
+def test_a_quiet_feed_closes_its_windows(spark, tmp_path, options):
+    data_dir = add_files(tmp_path, cdn_messages=feed((request(10), 11)))
+    running = StreamOptions(options.output, every="1 second", idle_seconds=2)
+    job = detection.Detection(spark, running)
+    query, deadline = job.start(*job.sources(data_dir)), time.monotonic() + 120
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(job.follow, query)
+        while not job.decisions.has_batches() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        query.stop()
+        following.result()
+    assert values(job.result(), "ts", "action") == [(at(300), "challenge")]
 
 
 def test_a_held_window_survives_a_crash_and_a_restart_that_only_drains(spark, tmp_path, options):
@@ -293,7 +307,7 @@ def test_detection_from_and_to_topics(spark, tmp_path, options):
     sent = {}
 
     class StandIn(Broker):
-        def requests(self, spark):
+        def messages(self, spark, topic):
             return stream_table(spark, str(tmp_path), "cdn_messages")
 
         def publish(self, rows, topic):
@@ -308,3 +322,62 @@ def test_detection_from_and_to_topics(spark, tmp_path, options):
     detection.Detection(spark, options, StandIn("unused")).run("unused")
     assert sent["decisions"] == sent["audit-log"] and sent["decisions"].key == "s"
     assert json.loads(sent["decisions"].value)["ts"] == "2024-02-01T00:50:00.000000Z"
+
+
+def test_feed_health_counts_a_message_however_old(spark, tmp_path, options):
+    for number, received in enumerate([0, 1, 2, -2 * DAY]):
+        data_dir = add_files(tmp_path, cdn_messages=[message(number, request(), received)])
+        health = feeds.stream_feed_health(spark, data_dir, options=options)
+    assert values(health, "minute", "messages") == [(at(-2 * DAY), 1), (T, 3)]
+
+
+def test_a_stream_of_a_stored_table_takes_each_current_row_once(spark, tmp_path, options):
+    def streamed():
+        return sum(values(rollups.stream_viewer_5m(spark, str(tmp_path), options=options), "reqs"))
+
+    log = event_table(spark, str(tmp_path), "cdn_log")
+    two = frame(spark, "cdn_log", [request()] * 2)
+    log.replace(two)
+    log.replace(two)
+    log.append(two)
+    assert streamed() == 4
+    log.append(two)
+    log.compact(T.date())
+    log.replace(frame(spark, "cdn_log", [request(-DAY)]))
+    assert streamed() == 7
+    chart = requests_per_5m(spark, "unused", start=at(-299), rollup=options.output)
+    assert values(chart, "window_start", "reqs") == [(T, 6)]
+
+    log.replace(two)
+    with pytest.raises(StreamingQueryException, match="replaces rows that were streamed"):
+        streamed()
+
+
+def test_other_feeds_load_from_topics_and_folders_for_the_reports(spark, tmp_path, options):
+    class StandIn(Broker):
+        def messages(self, spark, topic):
+            return stream_table(spark, str(tmp_path / topic), "cdn_messages")
+
+    topics = {
+        "player_beacons": [beacon(data={"bitrate": 800}), beacon(viewer_id=None), "made-up junk"],
+        "decision_messages": [decision(score=0.9, action="block"), decision(score=7)],
+        "enforcement_actions": [order(duration_seconds=-5)],
+        "chat_events": [{"ts": T, "user_id": "u", "is_subscriber": True}],
+    }
+    for name, payloads in topics.items():
+        add_files(tmp_path / name, cdn_messages=[message(*each) for each in enumerate(payloads)])
+    places = {name: f"topic:{name}" for name in topics}
+    job = feeds.FeedLoader(spark, options, StandIn("unused"), places)
+    report = job.run(add_files(tmp_path, edge_challenges=[challenge()] * 2))
+    assert values(report, "feed", "kind", "row_count") == [
+        ("chat_events", "", 1),
+        ("decision_messages", None, 1),
+        ("decision_messages", "block", 1),
+        ("edge_challenges", "pass", 2),
+        ("enforcement_actions", "block", 1),
+        ("player_beacons", None, 2),
+        ("player_beacons", "heartbeat", 1),
+    ]
+    assert values(job.feeds["player_beacons"].table.read(), "bitrate") == [800]
+    assert values(read_table(spark, job.root, "chat_events"), "is_subscriber") == [True]
+    assert values(recent_decisions(spark, job.root), "action") == ["block"]
