@@ -17,7 +17,7 @@ from crowdsift.functions.sharing import bind
 from crowdsift.llm.corpus import text_of
 
 # Thai, kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"฀-๿぀-鿿"
+_UNSPACED = r"\u0e00-\u0e7f\u3040-\u9fff"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 

@@ -146,7 +146,7 @@ def _parse(html: str) -> tuple[list[_Element], list[_Block]]:
             open_tags[current.tag] -= 1
             current = current.parent
 
-    for match in _MARKUP.finditer(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿"))):
+    for match in _MARKUP.finditer(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))):
         tag = (match["tag"] or "").lower()
         if (tag in _BLOCKS or match["gap"]) and blocks[-1]:
             blocks.append([])

@@ -78,7 +78,7 @@ ODD_TEXTS = [
     "12345 67890 !!!",
     "a a a a",
     "x\n\nx\n \n \nx \nx",
-    "nul\0byte\0\0 and no-break　spaces\x1c\x85 here ",
+    "nul\0byte\0\0 and no-break\u3000spaces\x1c\x85 here ",
     "日本語の文には空白がない。" * 30,
     "😀 café İstanbul ΟΔΟΣ. it's  we'll\n\n\n  <|endoftext|>  end  ",
     "ab" * 700,
