@@ -10,6 +10,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from crowdsift.llm.corpus import KEY, document_key, text_of
 
@@ -25,9 +26,12 @@ ID_TYPE = np.dtype("<u4")
 
 _SLAB_BYTES = 4 << 20
 _REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
+_SEPARATOR = "\uffff"  # Not a character, so texts hardly ever hold it.
 _END = b"\xff"  # No UTF-8 text holds this byte.
-_MARKS = b".,;:!?\n"
+_MARKS = b"\n!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
+# Wide blanks start with these bytes in UTF-8.
+_MAY_BE_BLANK = b"\xc2\xe1\xe2\xe3"
 # Splitters whose tokens never reach across the cuts of ``_cut_into_words``, with their normalizers.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -98,19 +102,20 @@ def _is_wordwise(definition: str) -> bool:
     )
 
 
-def _cut_into_words(data: np.ndarray, wordwise: bool) -> pa.Array:
+def _cut_into_words(text: bytes, wordwise: bool) -> pa.Array:
     """Cut around each end mark, before a word's leading blank, and between letter and mark."""
+    data = np.frombuffer(text, np.uint8)
     is_last = data == _END[0]
     is_last[:-1] |= is_last[1:]
     if wordwise:
-        values = np.arange(256)
-        # Wide blanks start with these bytes in UTF-8.
-        starts_word = (values > 0x20) & ~np.isin(values, [0xC2, 0xE1, 0xE2, 0xE3, *_END])
-        is_letter = ((values | 0x20) >= ord("a")) & ((values | 0x20) <= ord("z"))
-        blanks = np.flatnonzero(data[1:] == ord(" "))
-        is_last[blanks[starts_word[data[blanks + 2]]]] = True
-        marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _MARKS]))
-        is_last[marks[is_letter[data[marks]]]] = True
+        every = [bytes([value]) for value in range(256)]
+        starts_word = np.array([byte > b" " and byte not in _MAY_BE_BLANK + _END for byte in every])
+        is_letter = np.array([byte.isalpha() for byte in every])
+        is_mark = np.frombuffer(text.translate(bytes(byte in _MARKS for byte in every)), bool)
+        before_blank = np.flatnonzero(data[1:] == ord(" "))
+        before_mark = np.flatnonzero(is_mark[1:])
+        is_last[before_blank[starts_word[data[before_blank + 2]]]] = True
+        is_last[before_mark[is_letter[data[before_mark]]]] = True
     return _slices(data, np.flatnonzero(is_last) + 1)
 
 
@@ -118,34 +123,61 @@ class _Encoder:
     """A tokenizer with a bounded memory of the words that it has encoded."""
 
     def __init__(self, definition: str, vocabulary: Vocabulary, wordwise: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._wordwise = wordwise
+        self._definition, self._vocabulary, self._wordwise = definition, vocabulary, wordwise
         self._words = pa.array([_END], pa.binary())
         self._ids = pa.array([[vocabulary.end_id]], pa.list_(pa.uint32()))
 
-    def _look_up(self, words: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).cast(pa.string()).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], self._ids.type)
+    def _loaded(self, *added: AddedToken) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = self._vocabulary.specials_as_text
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.add_tokens(list(added))
+        return tokenizer
+
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        return self._loaded()
+
+    @cached_property
+    def _separating(self) -> Tokenizer:
+        return self._loaded(AddedToken(_SEPARATOR, normalized=False))
+
+    def _look_up(self, words: list[str]) -> pa.Array:
+        """Each word's ids. Asking for them as one text takes about half the time."""
+        joined = _SEPARATOR.join([*words, ""])
+        if not self._wordwise or joined.count(_SEPARATOR) > len(words):
+            encodings = self._plain.encode_batch_fast(words, add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        separates = ids == self._separating.token_to_id(_SEPARATOR)
+        ends = np.flatnonzero(separates) - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~separates])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Each word's ids, from memory where possible."""
+        found = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = np.arange(len(new)) + len(self._words)
+
+        texts, calls = new.cast(pa.string()), range(0, len(new), _WORDS_PER_CALL)
+        looked_up = [self._look_up(texts.slice(i, _WORDS_PER_CALL).to_pylist()) for i in calls]
+        words, ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *looked_up])
+        while words.nbytes > _REMEMBERED_BYTES:  # Common words tend to have come early.
+            words = words[: len(words) * 3 // 4]
+        self._words, self._ids = words, ids[: len(words)]
+        return ids.take(places)
 
     def encode(self, docs: pa.RecordBatch) -> Tokenized:
-        data = np.frombuffer(_END.join([*docs["text"].to_pylist(), b""]), np.uint8)
-        known = len(self._words)
-        words = pa.concat_arrays([self._words, _cut_into_words(data, self._wordwise)])
-        coded = words.dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, *self._look_up(self._words[known:])])
-        codes = coded.indices[known:]
-        tokens = self._ids.take(codes)
-        ends = tokens.offsets.to_numpy()[1:][codes.to_numpy() == 0]
-        while self._words.nbytes > _REMEMBERED_BYTES:  # Common words tend to have come early.
-            keep = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:keep], self._ids[:keep]
-        return Tokenized(docs["doc_id"], np.diff(ends, prepend=0), tokens.values.to_numpy())
+        text = _END.join([*docs["text"].to_pylist(), b""])
+        words = _cut_into_words(text, self._wordwise).dictionary_encode()
+        tokens = self._ids_of(words.dictionary).take(words.indices)
+        is_end = words.indices.to_numpy() == words.indices[-1].as_py()
+        lengths = np.diff(tokens.offsets.to_numpy()[1:][is_end], prepend=0)
+        return Tokenized(docs["doc_id"], lengths, tokens.values.to_numpy())
 
 
 def map_tokenized(

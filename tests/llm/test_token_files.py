@@ -61,10 +61,10 @@ def assert_round_trip(spark, folder, vocabulary, texts):
 )
 def test_files_hold_the_ids_of_whole_texts(spark, tmp_path, vocabulary):
     # Made-up texts that put every kind of character next to every other.
-    parts = [*"aZé7Σ中😀́.,;!?'\n\t\r\x1f\x85\xa0  　    ", "'s", "<|endoftext|>"]
+    parts = [*"aZé7Σ中😀\u0301.,;!?$_-'\n\t\r\x1f\x85\xa0  \u3000    ", "'s", "<|endoftext|>"]
     random = Random(7)
     jumbled = ["".join(random.choices(parts, k=random.randint(1, 40))) for _ in range(2_000)]
-    texts = [*jumbled, *ODD_TEXTS, prose("long", 20_000, "de")]
+    texts = [*jumbled, *ODD_TEXTS, "no\uffffcharacter", prose("long", 20_000, "de")]
     assert_round_trip(spark, tmp_path / "token files", vocabulary, texts)
 
 
