@@ -203,6 +203,7 @@ def map_tokenized(
                 state["encoder"] = _Encoder(state["definition"], vocabulary, wordwise)
             for slab in slabs(pc.binary_length(batch["text"]).to_numpy(), _SLAB_BYTES):
                 yield state["encoder"].encode(batch[slab])
+                pa.default_memory_pool().release_unused()
 
     columns = [*document_key(), F.col("doc_id").cast("bigint"), text_of().cast("binary")]
     ordered = docs.select(*columns).toDF(*KEY, "doc_id", "text").repartitionByRange(*KEY)
