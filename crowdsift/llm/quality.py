@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,11 @@ MAX_REPEAT_PERCENT = 50
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _NO_SYMBOLS = r"[^#*$%&|<>]+"
-_LETTERS = r"[\p{L}\p{M}]+"
+_ALL_LETTERS = r"\A[\p{L}\p{M}]+\z"
 # The character classes. Whatever is in none of them makes up a last one, of symbols.
-_SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Listed one by one, these are matched by a table, many times faster than by their property.
+_LATIN_SMALL_OR_BLANK = "[ abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ]+"
 _RARER_CLASSES = (
     r"[\s\p{Z}]",
     r"[\p{Lu}\p{Lt}]",
@@ -87,7 +90,7 @@ class Limit:
 
 
 CLASS_LIMIT = Limit(distance=0.16, noise=4.0, min_count=200)
-WORD_LIMIT = Limit(distance=0.28, noise=12.0, min_count=100)
+WORD_LIMIT = Limit(distance=0.24, noise=9.0, min_count=100)
 
 
 def _total(counts: Column) -> Column:
@@ -117,14 +120,15 @@ def _class_counts(text: Column) -> Column:
         return F.array(F.length(text) - F.length(rest) - blanks, blanks + spaces, *others, symbols)
 
     # Small letters and blanks are most of a text. The other patterns see only the rest.
-    return bind(F.regexp_replace(text, f"[a-z {_SMALL_LETTERS}]+", ""), counts)
+    uncommon = F.regexp_replace(text, _LATIN_SMALL_OR_BLANK, "")
+    return bind(F.regexp_replace(uncommon, _SMALL_LETTERS, ""), counts)
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_LETTERS), 0)
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
-def _word_counts(text: Column, common: Column) -> Column:
+def _word_counts(words: Column, common: Column) -> Column:
     """How often each common word occurs, and then how often any other does."""
 
     def counts(ranks: Column, found: Column) -> Column:
@@ -134,7 +138,7 @@ def _word_counts(text: Column, common: Column) -> Column:
 
     ranked = bind(
         F.array_join(common, ","),
-        lambda listed: F.transform(_terms(text), lambda term: F.find_in_set(term, listed)),
+        lambda listed: F.transform(words, lambda word: F.find_in_set(word, listed)),
     )
     return bind(ranked, lambda ranks: bind(F.array_remove(ranks, 0), lambda f: counts(ranks, f)))
 
@@ -195,10 +199,11 @@ def language_references(
     """What is usual in each ``lang`` with enough documents, measured on the whole of ``docs``.
 
     ``classes`` holds the median share of each character class, which junk in the corpus does not
-    move. ``words`` are the commonest, with ``word_shares`` for them and for all others; texts that
-    only repeat a few words do not count there. The row without a language has all texts' classes.
+    move. ``words`` are the commonest that are all letters, with ``word_shares`` for them and for
+    all others; texts that only repeat a few words do not count there. The row without a language
+    has the classes of all texts.
     """
-    texts = docs.select("lang", text_of().alias("text")).where("text != ''")
+    texts = docs.where("text != ''").select("lang", text_of().alias("text"))
 
     # In ten-thousandths, so that an exact median has few distinct values to hold.
     shares = texts.select("lang", bind(_class_counts(F.col("text")), _as_shares).alias("shares"))
@@ -212,17 +217,19 @@ def language_references(
         .select("lang", _as_shares(F.col("medians")).alias("classes"))
     )
 
-    def if_varied(terms: Column) -> Column:
-        return F.when(F.size(F.array_distinct(terms)) >= 3 * F.sqrt(F.size(terms)), terms)
+    def if_varied(words: Column) -> Column:
+        return F.when(F.size(F.array_distinct(words)) >= 3 * F.sqrt(F.size(words)), words)
 
     uses = (
         texts.where(F.isnotnull("lang"))
-        .select("lang", F.explode(bind(_terms(F.col("text")), if_varied)).alias("word"))
+        .select("lang", F.explode(bind(_words(F.col("text")), if_varied)).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("uses"))
     )
+    # Tied to the count, or the optimizer would test every use instead of every recurring word.
+    spelled = uses.where(F.when(F.col("uses") > 1, F.col("word")).rlike(_ALL_LETTERS))
     tops = (
-        top_per_key(uses, ["lang"], [F.desc("uses"), "word"], common_words)
+        top_per_key(spelled, ["lang"], [F.desc("uses"), "word"], common_words)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word", "uses"))).alias("top"))
         .join(uses.groupBy("lang").agg(F.sum("uses").alias("all_uses")), "lang")
@@ -259,13 +266,10 @@ def assess_quality(
         return F.struct(
             *[n.cast("bigint").alias(name) for name, n in _base_counts(text, words).items()],
             _class_counts(text).alias("class_counts"),
-            _word_counts(text, F.col("words")).alias("word_counts"),
+            _word_counts(words, F.col("words")).alias("word_counts"),
         )
 
-    measured = bind(
-        text_of("row.text"),
-        lambda text: bind(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda w: measures(text, w)),
-    )
+    measured = bind(text_of("row.text"), lambda text: bind(_words(text), partial(measures, text)))
     # Through a generator, or the optimizer would measure again for each column and each filter.
     rows = rows.select("row", "classes", "word_shares", F.inline(F.array(measured)))
 
