@@ -2,6 +2,7 @@
 
 Recomputing a window at every tick would cost its requests times its ticks. Instead each request
 is reduced to the change that its arrival makes, and running totals give the features at any tick.
+Those totals also make up a small summary, from which a window can go on without its old requests.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from crowdsift.operators.features import (
     SLICE_SECONDS,
     STANDARD,
     TALLIES,
+    as_one_slice,
     earliest,
     merge_slices,
     observe,
@@ -30,10 +32,21 @@ from crowdsift.operators.features import (
     tallies,
 )
 from crowdsift.operators.ordered import rows_so_far
+from crowdsift.operators.skew import broadcast_if_small
+
+SUMMARY_TYPE = (
+    "struct<requests bigint, timed_requests bigint, failures bigint, ttfb_sum double, "
+    "ttfb_count bigint, buffer_sum double, buffer_count bigint, first_time bigint, "
+    "last_time bigint, gap_squares bigint, first_bitrate bigint, last_bitrate bigint, "
+    "bitrate_changes bigint, ja4_rarity_score double, asn bigint, unique_segments bigint, "
+    "referrers bigint, referred bigint, information double>"
+)
 
 _SLICE = (*SESSION, "slice")
 _SERIES = (*_SLICE, "is_time")
 _WINDOW = (*SESSION, "start")
+_VALUE = (*_WINDOW, "is_segment", "value")
+_VARIETY_TOTALS = ("unique_segments", "referrers", "referred", "information")
 
 
 def _nearest_arrived(ticks: np.ndarray, opens: np.ndarray, *, ties: bool) -> np.ndarray:
@@ -147,13 +160,28 @@ def _slices_by_tick(observed: DataFrame) -> DataFrame:
     )
 
 
-def _variety_by_tick(observed: DataFrame) -> DataFrame:
+def _observed(requests: DataFrame) -> DataFrame:
+    return observe(requests, STANDARD, "tick").withColumns(
+        {
+            "tick": F.unix_seconds("tick"),
+            "start": F.col("slice") - F.pmod("slice", F.lit(FIVE_MINUTES)),
+        }
+    )
+
+
+def _seen_before(observed: DataFrame, resumed: DataFrame, history: DataFrame) -> DataFrame:
+    """The earlier sightings, without a tick, of the values that resumed windows now see."""
+    values = sightings(observed).join(resumed, list(_WINDOW), "semi").select(*_VALUE)
+    earlier = sightings(_observed(history.withColumn("tick", F.lit(None).cast("timestamp"))))
+    return earlier.join(broadcast_if_small(values.distinct()), list(_VALUE), "semi")
+
+
+def _variety_by_tick(observed: DataFrame, sighted: DataFrame, totals: DataFrame) -> DataFrame:
     """Distinct segments and referrer entropy of a window, as of each of its ticks."""
 
     def information(count: Column) -> Column:
         return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
 
-    values = [*_WINDOW, "is_segment", "value"]
     seen, through, is_referrer = F.col("count"), F.col("through"), ~F.col("is_segment")
     changes = {
         "unique_segments": F.count_if(F.col("is_segment") & (through == seen)),
@@ -164,12 +192,13 @@ def _variety_by_tick(observed: DataFrame) -> DataFrame:
     so_far = rows_so_far(_WINDOW, ["tick", "wanted"])
     bits = F.log2("referred") - F.col("information") / F.col("referred")
     return (
-        sightings(observed)
-        .groupBy(*values, "tick")
+        sighted.groupBy(*_VALUE, "tick")
         .count()
-        .withColumn("through", F.sum(seen).over(rows_so_far(values, ["tick"])))
+        .withColumn("through", F.sum(seen).over(rows_so_far(_VALUE, ["tick"])))
+        .where(F.isnotnull("tick"))
         .groupBy(*_WINDOW, "tick")
         .agg(*[change.alias(name) for name, change in changes.items()])
+        .unionByName(totals, allowMissingColumns=True)
         .unionByName(_ticks(observed).withColumn("wanted", F.lit(True)), allowMissingColumns=True)
         .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in changes})
         .where("wanted")
@@ -177,17 +206,31 @@ def _variety_by_tick(observed: DataFrame) -> DataFrame:
     )
 
 
-def features_by_tick(requests: DataFrame) -> DataFrame:
-    """Five-minute features over the requests with each ``tick`` (a timestamp) or an earlier one."""
-    observed = observe(requests, STANDARD, "tick").withColumns(
-        {
-            "tick": F.unix_seconds("tick"),
-            "start": F.col("slice") - F.pmod("slice", F.lit(FIVE_MINUTES)),
-        }
-    )
+def features_by_tick(
+    requests: DataFrame, resumed: DataFrame | None = None, history: DataFrame | None = None
+) -> DataFrame:
+    """Five-minute features over the requests with each ``tick`` (a timestamp) or an earlier one.
+
+    Each row also has its ``summary``. ``resumed`` gives the last summary of some windows, all of
+    whose ``requests`` here are later in time and no earlier in tick. Their old requests are then
+    only searched, in ``history``, for the segments and referrers that have come again.
+    """
+    observed, merged = _observed(requests), as_one_slice()
+    slices, sighted = _slices_by_tick(observed), sightings(observed)
+    totals = observed.select(*_WINDOW).limit(0)
+    if resumed is not None:
+        start = F.unix_seconds("window_start").alias("start")
+        resumed = resumed.select(*SESSION, start, "summary.*")
+        in_front = {"slice": F.col("start") - 1, "window_seconds": F.lit(FIVE_MINUTES)}
+        openings = _ticks(observed).join(resumed, list(_WINDOW)).withColumns(in_front)
+        slices = slices.unionByName(openings, allowMissingColumns=True)
+        sighted = sighted.unionByName(_seen_before(observed, resumed, history))
+        totals = resumed.select(*_WINDOW, *_VARIETY_TOTALS)
+
+    whole = F.struct(*[value.alias(name) for name, value in merged.items()]).alias("whole")
     return (
-        merge_slices(_slices_by_tick(observed), [*_WINDOW, "tick", "window_seconds"], STANDARD)
-        .join(_variety_by_tick(observed).hint("merge"), [*_WINDOW, "tick"])
+        merge_slices(slices, [*_WINDOW, "tick", "window_seconds"], STANDARD, whole)
+        .join(_variety_by_tick(observed, sighted, totals).hint("merge"), [*_WINDOW, "tick"])
         .select(
             *SESSION,
             F.timestamp_seconds("start").alias("window_start"),
@@ -195,5 +238,6 @@ def features_by_tick(requests: DataFrame) -> DataFrame:
             F.timestamp_seconds("tick").alias("tick"),
             "requests",
             *FEATURES,
+            F.struct("whole.*", *_VARIETY_TOTALS).alias("summary"),
         )
     )

@@ -163,7 +163,25 @@ def _cadence_ms(recipe: Recipe) -> Column:
     return F.when(gaps > 1, F.sqrt(variance) / 1000).otherwise(0.0)
 
 
-def merge_slices(slices: DataFrame, keys: Sequence[str], recipe: Recipe) -> DataFrame:
+def as_one_slice() -> dict[str, Column]:
+    """Aggregates for ``merge_slices``: the summary of one long slice in their place."""
+    with_bitrate = F.when(F.isnotnull("first_bitrate"), F.col("slice"))
+    return {
+        **{name: F.sum(name) for name in TALLIES},
+        "first_time": F.min("first_time"),
+        "last_time": F.max("last_time"),
+        "gap_squares": total("gap_squares") + total(F.col("bridge") * F.col("bridge")),
+        "first_bitrate": F.min_by("first_bitrate", with_bitrate),
+        "last_bitrate": F.max_by("last_bitrate", with_bitrate),
+        "bitrate_changes": total("bitrate_changes") + F.count_if("switched"),
+        "ja4_rarity_score": F.min_by("ja4_rarity_score", "slice"),
+        "asn": F.min_by("asn", "slice"),
+    }
+
+
+def merge_slices(
+    slices: DataFrame, keys: Sequence[str], recipe: Recipe, *more: Column
+) -> DataFrame:
     """The eight features that follow from slice summaries. ``keys`` include ``window_seconds``."""
     earlier = rows_so_far(keys, ["slice"], inclusive=False)
     previous_bitrate = F.last("last_bitrate", ignorenulls=True).over(earlier)
@@ -188,6 +206,7 @@ def merge_slices(slices: DataFrame, keys: Sequence[str], recipe: Recipe) -> Data
         (total("bitrate_changes") + F.count_if("switched")).alias("cmcd_br_changes"),
         F.min_by("ja4_rarity_score", "slice").alias("ja4_rarity_score"),
         asn_type(F.min_by("asn", "slice")).alias("asn_type"),
+        *more,
     )
 
 

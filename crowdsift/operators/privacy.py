@@ -23,7 +23,8 @@ class DeletionList:
     ) -> None:
         self._broadcast_bytes = broadcast_bytes
         self._viewers = self._ids(viewers, "viewer_id")
-        theirs = events.join(self._viewers, F.col("viewer_id") == F.col("_id"), "semi")
+        owners = events.select("viewer_id", "session_id").distinct()
+        theirs = owners.join(self._viewers, F.col("viewer_id") == F.col("_id"), "semi")
         self._sessions = self._ids(theirs, "session_id")
 
     def _ids(self, rows: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import UTC, datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.functions.actions import STANDARD_CUTS, Cuts
@@ -25,7 +25,7 @@ from crowdsift.functions.times import (
 )
 from crowdsift.models.isolation_forest import INPUTS, IsolationForest, fit_forest, saved_forest
 from crowdsift.models.registry import with_promotions
-from crowdsift.operators.arrival_features import features_by_tick
+from crowdsift.operators.arrival_features import SUMMARY_TYPE, features_by_tick
 from crowdsift.operators.enforcement import orders_from_scores
 from crowdsift.operators.features import (
     SESSION,
@@ -45,7 +45,7 @@ from crowdsift.operators.scoring import (
     decide,
     with_reason_text,
 )
-from crowdsift.operators.skew import top_per_key
+from crowdsift.operators.skew import broadcast_if_small, top_per_key
 from crowdsift.runtime import cached, concurrently, materialize, output_folder
 from crowdsift.sources.exports import write_export
 from crowdsift.sources.kafka import Broker, broker_at
@@ -53,7 +53,14 @@ from crowdsift.sources.outputs import ORDER_SCHEMA, quarantine
 from crowdsift.sources.schemas import BY_SESSION
 from crowdsift.sources.store import Table
 from crowdsift.sources.tables import read_table
-from crowdsift.streaming.job import DRAIN, RequestStreamJob, StreamOptions, recall, whole_groups
+from crowdsift.streaming.job import (
+    DRAIN,
+    RequestStreamJob,
+    StreamOptions,
+    of_groups,
+    recall,
+    whole_groups,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -81,6 +88,10 @@ _PUBLISHED_FEATURES = (
 )
 
 
+def _seconds(since_epoch: int) -> Column:
+    return F.timestamp_seconds(F.lit(since_epoch))
+
+
 def _ended(rows: DataFrame, closed: Span) -> DataFrame:
     """The rows whose ``window_start`` lies at least five minutes before the end of ``closed``."""
     last_start = closed.end and closed.end - timedelta(seconds=FIVE_MINUTES)
@@ -330,7 +341,11 @@ class SlidingEnforcement(Detection):
 
 
 class EarlyScores(RequestFeedJob):
-    """Keeps each window's score as it stood at every ten-second tick that brought it requests."""
+    """Keeps each window's score as it stood at every ten-second tick that brought it requests.
+
+    A window whose requests come in order goes on from a stored summary. Only one that gets a
+    request out of order, or after five quiet minutes, is worked out from all of its requests again.
+    """
 
     name = "early_scores"
 
@@ -345,19 +360,47 @@ class EarlyScores(RequestFeedJob):
         self.scores = self.table(
             "scores", schema, time="window_start", hourly=True, key=[*SESSION_WINDOW, "tick"]
         )
+        summary = f"{_SESSION_WINDOW}, tick timestamp, summary {SUMMARY_TYPE}"
+        self.summaries = self.table("summaries", summary, time=None)
 
     def update(self, arrivals: DataFrame, batch: int) -> None:
         tick = plus_seconds(floor_time("received_at", TICK_SECONDS), TICK_SECONDS)
-        requests = self.whole_windows(arrivals, batch).withColumn("tick", tick)
-        changed = F.lit(True)
-        if batch > 0:
+        requests = arrivals.select(*self.requests.columns, tick.alias("tick"))
+        first, last = requests.agg(*[F.unix_seconds(end("tick")) for end in (F.min, F.max)]).first()
+        if first is None:
+            return
+        settled, known = _seconds(first - TICK_SECONDS), self.summaries.read(before=batch)
+        if batch == 0:
+            features = features_by_tick(requests)
+        else:
+            touched = self._touched(requests, known)
+            history = self.requests.read_beside(touched, before=batch)
+            anew = touched.where("NOT resumes").select(*SESSION_WINDOW)
+            redone = materialize(of_groups(history, broadcast_if_small(anew)))
             # The ticks before this batch's first keep their scores, so they can count as one.
-            (first,) = arrivals.agg(F.unix_seconds(F.min(tick))).first()
-            settled = F.timestamp_seconds(F.lit((first or 0) - TICK_SECONDS))
-            changed = F.col("tick") > settled
-            requests = requests.withColumn("tick", F.greatest("tick", settled))
-        scores = decide(features_by_tick(requests).where(changed))
-        self.scores.append(scores.withColumn("provisional", F.expr("tick < window_end")), batch)
+            requests = requests.unionByName(redone.withColumn("tick", F.greatest(tick, settled)))
+            features = features_by_tick(requests, touched.where("resumes"), history)
+
+        changed = materialize(features.where(F.col("tick") > settled))
+        scores = decide(changed).withColumn("provisional", F.expr("tick < window_end"))
+        candidates = known.unionByName(changed.select(*known.columns))
+        recent = candidates.where(F.col("tick") > _seconds(last - FIVE_MINUTES))
+        latest = top_per_key(recent, SESSION_WINDOW, [F.desc("summary.requests")])
+        concurrently(
+            self.spark,
+            lambda: self.scores.append(scores, batch),
+            lambda: self.summaries.replace(latest, batch),
+        )
+
+    def _touched(self, requests: DataFrame, known: DataFrame) -> DataFrame:
+        """The requests' windows, with any ``summary`` and whether each ``resumes`` from that."""
+        in_order = F.expr("unix_micros(first_ts) > summary.last_time AND first_tick >= tick")
+        return materialize(
+            requests.groupBy(*SESSION_WINDOW)
+            .agg(F.min("ts").alias("first_ts"), F.min("tick").alias("first_tick"))
+            .join(known, list(SESSION_WINDOW), "left")
+            .select(*SESSION_WINDOW, "summary", in_order.eqNullSafe(True).alias("resumes"))
+        )
 
     def result(self, span: Span = ALL_TIME) -> DataFrame:
         """The scores of the windows that start in ``span``."""

@@ -166,18 +166,22 @@ class RequestStreamJob(StreamJob):
         return super().sources(data_dir)
 
 
+def of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows that belong to one of the groups. A null key is a group like any other."""
+    same = [F.expr(f"stored.{name} <=> touched.{name}") for name in groups.columns]
+    return rows.alias("stored").join(groups.alias("touched"), same, "semi")
+
+
 def recall(history: Table, groups: DataFrame, batch: int) -> DataFrame:
     """The rows that earlier batches stored for the given groups.
 
     The columns of ``groups`` include the one that divides the table, so only the five-minute
-    windows that they fall in are read. A null key is a group like any other.
+    windows that they fall in are read.
     """
     if batch == 0:
         return history.empty()
     groups = broadcast_if_small(groups.distinct())
-    stored = history.read_beside(groups, before=batch).alias("stored")
-    same = [F.expr(f"stored.{name} <=> touched.{name}") for name in groups.columns]
-    return stored.join(groups.alias("touched"), same, "semi")
+    return of_groups(history.read_beside(groups, before=batch), groups)
 
 
 def whole_groups(history: Table, arrivals: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:

@@ -381,3 +381,14 @@ def test_other_feeds_load_from_topics_and_folders_for_the_reports(spark, tmp_pat
     assert values(job.feeds["player_beacons"].table.read(), "bitrate") == [800]
     assert values(read_table(spark, job.root, "chat_events"), "is_subscriber") == [True]
     assert values(recent_decisions(spark, job.root), "action") == ["block"]
+
+
+def test_early_scores_go_on_from_summaries_while_requests_come_in_order(
+    spark, sample_dir, tmp_path, options
+):
+    messages = pq.read_table(f"{sample_dir}/cdn_messages.parquet").sort_by("received_at")
+    busy = messages.filter(pc.field("received_at") > at(-1_200))
+    for part in range(4):
+        data_dir = add_files(tmp_path, cdn_messages=busy[part * 60 : (part + 1) * 60])
+        scores = detection.stream_early_scores(spark, data_dir, options=options)
+    assert_same(scores, sql_result(plain_sql()["stream_early_scores"], data_dir))
