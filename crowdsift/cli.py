@@ -15,6 +15,7 @@ from dataclasses import fields
 from datetime import UTC, datetime
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,9 @@ from crowdsift.streaming.job import StreamOptions
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name."""
-    modules = [
+def jobs(*modules: ModuleType) -> dict[str, Job]:
+    """Every job by name: those of the given modules, or else of ``plans`` and ``streaming``."""
+    modules = modules or [
         import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -141,11 +142,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("crowdsift", description="Find fake viewers on live streams.")
+    parser = argparse.ArgumentParser("crowdsift", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(*modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -178,9 +179,9 @@ def _arguments(spark: SparkSession, job: Job, given: dict) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, *modules: ModuleType) -> None:
     """Run the job that the arguments name, and show or write its result."""
-    given = build_parser().parse_args(argv)
+    given = build_parser(*modules).parse_args(argv)
     spark = build_session(local_settings(given.local) if given.local else None)
     result = given.job(spark, given.data_dir, **_arguments(spark, given.job, vars(given)))
     if given.result:
