@@ -66,7 +66,7 @@ class Table:
         streamed: batches come often and in rising order, so runs of them are merged as they come.
         followed: other streams may read the batches, which therefore stay after being merged.
         keep_seconds: how long readers can go on using a merged batch or a replaced snapshot. After
-            that it is removed, if this very object wrote it.
+            that a later write removes it, if this very object wrote it.
     """
 
     spark: SparkSession
@@ -150,6 +150,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the next batch, or as the numbered one unless it is stored already."""
+        self._folder.sweep(self.keep_seconds)
         number = self._number(batch)
         periods = self._write(rows, Batch(number, number))
         if self.streamed and number >= MERGED_AT_ONCE:
@@ -197,6 +198,7 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the periods that ``rows`` fall in, or the whole of an undivided table."""
+        self._folder.sweep(self.keep_seconds)
         snapshots = live(self._batches("")) if self.time is None else []
         replacement = Batch(self._number(batch), 0, full=True)
         self._write(rows, replacement)
@@ -291,7 +293,6 @@ class Table:
     def _retire(self, period: str, batches: list[Batch]) -> None:
         for batch in batches:
             self._folder.retire(batch.folder(period))
-        self._folder.sweep(self.keep_seconds)
 
     def _write(self, rows: DataFrame, batch: Batch) -> list[str]:
         """Store rows as one batch of each period that they fall in, and return those periods."""

@@ -91,7 +91,7 @@ def test_snapshots_may_be_empty_and_only_a_runs_own_are_cleared(table, rows, tmp
         this_run.replace(rows())
     assert this_run.read().isEmpty()
     assert earlier <= data_files(tmp_path)
-    assert len(this_run.superseded()) == 1
+    assert len(this_run.superseded()) == 2
 
 
 def test_a_snapshot_stays_readable_however_many_follow_in_its_time(table, rows):
@@ -123,7 +123,7 @@ def test_merging_keeps_the_rows_and_clears_what_nobody_follows(table, rows, foll
     assert values(merged.read(), "score") == [0, 1, 2, 3, 4, 5, 5]
     assert values(merged.read(before=5), "score") == [0, 1, 2, 3, 4, 4]
     assert len(merged.read().inputFiles()) == 3
-    assert len(merged.superseded()) == (6 if followed else 0)
+    assert len(merged.superseded()) == (6 if followed else 2)
 
 
 def test_a_late_row_reads_only_its_own_window(spark, table):
