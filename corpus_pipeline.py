@@ -6,6 +6,8 @@ can be inspected. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from crowdsift.llm.near_dedup import near_duplicate_classes
 from crowdsift.llm.packing import pack_documents
 from crowdsift.llm.quality import assess_quality
 from crowdsift.llm.suffix_dedup import remove_repeats
-from crowdsift.runtime import output_folder
+from crowdsift.runtime import build_session, output_folder
 
 _READ_BY_OPERATORS = ("doc_id", "text", "lang", "source")
 
@@ -86,3 +88,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = spark.read.parquet(f"{folder}/{name}.parquet")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds the documents table")
+    parser.add_argument("output", help="a new folder for the stages' tables")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir, given.output)
+
+
+if __name__ == "__main__":
+    main()

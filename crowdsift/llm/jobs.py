@@ -64,17 +64,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(
     spark: SparkSession,
     data_dir: str,
-    vocabulary: Vocabulary = BYTE_VOCABULARY,
+    *,
+    tokenizer: str = BYTE_VOCABULARY.file,
+    end_id: int = BYTE_VOCABULARY.end_id,
     output: str | None = None,
 ) -> DataFrame:
     """Write the corpus as token files, and list what they hold with a checksum per document."""
     folder = output_folder(spark, output)
-    write_token_files(read_documents(spark, data_dir), vocabulary, folder)
+    write_token_files(read_documents(spark, data_dir), Vocabulary(tokenizer, end_id), folder)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def shard_places(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+def shard_places(spark: SparkSession, data_dir: str, *, shards: int = 24) -> DataFrame:
     """Shuffle the documents into shards, and list each one's place, size and checksum.
 
     The ``law`` is that shards have equal numbers of rows. One more shard would deal all rows anew,
@@ -93,10 +95,14 @@ def shard_places(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFr
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = WORD_VOCABULARY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer: str = WORD_VOCABULARY.file,
+    end_id: int = WORD_VOCABULARY.end_id,
 ) -> DataFrame:
     """Pack the corpus, and list the pieces with checksums. Each fills a sequence of its own."""
-    return pack_documents(read_documents(spark, data_dir), vocabulary).select(
+    return pack_documents(read_documents(spark, data_dir), Vocabulary(tokenizer, end_id)).select(
         "doc_id",
         "start",
         "length",
