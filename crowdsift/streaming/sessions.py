@@ -33,23 +33,27 @@ def _of_sessions(rows: DataFrame, others: DataFrame) -> DataFrame:
 class Visits(StreamJob):
     """Keeps each session's visits: its runs of requests without an idle hour.
 
-    Visits merge like intervals, so no request is kept. A visit that grows, or that a late request
-    joins to another, is marked as replaced.
+    Visits merge like intervals, so no request is kept. Those that are still growing are in a
+    snapshot, which follows the live audience in size. A visit is filed once it has rested for some
+    batches, and is marked as replaced there if a late request takes it up again.
     """
 
     name = "visits"
     inputs = ("cdn_log",)
 
-    def __init__(self, spark: SparkSession, options: StreamOptions = DRAIN) -> None:
+    def __init__(
+        self, spark: SparkSession, options: StreamOptions = DRAIN, resting_batches: int = 30
+    ) -> None:
         super().__init__(spark, options)
-        schema = (
+        self.resting_batches = resting_batches
+        visit = (
             "session_id string, first_seen timestamp, last_activity timestamp, "
             "request_count bigint, channel_id struct<ts timestamp, value string>, "
-            "ja4 struct<ts timestamp, value string>, replaced boolean"
-        )
-        self.visits = self.table(
-            "visits", schema, time="last_activity", order=["last_activity"], key=_VISIT
+            "ja4 struct<ts timestamp, value string>"
         )
+        by_end = {"time": "last_activity", "order": ["last_activity"]}
+        self.filed = self.table("visits", f"{visit}, replaced boolean", key=_VISIT, **by_end)
+        self.growing = self.table("growing", f"{visit}, last_batch bigint", time=None)
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return requests.where(non_empty("session_id")).select("session_id", "ts", *_LATEST_OF)
@@ -70,24 +74,33 @@ class Visits(StreamJob):
 
     def _merge(self, pieces: DataFrame, batch: int) -> None:
         reach = plus_seconds("first_seen", -IDLE_SECONDS)
-        in_reach = self.visits.read_since(pieces, reach, before=batch)
-        stored = _of_sessions(in_reach.where("NOT replaced"), pieces)
+        in_reach = self.filed.read_since(pieces, reach, before=batch)
+        taken_up = _of_sessions(in_reach.where("NOT replaced"), pieces).drop("replaced")
+        touched = pieces.unionByName(taken_up).withColumn("last_batch", F.lit(batch).cast("bigint"))
         merged = merge_stretches(
-            pieces.unionByName(stored.drop("replaced")),
+            touched.unionByName(self.growing.read(before=batch)),
             ["session_id"],
             ("first_seen", "last_activity"),
             IDLE_SECONDS,
             [
                 F.sum("request_count").alias("request_count"),
-                *[F.max(name).alias(name) for name in _LATEST_OF],
+                *[F.max(name).alias(name) for name in (*_LATEST_OF, "last_batch")],
             ],
-        ).withColumn("replaced", F.lit(False))
-        replaced = stored.join(merged, list(_VISIT), "anti").withColumn("replaced", F.lit(True))
-        self.visits.append(merged.unionByName(replaced), batch)
+        )
+        rests = F.col("last_batch") <= batch - self.resting_batches
+        with cached(merged):
+            to_file = merged.where(rests).drop("last_batch").withColumn("replaced", F.lit(False))
+            replaced = taken_up.withColumn("replaced", F.lit(True))
+            self.filed.append(to_file.unionByName(replaced), batch)
+            self.growing.replace(merged.where(~rests), batch)
 
     def result(self) -> DataFrame:
+        # The snapshot is written last, so both tables are complete up to its batch.
+        upcoming = max((batch.last + 1 for batch in self.growing.live_batches()[""]), default=0)
+        filed = self.filed.read(before=upcoming).where("NOT replaced")
+        visits = filed.unionByName(self.growing.read(before=upcoming), allowMissingColumns=True)
         latest = [F.col(name)["value"].alias(name) for name in _LATEST_OF]
-        return self.visits.read().where("NOT replaced").select(*_VISIT, "request_count", *latest)
+        return visits.select(*_VISIT, "request_count", *latest)
 
 
 def with_latest_decision(visits: DataFrame, decisions: DataFrame) -> DataFrame:

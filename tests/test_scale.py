@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crowdsift.cli import Job, jobs
 from crowdsift.functions.times import DAY
+from crowdsift.operators.ip_ranges import with_address_owner
 from crowdsift.operators.privacy import DeletionList
 from crowdsift.operators.skew import broadcast_if_small, lookup_join, prefilter
 from crowdsift.runtime import shared_folder
@@ -63,7 +64,8 @@ def skewed_dir(spark, tmp_path_factory):
         rows.write.parquet(f"{folder}/{name}.parquet")
     blocks = [order(-DAY, session_id="hot", duration_seconds=2 * DAY)]
     reviews = [review("bot", -DAY, "hot")]
-    return add_files(folder, manual_reviews=reviews, enforcement_actions=blocks, ip_asn=[])
+    ranges = [{"ip_start": "10.0.0.0", "ip_end": "10.9.0.0", "asn": 1}]
+    return add_files(folder, manual_reviews=reviews, enforcement_actions=blocks, ip_asn=ranges)
 
 
 @pytest.fixture
@@ -121,6 +123,14 @@ def test_erasure_by_a_list_too_long_to_broadcast_splits_a_hot_session(rows_shuff
     assert 0 < max(map(max, rows_shuffled(marked))) < HALF_A_HOT_GROUP
 
 
+def test_a_range_table_too_large_to_broadcast_splits_a_hot_block(rows_shuffled):
+    def owned(spark, data_dir):
+        requests = read_table(spark, data_dir, "cdn_log").withColumn("client_ip", F.lit("10.0.0.1"))
+        return with_address_owner(requests, read_table(spark, data_dir, "ip_asn"), 0)
+
+    assert 0 < max(map(max, rows_shuffled(owned))) < HALF_A_HOT_GROUP
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, capsys):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(ROWS, numPartitions=8).select(key, F.xxhash64("id").alias("value"))

@@ -53,7 +53,7 @@ JOBS = {
     "stream_live_viewers": partial(live_state.LiveViewers, as_of=T),
     "stream_viewer_5m": rollups.ViewerRollup,
     "stream_channel_1h": rollups.ChannelRollup,
-    "stream_session_activity": sessions.Visits,
+    "stream_session_activity": partial(sessions.Visits, resting_batches=1),
     "stream_challenge_followup": sessions.ChallengeFollowup,
 }
 
@@ -216,9 +216,11 @@ def test_late_requests_go_to_a_side_output(spark, tmp_path, options):
     assert values(job.late.read(), "msg_id") == [3]
 
 
-def test_a_late_request_joins_two_visits(spark, tmp_path, options):
-    job = sessions.Visits(spark, options)
+@pytest.mark.parametrize("resting_batches", [1, 30])
+def test_a_late_request_joins_two_visits(spark, tmp_path, options, resting_batches):
+    job = sessions.Visits(spark, options, resting_batches)
     assert job.run(add_files(tmp_path, cdn_log=[request(-HOUR), request(0)])).count() == 2
+    assert job.run(add_files(tmp_path, cdn_log=[request(session_id=None)])).count() == 2
     visits = job.run(add_files(tmp_path, cdn_log=[request(-1)]))
     assert values(visits, "first_seen", "last_activity", "request_count") == [(at(-HOUR), T, 3)]
 
