@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is written as Parquet and read again by the next, so that none is computed twice and each
-can be inspected. All but the last return the columns that they were given.
+can be inspected. All but the last return the columns that they were given, unchanged whatever their
+names. Nulls, long texts and repeated rows fare as each operator describes; no rows give no rows.
 """
 
 from __future__ import annotations

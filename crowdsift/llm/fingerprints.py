@@ -52,7 +52,11 @@ def syncmers(text: Column, k: int = 8, s: int = 2) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2) -> DataFrame:
-    """Add the ``anchors`` of each whole text; none if it is null or empty. Nothing is shuffled."""
+    """Add the ``anchors`` of each whole text; none if it is null or empty.
+
+    Each row is read on its own, without a shuffle, so equal texts get equal anchors. An input
+    column named ``anchors`` is replaced.
+    """
     return docs.withColumn("anchors", syncmers(text_of(), k, s))
 
 

@@ -256,7 +256,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. A null page, or one with nothing but menus and the like, gives an empty
-    text. Broken markup is read as far as it goes, at any depth of nesting. Nothing is shuffled.
+    text. Broken markup is read as far as it goes, at any length and depth of nesting. Of equal
+    containers the last wins. Each row is read on its own, without a shuffle, and the results
+    replace any columns of their names.
     """
 
     @F.arrow_udf("string")

@@ -176,7 +176,8 @@ def identify_languages(docs: DataFrame, network: ByteConvNet) -> DataFrame:
     """Add each whole text's likeliest language as ``lang_pred``, with its probability as ``score``.
 
     Only the text is read. One that is null or has no letter gets ``und`` and 0, and so does every
-    text if the network knows no language. Ties go to the first language by name. No shuffle.
+    text if the network knows no language. Ties go to the first language by name. Each row is
+    read on its own, without a shuffle, and the results replace any columns of their names.
     """
 
     @F.arrow_udf("lang string, score double")

@@ -102,7 +102,8 @@ def mix_sources(
     Returns:
         One row per use of a document, with its source's exact ``weight``, the ``epoch`` from 0, and
         its ``block`` with ``release``, ``deadline`` and ``slot``. The mix is to be read in the
-        order of ``slot`` and then ``offset``, the document's place within the block.
+        order of ``slot`` and then ``offset``, the document's place within the block. The results
+        replace any columns of their names, a null text counts as empty, and no rows give no rows.
     """
     if min(temperature, block_bytes, max_epochs, resolution) <= 0:
         raise ValueError("temperature, block_bytes, max_epochs and resolution must be positive")

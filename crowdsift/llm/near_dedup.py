@@ -192,7 +192,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity | None = None
     A class holds the documents that are linked, directly or through others. Its first by ``doc_id``
     is kept and lends the class its id, which is null only if no member has one. Texts with the same
     words, apart from case, are always in one class, and so are all null and blank ones. Of repeated
-    rows one is kept. Texts shorter than a shingle are linked only to their equals.
+    rows one is kept. Texts shorter than a shingle are linked only to their equals, and long
+    ones are aligned whole. The results replace any columns of their names; no rows give no rows.
     """
     similarity = similarity or Similarity()
     texts = docs.select(*document_key(), "doc_id", text_of().alias("text"))

@@ -57,7 +57,8 @@ def pack_documents(
 
     A document gives as many sequences of ``max_length`` as it fills, then one for each binary digit
     of the rest, longest first. A null or empty text gives one sequence, of the end id. Repeated
-    rows each give their own.
+    rows each give their own, null ids come last, and no rows give no rows. Only ``doc_id`` and
+    ``text`` are read.
 
     Returns:
         One row per sequence: its ``doc_id``, its ``start`` among that document's ``doc_tokens``,

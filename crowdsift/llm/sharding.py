@@ -52,7 +52,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both counted from 0 without gaps.
 
     The shards' row counts differ by one at most. Rows with the same or no id are ordered by a hash
-    of their text, and repeated rows each get a place of their own.
+    of their text, and repeated rows each get a place of their own. The length of a text, or its
+    absence, plays no part. The results replace any columns of their names; no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

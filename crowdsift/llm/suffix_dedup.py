@@ -244,7 +244,8 @@ def remove_repeats(
 
     Returns:
         Every row, with the merged byte spans that were ``removed`` and the ``kept_bytes``. ``text``
-        becomes those bytes, less any character that a cut went through.
+        becomes those bytes, less any character that a cut went through. The results replace any
+        columns of their names, and an empty table gives no rows.
     """
     if not MIN_DEPTH <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be from {MIN_DEPTH} to {MAX_DEPTH}")

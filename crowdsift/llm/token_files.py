@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, path: str) -> Non
 
     ``path`` is a new folder in storage that both Spark and PyArrow reach from every executor. A
     null or empty text is the end id alone, null ids come last, and repeated rows are all written.
-    An empty table gives an empty manifest.
+    An empty table gives an empty manifest. Only ``doc_id`` and ``text`` are read.
     """
     folder = Folder(docs.sparkSession, path)
     folder.make("")
