@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,11 @@ _ALL_LETTERS = r"\A[\p{L}\p{M}]+\z"
 _SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # Listed one by one, these are matched by a table, many times faster than by their property.
 _LATIN_SMALL_OR_BLANK = "[ abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ]+"
-_RARER_CLASSES = (
-    r"[\s\p{Z}]",
-    r"[\p{Lu}\p{Lt}]",
-    r"\p{N}+",  # A number counts once, or one long one would condemn a short text.
-    r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}。、，]""",
-)
-_CLASS_COUNT = len(_RARER_CLASSES) + 2
+_PUNCTUATION = r"""[.,;:?'"()«»\-\u2010-\u201f、。，]+"""
+_CAPITALS = r"\p{Lu}+"
+_SPACES = r"[\s\p{Z}]+"
+_NUMBERS = r"\p{N}+"
+_CLASS_COUNT = 6
 
 # The counts and the rule on length and repetition, as plain DuckDB SQL over unique ids.
 BASE_COUNTS_SQL = r"""
@@ -111,21 +110,38 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """Small letters, white space, capitals, numbers, sentence punctuation and symbols."""
+    """Blanks, small letters, sentence punctuation, capitals, numbers and symbols.
+
+    Each class is counted by taking it away, so that the next pattern has less to read. A number
+    counts once, or one long one would condemn a short text. Other white space does not count.
+    """
+
+    def peeled(rest: Column, patterns: list[str]) -> Column:
+        if not patterns:
+            symbols = F.regexp_replace(F.regexp_replace(rest, _SPACES, ""), _NUMBERS, "")
+            return F.array(F.regexp_count(rest, F.lit(_NUMBERS)), F.length(symbols))
 
-    def counts(rest: Column) -> Column:
-        blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        spaces, *others = [F.regexp_count(rest, F.lit(kind)) for kind in _RARER_CLASSES]
-        symbols = F.length(F.regexp_replace(rest, "|".join(_RARER_CLASSES), ""))
-        return F.array(F.length(text) - F.length(rest) - blanks, blanks + spaces, *others, symbols)
+        def with_later(left: Column) -> Column:
+            return F.concat(F.array(F.length(rest) - F.length(left)), peeled(left, patterns[1:]))
+
+        return bind(F.regexp_replace(rest, patterns[0], ""), with_later)
+
+    def counts(blanks: Column, rest: Column) -> Column:
+        commonest = F.array(blanks, F.length(text) - F.length(rest) - blanks)
+        return F.concat(commonest, peeled(rest, [_PUNCTUATION, _CAPITALS]))
 
-    # Small letters and blanks are most of a text. The other patterns see only the rest.
     uncommon = F.regexp_replace(text, _LATIN_SMALL_OR_BLANK, "")
-    return bind(F.regexp_replace(uncommon, _SMALL_LETTERS, ""), counts)
+    uncommon = F.regexp_replace(uncommon, _SMALL_LETTERS, "")
+    blank_count = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return bind(blank_count, lambda blanks: bind(uncommon, partial(counts, blanks)))
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    # Most texts have no white space but blanks and line feeds, and then need no slow pattern.
+    has_other = reduce(or_, [text.contains(space) for space in "\t\x0b\x0c\r"])
+    blanked = F.when(has_other, F.regexp_replace(text, r"[\x09-\x0D]", " "))
+    blanked = blanked.otherwise(F.replace(text, F.lit("\n"), F.lit(" ")))
+    return F.array_remove(F.split(blanked, " "), "")
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -143,17 +159,15 @@ def _word_counts(words: Column, common: Column) -> Column:
     return bind(ranked, lambda ranks: bind(F.array_remove(ranks, 0), lambda f: counts(ranks, f)))
 
 
-def _not_alone(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items that share their key with another. They must sort by that key first."""
-
-    def beside_equal(ordered: Column) -> Column:
-        def has_twin(item: Column, i: Column) -> Column:
-            before, after = (key(F.get(ordered, i + step)) for step in (-1, 1))
-            return (key(item) == before) | (key(item) == after)
+def _not_alone(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The items that are ``alike`` to a neighbour in sorted order, some of them twice."""
 
-        return F.filter(ordered, has_twin)
+    def twins(ordered: Column) -> Column:
+        following = F.slice(ordered, 2, F.size(ordered))
+        pairs = F.zip_with(ordered, following, lambda a, b: F.when(alike(a, b), F.array(a, b)))
+        return F.flatten(F.array_compact(pairs))
 
-    return bind(F.sort_array(items), beside_equal)
+    return bind(F.sort_array(items), twins)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -172,8 +186,9 @@ def _repeat_words(words: Column) -> Column:
 
     starts = F.sequence(F.lit(0), F.size(words) - 3)
     packed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*run(start)), 32) + start)
-    suspects = _not_alone(packed, lambda value: F.shiftright(value, 32))
-    repeats = _not_alone(F.transform(suspects, spelled_out), lambda suspect: suspect.run)
+    suspects = _not_alone(packed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    spelled = F.transform(F.array_distinct(suspects), spelled_out)
+    repeats = _not_alone(spelled, lambda a, b: a.run == b.run)
     covered = F.flatten(F.transform(repeats, lambda r: F.array(r.start, r.start + 1, r.start + 2)))
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
@@ -194,14 +209,14 @@ def _as_shares(counts: Column) -> Column:
 
 
 def language_references(
-    docs: DataFrame, common_words: int = 24, min_documents: int = 10
+    docs: DataFrame, common_words: int = 24, max_letters: int = 5, min_documents: int = 10
 ) -> DataFrame:
     """What is usual in each ``lang`` with enough documents, measured on the whole of ``docs``.
 
     ``classes`` holds the median share of each character class, which junk in the corpus does not
-    move. ``words`` are the commonest that are all letters, with ``word_shares`` for them and for
-    all others; texts that only repeat a few words do not count there. The row without a language
-    has the classes of all texts.
+    move. ``words`` are the function words: the commonest of up to ``max_letters`` letters. They
+    come with ``word_shares`` for each and for all others, to which texts that only repeat a few
+    words do not add. The row without a language has the classes of all texts.
     """
     texts = docs.where("text != ''").select("lang", text_of().alias("text"))
 
@@ -223,7 +238,7 @@ def language_references(
     uses = (
         texts.where(F.isnotnull("lang"))
         .select("lang", F.explode(bind(_words(F.col("text")), if_varied)).alias("word"))
-        .groupBy("lang", "word")
+        .groupBy("lang", F.when(F.length("word") <= max_letters, F.col("word")).alias("word"))
         .agg(F.count("*").alias("uses"))
     )
     # Tied to the count, or the optimizer would test every use instead of every recurring word.
