@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdsift.functions.sharing import computed_once
 from crowdsift.llm.corpus import text_of
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -265,6 +266,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def main_texts(htmls: pa.Array) -> pa.Array:
         return pa.array((_main_text(html.as_py()) for html in htmls), pa.string(), size=len(htmls))
 
-    return pages.withColumn("text", main_texts(text_of("html"))).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    extracted = pages.withColumn("text", computed_once(main_texts(text_of("html"))))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -16,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdsift.functions.sharing import computed_once
 from crowdsift.llm.corpus import carried, restored, text_of
 from crowdsift.operators.skew import broadcast_if_small
 
@@ -191,6 +192,6 @@ def identify_languages(docs: DataFrame, network: ByteConvNet) -> DataFrame:
     verdict = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if network.languages:
         verdict = F.when(text_of().rlike(_LETTER), likeliest(text_of())).otherwise(verdict)
-    rows = carried(docs, verdict.alias("verdict"))
+    rows = carried(docs, computed_once(verdict).alias("verdict"))
     named = rows.withColumns({"lang_pred": F.col("verdict.lang"), "score": F.col("verdict.score")})
     return restored(named, "lang_pred", "score")

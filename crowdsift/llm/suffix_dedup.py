@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from crowdsift.functions.sharing import computed_once
 from crowdsift.llm.corpus import KEY, bytes_of, carried, document_key, restored, settle
 from crowdsift.llm.suffix_arrays import (
     MAX_DEPTH,
@@ -260,5 +261,5 @@ def remove_repeats(
         "removed": F.coalesce("left.removed", F.array()),
     }
     rows = carried(docs, *document_key()).join(found, KEY, "left")
-    rows = rows.withColumn("left", _remainder(data, F.col("spans"))).withColumns(results)
-    return restored(rows, *results)
+    rows = rows.withColumn("left", computed_once(_remainder(data, F.col("spans"))))
+    return restored(rows.withColumns(results), *results)
