@@ -268,7 +268,8 @@ def assess_quality(
     half of their words in repeated runs of three. The others are kept unless a distance exceeds its
     limit. ``references`` come from ``language_references``, by default of ``docs`` themselves. A
     document whose language is null or has none is held to the character classes of all languages,
-    and its ``word_distance`` is null.
+    and its ``word_distance`` is null. Repeated rows each count and get the same verdict. The
+    results replace any columns of their names; no rows give no rows.
     """
     references = language_references(docs) if references is None else references
     overall = references.where(F.isnull("lang")).select("classes").first()
