@@ -365,7 +365,8 @@ class EarlyScores(RequestFeedJob):
 
     def update(self, arrivals: DataFrame, batch: int) -> None:
         tick = plus_seconds(floor_time("received_at", TICK_SECONDS), TICK_SECONDS)
-        requests = arrivals.select(*self.requests.columns, tick.alias("tick"))
+        stamped = F.isnotnull("received_at")
+        requests = arrivals.where(stamped).select(*self.requests.columns, tick.alias("tick"))
         first, last = requests.agg(*[F.unix_seconds(end("tick")) for end in (F.min, F.max)]).first()
         if first is None:
             return
@@ -374,7 +375,7 @@ class EarlyScores(RequestFeedJob):
             features = features_by_tick(requests)
         else:
             touched = self._touched(requests, known)
-            history = self.requests.read_beside(touched, before=batch)
+            history = self.requests.read_beside(touched, before=batch).where(stamped)
             anew = touched.where("NOT resumes").select(*SESSION_WINDOW)
             redone = materialize(of_groups(history, broadcast_if_small(anew)))
             # The ticks before this batch's first keep their scores, so they can count as one.
