@@ -21,7 +21,6 @@ from crowdsift.functions.times import FIVE_MINUTES
 from crowdsift.operators.features import (
     FEATURES,
     SESSION,
-    SLICE_SECONDS,
     STANDARD,
     TALLIES,
     as_one_slice,
@@ -33,6 +32,7 @@ from crowdsift.operators.features import (
 )
 from crowdsift.operators.ordered import rows_so_far
 from crowdsift.operators.skew import broadcast_if_small
+from crowdsift.runtime import materialize
 
 SUMMARY_TYPE = (
     "struct<requests bigint, timed_requests bigint, failures bigint, ttfb_sum double, "
@@ -133,9 +133,12 @@ def _slices_by_tick(observed: DataFrame) -> DataFrame:
         earliest("ja4").alias("ja4"),
         earliest("asn").alias("asn"),
     )
-    last_slice = F.col("start") + FIVE_MINUTES - SLICE_SECONDS
-    every_slice = F.sequence("start", last_slice, F.lit(SLICE_SECONDS).cast("bigint"))
-    wanted = _ticks(observed).withColumn("slice", F.explode(every_slice))
+    wanted = (
+        observed.groupBy(*_WINDOW)
+        .agg(F.collect_set("slice").alias("slice"), F.collect_set("tick").alias("tick"))
+        .withColumn("slice", F.explode("slice"))
+        .withColumn("tick", F.explode("tick"))
+    )
     merges = {
         F.sum: [*TALLIES, "gap_squares", "bitrate_changes"],
         F.min: ["first_time", "first_bitrate", "ja4", "asn"],
@@ -215,7 +218,7 @@ def features_by_tick(
     whose ``requests`` here are later in time and no earlier in tick. Their old requests are then
     only searched, in ``history``, for the segments and referrers that have come again.
     """
-    observed, merged = _observed(requests), as_one_slice()
+    observed, merged = materialize(_observed(requests)), as_one_slice()
     slices, sighted = _slices_by_tick(observed), sightings(observed)
     totals = observed.select(*_WINDOW).limit(0)
     if resumed is not None:

@@ -377,7 +377,7 @@ class EarlyScores(RequestFeedJob):
             touched = self._touched(requests, known)
             history = self.requests.read_beside(touched, before=batch).where(stamped)
             anew = touched.where("NOT resumes").select(*SESSION_WINDOW)
-            redone = materialize(of_groups(history, broadcast_if_small(anew)))
+            redone = of_groups(history, broadcast_if_small(anew))
             # The ticks before this batch's first keep their scores, so they can count as one.
             requests = requests.unionByName(redone.withColumn("tick", F.greatest(tick, settled)))
             features = features_by_tick(requests, touched.where("resumes"), history)
