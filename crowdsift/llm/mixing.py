@@ -4,6 +4,10 @@ Each source is a stream of equal blocks. With weight ``w``, its block ``j`` is r
 ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``, and every slot goes to the released
 block with the earliest deadline (Baruah et al., "Proportionate Progress", 1996). After any number
 of slots, every source is then less than one block from its share.
+
+The schedule repeats, and its period does not grow with the number of sources. Those that are too
+light for one slot per period form teams of about equal weight. A team is scheduled like one source
+and its members take turns, which still puts each of their blocks between release and deadline.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from crowdsift.operators.ordered import running
 from crowdsift.operators.skew import broadcast_if_small
 from crowdsift.runtime import materialize
 
+_TEAMS_PER_DOUBLING = 4
+_LIGHT = 1 - 1e-9  # Under one slot per period, by more than binary fractions could explain.
+
 
 def _release(block: Column, share: Column, period: Column) -> Column:
     return div(block * period, share)
@@ -49,17 +56,39 @@ def _earliest_deadline_first(shares: Column, period: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), period - 1), start, serve, lambda state: state.turns)
 
 
+def _in_drawn_order(rows: DataFrame, key: str, sizes: Column) -> DataFrame:
+    """Lay each key's rows end to end by their ``draw``, and add where each has its ``start``."""
+    # Leading bits of the draw cut even the largest key into several stretches per task.
+    bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
+    stretch = F.shiftright("draw", 64 - bits)
+    laid = running(rows, [key], ["draw", "source"], {"end": (F.sum, sizes)}, bucket=stretch)
+    return laid.withColumn("start", F.col("end") - sizes)
+
+
+def _team(quota: Column) -> Column:
+    """A source's team: one of its own if its ``quota`` of slots per period is at least 1."""
+    grade = F.when(quota < _LIGHT, F.round(F.log2("weight") * _TEAMS_PER_DOUBLING).cast("int"))
+    return F.struct(grade.alias("grade"), F.when(grade.isNull(), F.col("source")).alias("source"))
+
+
 def _timetable(sources: DataFrame) -> DataFrame:
-    """Add the ``period`` after which the schedule repeats, and each source's ``slots`` in it."""
-    listed = sources.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sources"))
-    shares = F.col("sources.share")
+    """Each team's ``seats``, and its ``share`` and ``slots`` of the schedule's ``period``.
+
+    There is at most one team for each slot of the resolution and for each grade of weight.
+    """
+    share = F.greatest(F.round(F.sum(F.col("quota").cast("decimal(28,18)"))), F.lit(1))
+    teams = sources.groupBy("team").agg(
+        F.count("*").alias("seats"), share.cast("bigint").alias("share")
+    )
+    listed = teams.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("teams"))
+    shares = F.col("teams.share")
     period = F.aggregate(shares, F.lit(0).cast("bigint"), lambda total, share: total + share)
     turns = bind(shares, lambda s: bind(period, lambda p: _earliest_deadline_first(s, p)))
-    slots = listed.where(F.size("sources") > 0).select(
-        "sources", period.alias("period"), F.posexplode(turns).alias("slot", "turn")
+    slots = listed.where(F.size("teams") > 0).select(
+        "teams", period.alias("period"), F.posexplode(turns).alias("slot", "turn")
     )
     return (
-        slots.groupBy(F.col("sources")[F.col("turn")].alias("owner"), "period")
+        slots.groupBy(F.col("teams")[F.col("turn")].alias("owner"), "period")
         .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
         .select("owner.*", "period", "slots")
     )
@@ -96,8 +125,8 @@ def mix_sources(
             to the power ``1 / temperature``, which lifts the small ones.
         slots: the length of the mix in blocks; by default that of all its sources together.
         max_epochs: how often a source may be read. After that its slots stay empty.
-        resolution: weights become whole multiples of about ``1 / resolution``. More sources than
-            that are refused.
+        resolution: weights become whole multiples of about ``1 / resolution``. Any number of
+            lighter sources share such a multiple with those within a fifth of their weight.
 
     Returns:
         One row per use of a document, with its source's exact ``weight``, the ``epoch`` from 0, and
@@ -120,34 +149,34 @@ def mix_sources(
         .withColumns({"blocks": div(F.col("size") - 1, block_bytes) + 1, "weight": weight})
         .where("weight > 0")
     )
-    totals = sources.agg(F.count("*"), F.sum("weight"), F.sum("blocks"))
-    count, total_weight, blocks = totals.first()
-    if count > resolution:
-        raise ValueError(f"{count} sources need a resolution of at least that; or group them")
-    whole = F.round(F.col("weight") * (resolution / (total_weight or 1))).cast("bigint")
-    shares = sources.select(
-        F.col("source").alias("name"), "blocks", F.greatest(whole, F.lit(1)).alias("share")
+    total_weight, blocks = sources.agg(F.sum("weight"), F.sum("blocks")).first()
+    quota = F.col("weight") * (resolution / (total_weight or 1))
+    sources = sources.withColumns(
+        {"quota": quota, "team": _team(quota), "draw": F.xxhash64(F.lit(seed), "source")}
+    )
+    seated = _in_drawn_order(sources, "team", F.lit(1)).select(
+        F.col("source").alias("name"), "blocks", "team", F.col("start").alias("seat")
     )
 
-    # Leading bits of the draw cut even the largest source into several stretches per task.
-    bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
-    stretch = F.shiftright("draw", 64 - bits)
-    queued = running(rows, ["source"], ["draw"], {"end": (F.sum, "size")}, bucket=stretch)
-
-    start = F.col("end") - F.col("size")
-    block, share, period = F.col("block"), F.col("share"), F.col("period")
+    start, block, turn = F.col("start"), F.col("block"), F.col("turn")
+    share, period, seats = F.col("share"), F.col("period"), F.col("seats")
     timing = {
-        "weight": share / period,
-        "release": _release(block, share, period),
-        "deadline": _deadline(block, share, period),
-        "slot": div(block, share) * period + F.col("slots")[(block % share).cast("int")],
+        "weight": share / (period * seats),
+        "release": _release(block, share, period * seats),
+        "deadline": _deadline(block, share, period * seats),
+        "slot": div(turn, share) * period + F.col("slots")[(turn % share).cast("int")],
         "offset": start % block_bytes,
     }
+    length = F.lit(blocks if slots is None else slots)
     mixed = (
-        queued.join(broadcast_if_small(_timetable(shares)), F.expr("source <=> name"))
+        _in_drawn_order(rows, "source", F.col("size"))
+        .join(broadcast_if_small(seated), F.expr("source <=> name"))
+        .join(broadcast_if_small(_timetable(sources)), "team")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", F.col("epoch") * F.col("blocks") + div(start, block_bytes))
+        .withColumn("turn", block * seats + F.col("seat"))
+        .where(turn < length)
         .withColumns(timing)
-        .where(F.col("slot") < F.lit(blocks if slots is None else slots))
+        .where(F.col("slot") < length)
     )
     return restored(mixed, "epoch", "block", *timing)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from math import ceil, floor
 
 import pytest
@@ -61,6 +62,19 @@ def test_default_weights_temper_a_hot_source_and_do_not_depend_on_the_layout(spa
     assert sorted(sizes / sizes.sum()) == pytest.approx([0.2, 0.2, 0.6], abs=0.01)
 
 
-def test_more_sources_than_the_resolution_are_refused(spark):
-    with pytest.raises(ValueError, match="3 sources"):
-        mix_sources(one_block_each(spark, a=1, b=1, c=1), resolution=2)
+def test_more_sources_than_the_resolution_each_stay_within_a_block_of_their_weight(spark):
+    light = {**{f"a{i}": 0.2 for i in range(30)}, **{f"b{i}": 0.05 for i in range(79)}, None: 0.05}
+    parts = {"hot": 7, "warm": 3, **light}
+    sources = [name for name, part in parts.items() for _ in range(ceil(50 * part))]
+    docs = documents(spark, [doc(i, "123456789", source=name) for i, name in enumerate(sources)])
+    mix = partial(mix_sources, weights=parts, block_bytes=10, slots=900, resolution=20)
+    rows = records(mix(docs).orderBy("slot"))
+    assert [row["slot"] for row in rows] == list(range(900))
+    assert records(mix(docs.repartition(7)).orderBy("slot")) == rows
+
+    served = Counter()
+    for elapsed, row in enumerate(rows, 1):
+        served[row["source"]] += 1
+        assert row["weight"] == pytest.approx(parts[row["source"]] / 20)
+        assert row["release"] <= row["slot"] < row["deadline"]
+        assert all(abs(served[name] - part / 20 * elapsed) < 1 for name, part in parts.items())
