@@ -33,7 +33,7 @@ from crowdsift.operators.enforcement import DECISION_TTL_SECONDS
 from crowdsift.operators.features import SESSION, SESSION_WINDOW, identified, window_features
 from crowdsift.operators.ordered import asof_join
 from crowdsift.operators.scoring import decide
-from crowdsift.operators.skew import lookup_join, top_per_key
+from crowdsift.operators.skew import lookup_join, prefilter, top_per_key
 from crowdsift.sources.tables import read_table
 
 TOP_NETWORKS = 10
@@ -82,14 +82,22 @@ def audience_count(
 ) -> DataFrame:
     """Go from the request log to each channel's real audience.
 
-    Every session is scored per five minutes and counts once, with the action of its latest window
-    that ended in the last ``hours``. Only the days that those windows touch are read.
+    Every session counts once, with the action of its latest five-minute window that ended in the
+    last ``hours``. Only the days of those hours are read, and only the latest windows are scored.
     """
     ends = report_span(as_of, hours)
     needed = Span(ends.start - timedelta(seconds=FIVE_MINUTES), ends.end)
-    features = window_features(read_table(spark, data_dir, "cdn_log", needed))
-    latest = top_per_key(features.where(ends.covers("window_end")), SESSION, [F.desc("window_end")])
-    return _audience(decide(latest), F.count("*"))
+    end = plus_seconds(floor_time("ts", FIVE_MINUTES), FIVE_MINUTES)
+    requests = (
+        identified(read_table(spark, data_dir, "cdn_log", needed))
+        .where(ends.covers(end))
+        .withColumn("session_window", F.struct(end.alias("end"), *SESSION))
+    )
+    latest = requests.groupBy(*SESSION).agg(
+        F.struct(F.max(end).alias("end"), *SESSION).alias("session_window")
+    )
+    features = window_features(prefilter(requests, latest, "session_window"))
+    return _audience(decide(features), F.count("*"))
 
 
 def channel_report(
