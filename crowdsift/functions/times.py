@@ -17,6 +17,8 @@ MINUTE = 60
 FIVE_MINUTES = 300
 HOUR = 3_600
 DAY = 86_400
+# Epoch seconds of the first and last second in the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 # Reports take their time as an argument so that they can be repeated. This one is used when the
 # caller gives none.

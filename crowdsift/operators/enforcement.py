@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdsift.functions.actions import ACTIONS, STANDARD_CUTS, Cuts
-from crowdsift.functions.times import HOUR, instant, plus_seconds
+from crowdsift.functions.times import FIRST_SECOND, HOUR, LAST_SECOND, instant, plus_seconds
 from crowdsift.operators.messages import accepted, first_missing
 from crowdsift.operators.scoring import with_reason_text
 
@@ -20,8 +20,6 @@ ORDER_SECONDS = 300
 DECISION_PRECEDENCE = ("ts", "score", "action", "model_version", "reasons")
 ORDER_PRECEDENCE = ("ts", "duration_seconds", "action", "reason", "channel_id")
 
-# Epoch seconds of the first and last second in the years 1 to 9999.
-_CALENDAR = (-62_135_596_800, 253_402_300_799)
 _AUDIT_COLUMNS = {
     "ts": "timestamp",
     "event_type": "string",
@@ -44,7 +42,7 @@ def check_orders(actions: DataFrame) -> DataFrame:
     Any action text passes, and so does a duration of zero or less, which clears the session.
     """
     timed = actions.withColumn("expires_at", plus_seconds("ts", F.col("duration_seconds")))
-    in_calendar = F.unix_seconds("expires_at").between(*_CALENDAR)
+    in_calendar = F.unix_seconds("expires_at").between(FIRST_SECOND, LAST_SECOND)
     reason = F.coalesce(
         first_missing(["session_id", *ORDER_PRECEDENCE]),
         F.when(in_calendar, None).otherwise("expiry_out_of_range"),

@@ -13,11 +13,10 @@ from crowdsift.functions import json_values
 from crowdsift.functions.actions import ACTIONS
 from crowdsift.functions.cmcd import last_value_wins
 from crowdsift.functions.text import digits, finite_number, integer, non_empty, null_if_empty
-from crowdsift.functions.times import MINUTE, floor_time, parse_iso
+from crowdsift.functions.times import LAST_SECOND, MINUTE, floor_time, parse_iso
 from crowdsift.operators.skew import top_per_key, use_all_cores
 from crowdsift.sources.schemas import LAYOUTS
 
-_LAST_SECOND_OF_9999 = 253_402_300_799
 _TELEMETRY_TYPE = "map<string,string>"
 _SIGNED_FIELDS = ("duration_seconds",)
 
@@ -143,7 +142,7 @@ def parse_decisions(messages: DataFrame) -> DataFrame:
     from_api = json_values.is_string(field["ts"])
     seconds = json_values.whole_number(field["ts"])
     time = F.when(from_api, parse_iso(json_values.string(field["ts"]))).when(
-        seconds.between(0, _LAST_SECOND_OF_9999), F.timestamp_seconds(seconds)
+        seconds.between(0, LAST_SECOND), F.timestamp_seconds(seconds)
     )
     typed = _decoded(messages, "payload", declared).select(
         *messages.columns,

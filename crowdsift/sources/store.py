@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import date, datetime
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate
 from operator import or_
 from os.path import commonprefix
 
@@ -26,7 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdsift.functions.text import ColumnOrName, column
-from crowdsift.functions.times import ALL_TIME, DAY, FIVE_MINUTES, HOUR, Span, utc, utc_day
+from crowdsift.functions.times import (
+    ALL_TIME,
+    DAY,
+    FIVE_MINUTES,
+    HOUR,
+    LAST_SECOND,
+    Span,
+    utc,
+    utc_day,
+)
 from crowdsift.operators.skew import subtract_rows, top_per_key
 from crowdsift.runtime import materialize
 from crowdsift.sources.batches import MERGED_AT_ONCE, Batch, due_for_merging, live
@@ -40,13 +49,22 @@ _REVISED = "_revised"
 _MAX_RANGES = 32
 
 
-def _within(time: Column, windows: Sequence[int]) -> Column:
-    """A filter for the numbered five-minute windows, which bridges the smallest gaps if need be."""
-    if not windows:
+def _window_number(time: ColumnOrName) -> Column:
+    return F.floor(F.unix_seconds(time) / FIVE_MINUTES)
+
+
+def _within(time: Column, runs: Sequence[tuple[int, int]]) -> Column:
+    """A filter for runs of five-minute windows, which bridges the smallest gaps if need be.
+
+    A run is given by the numbers of its first and its last window.
+    """
+    if not runs:
         return F.lit(False)
-    gaps = [(left + 1, right) for left, right in pairwise(sorted(windows)) if right > left + 1]
+    firsts, lasts = zip(*sorted(runs), strict=True)
+    neighbours = zip(accumulate(lasts, max), firsts[1:], strict=False)
+    gaps = [(left + 1, right) for left, right in neighbours if right > left + 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
-    edges = sorted([min(windows), max(windows) + 1, *(edge for gap in widest for edge in gap)])
+    edges = sorted([firsts[0], max(lasts) + 1, *(edge for gap in widest for edge in gap)])
     times = [F.timestamp_seconds(F.lit(edge * FIVE_MINUTES)) for edge in edges]
     ranges = zip(times[::2], times[1::2], strict=True)
     return reduce(or_, [(time >= start) & (time < end) for start, end in ranges])
@@ -131,11 +149,28 @@ class Table:
         """The stored rows in the five-minute windows that ``rows`` fall in, and at times more."""
         if self.time is None or not self._has_batches_before(before):
             return self.read(before=before)
-        window = F.floor(F.unix_seconds(self.time) / FIVE_MINUTES)
+        window = _window_number(self.time)
         touched = rows.groupBy(self._label_of(self.time)).agg(F.collect_set(window)).collect()
         periods = [f"{self._period}={label}" for label, _ in touched]
-        time, windows = column(self.time), [window for _, some in touched for window in some]
-        return self._load(periods, before, _within(time, windows) | time.isNull())
+        time, runs = column(self.time), [(window, window) for _, some in touched for window in some]
+        return self._load(periods, before, _within(time, runs) | time.isNull())
+
+    def read_during(self, stretches: DataFrame, *, before: int | None = None) -> DataFrame:
+        """The stored rows from ``start`` to ``end`` of any of the stretches, and at times more."""
+        if not self._has_batches_before(before):
+            return self.read(before=before)
+        # The labels of years with five digits would not sort as texts.
+        end = F.least(F.max("end"), F.timestamp_seconds(F.lit(LAST_SECOND)))
+        touched = (
+            stretches.where("start <= end")
+            .groupBy(_window_number("start"))
+            .agg(_window_number(end), self._label_of(F.min("start")), self._label_of(end))
+            .collect()
+        )
+        bounds = {(f"{self._period}={low}", f"{self._period}={high}") for *_, low, high in touched}
+        periods = [p for p in self._periods() if any(low <= p <= high for low, high in bounds)]
+        runs = [(first, last) for first, last, *_ in touched if first <= last]
+        return self._load(periods, before, _within(column(self.time), runs))
 
     def read_since(
         self, rows: DataFrame, time: ColumnOrName, *, before: int | None = None

@@ -148,12 +148,22 @@ class ChallengeFollowup(StreamJob):
         with cached(rows.distinct()) as distinct:
             self._match(distinct, batch)
 
+    def orders_open_at(self, answers: DataFrame, batch: int) -> DataFrame:
+        """The orders of earlier batches that end soon after an answer, or that are very long."""
+        time, never = F.col("ts"), instant(_END_OF_TIME)
+        ends = F.stack(F.lit(2), time, plus_seconds(time, _LONG_ORDER_SECONDS), never, never)
+        return self.orders.read_during(answers.select(ends.alias("start", "end")), before=batch)
+
+    def answers_during(self, orders: DataFrame, batch: int) -> DataFrame:
+        """The answers of earlier batches from about the times at which the orders were open."""
+        stretches = orders.select("issued_at", "expires_at").toDF("start", "end")
+        return self.answers.read_during(stretches, before=batch)
+
     def _match(self, rows: DataFrame, batch: int) -> None:
         new_orders = rows.where("issued_at IS NOT NULL").select(*_ORDER)
         new_answers = rows.where("issued_at IS NULL").select(*self.answers.columns)
-        unexpired = self.orders.read_since(new_answers, "ts", before=batch)
-        reopened = _of_sessions(unexpired, new_answers)
-        given = _of_sessions(self.answers.read_since(rows, "issued_at", before=batch), new_orders)
+        reopened = _of_sessions(self.orders_open_at(new_answers, batch), new_answers)
+        given = _of_sessions(self.answers_during(new_orders, batch), new_orders)
         standing = reopened.where("answered_at IS NOT NULL").selectExpr(
             "session_id", "answered_at AS ts", "outcome"
         )

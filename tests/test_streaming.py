@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from crowdsift.definitions import plain_sql
 from crowdsift.functions.times import DAY, HOUR
@@ -239,6 +240,24 @@ def test_an_answer_counts_whether_it_arrives_before_or_after_its_order(spark, tm
     assert later == {at(-20 * DAY): "pass", T: "fail"}
 
 
+def test_late_orders_and_answers_read_only_the_days_that_they_can_match(spark, tmp_path, options):
+    job, times = sessions.ChallengeFollowup(spark, options), [-60 * DAY, -30 * DAY, -HOUR, 0]
+    orders = [order(time, action="challenge") for time in times]
+    orders.append(order(-90 * DAY, action="challenge", duration_seconds=99 * DAY))
+    answers = [challenge(time + 1) for time in times]
+    job.run(add_files(tmp_path, enforcement_actions=orders, edge_challenges=answers))
+
+    late_and_new = job.result().where(F.col("issued_at").isin(at(-60 * DAY), T))
+    recalled = job.answers_during(late_and_new, batch=1)
+    assert values(recalled, "ts") == [at(-60 * DAY + 1), at(1)]
+    assert len(recalled.inputFiles()) == 2
+    assert values(job.orders_open_at(recalled, batch=1), "issued_at") == [
+        at(-90 * DAY),
+        at(-60 * DAY),
+        T,
+    ]
+
+
 def test_an_expired_order_still_keeps_an_older_one_out(spark, tmp_path, options):
     job = live_state.ActiveOrders(spark, options, T)
     job.run(add_files(tmp_path, enforcement_actions=[order(-110, duration_seconds=60)]))
