@@ -2,13 +2,14 @@
 
 Every paragraph passes points for its length and commas up to its ancestors. An element's points are
 discounted by the share of its text that lies in links, and the best container is kept together with
-the siblings that continue it.
+the siblings that continue it. A row of like boxes that each open with a byline is taken for a
+thread of comments, and passes fewer points in all than one of its boxes would alone.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 from math import inf
@@ -58,6 +59,9 @@ _TAG_POINTS = {"article": 25, "main": 10, "div": 5, "section": 5, "td": 3, "ol":
 _HINT_POINTS = 25
 # What a paragraph's points are divided by for its parent, its grandparent and so on.
 _DIVISORS = (1, 2, 6, 9, 12)
+_BOXES = ("article", "div", "li")
+_BYLINE_CHARS = 60
+_SENTENCE_ENDS = tuple(".!?。")
 
 # Every branch may end at the end of the page and none backtracks, so broken markup stays linear.
 _MARKUP = re.compile(
@@ -72,7 +76,9 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_LAYOUT_FLAG = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
+_LAYOUT_FLAG = re.compile(
+    r"\b(?:(?:has|with|without|no|tag|category)[-_]\S+|comments[-_](?:open|closed))"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -92,7 +98,10 @@ class _Element:
     in_link: bool = False
     dropped: bool = False
     headline_depth: float = inf
+    has_heading: bool = False
     has_landmark: bool = False
+    levels: int = 0  # How deep the blocks that hold text are nested within it.
+    thread: int = 0  # The number of boxes in the thread that it lies in.
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -168,8 +177,9 @@ def _parse(html: str) -> tuple[list[_Element], list[_Block]]:
 
 def _add_up(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in elements:
-        element.chars = element.link_chars = 0
+        element.chars = element.link_chars = element.levels = 0
         element.headline_depth = 0 if element.tag == "h1" and not element.dropped else inf
+        element.has_heading = element.tag in _HEADINGS
         element.has_landmark = element.tag in _LANDMARKS
     for block in blocks:
         for element, text in block:
@@ -181,28 +191,84 @@ def _add_up(elements: list[_Element], blocks: list[_Block]) -> None:
         parent.chars += element.chars
         parent.link_chars += element.link_chars
         parent.headline_depth = min(parent.headline_depth, element.headline_depth + 1)
+        parent.has_heading |= element.has_heading
         parent.has_landmark |= element.has_landmark
+        if element.chars:
+            parent.levels = max(parent.levels, element.levels + (element.tag in _BLOCKS))
+
+
+def _around_the_story(elements: list[_Element]) -> set[_Element]:
+    """What encloses the ``main`` element or the first headline of a story, whatever it is named."""
+    mains = (each for each in elements if each.tag == "main")
+    headlines = (e for e in elements if e.tag == "h1" and e.in_story and not e.link_chars)
+    enclosing = set()
+    for element in (next(mains, None), next(headlines, None)):
+        while element:
+            enclosing.add(element)
+            element = element.parent
+    return {element for element in enclosing if element.tag != "aside"}
 
 
 def _is_furniture(element: _Element, page: _Element) -> bool:
     """Whether it is marked as no part of an article, and is not merely wrapped around one."""
     if element.tag == "header" or "header" in element.words:
-        marked = not (element.has_headline and element.in_story)
+        marked = not (element.has_heading and element.in_story)
+    elif element.tag == "form":
+        marked = element.chars < page.chars
     else:
         named = element.tag not in _HEADINGS and element.words & _FURNITURE_WORDS
         marked = element.tag in _FURNITURE_TAGS or bool(named)
-    # Reader comments are often ``article`` elements themselves.
+    # Reader comments are often ``article`` elements themselves, also within the one they are on.
+    if element.tag == "article" and (outer := element.parent.article) and outer.has_headline:
+        marked |= not element.has_heading and 2 * element.chars <= outer.chars
     holds_article = element.has_landmark and not element.words & _COMMENT_WORDS
     holds_most = 2 * (element.chars - element.link_chars) > page.chars - page.link_chars
     return marked and not (holds_most and (holds_article or element.has_headline))
 
 
+def _is_byline(runs: _Block) -> bool:
+    """Whether a block is a short label, and neither a heading nor a plain paragraph."""
+    opener = runs[0][0]
+    return (
+        opener.tag != "p"
+        and opener.block.tag not in _HEADINGS
+        and sum(len(text) for _, text in runs) <= _BYLINE_CHARS
+        and not runs[-1][1].endswith(_SENTENCE_ENDS)
+    )
+
+
+def _mark_threads(elements: list[_Element], blocks: list[_Block]) -> None:
+    opened, signed = set(), defaultdict(list)
+    for block in blocks:
+        runs = [(element, text.strip()) for element, text in block if text.strip()]
+        box, is_byline = (runs[0][0], _is_byline(runs)) if runs else (None, False)
+        chars = sum(len(text) for _, text in runs)
+        while box and box not in opened:
+            opened.add(box)
+            if is_byline and box.tag in _BOXES and box.chars > chars and not box.has_headline:
+                signed[box.parent, box.tag, box.classes, runs[0][0].tag].append(box)
+            box = box.parent
+    for boxes in signed.values():
+        if len(prose := [box for box in boxes if box.link_density < 0.5]) > 1:
+            for box in prose:
+                box.thread = len(prose)
+    for element in elements[1:]:
+        element.thread = max(element.thread, element.parent.thread)
+
+
+def _is_paragraph(holder: _Element, block: _Block) -> bool:
+    """A ``div`` is one too if it holds just this block, among siblings that are as plain."""
+    if holder.tag == "div" and holder.parent.levels == 1 and not holder.words & _CONTENT_WORDS:
+        return holder.chars == sum(len(text.strip()) for _, text in block)
+    return holder.tag in _PARAGRAPHS
+
+
 def _pass_points(block: _Block) -> None:
     text = " ".join("".join(text for element, text in block if not element.in_link).split())
     commas = sum(map(text.count, ",，、،"))
-    points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + commas
     holder = block[0][0].block
-    ancestor = holder.parent if holder.tag in _PARAGRAPHS else holder
+    points = (min(len(text) / 25, 1) + min(len(text) / 100, 3) + commas) / max(2 * holder.thread, 1)
+    ancestor = holder.parent if _is_paragraph(holder, block) else holder
     ancestor.own_points += points
     for divisor in _DIVISORS:
         if ancestor is None:
@@ -217,7 +283,7 @@ def _continues(sibling: _Element, best: _Element, best_score: float) -> bool:
     return sibling.link_density < 0.25 and (
         sibling.tag in _PARAGRAPHS
         or sibling.has_headline
-        or (alike and (bool(best.classes) or best.tag == "section"))
+        or (alike and (bool(best.classes or best.thread) or best.tag == "section"))
         or sibling.own_points >= max(5, best_score / 4)
     )
 
@@ -225,10 +291,14 @@ def _continues(sibling: _Element, best: _Element, best_score: float) -> bool:
 def _main_text(html: str) -> str:
     elements, blocks = _parse(html)
     _add_up(elements, blocks)
+    spared = _around_the_story(elements)
     for element in elements[1:]:
-        element.dropped |= element.parent.dropped or _is_furniture(element, elements[0])
+        element.dropped |= element.parent.dropped or (
+            element not in spared and _is_furniture(element, elements[0])
+        )
     blocks = [left for block in blocks if (left := [run for run in block if not run[0].dropped])]
     _add_up(elements, blocks)
+    _mark_threads(elements, blocks)
     for block in blocks:
         _pass_points(block)
     for element in reversed(elements[1:]):

@@ -1,5 +1,7 @@
 """The article is found in many layouts, and nothing of it is lost. All pages are made up."""
 
+from random import Random
+
 import pyarrow as pa
 import pytest
 
@@ -11,6 +13,7 @@ A, B, C, NOISE = (prose(name, 40) for name in "abcn")
 STORY = f"<p>{A}</p><p>{B}</p>"
 LINKS = "".join(f'<li><a href="/{i}">Section number {i}</a>' for i in range(8))
 COMMENTS = "".join(f"<div><b>Reader {i}</b><p>{prose(i, 30)}</p></div>" for i in range(6))
+REPLIES = "".join(f'<div class="c"><a href="/u">R{i}</a><p>{prose(i)}</p></div>' for i in range(50))
 
 CASES = {
     "null": (None, []),
@@ -44,6 +47,41 @@ CASES = {
         f'<article><p>{A}</p></article><div class="comments"><article>{COMMENTS}</article></div>',
         [A],
     ),
+    "comments within the article": (
+        f"<article><h1>Title</h1>{STORY}{f'<article><p>{NOISE}</p></article>' * 4}</article>",
+        ["Title", A, B],
+    ),
+    "a long thread without names": (
+        f"<div><h1>Title</h1><p>{A}</p></div><div><h3>Replies</h3>{REPLIES}</div>",
+        ["Title", A],
+    ),
+    "a long thread beside an article": (f"<article><p>{A}</p></article><div>{REPLIES}</div>", [A]),
+    "sections with bold lines as headings": (
+        f"<div><div><b>One</b>{STORY * 9}</div><div><b>Two</b><p>End.</p></div></div>",
+        ["One", *[A, B] * 9, "Two", "End."],
+    ),
+    "a short article in a wrapper named after the sidebar": (
+        f'<div class="content-sidebar-wrap"><main><p>{A}</p></main><aside>{NOISE}</aside></div>'
+        f'<div id="comments">{COMMENTS}</div>',
+        [A],
+    ),
+    "an article that allows comments": (
+        f'<div class="post comments-open"><p>{A}</p></div><div id="comments">{COMMENTS}</div>',
+        [A],
+    ),
+    "headers with lesser headings": (
+        f"<header><h1>Site</h1></header><article><header><h2>Title</h2></header><p>{A}</p>"
+        f"<section><header><h3>Part</h3></header><p>{B}</p></section></article>",
+        ["Title", A, "Part", B],
+    ),
+    "divs as paragraphs": (
+        f"<div><ul>{LINKS}</ul></div><div><div>Title</div><div>{A * 9}</div><div>End.</div></div>",
+        ["Title", A * 9, "End."],
+    ),
+    "a form around a page without a headline": (
+        f"<form><div><ul>{LINKS}</ul></div><div>{STORY}</div></form>",
+        [A, B],
+    ),
     "siblings continue the best": (
         f'<div><h2>Title</h2><p>Lead.</p><div class="x">{STORY}</div><div>Buy now</div>'
         f'<div class="x"><p>Short end.</p></div><div><p>{C}</p></div></div>',
@@ -87,3 +125,15 @@ def extracted(spark):
 def test_main_text(extracted, name):
     expected = "\n\n".join(CASES[name][1])
     assert (extracted[name]["text"], extracted[name]["n_chars"]) == (expected, len(expected))
+
+
+def test_any_tag_soup_gives_words_of_the_page_in_their_order(spark):
+    random, names = Random(1), "div p a b h1 h2 li ul td article main header form aside".split()
+    tags = [*(f"<{end}{name}>" for name in names for end in ("", "/")), "<a href=/>", "<br>", " "]
+    pages = [
+        "".join(random.choice(tags) if random.random() < 0.7 else f" {n} " for n in range(60))
+        for _ in range(3_000)
+    ]
+    for row in records(extract_main_text(spark.createDataFrame(pa.table({"html": pages})))):
+        numbers = [int(word) for word in row["text"].split()]
+        assert numbers == sorted(set(numbers)) and all(f" {n} " in row["html"] for n in numbers)
