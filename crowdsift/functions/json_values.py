@@ -18,6 +18,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = secrets.token_hex(8)
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _NUMBER_THAT_IS_REWRITTEN = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
+_REWRITTEN_NUMBER = r"\d\.\d|Infinity|\b0\b"
 
 
 def json_object(text: ColumnOrName, fields: str) -> Column:
@@ -40,11 +41,12 @@ def as_written(text: ColumnOrName, field: str, decoded: Column) -> Column:
     """A ``field`` of a JSON text that was ``decoded`` as a map of texts, with numbers as written.
 
     Spark turns a bare ``1.50`` into ``1.5``. So the few texts with such a number are decoded once
-    more, with their numbers in quotes.
+    more, with their numbers in quotes. The short decoded values rule out most texts unread.
     """
     quoted = F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
     again = F.from_json(quoted, f"{field} map<string,string>")[field]
-    affected = decoded.isNotNull() & F.rlike(text, F.lit(_NUMBER_THAT_IS_REWRITTEN))
+    suspect = F.array_join(F.map_values(decoded), " ").rlike(_REWRITTEN_NUMBER)
+    affected = suspect.eqNullSafe(True) & F.rlike(text, F.lit(_NUMBER_THAT_IS_REWRITTEN))
     return F.when(affected, again).otherwise(decoded)
 
 

@@ -347,6 +347,8 @@ CASES = {
                 message(1, REQUEST_TEXT + "},null] made-up junk"),
                 message(2, REQUEST_TEXT + ',"cmcd":{"br": 1.50,"bl":12345678.50,"sid":"\\" 1.0"}}'),
                 message(3, REQUEST_TEXT + ',"cmcd":{"br":-0,"bl":1E3,"sid":7}}'),
+                message(4, REQUEST_TEXT + ',"cmcd":{"br":-0,"bl":null}}'),
+                message(5, REQUEST_TEXT + ',"cmcd":{"bl":1e999}}'),
             ]
         },
         "msg_id reject_reason cmcd_br cmcd_bl cmcd_sid",
@@ -354,6 +356,8 @@ CASES = {
             (1, "malformed", None, None, None),
             (2, None, "1.50", "12345678.50", '" 1.0'),
             (3, None, "-0", "1E3", "7"),
+            (4, None, "-0", None, None),
+            (5, None, None, "1e999", None),
         ],
     ),
     "feed_health_alerts": Case(
