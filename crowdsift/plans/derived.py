@@ -3,6 +3,8 @@
 The data folder here is one that loading and streaming jobs had as their output. Each of their
 tables that it holds is copied to the same place under ``output``, with only its current rows, so
 that nothing lingers in a replaced batch. The source is left for its owner to dispose of.
+
+Enforcement orders and the snapshots of what is in force are neither cleaned nor copied.
 """
 
 from __future__ import annotations
@@ -23,11 +25,17 @@ from crowdsift.runtime import output_folder
 from crowdsift.sources.outputs import beacon_quarantine, player_event_table, quarantine
 from crowdsift.sources.store import Table
 from crowdsift.sources.tables import read_table
-from crowdsift.streaming import detection, feeds, rollups, serving
+from crowdsift.streaming import detection, feeds, rollups, serving, sessions
 from crowdsift.streaming.job import StreamOptions
 
 _ROLLUPS = ("viewer_5m", "channel_1h")
-_TIMES = {"quarantine": "received_at", **dict.fromkeys(_ROLLUPS, "window_start")}
+
+
+def _aged_by(kind: str, table: Table) -> str:
+    """The column that says how old a row of the table is."""
+    if kind in _ROLLUPS:
+        return "window_start" if "window_start" in table.columns else "last_activity"
+    return "received_at" if kind == "quarantine" else "ts"
 
 
 def stored_tables(spark: SparkSession, root: str) -> dict[str, list[Table]]:
@@ -44,6 +52,8 @@ def stored_tables(spark: SparkSession, root: str) -> dict[str, list[Table]]:
     early, late = detection.EarlyScores(spark, options), detection.LateEvents(spark, options)
     requests, others = feeds.RequestLoader(spark, options), feeds.FeedLoader(spark, options)
     viewers, channels = rollups.ViewerRollup(spark, options), rollups.ChannelRollup(spark, options)
+    visits, followup = sessions.Visits(spark, options), sessions.ChallengeFollowup(spark, options)
+    fed = {name: feed.table for name, feed in others.feeds.items()}
     on_feed, loaded = [*deciding, early, late], [root, others.root]
     raw_feeds = ("cdn_messages", "score_requests", "decision_messages")
     return {
@@ -58,10 +68,22 @@ def stored_tables(spark: SparkSession, root: str) -> dict[str, list[Table]]:
         "viewer_5m": [viewers.rollup],
         "channel_1h": [channels.rollup],
         "live_decisions": [job.decisions for job in deciding],
-        # Other forms of the same rows. They are cleaned too, but not counted again.
-        "viewer_5m companions": [viewers.sums],
+        # Tables that are cleaned by the same rule as another, but left out of its counts.
+        "live_requests companions": [fed["chat_events"], fed["edge_challenges"], followup.answers],
+        "viewer_5m companions": [
+            viewers.sums,
+            late.windows,
+            early.scores,
+            early.summaries,
+            visits.filed,
+            visits.growing,
+        ],
         "channel_1h companions": [channels.sums],
-        "live_decisions companions": [*[job.audit for job in deciding], reported.log],
+        "live_decisions companions": [
+            *[job.audit for job in deciding],
+            reported.log,
+            fed["decision_messages"],
+        ],
     }
 
 
@@ -109,7 +131,7 @@ def expire_stored_tables(
     """
 
     def expire(kind: str, table: Table, copy: Table) -> DataFrame:
-        time = _TIMES.get(kind, "ts")
+        time = _aged_by(kind, table)
         age = {"months": 12 * rollup_years} if kind in _ROLLUPS else {"days": event_days}
         expired = F.coalesce(F.col(time) <= instant(before(as_of, **age)), F.lit(False))
         rows, removed = write_checked_copy(table.read(), copy, expired)

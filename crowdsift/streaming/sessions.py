@@ -96,7 +96,7 @@ class Visits(StreamJob):
 
     def result(self) -> DataFrame:
         # The snapshot is written last, so both tables are complete up to its batch.
-        upcoming = max((batch.last + 1 for batch in self.growing.live_batches()[""]), default=0)
+        upcoming = 1 + max((batch.last for batch in self.growing.live_batches()[""]), default=0)
         filed = self.filed.read(before=upcoming).where("NOT replaced")
         visits = filed.unionByName(self.growing.read(before=upcoming), allowMissingColumns=True)
         latest = [F.col(name)["value"].alias(name) for name in _LATEST_OF]

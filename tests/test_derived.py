@@ -16,10 +16,23 @@ from crowdsift.plans.derived import (
 )
 from crowdsift.plans.ingest import ingest_player_events
 from crowdsift.runtime import concurrently
-from crowdsift.streaming.detection import stream_detect_viewers
+from crowdsift.streaming.detection import EarlyScores, LateEvents, stream_detect_viewers
+from crowdsift.streaming.feeds import FeedLoader
 from crowdsift.streaming.job import StreamOptions
 from crowdsift.streaming.rollups import stream_viewer_5m
-from tests.support import T, add_files, at, beacon, data_files, message, request, values
+from crowdsift.streaming.sessions import ChallengeFollowup, Visits
+from tests.support import (
+    T,
+    add_files,
+    at,
+    beacon,
+    challenge,
+    data_files,
+    decision,
+    message,
+    request,
+    values,
+)
 
 GONE, ALSO_GONE, STAYS = "session-gone", "session-gone-too", "stays"
 
@@ -100,3 +113,38 @@ def test_erased_sessions_are_in_no_cleaned_file(spark, stored, tmp_path):
         ("session-***", "challenge"),
         (STAYS, "challenge"),
     ]
+
+
+def test_cleaning_reaches_loaded_feeds_early_scores_and_visits(spark, tmp_path):
+    stored, cleaned, retained = (str(tmp_path / name) for name in ("stored", "clean", "retained"))
+    sessions, long_ago = [GONE, STAYS], -800 * DAY
+    requests = [*[request(session_id=s) for s in sessions], request(long_ago, session_id="too old")]
+    data_dir = add_files(
+        tmp_path,
+        cdn_log=requests,
+        cdn_messages=[message(n, row) for n, row in enumerate(requests)],
+        player_beacons=[beacon(viewer_id="listed", session_id=GONE)],
+        chat_events=[request(user_id="listed"), request(long_ago, user_id="too old")],
+        edge_challenges=[challenge(**row) for row in requests],
+        decision_messages=[message(n, decision(session_id=s)) for n, s in enumerate(sessions)],
+        enforcement_actions=[],
+    )
+    visits = partial(Visits, resting_batches=0)
+    kinds = (FeedLoader, EarlyScores, LateEvents, ChallengeFollowup, visits)
+    jobs = [kind(spark, StreamOptions(stored)) for kind in kinds]
+    concurrently(spark, *[partial(job.run, data_dir) for job in jobs])
+
+    viewers = spark.createDataFrame(pa.table({"viewer_id": ["listed"]}))
+    concurrently(
+        spark,
+        partial(erase_from_stored_tables, spark, stored, viewers=viewers, output=cleaned),
+        partial(expire_stored_tables, spark, stored, output=retained),
+    )
+    roots = (stored, cleaned, retained_folder(retained, T))
+    for job in jobs:
+        before, erased, expired = (content(f"{root}/{job.name}") for root in roots)
+        assert GONE in before and GONE not in erased and "listed" not in erased
+        assert "too old" in before and "too old" not in expired
+        assert STAYS in erased and STAYS in expired
+    left = visits(spark, StreamOptions(cleaned)).result()
+    assert values(left, "session_id") == [STAYS, "too old"]
