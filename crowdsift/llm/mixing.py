@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crowdsift.functions.sharing import bind
 from crowdsift.llm.corpus import bytes_of, carried, div, restored
 from crowdsift.operators.ordered import running
-from crowdsift.operators.skew import broadcast_if_small
+from crowdsift.operators.skew import broadcast_if_small, expand_copies
 from crowdsift.runtime import materialize
 
 _TEAMS_PER_DOUBLING = 4
@@ -103,6 +103,25 @@ def _given_weight(weights: Mapping[str | None, float]) -> Column:
     return F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(weight)
 
 
+def _dealt(count: Column, place: Column, places: Column) -> Column:
+    """How many of ``count`` items, dealt in turn over ``places``, go to ``place``."""
+    return div(count - place + places - 1, places)
+
+
+def _turns_within(length: int) -> Column:
+    """How many of the first ``length`` slots go to a team of the timetable."""
+    periods, rest = div(F.lit(length), F.col("period")), F.lit(length) % F.col("period")
+    return periods * F.col("share") + F.size(F.filter("slots", lambda slot: slot < rest))
+
+
+def _check_epochs(sources: DataFrame, due: Column, max_epochs: int) -> None:
+    """Refuse a limit that stops one source while another would still have blocks to give."""
+    epochs = due / F.col("blocks")
+    least, most = sources.agg(F.min(epochs), F.ceil(F.max(epochs))).first()
+    if most is not None and least < max_epochs < most:
+        raise ValueError(f"these weights and slots need {most} epochs; max_epochs is {max_epochs}")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -110,7 +129,7 @@ def mix_sources(
     temperature: float = 2.0,
     block_bytes: int = 8192,
     slots: int | None = None,
-    max_epochs: int = 4,
+    max_epochs: int | None = None,
     resolution: int = 8400,
     seed: int = 0,
 ) -> DataFrame:
@@ -118,13 +137,16 @@ def mix_sources(
 
     A source's documents are laid end to end in a seeded order, each with one byte of separator, and
     belong to the block in which they start. Sources above their weight are used in part, and those
-    below it start over. Null is a source like any other, and a repeated row one more document.
+    below it start over as often as their slots need. Null is a source like any other, and a
+    repeated row one more document.
 
     Args:
         weights: relative weights; other sources are left out. By default a source weighs its size
             to the power ``1 / temperature``, which lifts the small ones.
         slots: the length of the mix in blocks; by default that of all its sources together.
-        max_epochs: how often a source may be read. After that its slots stay empty.
+        max_epochs: how often a source may be read; by default there is no limit. A mix that needs
+            more is refused, unless ``slots`` is so large that it uses up every source. Then each
+            document comes exactly that often, whatever its weight, and the spare slots are empty.
         resolution: weights become whole multiples of about ``1 / resolution``. Any number of
             lighter sources share such a multiple with those within a fifth of their weight.
 
@@ -134,7 +156,7 @@ def mix_sources(
         order of ``slot`` and then ``offset``, the document's place within the block. The results
         replace any columns of their names, a null text counts as empty, and no rows give no rows.
     """
-    if min(temperature, block_bytes, max_epochs, resolution) <= 0:
+    if min(temperature, block_bytes, resolution, 1 if max_epochs is None else max_epochs) <= 0:
         raise ValueError("temperature, block_bytes, max_epochs and resolution must be positive")
     rows = carried(
         docs,
@@ -157,6 +179,9 @@ def mix_sources(
     seated = _in_drawn_order(sources, "team", F.lit(1)).select(
         F.col("source").alias("name"), "blocks", "team", F.col("start").alias("seat")
     )
+    turns = _turns_within((blocks or 0) if slots is None else slots)
+    seated = broadcast_if_small(seated)
+    timetable = broadcast_if_small(_timetable(sources).withColumn("turns", turns))
 
     start, block, turn = F.col("start"), F.col("block"), F.col("turn")
     share, period, seats = F.col("share"), F.col("period"), F.col("seats")
@@ -167,16 +192,21 @@ def mix_sources(
         "slot": div(turn, share) * period + F.col("slots")[(turn % share).cast("int")],
         "offset": start % block_bytes,
     }
-    length = F.lit(blocks if slots is None else slots)
-    mixed = (
+    due = _dealt(F.col("turns"), F.col("seat"), seats)
+    if max_epochs is not None:
+        _check_epochs(seated.join(timetable, "team"), due, max_epochs)
+        due = F.least(due, max_epochs * F.col("blocks"))
+    placed = (
         _in_drawn_order(rows, "source", F.col("size"))
-        .join(broadcast_if_small(seated), F.expr("source <=> name"))
-        .join(broadcast_if_small(_timetable(sources)), "team")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+        .join(seated, F.expr("source <=> name"))
+        .join(timetable, "team")
+        .withColumn("copies", _dealt(due, div(start, block_bytes), F.col("blocks")))
+    )
+    mixed = (
+        expand_copies(placed)
+        .withColumn("epoch", (F.col("copy") - 1).cast("int"))
         .withColumn("block", F.col("epoch") * F.col("blocks") + div(start, block_bytes))
         .withColumn("turn", block * seats + F.col("seat"))
-        .where(turn < length)
         .withColumns(timing)
-        .where(F.col("slot") < length)
     )
     return restored(mixed, "epoch", "block", *timing)

@@ -42,17 +42,45 @@ def test_the_schedule_is_earliest_deadline_first(spark, parts):
         assert all(abs(served[name] - w * (row["slot"] + 1)) < 1 for name, w in weights.items())
 
 
-def test_small_sources_repeat_up_to_a_limit_and_unnamed_ones_are_left_out(spark):
+def test_small_sources_repeat_to_fill_their_slots_and_unnamed_ones_are_left_out(spark):
     docs = one_block_each(spark, big=100, small=15, tiny=2, unnamed=5)
     mixed = mix_sources(docs, {"big": 2, "small": 1, "tiny": 1}, block_bytes=10, slots=80)
     assert Counter(values(mixed, "source", "epoch")) == {
         ("big", 0): 40,
         ("small", 0): 15,
         ("small", 1): 5,
-        **{("tiny", epoch): 2 for epoch in range(4)},
+        **{("tiny", epoch): 2 for epoch in range(10)},
     }
 
 
+def test_skewed_sources_fill_every_slot_and_keep_their_weights_to_the_end(spark):
+    docs = one_block_each(spark, huge=900, large=80, small=15, tiny=5)
+    rows = records(mix_sources(docs, block_bytes=10).orderBy("slot"))
+    assert [row["slot"] for row in rows] == list(range(1_000))
+
+    weights, served = {row["source"]: row["weight"] for row in rows}, Counter()
+    assert weights["tiny"] == pytest.approx(0.05, abs=0.001)
+    for elapsed, row in enumerate(rows, 1):
+        served[row["source"]] += 1
+        assert all(abs(served[name] - weight * elapsed) < 1 for name, weight in weights.items())
+
+
+def test_one_document_can_fill_very_many_slots(spark):
+    docs = one_block_each(spark, one=1, some=50)
+    mixed = mix_sources(docs, {"one": 3, "some": 1}, block_bytes=10, slots=160_000, resolution=4)
+    found = mixed.select("slot", "source").toArrow().to_pydict()
+    assert sorted(found["slot"]) == list(range(160_000))
+    assert Counter(found["source"]) == {"one": 120_000, "some": 40_000}
+
+
+def test_a_limit_on_epochs_that_would_starve_a_source_is_refused(spark):
+    docs = one_block_each(spark, big=100, tiny=2)
+    mix = partial(mix_sources, docs, {"big": 3, "tiny": 1}, block_bytes=10, slots=80, resolution=4)
+    assert sorted(values(mix(max_epochs=10), "slot")) == list(range(80))
+    with pytest.raises(ValueError, match="need 10 epochs"):
+        mix(max_epochs=9)
+
+
 def test_default_weights_temper_a_hot_source_and_do_not_depend_on_the_layout(spark):
     sources = ["hot"] * 900 + ["cold"] * 100 + [None] * 100
     rows = [doc(i, prose(i, 20 + i % 50), source=name) for i, name in enumerate(sources)]
