@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.llm.corpus import read_documents
@@ -38,6 +39,20 @@ def _shaped_like(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select(*_safe_names(docs)).toDF(*docs.columns)
 
 
+def _row_order(docs: DataFrame) -> list[Column]:
+    """The order in which stored rows were written, or else that in which the rows come.
+
+    A scan takes the largest files first, so stored rows go by the numbers in their files' names.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+        docs.select(file.row_index)
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+    numbers = [F.regexp_extract(file.file_name, p, 1) for p in (r"^part-(\d+)", r"[-.]c(\d+)\.")]
+    return [*(number.try_cast("bigint") for number in numbers), file.file_name, file.row_index]
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out what is null, short, repetitive or unlike its language."""
     return _shaped_like(docs, assess_quality(_shielded(docs)).where("kept"))
@@ -66,8 +81,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeated ones too, into token sequences whose lengths are powers of two."""
-    return pack_documents(docs, WORD_VOCABULARY)
+    """Cut every row, repeated ones too, into token sequences whose lengths are powers of two.
+
+    Those of each length are numbered and batched in the order of the rows, which is the mix's.
+    """
+    return pack_documents(docs, WORD_VOCABULARY, order=_row_order(docs))
 
 
 STAGES = [

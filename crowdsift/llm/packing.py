@@ -6,12 +6,12 @@ bucket from which batches are drawn (Pouransari et al., "Dataset Decomposition",
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdsift.llm.corpus import div, settle
@@ -51,24 +51,34 @@ def _decompose(documents: Iterator[Tokenized], max_length: int) -> Iterator[pa.R
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, max_length: int = 2048, batch_tokens: int = 1 << 19
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    max_length: int = 2048,
+    batch_tokens: int = 1 << 19,
+    *,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Cut every document, with its end id, into sequences whose lengths are powers of two.
 
     A document gives as many sequences of ``max_length`` as it fills, then one for each binary digit
     of the rest, longest first. A null or empty text gives one sequence, of the end id. Repeated
-    rows each give their own, null ids come last, and no rows give no rows. Only ``doc_id`` and
-    ``text`` are read.
+    rows each give their own, null ids come last, and no rows give no rows. Only ``doc_id``,
+    ``text`` and ``order`` are read.
+
+    Args:
+        order: values by which the documents are taken, ascending. ``doc_id`` settles the rest.
 
     Returns:
         One row per sequence: its ``doc_id``, its ``start`` among that document's ``doc_tokens``,
         its ``length``, and its ``ids`` as little-endian unsigned 32-bit integers. ``sequence_id``
-        counts from 0 through the buckets, longest first, and by ``doc_id`` within each. ``batch``
+        counts from 0 through the buckets, longest first, and in that order within each. ``batch``
         counts from 0 in each bucket, and all but a bucket's last hold exactly ``batch_tokens``.
     """
     if min(max_length, batch_tokens) < 1 or max_length.bit_count() > 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
-    pieces = settle(map_tokenized(docs, vocabulary, lambda d: _decompose(d, max_length), _PIECES))
+    pieces = settle(
+        map_tokenized(docs, vocabulary, lambda d: _decompose(d, max_length), _PIECES, order)
+    )
 
     # One row per bucket and partition, however many pieces there are.
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))

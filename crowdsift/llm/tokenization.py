@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
@@ -185,8 +185,9 @@ def map_tokenized(
     vocabulary: Vocabulary,
     consume: Callable[[Iterator[Tokenized]], Iterator[pa.RecordBatch]],
     schema: str,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
-    """Encode the whole texts in ``doc_id`` order, and hand each partition's to ``consume``.
+    """Encode the whole texts by ``order``, then ``doc_id``; hand each partition's to ``consume``.
 
     Partitions are numbered in that order too. A null or empty text is the end id alone.
     """
@@ -205,7 +206,8 @@ def map_tokenized(
                 yield state["encoder"].encode(batch[slab])
                 pa.default_memory_pool().release_unused()
 
-    columns = [*document_key(), F.col("doc_id").cast("bigint"), text_of().cast("binary")]
-    ordered = docs.select(*columns).toDF(*KEY, "doc_id", "text").repartitionByRange(*KEY)
-    texts = ordered.sortWithinPartitions(*KEY).select("doc_id", "text")
+    keys = [*(f"order_{i}" for i in range(len(order))), *KEY]
+    columns = [*order, *document_key(), F.col("doc_id").cast("bigint"), text_of().cast("binary")]
+    ordered = docs.select(*columns).toDF(*keys, "doc_id", "text").repartitionByRange(*keys)
+    texts = ordered.sortWithinPartitions(*keys).select("doc_id", "text")
     return texts.mapInArrow(lambda batches: consume(encoded(batches)), schema)

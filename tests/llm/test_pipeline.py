@@ -4,11 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from crowdsift.llm.jobs import WORD_VOCABULARY
-from tests.llm.support import doc, edited, plain_ids, prose, table
-from tests.support import add_files, records
+from crowdsift.llm.mixing import mix_sources
+from tests.llm.support import doc, documents, edited, plain_ids, prose, table
+from tests.support import add_files, records, settings_of
 
 
 def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path):
@@ -43,3 +45,26 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     for row, ids in zip(mixed, plain_ids(WORD_VOCABULARY, [r["text"] for r in mixed]), strict=True):
         expected.update((row["doc_id"], *each) for each in enumerate(ids))
     assert packed == expected
+
+
+@pytest.mark.parametrize("stored", [True, False], ids=["stored", "direct"])
+def test_sequences_are_numbered_in_the_order_of_the_mix(spark, tmp_path, stored):
+    rows = [doc(i, prose(i, 200 + 7 * i), source="hot" if i < 54 else "cold") for i in range(60)]
+    docs = documents(spark, rows)
+    mix = [row["doc_id"] for row in records(mix_sources(docs).orderBy("slot", "offset"))]
+    many_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxRecordsPerFile": 4,
+    }
+    with settings_of(spark, many_files):
+        mixed = corpus_pipeline.mix_to_weights(spark, docs, "unused")
+        if stored:
+            mixed.write.parquet(str(tmp_path / "mixed"))
+            mixed = spark.read.parquet(str(tmp_path / "mixed"))
+        packed = corpus_pipeline.pack_sequences(spark, mixed, "unused")
+
+    tokens = [len(ids) for ids in plain_ids(WORD_VOCABULARY, [row["text"] for row in rows])]
+    expected = [(2_048, i) for i in mix for _ in range(tokens[i] // 2_048)]
+    expected += [(1 << bit, i) for bit in range(10, -1, -1) for i in mix if tokens[i] >> bit & 1]
+    sequences = records(packed.orderBy("sequence_id"))
+    assert [(row["length"], row["doc_id"]) for row in sequences] == expected
