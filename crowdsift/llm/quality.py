@@ -209,12 +209,12 @@ def _as_shares(counts: Column) -> Column:
 
 
 def language_references(
-    docs: DataFrame, common_words: int = 24, max_letters: int = 5, min_documents: int = 10
+    docs: DataFrame, common_words: int = 24, min_documents: int = 10
 ) -> DataFrame:
     """What is usual in each ``lang`` with enough documents, measured on the whole of ``docs``.
 
     ``classes`` holds the median share of each character class, which junk in the corpus does not
-    move. ``words`` are the function words: the commonest of up to ``max_letters`` letters. They
+    move. ``words`` are the commonest of those that are all letters, whatever their length. They
     come with ``word_shares`` for each and for all others, to which texts that only repeat a few
     words do not add. The row without a language has the classes of all texts.
     """
@@ -238,7 +238,7 @@ def language_references(
     uses = (
         texts.where(F.isnotnull("lang"))
         .select("lang", F.explode(bind(_words(F.col("text")), if_varied)).alias("word"))
-        .groupBy("lang", F.when(F.length("word") <= max_letters, F.col("word")).alias("word"))
+        .groupBy("lang", "word")
         .agg(F.count("*").alias("uses"))
     )
     # Tied to the count, or the optimizer would test every use instead of every recurring word.

@@ -93,3 +93,13 @@ def test_references_of_a_trusted_corpus_can_judge_another(spark):
     assert sorted(common) == sorted(LANGUAGES["de"][0].split())
     shouting = documents(spark, [prose(i, 200).upper() for i in range(12)])
     assert values(assess_quality(shouting, references), "kept") == [False] * 12
+
+
+def test_long_words_count_among_the_commonest(spark):
+    texts = [prose(i, 300, "de").replace(" und ", " beziehungsweise ") for i in range(12)]
+    references = language_references(documents(spark, texts), common_words=8)
+    (found,) = records(references.where("lang IS NOT NULL"))
+    words = " ".join(texts).split()
+    assert "beziehungsweise" in found["words"]
+    shares = [words.count(word) / len(words) for word in found["words"]]
+    assert found["word_shares"] == pytest.approx([*shares, 1 - sum(shares)])
