@@ -15,6 +15,7 @@ from crowdsift.runtime import materialize
 
 COPIES_PER_BLOCK = 100_000
 BROADCAST_BYTES = 64 << 20
+ROWS_PER_SLICE = 50_000
 _TASKS_PER_SPLIT = 16
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
 _ROWS_PER_PARTITION_ID = 1 << 33
@@ -34,6 +35,25 @@ def lookup_join(
     return rows.withColumn("_key", F.col(on)).join(lookup, "_key", how).drop("_key")
 
 
+def rebalance_in_slices(rows: DataFrame, by: str, together: Sequence[ColumnOrName]) -> DataFrame:
+    """Bring each small group of ``by`` to one task, and spread a large one over many.
+
+    Rebalancing alone cannot split what a single task sends to a group, and on input that is ordered
+    by the groups this is all that the task read. So a first pass, which needs only ``by``, finds
+    the most rows that any task has for each group. The group is then cut into enough slices to
+    bring that down to ``ROWS_PER_SLICE``. Rows that agree in ``together`` share a slice, so a
+    retried task sends each row the same way.
+    """
+    sent = rows.select(by).groupBy(by, F.spark_partition_id()).count()
+    needed = sent.groupBy(by).agg(F.ceil(F.max("count") / ROWS_PER_SLICE).alias("_slices"))
+    return (
+        rows.join(F.broadcast(needed.where("_slices > 1")), by, "left")
+        .withColumn("_slice", F.pmod(F.xxhash64(*together), "_slices"))
+        .hint("rebalance", by, "_slice")
+        .select(*rows.columns)
+    )
+
+
 def _fits(rows: DataFrame, max_bytes: int) -> bool:
     (size,) = rows.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
     return size <= max_bytes

@@ -32,11 +32,12 @@ from crowdsift.functions.times import (
     FIVE_MINUTES,
     HOUR,
     LAST_SECOND,
+    MINUTE,
     Span,
     utc,
     utc_day,
 )
-from crowdsift.operators.skew import subtract_rows, top_per_key
+from crowdsift.operators.skew import rebalance_in_slices, subtract_rows, top_per_key
 from crowdsift.runtime import materialize
 from crowdsift.sources.batches import MERGED_AT_ONCE, Batch, due_for_merging, live
 from crowdsift.sources.folders import Folder
@@ -82,6 +83,8 @@ class Table:
             then the one written last. A batch must hold each key once. In a table with a
             ``revision`` column, the rows without one are never replaced.
         streamed: batches come often and in rising order, so runs of them are merged as they come.
+        one_pass: appended rows may be computed only once, as is so for a micro-batch that is not
+            cached. They are then not counted first, so their busy periods are not cut into slices.
         followed: other streams may read the batches, which therefore stay after being merged.
         keep_seconds: how long readers can go on using a merged batch or a replaced snapshot. After
             that a later write removes it, if this very object wrote it.
@@ -99,6 +102,7 @@ class Table:
     precedence: Sequence[str] = ()
     file_format: str = "parquet"
     streamed: bool = False
+    one_pass: bool = False
     followed: bool = False
     keep_seconds: float = HOUR
 
@@ -187,7 +191,7 @@ class Table:
         """Add rows as the next batch, or as the numbered one unless it is stored already."""
         self._folder.sweep(self.keep_seconds)
         number = self._number(batch)
-        periods = self._write(rows, Batch(number, number))
+        periods = self._write(rows, Batch(number, number), self.one_pass)
         if self.streamed and number >= MERGED_AT_ONCE:
             for period in periods:
                 # A retry of this batch must still find the table as it stood before.
@@ -244,7 +248,7 @@ class Table:
         if not self.is_seeded():
             if "revision" in self.columns:
                 self._folder.make(_REVISED)
-            self.append(rows, batch=0)
+            self._write(rows, Batch(0, 0))
             self._folder.make(_SEEDED)
 
     def compact(self, day: date) -> None:
@@ -329,7 +333,17 @@ class Table:
         for batch in batches:
             self._folder.retire(batch.folder(period))
 
-    def _write(self, rows: DataFrame, batch: Batch) -> list[str]:
+    def _neighbours(self) -> list[ColumnOrName]:
+        """What stays together in a busy period: an entity's minute, as that compresses well.
+
+        If the order names no entity, all columns that can be hashed take its place.
+        """
+        kinds = {field.name: field.dataType.simpleString() for field in self._fields}
+        entity = [name for name in self.order if kinds[name] != "timestamp"]
+        hashable = [name for name, kind in kinds.items() if "map<" not in kind]
+        return [*(entity or hashable), F.floor(F.unix_seconds(self.time) / MINUTE)]
+
+    def _write(self, rows: DataFrame, batch: Batch, one_pass: bool = False) -> list[str]:
         """Store rows as one batch of each period that they fall in, and return those periods."""
         rows = rows.select(*self.columns).withColumn("batch", F.lit(batch.label))
         levels = ["batch"]
@@ -338,7 +352,10 @@ class Table:
         else:
             # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
             rows = rows.withColumn(self._period, self._label_of(self.time))
-            rows = rows.hint("rebalance", self._period)
+            if one_pass:
+                rows = rows.hint("rebalance", self._period)
+            else:
+                rows = rebalance_in_slices(rows, self._period, self._neighbours())
             levels.insert(0, self._period)
         writer = rows.sortWithinPartitions(*levels, *self.order).write.partitionBy(*levels)
         with self._folder.staging() as staged:

@@ -105,10 +105,9 @@ class RequestFeedJob(RequestStreamJob):
         self, spark: SparkSession, options: StreamOptions = DRAIN, broker: Broker | None = None
     ) -> None:
         super().__init__(spark, options, broker)
-        self.rejects = self.own(quarantine(spark, self.root, "cdn_messages"))
-        self.requests = self.table(
-            "requests", _REQUEST, time="window_start", hourly=True, order=["window_start", *SESSION]
-        )
+        self.rejects = self.own(quarantine(spark, self.root, "cdn_messages"), one_pass=False)
+        layout = {"time": "window_start", "hourly": True, "order": ["window_start", *SESSION]}
+        self.requests = self.table("requests", _REQUEST, one_pass=False, **layout)
 
     @abstractmethod
     def update(self, arrivals: DataFrame, batch: int) -> None:
@@ -441,7 +440,9 @@ class LateEvents(RequestFeedJob):
     ) -> None:
         super().__init__(spark, options, broker)
         self.deadline = plus_seconds("window_start", FIVE_MINUTES + lateness_seconds)
-        self.late = self.table("late_requests", _REQUEST, time="received_at", hourly=True)
+        self.late = self.table(
+            "late_requests", _REQUEST, one_pass=False, time="received_at", hourly=True
+        )
         self.windows = self.table(
             "windows",
             f"{_SESSION_WINDOW}, on_time bigint, late bigint, cadence_std_ms double",

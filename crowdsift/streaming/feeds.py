@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ class RequestLoader(RequestStreamJob):
     ) -> None:
         super().__init__(spark, options, broker)
         self.log = self.own(event_table(spark, self.root, "cdn_log", "msg_id bigint"))
-        self.rejects = self.own(quarantine(spark, self.root, "cdn_messages"))
+        self.rejects = self.own(quarantine(spark, self.root, "cdn_messages"), one_pass=False)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(parse_requests(rows)) as parsed:
@@ -146,7 +146,7 @@ class FeedLoader(StreamJob):
             raise ValueError(f"there are no such feeds: {sorted(unknown)}")
         if not broker and any(place.startswith(_TOPIC) for place in self.places.values()):
             raise ValueError("a feed from a topic needs a broker")
-        self.feeds = _feeds(spark, self.root, self.own)
+        self.feeds = _feeds(spark, self.root, partial(self.own, one_pass=False))
         schema = f"feed string, {MESSAGES}, reject_reason string"
         self.unreadable = self.table("rejected_messages", schema, time="received_at")
 

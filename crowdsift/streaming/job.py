@@ -129,13 +129,17 @@ class StreamJob(ABC):
             self.finish()
         return self.result()
 
-    def own(self, table: Table) -> Table:
-        """A table that only this job writes, so that its small batches can be merged."""
-        return replace(table, streamed=True, keep_seconds=self.options.keep_seconds)
+    def own(self, table: Table, *, one_pass: bool = True) -> Table:
+        """A table that only this job writes, so that its small batches can be merged.
 
-    def table(self, name: str, schema: str, **layout) -> Table:
+        Turn ``one_pass`` off for rows copied from a cached micro-batch, to spread out a backlog.
+        """
+        keep_seconds = self.options.keep_seconds
+        return replace(table, streamed=True, one_pass=one_pass, keep_seconds=keep_seconds)
+
+    def table(self, name: str, schema: str, *, one_pass: bool = True, **layout) -> Table:
         """One of the job's own tables."""
-        return self.own(Table(self.spark, self.root, name, schema, **layout))
+        return self.own(Table(self.spark, self.root, name, schema, **layout), one_pass=one_pass)
 
     def append(self, batch: int, *writes: tuple[Table, DataFrame]) -> None:
         """Append rows to several tables side by side."""

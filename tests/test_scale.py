@@ -6,7 +6,9 @@ from collections import defaultdict
 from os import SEEK_END
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,11 +18,24 @@ from crowdsift.operators.ip_ranges import with_address_owner
 from crowdsift.operators.privacy import DeletionList
 from crowdsift.operators.skew import broadcast_if_small, lookup_join, prefilter
 from crowdsift.runtime import shared_folder
+from crowdsift.sources.schemas import BY_SESSION, LAYOUTS
+from crowdsift.sources.store import Table
 from crowdsift.sources.tables import read_table
-from tests.support import T, add_files, order, review, settings_of, values
+from tests.support import (
+    T,
+    add_files,
+    assert_same,
+    data_files,
+    order,
+    request,
+    review,
+    settings_of,
+    values,
+)
 
 ROWS = 90_000
 HALF_A_HOT_GROUP = ROWS / 3 / 2
+BUSY_DAY = 4_000
 TASK_END = b'{"Event":"SparkListenerTaskEnd"'
 LIKE_A_CLUSTER = {
     "spark.sql.shuffle.partitions": 32,
@@ -72,12 +87,12 @@ def skewed_dir(spark, tmp_path_factory):
 def rows_shuffled(spark, skewed_dir):
     """Runs a job on the skewed tables, and gives per stage the rows that each task received."""
 
-    def per_stage(job: Job) -> list[list[int]]:
+    def per_stage(job: Job, data_dir: str = skewed_dir) -> list[list[int]]:
         (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         with log.open("rb") as events, settings_of(spark, LIKE_A_CLUSTER):
             events.seek(0, SEEK_END)
-            job(spark, skewed_dir).write.save(format="noop", mode="append")
+            job(spark, data_dir).write.save(format="noop", mode="append")
             spark._jsc.sc().listenerBus().waitUntilEmpty()
             tasks = [json.loads(line) for line in events if line.startswith(TASK_END)]
         stages = defaultdict(list)
@@ -114,6 +129,45 @@ def test_no_task_receives_half_of_a_hot_group(rows_shuffled, name):
     assert 0 < max(map(max, rows_shuffled(jobs()[name]))) < HALF_A_HOT_GROUP
 
 
+@pytest.fixture
+def busy_day_dir(tmp_path):
+    """Made-up tables: one file holds a busy day of a single session, and a quiet day."""
+    busy = [request(-3_600 - 20 * n, request_id=str(n), cmcd={"br": "1"}) for n in range(BUSY_DAY)]
+    quiet = [request(-3 * DAY + 60 * n, session_id=str(n)) for n in range(50)]
+    others = dict.fromkeys(["player_beacons", "chat_events", "edge_challenges", "decision_log"], [])
+    with patch("crowdsift.operators.skew.ROWS_PER_SLICE", BUSY_DAY // 40, create=True):
+        yield add_files(tmp_path / "input", cdn_log=[*busy, *quiet], **others)
+
+
+@pytest.mark.parametrize("name", ["pseudonymize_events"])
+def test_a_busy_day_from_one_file_is_written_by_many_tasks(rows_shuffled, busy_day_dir, name):
+    assert 0 < max(map(max, rows_shuffled(jobs()[name], busy_day_dir))) < BUSY_DAY / 4
+
+
+@pytest.mark.parametrize("sorted_by", [BY_SESSION, ("ts",)])
+def test_slices_keep_rows_sorted_and_a_quiet_day_whole(spark, busy_day_dir, tmp_path, sorted_by):
+    add_files(Path(busy_day_dir), cdn_log=2 * [request(ts=None), request(-3_600, session_id=None)])
+    rows = read_table(spark, busy_day_dir, "cdn_log")
+    table = Table(spark, str(tmp_path), "copy", LAYOUTS["cdn_log"].schema, order=sorted_by)
+    with settings_of(spark, LIKE_A_CLUSTER):
+        table.append(rows)
+    assert_same(table.read(), rows)
+    assert len(data_files(f"{table.path}/dt=2024-01-29")) == 1
+    slices = data_files(f"{table.path}/dt=2024-01-31")
+    assert len(slices) > 8
+    for file in slices:
+        keys = pq.ParquetFile(file).read(list(sorted_by)).drop_null()
+        assert keys == keys.sort_by([(name, "ascending") for name in sorted_by])
+
+
+def test_a_table_written_in_one_pass_computes_each_row_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: computed.add(1) or number, "bigint")
+    rows = spark.range(10, numPartitions=1).select(F.timestamp_seconds(counted("id")).alias("ts"))
+    Table(spark, str(tmp_path), "times", "ts timestamp", one_pass=True).append(rows)
+    assert computed.value == 10
+
+
 def test_erasure_by_a_list_too_long_to_broadcast_splits_a_hot_session(rows_shuffled):
     def marked(spark, data_dir):
         beacons = read_table(spark, data_dir, "player_beacons")
