@@ -139,7 +139,9 @@ def busy_day_dir(tmp_path):
         yield add_files(tmp_path / "input", cdn_log=[*busy, *quiet], **others)
 
 
-@pytest.mark.parametrize("name", ["pseudonymize_events", "cmcd_backfill", "apply_retention"])
+@pytest.mark.parametrize(
+    "name", ["pseudonymize_events", "cmcd_backfill", "apply_retention", "store_event_tables"]
+)
 def test_a_busy_day_from_one_file_is_written_by_many_tasks(rows_shuffled, busy_day_dir, name):
     assert 0 < max(map(max, rows_shuffled(jobs()[name], busy_day_dir))) < BUSY_DAY / 4
 
