@@ -16,6 +16,7 @@ from crowdsift.runtime import materialize
 COPIES_PER_BLOCK = 100_000
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SLICE = 50_000
+_COUNTED_BUCKETS = 1_024
 _TASKS_PER_SPLIT = 16
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
 _ROWS_PER_PARTITION_ID = 1 << 33
@@ -35,20 +36,38 @@ def lookup_join(
     return rows.withColumn("_key", F.col(on)).join(lookup, "_key", how).drop("_key")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
+
+
 def rebalance_in_slices(rows: DataFrame, by: str, together: Sequence[ColumnOrName]) -> DataFrame:
     """Bring each small group of ``by`` to one task, and spread a large one over many.
 
     Rebalancing alone cannot split what a single task sends to a group, and on input that is ordered
-    by the groups this is all that the task read. So a first pass, which needs only ``by``, finds
-    the most rows that any task has for each group. The group is then cut into enough slices to
-    bring that down to ``ROWS_PER_SLICE``. Rows that agree in ``together`` share a slice, so a
-    retried task sends each row the same way.
+    by the groups this is all that the task read. So a first pass, which needs only ``by`` and
+    ``together``, finds the most rows that any task has for each group. The group is then cut into
+    enough slices to bring that down to about ``ROWS_PER_SLICE``.
+
+    Rows that agree in ``together`` share a slice, unless they alone would overfill it. Those are
+    dealt out by their whole content. Either way, a retried task sends each row to the same slice.
     """
-    sent = rows.select(by).groupBy(by, F.spark_partition_id()).count()
-    needed = sent.groupBy(by).agg(F.ceil(F.max("count") / ROWS_PER_SLICE).alias("_slices"))
+    # Counting by hash bucket keeps the first pass small, however many keys there are.
+    key = F.xxhash64(*together)
+    bucket, all_buckets = F.pmod(key, F.lit(_COUNTED_BUCKETS)), F.lit(None)
+    counted = rows.select(by, F.explode(F.array(bucket, all_buckets)).alias("_bucket"))
+    sent = counted.groupBy(by, "_bucket", F.spark_partition_id()).count()
+    busy = (
+        sent.where(F.col("count") > ROWS_PER_SLICE)
+        .groupBy(by)
+        .agg(
+            F.ceil(F.max("count") / ROWS_PER_SLICE).alias("_slices"),
+            F.collect_set("_bucket").alias("_crowded"),
+        )
+    )
+    dealt_by = F.when(F.array_contains("_crowded", bucket), _row_hash(rows)).otherwise(key)
     return (
-        rows.join(F.broadcast(needed.where("_slices > 1")), by, "left")
-        .withColumn("_slice", F.pmod(F.xxhash64(*together), "_slices"))
+        rows.join(F.broadcast(busy), by, "left")
+        .withColumn("_slice", F.pmod(dealt_by, "_slices"))
         .hint("rebalance", by, "_slice")
         .select(*rows.columns)
     )

@@ -2,7 +2,8 @@
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import partial
 from os import SEEK_END
 from pathlib import Path
 from types import SimpleNamespace
@@ -162,6 +163,40 @@ def test_slices_keep_rows_sorted_and_a_quiet_day_whole(spark, busy_day_dir, tmp_
         assert keys == keys.sort_by([(name, "ascending") for name in sorted_by])
 
 
+@pytest.fixture
+def largest_task(spark, rows_shuffled, tmp_path):
+    """Runs a job on one file of rows, which it must store whole, and gives a task's most rows."""
+
+    def most_rows(name: str, table: str, rows: list[dict]) -> int:
+        tables = dict.fromkeys(LAYOUTS, ()) | {table: rows}
+        data_dir, output = add_files(tmp_path / "input", **tables), tmp_path / "output"
+        with patch("crowdsift.operators.skew.ROWS_PER_SLICE", len(rows) // 40):
+            stages = rows_shuffled(partial(jobs()[name], output=str(output)), data_dir)
+        (stored,) = output.rglob(f"{table}.parquet")
+        assert_same(*(read_table(spark, str(root), table) for root in (stored.parent, data_dir)))
+        return max(map(max, stages))
+
+    return most_rows
+
+
+@pytest.mark.parametrize("session", ["replayed", None])
+def test_backfilling_splits_a_crowded_minute_of_one_session(largest_task, session):
+    flood = [request(n / 100, session_id=session, cmcd={"br": "1"}) for n in range(BUSY_DAY)]
+    assert 0 < largest_task("cmcd_backfill", "cdn_log", flood) < BUSY_DAY / 4
+
+
+def test_a_quiet_minute_stays_in_one_file_beside_a_crowded_one(spark, tmp_path):
+    flood = [request(n / 100) for n in range(BUSY_DAY)]
+    quiet = [request(n, session_id="quiet") for n in range(50)]
+    rows = read_table(spark, add_files(tmp_path, cdn_log=[*flood, *quiet]), "cdn_log")
+    table = Table(spark, str(tmp_path), "copy", LAYOUTS["cdn_log"].schema, order=BY_SESSION)
+    with settings_of(spark, LIKE_A_CLUSTER), patch("crowdsift.operators.skew.ROWS_PER_SLICE", 100):
+        table.append(rows)
+    stored = [pq.ParquetFile(file).read(["session_id"]) for file in data_files(table.path)]
+    files = Counter(session for file in stored for session in file[0].unique().to_pylist())
+    assert files["quiet"] == 1 and files["s"] > 8
+
+
 def test_a_table_written_in_one_pass_computes_each_row_once(spark, tmp_path):
     computed = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda number: computed.add(1) or number, "bigint")
