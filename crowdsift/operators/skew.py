@@ -37,7 +37,9 @@ def lookup_join(
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    return F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
+    """A hash of all columns. Spark does not hash maps, so they count by their text."""
+    cells = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    return F.xxhash64(*cells)
 
 
 def rebalance_in_slices(rows: DataFrame, by: str, together: Sequence[ColumnOrName]) -> DataFrame:

@@ -26,6 +26,7 @@ from tests.support import (
     T,
     add_files,
     assert_same,
+    beacon,
     data_files,
     order,
     request,
@@ -185,6 +186,16 @@ def test_backfilling_splits_a_crowded_minute_of_one_session(largest_task, sessio
     assert 0 < largest_task("cmcd_backfill", "cdn_log", flood) < BUSY_DAY / 4
 
 
+def test_retention_splits_a_crowded_minute_of_one_session(largest_task):
+    flood = [request(request_id=str(n)) for n in range(BUSY_DAY)]
+    assert 0 < largest_task("apply_retention", "cdn_log", flood) < BUSY_DAY / 4
+
+
+def test_retention_splits_undated_beacons_that_differ_only_in_their_data(largest_task):
+    flood = [beacon(ts=None, data={"segment_sn": str(n), "bytes": None}) for n in range(BUSY_DAY)]
+    assert 0 < largest_task("apply_retention", "player_beacons", flood) < BUSY_DAY / 4
+
+
 def test_a_quiet_minute_stays_in_one_file_beside_a_crowded_one(spark, tmp_path):
     flood = [request(n / 100) for n in range(BUSY_DAY)]
     quiet = [request(n, session_id="quiet") for n in range(50)]
