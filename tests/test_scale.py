@@ -196,6 +196,12 @@ def test_retention_splits_undated_beacons_that_differ_only_in_their_data(largest
     assert 0 < largest_task("apply_retention", "player_beacons", flood) < BUSY_DAY / 4
 
 
+@pytest.mark.parametrize("table", ["cdn_log", "chat_events"])
+def test_storing_splits_a_crowded_minute_of_one_channel(largest_task, table):
+    flood = [request(n / 100, session_id=None) for n in range(BUSY_DAY)]
+    assert 0 < largest_task("store_event_tables", table, flood) < BUSY_DAY / 4
+
+
 def test_a_quiet_minute_stays_in_one_file_beside_a_crowded_one(spark, tmp_path):
     flood = [request(n / 100) for n in range(BUSY_DAY)]
     quiet = [request(n, session_id="quiet") for n in range(50)]
