@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,12 +37,6 @@ def lookup_join(
     return rows.withColumn("_key", F.col(on)).join(lookup, "_key", how).drop("_key")
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """A hash of all columns. Spark does not hash maps, so they count by their text."""
-    cells = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
-    return F.xxhash64(*cells)
-
-
 def rebalance_in_slices(rows: DataFrame, by: str, together: Sequence[ColumnOrName]) -> DataFrame:
     """Bring each small group of ``by`` to one task, and spread a large one over many.
 
@@ -50,29 +45,40 @@ def rebalance_in_slices(rows: DataFrame, by: str, together: Sequence[ColumnOrNam
     ``together``, finds the most rows that any task has for each group. The group is then cut into
     enough slices to bring that down to about ``ROWS_PER_SLICE``.
 
-    Rows that agree in ``together`` share a slice, unless they alone would overfill it. Those are
-    dealt out by their whole content. Either way, a retried task sends each row to the same slice.
+    Rows that agree in ``together`` share a slice, unless they alone would overfill it. Those may be
+    exact repeats, which no hash tells apart, so they are dealt out in turn to slices of their own.
+    That takes one more pass, and one more shuffle of just those rows. Either way, a retried task
+    sends the same rows to each slice.
     """
     # Counting by hash bucket keeps the first pass small, however many keys there are.
     key = F.xxhash64(*together)
     bucket, all_buckets = F.pmod(key, F.lit(_COUNTED_BUCKETS)), F.lit(None)
     counted = rows.select(by, F.explode(F.array(bucket, all_buckets)).alias("_bucket"))
     sent = counted.groupBy(by, "_bucket", F.spark_partition_id()).count()
+    overfull = (
+        sent.groupBy(by, "_bucket")
+        .agg(F.max("count").alias("_most"), F.sum("count").alias("_rows"))
+        .where(F.col("_most") > ROWS_PER_SLICE)
+        .toArrow()
+    )
+    if not overfull.num_rows:
+        return rows.hint("rebalance", by)
     busy = (
-        sent.where(F.col("count") > ROWS_PER_SLICE)
+        rows.sparkSession.createDataFrame(overfull)
         .groupBy(by)
         .agg(
-            F.ceil(F.max("count") / ROWS_PER_SLICE).alias("_slices"),
+            F.ceil(F.max("_most") / ROWS_PER_SLICE).alias("_slices"),
             F.collect_set("_bucket").alias("_crowded"),
         )
     )
-    dealt_by = F.when(F.array_contains("_crowded", bucket), _row_hash(rows)).otherwise(key)
-    return (
-        rows.join(F.broadcast(busy), by, "left")
-        .withColumn("_slice", F.pmod(dealt_by, "_slices"))
-        .hint("rebalance", by, "_slice")
-        .select(*rows.columns)
-    )
+    marked = rows.join(F.broadcast(busy), by, "left")
+    crowded = F.array_contains("_crowded", bucket).eqNullSafe(True)
+    sliced = marked.where(~crowded).select(*rows.columns, F.pmod(key, "_slices").alias("_slice"))
+    if crowd := sum(size["_rows"] for size in overfull.to_pylist() if size["_bucket"] is not None):
+        shares = ceil(crowd / ROWS_PER_SLICE)
+        dealt = marked.where(crowded).select(*rows.columns).repartition(shares)
+        sliced = sliced.unionByName(dealt.withColumn("_slice", -1 - F.spark_partition_id()))
+    return sliced.hint("rebalance", by, "_slice").drop("_slice")
 
 
 def _fits(rows: DataFrame, max_bytes: int) -> bool:

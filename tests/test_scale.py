@@ -28,6 +28,7 @@ from tests.support import (
     assert_same,
     beacon,
     data_files,
+    decision,
     order,
     request,
     review,
@@ -202,6 +203,23 @@ def test_storing_splits_a_crowded_minute_of_one_channel(largest_task, table):
     assert 0 < largest_task("store_event_tables", table, flood) < BUSY_DAY / 4
 
 
+@pytest.mark.parametrize("table", ["cdn_log", "decision_log"])
+def test_storing_splits_the_repeats_of_one_row(largest_task, table):
+    flood = BUSY_DAY * [decision(cmcd={"sid": "s", "br": None}, reasons=["b", "a"])]
+    quiet = [decision(n * 60, session_id=None) for n in range(-70, 10)]
+    assert 0 < largest_task("store_event_tables", table, [*flood, *quiet]) < BUSY_DAY / 4
+
+
+def test_repeats_that_crowd_only_one_of_their_many_tasks_are_split(spark, rows_shuffled, tmp_path):
+    numbers = spark.range(BUSY_DAY, numPartitions=50).union(spark.range(101, numPartitions=1))
+    rows = numbers.select(F.timestamp_seconds(F.col("id") % 2).alias("ts"))
+    table = Table(spark, str(tmp_path), "times", "ts timestamp")
+    with patch("crowdsift.operators.skew.ROWS_PER_SLICE", 100):
+        stages = rows_shuffled(lambda *_: table.append(rows) or table.read())
+    assert_same(table.read(), rows)
+    assert 0 < max(map(max, stages)) < BUSY_DAY / 4
+
+
 def test_a_quiet_minute_stays_in_one_file_beside_a_crowded_one(spark, tmp_path):
     flood = [request(n / 100) for n in range(BUSY_DAY)]
     quiet = [request(n, session_id="quiet") for n in range(50)]
